@@ -1,0 +1,38 @@
+"""Reading Parquet by path, on any file system that Spark can reach."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A backlog is worked off in batches of about this size, so that a failure repeats little work.
+MAX_BATCH_BYTES = 512 * 2**30
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a job's output, which has no rows as long as nothing has been written to it."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else no_rows(spark, schema)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None) -> DataFrame:
+    """Follow a folder of Parquet files, or read a single file, as a stream of batches of limited size."""
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        # Spark streams only folders and patterns, so the file is named by a pattern with one alternative.
+        path = f"{location.getParent().toString()}/{{{location.getName()}}}"
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
