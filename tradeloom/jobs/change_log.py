@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import filing_day
+from tradeloom.operators.bitemporal import apply_changes, without_deletions
 from tradeloom.operators.corrections import ROLLING_CLOSES, rolling_close_changes, rolling_closes
 from tradeloom.operators.current_state import TRADE_STATE, live_trades, state_from_history, state_updates
+from tradeloom.operators.joins import with_keys
 from tradeloom.operators.prices import BAR_KEY
 from tradeloom.scratch import materialize
 from tradeloom.sources.tables import TableSpec
-from tradeloom.sources.warehouse import Warehouse
+from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
 
 # Partitioned by when a trade last changed: changes mostly concern recent trades, and so few partitions.
 CURRENT_TRADES = TableSpec(
@@ -18,6 +20,13 @@ CURRENT_TRADES = TableSpec(
 ROLLING_ROI = TableSpec("rolling_roi", ROLLING_CLOSES, "month", lambda: F.trunc("date", "month"))
 
 
+def amend_history(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply inserts, corrections and deletions to the transactions table. Doing it twice changes nothing."""
+    table, ids = warehouse.table(TRANSACTIONS), changes.select("transaction_id")
+    amended = without_deletions(apply_changes(with_keys(table.read(), ids), changes))
+    table.merge(materialize(amended, "amended-history"), ids)
+
+
 def seed_current_trades(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the table of current trades from a trade history."""
     warehouse.table(CURRENT_TRADES).replace(state_from_history(history))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from tradeloom.sources.paths import MAX_BATCH_BYTES, read_parquet, stream_parque
 TRADE_TOPIC = "transactionlog"
 PROVIDER_TOPIC = "providerlog"
 
-_KAFKA_SCHEME = "kafka://"
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 
 
@@ -36,11 +36,15 @@ class Topic(Protocol):
         """Send the binary ``msg_key`` and ``msg_value`` of each row."""
 
 
-def open_topic(spark: SparkSession, location: str, name: str = TRADE_TOPIC, **kafka_options: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]``, or in the folder that any other location names."""
-    if location.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(spark, location.removeprefix(_KAFKA_SCHEME), name, kafka_options)
-    return FolderTopic(spark, location, name)
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port][/topic][?option=value]``, or else that in a folder.
+
+    It is the trade topic unless the location names another.
+    """
+    url = urlsplit(location)
+    if url.scheme == "kafka":
+        return KafkaTopic(spark, url.netloc, url.path.strip("/") or TRADE_TOPIC, dict(parse_qsl(url.query)))
+    return FolderTopic(spark, location)
 
 
 @dataclass(frozen=True)

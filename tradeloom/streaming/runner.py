@@ -38,9 +38,9 @@ class Runner:
     interval: timedelta | None = None
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Runner":
-        """A runner that drains its input, with a new checkpoint in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "checkpoint"))
+    def in_scratch(cls, spark: SparkSession, interval: timedelta | None = None) -> "Runner":
+        """A runner with a new checkpoint in the shared scratch folder."""
+        return cls(spark, scratch_folder(spark, "checkpoint"), interval)
 
     def folder(self, name: str) -> str:
         """The part of the checkpoint that belongs to one query, or to one piece of carried state."""
