@@ -14,6 +14,7 @@ from tradeloom.models.saved import Detector
 from tradeloom.operators.parsing import split_messages
 from tradeloom.operators.quality import run_suite
 from tradeloom.plans.catalog import all_plans
+from tradeloom.sources.files import write_files
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import ConnectorTable
 from tradeloom.sources.topics import open_topic
@@ -223,14 +224,14 @@ def train(spark: SparkSession, warehouse: str, model: str, before: date, kind: s
 def score(spark: SparkSession, warehouse: str, model: str, first_day: date, output: str) -> None:
     """Score the stored volume metrics of later days with a stored model, into a new folder."""
     features = _features(spark, warehouse).where(F.col("date") >= first_day)
-    Detector.load(spark, model).flag(features).write.parquet(output)
+    write_files(Detector.load(spark, model).flag(features), output)
 
 
 def query(spark: SparkSession, plan: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a data folder, and show its result or write it to a new folder."""
     result = all_plans()[plan](spark, data)
     if output:
-        result.write.parquet(output)
+        write_files(result, output)
     else:
         result.show(truncate=False)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.dimensions import merge_securities, regions_from, securities_from
 from tradeloom.scratch import materialize
-from tradeloom.sources.paths import no_rows
+from tradeloom.sources.files import no_rows
 from tradeloom.sources.tables import Table
 from tradeloom.sources.warehouse import REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
 

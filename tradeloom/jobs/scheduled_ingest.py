@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.job_runs import SERVICE_LEVEL
 from tradeloom.operators.parsing import split_messages
 from tradeloom.schemas import INT, JOB_ATTEMPTS, SPLIT_MESSAGES, schema
-from tradeloom.sources.paths import read_parquet
+from tradeloom.sources.files import read_parquet
 from tradeloom.sources.tables import Table, TableSpec
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.runner import Runner

@@ -52,6 +52,7 @@ def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = Clipping())
     if large.isEmpty():
         clipped = _clip_in_rows(counts, clipping)
     else:
+        large = materialize(large, "large-securities")
         small_counts = lookup(counts, large, ["security_id"], "left_anti")
         large_volumes = materialize(lookup(volumes, large, ["security_id"], "inner"), "large-volumes")
         clipped = _clip_in_rows(small_counts, clipping).unionByName(_clip_in_passes(large_volumes, clipping))

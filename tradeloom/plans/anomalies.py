@@ -17,7 +17,7 @@ from tradeloom.operators.dimensions import with_regions, with_securities
 from tradeloom.operators.volumes import volume_metrics
 from tradeloom.scratch import materialize, scratch_folder
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.paths import no_rows
+from tradeloom.sources.files import no_rows
 
 SCORING_FROM = date(2025, 3, 1)
 

@@ -13,7 +13,7 @@ from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.landing import LandingFolder
-from tradeloom.sources.paths import read_parquet
+from tradeloom.sources.files import read_parquet
 from tradeloom.sources.topics import PROVIDER_TOPIC
 from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
 from tradeloom.streaming import landing

@@ -7,7 +7,7 @@ from tradeloom.operators.detectors import volume_baselines
 from tradeloom.schemas import TRADES
 from tradeloom.scratch import materialize, scratch_folder
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.paths import read_parquet
+from tradeloom.sources.files import read_parquet
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming import live_tables
 from tradeloom.streaming.daily_cutoff import DailyCutoff

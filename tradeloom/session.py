@@ -13,8 +13,6 @@ Result = TypeVar("Result")
 # These affect speed and display only. Every job gives the same rows in a session without them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike Spark's default INT96, this type has statistics, so as-of filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.operators.bitemporal import current
 from tradeloom.scratch import scratch_folder
-from tradeloom.sources.paths import MAX_BATCH_BYTES, stream_parquet
+from tradeloom.sources.files import MAX_BATCH_BYTES, stream_parquet, write_files
 from tradeloom.sources.topics import TRADE_TOPIC, FolderTopic
 
 INPUT_TABLES = {
@@ -67,7 +67,7 @@ class DataFolder:
         for start, end in pairwise([_EARLIEST, *sorted(set(cuts)), _LATEST]):
             for name in names:
                 stretch = self.table(name).where((micros >= start) & (micros < end))
-                stretch.write.mode("append").parquet(arrived._path_of(name))
+                write_files(stretch, arrived._path_of(name), "append")
             yield arrived
 
     def _path_of(self, name: str) -> str:

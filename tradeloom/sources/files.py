@@ -1,11 +1,33 @@
-"""Reading Parquet by path, on any file system that Spark can reach."""
+"""Reading and writing files by path, on any file system that Spark can reach."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradeloom.session import default_settings
+
 # A backlog is worked off in batches of about this size, so that a failure repeats little work.
 MAX_BATCH_BYTES = 512 * 2**30
 
+WRITE_SETTINGS = {
+    # Unlike Spark's default INT96, this type has statistics, so as-of filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+PARTITIONED_WRITE_SETTINGS = {
+    **WRITE_SETTINGS,
+    # Creating a file costs far more than filling it with a few rows, so even a small result is worth
+    # spreading over all cores when it goes to many folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+_MODES = {
+    "create": ("errorifexists", "static"),
+    "append": ("append", "static"),
+    "replace": ("overwrite", "static"),
+    "replace_partitions": ("overwrite", "dynamic"),
+}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -33,6 +55,21 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_byt
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
+def write_files(
+    rows: DataFrame,
+    path: str,
+    mode: str = "create",
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: str,
+) -> None:
+    """Write rows to a folder, to ``create`` it, ``append`` to it, ``replace`` it or ``replace_partitions``."""
+    save_mode, overwrite_mode = _MODES[mode]
+    writer = rows.write.format(file_format).mode(save_mode).partitionBy(*partition_by)
+    with default_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
+        writer.options(partitionOverwriteMode=overwrite_mode, **options).save(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

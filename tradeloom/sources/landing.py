@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
+from tradeloom.session import default_settings
+from tradeloom.sources.files import write_files
 
 # With these, any text survives a write and a read: spaces, quotes, backslashes and line breaks.
 LOSSLESS_CSV = {
@@ -26,6 +28,8 @@ LOSSLESS_CSV = {
 _FOLDERS = ("trade_date", "region_id")
 _FIELDS = (*(name for name in TRADE_COLUMNS if name != "region_id"), "unfit_region_id")
 _FIT_FOR_FOLDER = r"\A[0-9A-Za-z][0-9A-Za-z_-]{0,63}\z"
+# List all days in one job. By default Spark walks up to 32 days in turn, with a job for the regions of each.
+_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"}
 
 
 @dataclass(frozen=True)
@@ -42,24 +46,20 @@ class LandingFolder:
 
     def append(self, trades: DataFrame) -> None:
         """Add trades in a batch job."""
-        _laid_out(trades).write.mode("append").partitionBy(*_FOLDERS).options(**LOSSLESS_CSV).csv(self.path)
+        write_files(_laid_out(trades), self.path, "append", _FOLDERS, "csv", **LOSSLESS_CSV)
 
     def write_batch(self, trades: DataFrame, batch_id: int) -> None:
         """Add trades from ``foreachBatch``, in subfolders of their batch so that a replay adds nothing."""
         rows = _laid_out(trades).withColumn("batch_id", F.lit(batch_id))
-        writer = rows.write.mode("overwrite").partitionBy(*_FOLDERS, "batch_id")
-        writer.options(partitionOverwriteMode="dynamic", **LOSSLESS_CSV).csv(self.path)
+        write_files(rows, self.path, "replace_partitions", (*_FOLDERS, "batch_id"), "csv", **LOSSLESS_CSV)
 
     def read(self) -> DataFrame:
         """The 13 trade columns as text, and ``trade_date``."""
         columns = schema(**dict.fromkeys(_FIELDS, TEXT), trade_date=DATE, region_id=TEXT)
-        return (
-            self.spark.read.schema(columns)
-            .options(**LOSSLESS_CSV)
-            .csv(self.path)
-            .withColumn("region_id", F.coalesce("unfit_region_id", "region_id"))
-            .select(*TRADE_COLUMNS, "trade_date")
-        )
+        with default_settings(self.spark, _LISTING_SETTINGS):
+            rows = self.spark.read.schema(columns).options(**LOSSLESS_CSV).csv(self.path)
+        region = F.coalesce("unfit_region_id", "region_id")
+        return rows.withColumn("region_id", region).select(*TRADE_COLUMNS, "trade_date")
 
 
 def _laid_out(trades: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import lookup, without_keys
 from tradeloom.schemas import DATE, schema
-from tradeloom.sources.paths import no_rows, path_exists, read_parquet
+from tradeloom.sources.files import no_rows, path_exists, read_parquet, write_files
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -84,14 +84,14 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` must not read this table."""
-        self._write(rows, "overwrite")
+        self._write(rows, "replace")
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, clear the ``emptied`` ones, and leave the rest."""
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "replace_partitions")
         for partition in emptied:
             nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.spec.partition_by}={partition}")
+            write_files(nothing, f"{self.path}/{self.spec.partition_by}={partition}", "replace")
         if emptied:
             self._update_catalog()
 
@@ -114,14 +114,13 @@ class Table:
             emptied = [partition for partition, remains in keeps_rows.items() if not remains]
             self.overwrite_partitions(kept.unionByName(self.spec.conform(rows)), emptied)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         rows = self.spec.conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
             rows = rows.withColumn(self.spec.partition_by, self.spec.partition())
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        write_files(rows.hint("rebalance", *partition_by), self.path, mode, partition_by)
         self._update_catalog()
 
     def _update_catalog(self) -> None:

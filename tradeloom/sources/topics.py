@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import lookup
 from tradeloom.schemas import MESSAGES
 from tradeloom.scratch import materialize
-from tradeloom.sources.paths import MAX_BATCH_BYTES, read_parquet, stream_parquet
+from tradeloom.sources.files import MAX_BATCH_BYTES, read_parquet, stream_parquet, write_files
 
 TRADE_TOPIC = "transactionlog"
 PROVIDER_TOPIC = "providerlog"
@@ -126,7 +126,7 @@ class FolderTopic:
             "msg_timestamp_type": F.lit(0),
         }
         sent = lookup(placed, materialize(ends, "end-offsets"), ["partition_id"]).withColumns(envelope)
-        sent.select(*MESSAGES.names).write.mode("append").parquet(self.path)
+        write_files(sent.select(*MESSAGES.names), self.path, "append")
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name)

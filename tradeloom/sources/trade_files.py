@@ -8,7 +8,7 @@ given as a subfolder ``file_name=<name>``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.sources.paths import MAX_BATCH_BYTES
+from tradeloom.sources.files import MAX_BATCH_BYTES
 
 
 def read_trade_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Dropping repeats from a stream, across batches and restarts.
 
-Spark sends all rows with one key to one task, and does not combine them on the way. So each operator here
-works in two steps: first per key and input task, which spreads a flood of copies, and then per key.
+Spark's streaming deduplication sends all rows of a key to one task and does not combine them on the way, so
+a flood of copies is thinned out before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +21,9 @@ from tradeloom.streaming.runner import Runner
 FRESH_MESSAGES = schema(partition_id=LONG, msg_offset=LONG, msg_timestamp=TIME, msg_value=TEXT)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per key, from the first batch that has it. Keys are remembered for good; rows are not."""
-    salted = stream.withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+    return _thinned(stream, key).dropDuplicates([key])
 
 
 def without_recent_copies(messages: DataFrame, horizon: timedelta) -> DataFrame:
@@ -31,19 +32,18 @@ def without_recent_copies(messages: DataFrame, horizon: timedelta) -> DataFrame:
     Only a digest of each value is remembered, and only until the watermark has passed it. Messages must
     arrive less than ``horizon`` out of timestamp order, as Spark drops what lies behind the watermark.
     """
+    filled = messages.where(F.octet_length("msg_value") > 0)
     return (
-        messages.where(F.octet_length("msg_value") > 0)
-        .withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "salt": F.spark_partition_id()})
+        _thinned(filled.withColumn("digest", F.unhex(F.sha2("msg_value", 256))), "digest")
         .withWatermark("msg_timestamp", f"{horizon.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(["digest", "salt"])
         .dropDuplicatesWithinWatermark(["digest"])
-        .drop("digest", "salt")
+        .drop("digest")
     )
 
 
 def start_trade_deduplication(trades: DataFrame, output: str, runner: Runner) -> StreamingQuery:
     """Append the first row to arrive of each trade id to a table."""
-    return runner.append("first_arrivals", first_arrivals(identified(trades), ["transaction_id"]), output)
+    return runner.append("first_arrivals", first_arrivals(identified(trades), "transaction_id"), output)
 
 
 def start_resend_filter(
@@ -52,3 +52,14 @@ def start_resend_filter(
     """Append a topic's decoded messages to a table, leaving out those resent within ``horizon``."""
     fresh = decode_messages(without_recent_copies(topic.subscribe(), horizon))
     return runner.append("fresh_messages", fresh.select(*FRESH_MESSAGES.names), output)
+
+
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch. Salting would do the same at twice the shuffle and state."""
+
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+
+    return stream.mapInArrow(keep_firsts, stream.schema)

@@ -3,16 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradeloom.schemas import LONG, schema
-from tradeloom.sources.paths import path_exists, read_parquet
+from tradeloom.sources.files import path_exists, read_parquet, write_files
 from tradeloom.sources.tables import Table
 from tradeloom.streaming.runner import Runner
 
+_WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -28,8 +30,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of any from an earlier attempt at it."""
-        writer = _batch_writer(rows.select(*self.schema.names), batch_id, *self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        tagged = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+        write_files(tagged, self.path, "replace_partitions", (*self.partition_by, "batch_id"))
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
@@ -47,12 +49,8 @@ class Snapshots:
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows in place of those from two batches ago, and return a scan of them."""
-        (
-            _batch_writer(rows.select(*self.schema.names), batch_id)
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self._slot(batch_id))
-        )
+        tagged = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+        write_files(tagged, self._slot(batch_id), "replace", ["batch_id"], **_WITH_SUCCESS_MARKER)
         return self.load(batch_id)
 
     def has(self, batch_id: int) -> bool:
@@ -92,8 +90,3 @@ def start_merging(
         table.overwrite_partitions(prepared.load(batch_id))
 
     return runner.for_each_batch(table.spec.name, stream, merge)
-
-
-def _batch_writer(rows: DataFrame, batch_id: int, *partition_by: str) -> DataFrameWriter:
-    tagged = rows.withColumn("batch_id", F.lit(batch_id))
-    return tagged.write.mode("overwrite").partitionBy(*partition_by, "batch_id")

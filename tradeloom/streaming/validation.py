@@ -43,7 +43,7 @@ class ValidatedLanding:
         ids, to say which are new, and the batch itself decides which message of a new id came first.
         """
         checked = with_reasons(split_messages(topic.subscribe()))
-        new_ids = first_arrivals(accepted(checked).select("transaction_id"), ["transaction_id"])
+        new_ids = first_arrivals(accepted(checked).select("transaction_id"), "transaction_id")
         rows = checked.withColumn("msg_value", F.when(F.col("reasons") != "", F.col("msg_value")))
         rows = rows.unionByName(new_ids.withColumn("new_id", F.lit(True)), allowMissingColumns=True)
         batches = Snapshots(runner.spark, runner.folder("batches"), _CHECKED_MESSAGES)
