@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.sessions import local_session
+from tests.support.streams import Inbox
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.runner import Runner
@@ -52,3 +53,8 @@ def runner(spark, tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")

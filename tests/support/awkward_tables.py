@@ -147,7 +147,7 @@ class _Tables:
                 text = io.StringIO()
                 quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
                 csv.writer(text, quoting=quoting, lineterminator="").writerow(self._fields(ODD_TEXTS))
-                line = self.pick(["", "  ", '""', ","]) if self._chance(0.1) else text.getvalue()
+                line = self.pick(["", "  ", '""', ",", "\ufeffmarked"]) if self._chance(0.1) else text.getvalue()
                 yield {"file_name": name, "line_no": line_no, "line_text": line}
 
     def securities(self):

@@ -3,12 +3,15 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tradeloom.sources.data_folder import INPUT_TABLES
+from tradeloom.sources.tables import Table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -47,6 +50,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def data_files(table: Table, partition: date) -> set[str]:
+    """The names of the files in one partition. Every write gives its files new names."""
+    return {file.name for file in Path(table.path).glob(f"{table.spec.partition_by}={partition}/*.parquet")}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in table.schema]
 

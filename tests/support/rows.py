@@ -1,18 +1,18 @@
 """Building small inputs by hand."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from tradeloom.schemas import TRADE_COLUMNS, TRADES
+from tradeloom.schemas import MESSAGES, TEXT, TRADE_COLUMNS, TRADES
 from tradeloom.sources.topics import TRADE_TOPIC
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
@@ -97,3 +97,24 @@ def message(offset: int, value: str | bytes | None, **fields) -> dict:
         "msg_value": value.encode() if isinstance(value, str) else value,
     }
     return envelope | fields
+
+
+def messages(spark: SparkSession, *values: str | bytes | None) -> DataFrame:
+    """One :func:`message` per value, at consecutive offsets."""
+    return frame(spark, [message(offset, value) for offset, value in enumerate(values)], MESSAGES)
+
+
+def change(change_id: int, change_type: str, recorded_at: datetime, **fields) -> dict:
+    """An entry of the change log, whose new version is a :func:`trade`."""
+    return trade(**fields) | {"change_id": change_id, "change_type": change_type, "recorded_at": recorded_at}
+
+
+def daily_trades(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """One :func:`trade` a day, with the given values in one column."""
+    return frame(spark, [trade(transaction_date=at(day), **{column: value}) for day, value in enumerate(values)])
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Sequence, kind=TEXT) -> list:
+    """Apply a column expression to each of the values."""
+    rows = frame(spark, [{"value": value} for value in values], StructType().add("value", kind))
+    return rows.select(expression(rows["value"])).toArrow().column(0).to_pylist()

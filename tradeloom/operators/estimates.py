@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import lookup, with_keys, without_keys
+from tradeloom.operators.order_statistics import exact_quantiles
 
 # Quantiles are off by at most a ten-thousandth of the rows.
 _QUANTILE_ACCURACY = 10_000
@@ -20,27 +21,28 @@ _DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def volume_quantiles(trades: DataFrame) -> DataFrame:
     """Each security's trade count and its median and tail volumes. Every estimate is a volume it traded.
 
-    The sketch holds doubles. Estimates too long for that are matched back to a stored volume, in a second
-    scan that Parquet statistics reduce to nothing unless such volumes exist.
+    The sketch holds doubles, so a security with volumes too long for those gets exact quantiles instead.
+    Parquet statistics usually show that there is none without a scan.
     """
     volume = F.col("trade_volume")
-    volumes = trades.where(F.isnotnull("security_id") & volume.isNotNull())
-    estimates = (
-        volumes.groupBy("security_id")
-        .agg(F.count("*").alias("trade_count"), *_quantiles(volume.cast("double"), _VOLUME_QUANTILES))
-        .unpivot(["security_id", "trade_count"], list(_VOLUME_QUANTILES), "quantile", "estimate")
-    )
-    long_volumes = (
-        volumes.where((volume >= _EXACT_IN_DOUBLE) | (volume <= -_EXACT_IN_DOUBLE))
-        .groupBy("security_id", volume.cast("double").alias("estimate"))
-        .agg(F.max(volume).alias("stored"))
-    )
-    traded = F.coalesce("stored", F.col("estimate").try_cast(trades.schema["trade_volume"].dataType))
-    return (
-        lookup(estimates, long_volumes, ["security_id", "estimate"])
-        .groupBy("security_id", "trade_count")
-        .agg(*(F.max(F.when(F.col("quantile") == name, traded)).alias(name) for name in _VOLUME_QUANTILES))
+    volumes = trades.where(F.isnotnull("security_id") & volume.isNotNull()).select("security_id", volume)
+    count = F.count("*").alias("trade_count")
+    too_long = volumes.where((volume >= _EXACT_IN_DOUBLE) | (volume <= -_EXACT_IN_DOUBLE)).select("security_id")
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("security_id").agg(count, *_quantiles(volume, _VOLUME_QUANTILES))
+
+    if too_long.isEmpty():
+        return sketched(volumes)
+    long_volumes = with_keys(volumes, too_long)
+    exact = (
+        exact_quantiles(long_volumes, ["security_id"], "trade_volume", list(_VOLUME_QUANTILES.values()))
+        .groupBy("security_id")
+        .pivot("quantile", list(_VOLUME_QUANTILES.values()))
+        .agg(F.min("lower"))
     )
+    counted = long_volumes.groupBy("security_id").agg(count).join(exact, "security_id")
+    return sketched(without_keys(volumes, too_long)).union(counted)
 
 
 def active_securities(trades: DataFrame, regions: DataFrame) -> DataFrame:

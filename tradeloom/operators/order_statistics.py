@@ -1,10 +1,10 @@
-"""Exact medians and top shares of data that no single task could sort."""
+"""Exact quantiles and top shares of data that no single task could sort."""
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import lookup
@@ -18,29 +18,41 @@ _MARGIN = 4 * _SKETCH_ERROR
 TOP_K_LIMIT = 20_000
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The ``median`` of a non-null column per key, midway between the middle two for an even count.
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Sequence[float]) -> DataFrame:
+    """Per key and ``quantile``, the values of a non-null column on either side of that share of its rows.
 
-    Spark's own ``median`` gathers all values of a group in one task's memory. Here a sketch first brackets
-    the middle. Values outside the bracket are moved onto its edges, which leaves the median as it is, and
-    after counting equal values only about a thousandth of a large group remains to be ordered.
+    ``lower`` is the first value to reach the share and ``upper`` the first to pass it. Spark's own exact
+    percentile gathers a whole group in one task's memory. Here a sketch brackets each quantile first. The
+    values below the bracket are only counted, which leaves about a thousandth of a large group to order.
     """
-    bracket = F.percentile_approx(column, [0.5 - _MARGIN, 0.5 + _MARGIN], int(1 / _SKETCH_ERROR))
-    groups = rows.groupBy(*keys).agg(bracket.alias("bracket"), F.count("*").alias("size"))
-    clamped = F.least(F.greatest(column, F.col("bracket")[0]), F.col("bracket")[1])
-    size, reached = F.col("size"), F.col("reached")
-    lower = F.min(F.when(2 * reached >= size, F.col("value")))
-    upper = F.min(F.when(2 * reached > size, F.col("value")))
+
+    def bracket(quantile: float) -> Column:
+        around = [max(0.0, quantile - _MARGIN), min(1.0, quantile + _MARGIN)]
+        low, high = (F.percentile_approx(number, around, round(1 / _SKETCH_ERROR))[edge] for edge in (0, 1))
+        return F.struct(F.lit(quantile).alias("quantile"), low.alias("low"), high.alias("high"))
+
+    number, value = F.col(column).cast("double"), F.col("value")
+    groups = rows.groupBy(*keys).agg(F.array(*map(bracket, quantiles)).alias("brackets"), F.count("*").alias("size"))
+    reached = F.sum("copies").over(Window.partitionBy(*keys, "quantile").orderBy(value.asc_nulls_first()))
     return (
         lookup(rows, groups, keys)
-        .groupBy(*keys, "size", clamped.alias("value"))
+        .select(*keys, column, "size", F.inline("brackets"))
+        .where(number <= F.col("high"))
+        .groupBy(*keys, "quantile", "size", F.when(number >= F.col("low"), F.col(column)).alias("value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("reached", F.sum("copies").over(Window.partitionBy(*keys).orderBy("value")))
-        .groupBy(*keys)
-        .agg(((lower + upper) / 2).alias("median"))
+        .withColumn("excess", reached - F.col("quantile") * F.col("size"))
+        .where(F.col("excess") >= 0)
+        .groupBy(*keys, "quantile")
+        .agg(F.min(value).alias("lower"), F.min(F.when(F.col("excess") > 0, value)).alias("upper"))
     )
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The ``median`` of a non-null column per key, midway between the middle two for an even count."""
+    middle = exact_quantiles(rows, keys, column, [0.5])
+    return middle.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"))
+
+
 def flag_top_share(scored: DataFrame, keys: Sequence[str], share: Fraction, total: int) -> DataFrame:
     """Add ``flagged``, true for exactly the top ``share`` of the ``total`` rows by ``score``."""
     if total == 0:

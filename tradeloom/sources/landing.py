@@ -17,6 +17,10 @@ from tradeloom.sources.files import write_files
 # With these, any text survives a write and a read: spaces, quotes, backslashes and line breaks.
 LOSSLESS_CSV = {
     "escape": '"',
+    # Left unset, this would be NUL, which the reader then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # Makes the writer quote a leading byte order mark, which the reader would take for the file's own.
+    "comment": "\ufeff",
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

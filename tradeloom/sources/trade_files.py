@@ -24,5 +24,7 @@ def stream_trade_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    # Spark gives a file's name percent-encoded, but with plus signs that do not stand for spaces.
+    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("file_name") if "file_name" in text.columns else own_name
     return text.select(name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
