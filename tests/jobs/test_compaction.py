@@ -14,13 +14,13 @@ def filed(trades):
 
 
 def test_compaction_keeps_every_value_in_one_file_a_day_and_can_be_repeated(spark, output, warehouse, awkward):
-    # CSV does not tell empty text from null.
-    trades = awkward.table("trades").replace("", None)
+    trades = awkward.table("trades")
     landing, table = LandingFolder(spark, output), warehouse.table(TRANSACTIONS)
     landing.append(filed(trades))
     compact(landing, table)
     compact(landing, table)
-    assert_same_rows(table.read(), trades)
+    # CSV does not tell empty text from null.
+    assert_same_rows(table.read(), trades.replace("", None))
     assert set(rows_of(describe_days(table).select("file_count"))) == {(1,)}
 
 

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.rows import frame, line, messages, trade
 from tradeloom.operators import parsing
 from tradeloom.schemas import TRADE_COLUMNS, TRADE_FILE_LINES
@@ -25,9 +25,9 @@ def test_an_invalid_field_nulls_only_itself_and_a_blank_id_drops_the_row(spark):
     assert_same_rows(trades, frame(spark, [trade(), trade(trade_value=None)]))
 
 
-def test_each_message_is_split_once_however_it_is_filtered(spark, awkward):
+def test_each_message_is_split_once_however_it_is_filtered(awkward):
     trades = parsing.message_trades(awkward.topic().read()).where("trade_value > 0 AND region_id = 'r1'")
-    assert trades._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert executed_plan(trades).count("split(") == 1
 
 
 def test_file_lines_are_malformed_by_field_count_or_content(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import executed_plan
 from tradeloom.operators.joins import lookup
 from tradeloom.plans import anomalies, history, monitoring, performance, reports
 from tradeloom.session import default_settings
@@ -19,13 +20,6 @@ AS_IF_HUGE = {
 }
 
 
-def executed_plan(result) -> str:
-    result.collect()
-    execution = result._jdf.queryExecution()
-    with default_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return execution.executedPlan().toString()
-
-
 @pytest.fixture
 def lopsided(spark):
     """Rows of which a third share one key."""
@@ -60,7 +54,7 @@ def test_unbounded_series_are_only_ever_ordered_in_or_by_slices(spark, awkward_d
 
 @pytest.mark.parametrize("plan", [reports.top_traded_securities, anomalies.anomaly_trade_drilldown])
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, plan):
-    assert re.search(r"WindowGroupLimit .*, Partial", executed_plan(plan(spark, awkward_dir)))
+    assert re.search(r"row_number\(\), \d+, Partial", executed_plan(plan(spark, awkward_dir)))
 
 
 def test_as_of_filters_reach_the_scan(spark, awkward_dir):

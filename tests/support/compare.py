@@ -1,8 +1,10 @@
-"""Comparing results as unordered collections of rows."""
+"""Looking at results: their rows as unordered collections, their plans and their files."""
 
+import io
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -50,6 +52,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution arrived at."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(table: Table, partition: date) -> set[str]:
     """The names of the files in one partition. Every write gives its files new names."""
     return {file.name for file in Path(table.path).glob(f"{table.spec.partition_by}={partition}/*.parquet")}

@@ -38,7 +38,7 @@ _LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Takes trades, as text or typed, with their ``trade_date``, and gives them back as text."""
+    """Takes trades, as text or typed, with their ``trade_date``, and gives them back as text or null."""
 
     spark: SparkSession
     path: str
@@ -67,7 +67,7 @@ class LandingFolder:
 
 
 def _laid_out(trades: DataFrame) -> DataFrame:
-    region = F.col("region_id")
+    region = F.nullif(F.col("region_id"), F.lit(""))
     unfit = ~region.rlike(_FIT_FOR_FOLDER)
     placed = trades.withColumns(
         {"unfit_region_id": F.when(unfit, region), "region_id": F.when(unfit, "_other").otherwise(region)}
