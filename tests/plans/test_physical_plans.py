@@ -42,7 +42,12 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lopsided, warehouse)
 
 @pytest.mark.parametrize(
     "plan",
-    [history.version_integrity_audit, history.trade_audit_trail, monitoring.sustained_lag_alerts, monitoring.job_outages],
+    [
+        history.version_integrity_audit,
+        history.trade_audit_trail,
+        monitoring.sustained_lag_alerts,
+        monitoring.job_outages,
+    ],
 )
 def test_unbounded_series_are_only_ever_ordered_in_or_by_slices(spark, awkward_dir, plan):
     with default_settings(spark, AS_IF_HUGE):

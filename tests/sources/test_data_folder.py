@@ -5,7 +5,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def test_a_replay_delivers_every_row_once_and_in_time_order(awkward):
     trades, steps = awkward.table("trades"), 0
-    for arrived in awkward.replay(["trades"], "transaction_from", steps=4):
+    for arrived in awkward.replay(["trades"], "transaction_from", min_steps=4):
         steps += 1
         ((latest,),) = rows_of(arrived.table("trades").select(F.max("transaction_from")))
         due = F.isnull("transaction_from") | (F.col("transaction_from") <= latest)

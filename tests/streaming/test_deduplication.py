@@ -4,6 +4,7 @@ from datetime import timedelta
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import at, message, trade
 from tests.support.streams import drain, run_with_a_crash
+from tradeloom.functions.dates import EPOCH
 from tradeloom.plans import streams
 from tradeloom.plans.common_sql import MESSAGES
 from tradeloom.streaming.deduplication import start_resend_filter, start_trade_deduplication
@@ -40,6 +41,12 @@ def test_every_value_passes_and_close_copies_only_once(spark, data_dir):
         assert passes[value] == 1 if max(copies) - min(copies) < timedelta(hours=1) else passes[value] >= 1
 
 
+def test_messages_from_a_clock_that_was_never_set_are_not_lost(spark, inbox):
+    sent = [message(offset, value, msg_timestamp=EPOCH) for offset, value in enumerate("aab")]
+    passed = streams.stream_deduplicate_recent(spark, inbox.deliver("topic_messages", sent).path)
+    assert_same_rows(passed.select("msg_value"), [("a",), ("b",)])
+
+
 def test_recent_values_are_remembered_across_restarts_and_old_ones_forgotten(spark, inbox, runner, output):
     state_sizes = []
     for offset, (minute, value) in enumerate([(0, "a"), (59, "a"), (600, "b"), (1200, "c"), (1800, "a")]):

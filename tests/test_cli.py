@@ -35,13 +35,13 @@ def test_from_files_to_derived_tables_and_scores(spark, run, tmp_path):
         f"rebuild {tables} --as-of {on(10)}",
         f"apply-changes {tables} --changes ./changes",
         f"end-of-day {tables} --day {on(10)}",
-        f"train --warehouse ./warehouse --model ./model --before {on(4)}",
-        f"score --warehouse ./warehouse --model ./model --first-day {on(4)} --output ./scores",
+        f"train --warehouse ./warehouse --model ./model --before {on(4)} --kind kmeans",
+        f"score {tables} --model ./model --first-day {on(4)} --as-of {on(11)}",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
     days = spark.sql("SELECT date FROM command_line.historical_prices")
     assert_same_rows(days, [(on(day),) for day in range(1, 5)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "scores")).select("date"), [(on(4),)])
+    assert_same_rows(spark.sql("SELECT date, anomaly_type FROM command_line.anomalies"), [(on(4), "kmeans_outlier")])
 
 
 @pytest.mark.parametrize(

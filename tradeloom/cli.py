@@ -30,7 +30,7 @@ def setting(text: str) -> tuple[str, str]:
 
 
 _OPTIONS = {
-    "as_of": {"type": instant, "help": "instant at which the trades were known"},
+    "as_of": {"type": instant, "help": "instant as of which results are computed and recorded"},
     "before": {"type": date.fromisoformat, "help": "first day not to train on"},
     "changes": {"help": "change log, as Parquet"},
     "checkpoint": {"help": "folder for the job's progress; give the same one to resume"},

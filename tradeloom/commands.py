@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.jobs import change_log, compaction, derived_tables, dimensions, trade_files
+from tradeloom.jobs.model_findings import record_model_findings
 from tradeloom.jobs.scheduled_ingest import ScheduledIngest
 from tradeloom.models.features import volume_features
 from tradeloom.models.saved import Detector
@@ -218,13 +219,16 @@ def end_of_day(spark: SparkSession, warehouse: str, day: date, database: str | N
 
 def train(spark: SparkSession, warehouse: str, model: str, before: date, kind: str = "plane") -> None:
     """Fit an anomaly model to the stored volume metrics of earlier days, and store it."""
-    Detector.train(_features(spark, warehouse).where(F.col("date") < before), kind).save(spark, model)
+    features = _features(_open(spark, warehouse)).where(F.col("date") < before)
+    Detector.train(features, kind).save(spark, model)
 
 
-def score(spark: SparkSession, warehouse: str, model: str, first_day: date, output: str) -> None:
-    """Score the stored volume metrics of later days with a stored model, into a new folder."""
-    features = _features(spark, warehouse).where(F.col("date") >= first_day)
-    write_files(Detector.load(spark, model).flag(features), output)
+def score(
+    spark: SparkSession, warehouse: str, model: str, first_day: date, as_of: datetime, database: str | None = None
+) -> None:
+    """Score the stored volume metrics of later days with a stored model, and record what it flags."""
+    tables = _open(spark, warehouse, database)
+    record_model_findings(tables, Detector.load(spark, model), _features(tables), first_day, as_of)
 
 
 def query(spark: SparkSession, plan: str, data: str, output: str | None = None) -> None:
@@ -245,8 +249,8 @@ def _open(spark: SparkSession, root: str, database: str | None = None) -> Wareho
     return warehouse
 
 
-def _features(spark: SparkSession, warehouse: str) -> DataFrame:
-    return volume_features(_open(spark, warehouse).table(TRANSACTION_METRICS).read())
+def _features(warehouse: Warehouse) -> DataFrame:
+    return volume_features(warehouse.table(TRANSACTION_METRICS).read())
 
 
 COMMANDS = (

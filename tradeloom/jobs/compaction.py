@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
 from tradeloom.operators.parsing import type_trades
+from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import Table
 
@@ -20,6 +21,8 @@ def compact(landing: LandingFolder, transactions: Table, since: date | None = No
 
     The landing folder is left as it is, so running this again rewrites the same days with the same rows.
     """
+    if not Location(landing.spark, landing.path).exists():
+        raise FileNotFoundError(f"There is no landing folder at {landing.path}.")
     landed = landing.read()
     if since:
         landed = landed.where(F.col("trade_date") >= since)

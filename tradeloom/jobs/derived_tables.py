@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
 from tradeloom.functions.dates import end_of, start_of, utc_day
-from tradeloom.jobs.versioned import Scope, last_recorded, record_runs
+from tradeloom.jobs.versioned import Scope, last_recorded, record_runs, whole_table
 from tradeloom.operators.bitemporal import changed_between, known_as_of
-from tradeloom.operators.detectors import anomaly_records
+from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
 from tradeloom.operators.joins import with_keys
 from tradeloom.operators.performance import performance_records
 from tradeloom.operators.prices import price_bars
@@ -34,20 +34,26 @@ from tradeloom.sources.warehouse import (
 UNROUNDED_METRICS = TableSpec("unrounded_metrics", VOLUME_METRICS, "date")
 
 
-def record_performance(
-    warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope | None = None
-) -> None:
+def record_performance(warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope = whole_table) -> None:
     """Store ``performance_records`` as of an instant, adding versions only for figures that changed."""
     results = records.withColumn("run_at", F.lit(at))
     record_runs(warehouse.table(PERFORMANCE_METRICS), results, [at], Versioning(["performance_id"]), scope)
 
 
 def record_anomalies(
-    warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope | None = None
+    warehouse: Warehouse,
+    records: DataFrame,
+    at: datetime,
+    scope: Scope = whole_table,
+    types: Sequence[str] = STATISTICAL_TYPES,
 ) -> None:
-    """Store ``anomaly_records`` as of an instant, closing the findings that changed or are gone."""
+    """Store findings of the given ``types`` as of an instant, closing those that changed or are gone."""
+
+    def own_findings(stored: DataFrame) -> DataFrame:
+        return scope(stored.where(F.col("anomaly_type").isin(*types)))
+
     results = records.withColumn("run_at", F.lit(at))
-    record_runs(warehouse.table(ANOMALIES), results, [at], Versioning(["anomaly_id"]), scope)
+    record_runs(warehouse.table(ANOMALIES), results, [at], Versioning(["anomaly_id"]), own_findings)
 
 
 def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of: datetime) -> None:
@@ -158,6 +164,7 @@ def _refresh_anomalies(warehouse: Warehouse, securities: DataFrame, first_day: d
 
 
 def _refuse_going_back(warehouse: Warehouse, instant: datetime) -> None:
-    recorded = last_recorded(warehouse.table(PERFORMANCE_METRICS))
-    if recorded and recorded > instant:
-        raise ValueError(f"The derived tables already stand as of {recorded}, which is after {instant}.")
+    for spec in (PERFORMANCE_METRICS, ANOMALIES):
+        recorded = last_recorded(warehouse.table(spec))
+        if recorded and recorded > instant:
+            raise ValueError(f"{spec.name} already stands as of {recorded}, which is after {instant}.")

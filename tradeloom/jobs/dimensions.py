@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.dimensions import merge_securities, regions_from, securities_from
 from tradeloom.scratch import materialize
-from tradeloom.sources.files import no_rows
+from tradeloom.session import run_together
 from tradeloom.sources.tables import Table
 from tradeloom.sources.warehouse import REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
 
@@ -32,9 +32,7 @@ def create_database(warehouse: Warehouse) -> None:
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the eight tables, typed and empty, in place of any earlier ones."""
-    for table in map(warehouse.table, WAREHOUSE_TABLES):
-        warehouse.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table.catalog_name})
-        table.replace(no_rows(warehouse.spark, table.spec.schema))
+    run_together(warehouse.spark, *(warehouse.table(spec).create for spec in WAREHOUSE_TABLES))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

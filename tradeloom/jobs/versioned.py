@@ -55,6 +55,11 @@ ANOMALY_HISTORY = TableSpec(
 Scope = Callable[[DataFrame], DataFrame]
 
 
+def whole_table(rows: DataFrame) -> DataFrame:
+    """The scope of a run that looked at everything."""
+    return rows
+
+
 def last_recorded(table: Table) -> datetime | None:
     """The latest instant at which a bitemporal table opened or closed a version."""
     if not table.exists():
@@ -68,7 +73,7 @@ def record_runs(
     results: DataFrame,
     runs: Sequence[datetime],
     versioning: Versioning,
-    scope: Scope | None = None,
+    scope: Scope = whole_table,
 ) -> None:
     """Close and add versions so that the table tells what each run found.
 
@@ -82,8 +87,7 @@ def record_runs(
         return
     given = [column for column in table.spec.schema if column.name in results.columns]
     as_stored = results.select(*(F.col(column.name).try_cast(column.dataType) for column in given), "run_at")
-    open_versions = current(table.read())
-    revised = revise(scope(open_versions) if scope else open_versions, as_stored, runs, versioning)
+    revised = revise(scope(current(table.read())), as_stored, runs, versioning)
     if recorded is None:
         table.replace(revised)
         return

@@ -16,6 +16,7 @@ from tradeloom.functions.rows import fields_of, greatest_row
 from tradeloom.operators.joins import lookup, with_keys
 from tradeloom.operators.running import over_later_rows, running_min
 from tradeloom.schemas import SYSTEM_PERIOD, TIME
+from tradeloom.scratch import materialize
 
 CHANGE_TYPES = ("insert", "update", "delete")
 
@@ -56,8 +57,9 @@ def known_at_each(history: DataFrame, instants: Sequence[datetime]) -> DataFrame
 
 def changed_between(history: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """The versions that the system held at only one of two instants."""
-    before, after = is_known_at(earlier), is_known_at(later)
-    return history.where((before & ~after) | (after & ~before))
+    opened = is_known_at(later) & (F.col("transaction_from") > earlier)
+    closed = is_known_at(earlier) & (F.col("transaction_to") <= later)
+    return history.where(opened | closed)
 
 
 def valid_over_days(rows: DataFrame, first: str, last: str) -> DataFrame:
@@ -91,15 +93,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, key: str = "transactio
     """
     changes = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
     timeline = _timeline(history, changes, key, takes_effect=~F.col("stored"))
-    facts = [name for name in history.columns if name not in (key, *SYSTEM_PERIOD)]
-    details = ["change_id", "change_type", *facts]
-    winners = changes.groupBy(key, F.col("recorded_at").alias("transaction_from")).agg(
-        greatest_row(details).alias("change")
-    )
-    added = lookup(timeline.where(~F.col("stored")), winners, [key, "transaction_from"]).select(
-        key, "transaction_from", F.col("next_start").alias("transaction_to"), *fields_of("change", details)
-    )
-    return _close_superseded(history, timeline, key).unionByName(added, allowMissingColumns=True)
+    return _close_and_add(history, changes, timeline, key)
 
 
 def without_deletions(applied: DataFrame) -> DataFrame:
@@ -109,13 +103,16 @@ def without_deletions(applied: DataFrame) -> DataFrame:
 
 def apply_updates(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Apply only the corrections of a change log: close the old version and open the corrected one."""
-    return without_deletions(apply_changes(history, changes.where(F.col("change_type") == "update"), key))
+    updates = changes.where(F.col("change_type") == "update")
+    timeline = materialize(_timeline(history, updates, key, takes_effect=~F.col("stored")), "timeline")
+    return without_deletions(_close_and_add(history, updates, timeline, key))
 
 
 def apply_deletions(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Close each version at the first deletion of its key after its start, unless it ended earlier."""
     deletions = changes.where(F.col("change_type") == "delete")
-    return _close_superseded(history, _timeline(history, deletions, key, takes_effect=F.col("changed")), key)
+    timeline = materialize(_timeline(history, deletions, key, takes_effect=F.col("changed")), "timeline")
+    return _close_superseded(history, timeline, key)
 
 
 def _holds(start: str, end: str, instant: datetime) -> Column:
@@ -125,7 +122,8 @@ def _holds(start: str, end: str, instant: datetime) -> Column:
 def _timeline(history: DataFrame, changes: DataFrame, key: str, takes_effect: Column) -> DataFrame:
     """One row per instant at which a changed key has a stored version or a change, and what follows it.
 
-    Ordering these instants replaces a join of every version with every change of its key.
+    Ordering these instants replaces a join of every version with every change of its key. Materialized,
+    the timeline of a short log can be broadcast, and a long history is then not shuffled at all.
     """
     starts = with_keys(history, changes.select(key)).select(key, "transaction_from", F.lit(True).alias("old"))
     recordings = changes.select(key, "recorded_at", F.lit(False))
@@ -146,6 +144,18 @@ def _timeline(history: DataFrame, changes: DataFrame, key: str, takes_effect: Co
     )
 
 
+def _close_and_add(history: DataFrame, changes: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
+    facts = [name for name in history.columns if name not in (key, *SYSTEM_PERIOD)]
+    details = ["change_id", "change_type", *facts]
+    winners = changes.groupBy(key, F.col("recorded_at").alias("transaction_from")).agg(
+        greatest_row(details).alias("change")
+    )
+    added = lookup(timeline.where(~F.col("stored")), winners, [key, "transaction_from"]).select(
+        key, "transaction_from", F.col("next_start").alias("transaction_to"), *fields_of("change", details)
+    )
+    return _close_superseded(history, timeline, key).unionByName(added, allowMissingColumns=True)
+
+
 def _close_superseded(history: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
     closings = timeline.where(F.col("stored") & F.isnotnull("next_change"))
     return (

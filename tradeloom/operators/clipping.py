@@ -115,13 +115,12 @@ def _clip_in_passes(volumes: DataFrame, clipping: Clipping) -> DataFrame:
         statistics = (F.count("*"), F.min("volume"), F.max("volume"), F.avg("volume"), deviation("volume"))
         return rows.groupBy("security_id", "total").agg(_kept(F.lit(passes), *statistics).alias("kept"))
 
-    kept = F.col("kept")
+    settled, survives = clipping.is_settled(F.col("kept")), clipping.keeps(F.col("kept"), F.col("volume"))
     state = materialize(describe(volumes, 0), "clipping")
     for number in range(1, clipping.max_passes + 1):
-        unsettled = state.where(~clipping.is_settled(kept)).drop("total")
+        unsettled = state.where(~settled).drop("total")
         if unsettled.isEmpty():
             break
-        candidates = lookup(volumes, unsettled, ["security_id"], "inner")
-        advanced = describe(candidates.where(clipping.keeps(kept, F.col("volume"))), number)
-        state = materialize(state.where(clipping.is_settled(kept)).unionByName(advanced), "clipping")
+        advanced = describe(lookup(volumes, unsettled, ["security_id"], "inner").where(survives), number)
+        state = materialize(state.where(settled).unionByName(advanced), "clipping")
     return state

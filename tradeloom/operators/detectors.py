@@ -35,6 +35,8 @@ class Rule:
 THREE_SIGMA = Rule(threshold=3.0)
 LARGE_SHIFT = Rule(threshold=0.75)
 
+STATISTICAL_TYPES = ("high_volume", "low_volume", "volume_shift", "price_spike")
+
 
 def zscore_anomalies(
     metrics: DataFrame, length: int = 14, rule: Rule = THREE_SIGMA, by: Sequence[str] = ()

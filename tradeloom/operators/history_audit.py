@@ -27,24 +27,21 @@ def period_problems(history: DataFrame) -> DataFrame:
     start = F.unix_micros("transaction_from")
     end = F.coalesce(F.unix_micros("transaction_to"), F.lit(_ENDLESS))
     own_problem = F.when(start.isNull(), "no_start").when(end <= start, "empty")
+    suspects = _of_ids_where(periods, _varies(start) | _varies(end) | (F.count(own_problem) > 0)).distinct()
 
-    starts = (
-        _of_ids_varying_in(periods.where(own_problem.isNull()), start, end)
-        .groupBy(*VERSION_KEY)
-        .agg(F.min(end).alias("first_end"), F.max(end).alias("last_end"))
-    )
+    sound_end = F.when(own_problem.isNull(), end)
     starts = over_earlier_rows(
-        starts, ["transaction_id"], "transaction_from", VERSION_SLICE, covered=running_max(F.col("last_end"))
+        suspects.groupBy(*VERSION_KEY).agg(F.min(sound_end).alias("first_end"), F.max(sound_end).alias("last_end")),
+        ["transaction_id"],
+        "transaction_from",
+        VERSION_SLICE,
+        covered=running_max(F.col("last_end")),
     )
     # Of several periods with one start, all but the shortest overlap it.
     overlaps = (end > F.col("first_end")) | (start < F.col("covered"))
     problem = own_problem.when(overlaps, "overlap").when(start > F.col("covered"), "gap")
-    return (
-        lookup(periods, starts, VERSION_KEY)
-        .select(*periods.columns, problem.alias("problem"))
-        .dropna(subset="problem")
-        .distinct()
-    )
+    marked = lookup(suspects, starts, VERSION_KEY).select(*periods.columns, problem.alias("problem"))
+    return marked.dropna(subset="problem")
 
 
 def audit_trail(history: DataFrame) -> DataFrame:
@@ -52,7 +49,7 @@ def audit_trail(history: DataFrame) -> DataFrame:
     facts = TRADE_FACTS.names[1:]
     recorded = identified(history).dropna(subset="transaction_from").select(*VERSION_KEY, *facts)
     versions = over_earlier_rows(
-        first_per_key(_of_ids_varying_in(recorded, F.col("transaction_from")), VERSION_KEY),
+        first_per_key(_of_ids_where(recorded, _varies(F.col("transaction_from"))), VERSION_KEY),
         ["transaction_id"],
         "transaction_from",
         VERSION_SLICE,
@@ -70,7 +67,10 @@ def audit_trail(history: DataFrame) -> DataFrame:
     )
 
 
-def _of_ids_varying_in(rows: DataFrame, *values: Column) -> DataFrame:
-    varies = F.array_contains(F.array(*(F.min(value) != F.max(value) for value in values)), True)
-    ids = rows.groupBy("transaction_id").agg(varies.alias("varies")).where("varies")
+def _varies(value: Column) -> Column:
+    return F.min(value) != F.max(value)
+
+
+def _of_ids_where(rows: DataFrame, aggregate_condition: Column) -> DataFrame:
+    ids = rows.groupBy("transaction_id").agg(aggregate_condition.alias("wanted")).where("wanted")
     return lookup(rows, ids, ["transaction_id"], "left_semi")

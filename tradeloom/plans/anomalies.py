@@ -1,10 +1,13 @@
 """Unusual volumes and prices among the current trades, found by statistics and by models."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.dates import end_of
+from tradeloom.jobs.model_findings import record_model_findings
 from tradeloom.models.autoencoder import Autoencoder
 from tradeloom.models.features import volume_features
 from tradeloom.models.isolation_forest import IsolationForest
@@ -15,9 +18,11 @@ from tradeloom.models.scoring import detect
 from tradeloom.operators import clipping, detectors, prices
 from tradeloom.operators.dimensions import with_regions, with_securities
 from tradeloom.operators.volumes import volume_metrics
+from tradeloom.plans.daily_tables import BUSINESS_DAY
 from tradeloom.scratch import materialize, scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.files import no_rows
+from tradeloom.sources.warehouse import ANOMALIES, Warehouse
 
 SCORING_FROM = date(2025, 3, 1)
 
@@ -93,6 +98,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, first_day: date =
     return Detector.load(spark, path).flag(features.where(is_new))
 
 
+def record_model_anomalies(spark: SparkSession, data_dir: str, first_day: date = SCORING_FROM) -> DataFrame:
+    """Train an isolation forest on the days before ``first_day``, and record the later days that it flags."""
+    features, warehouse = materialize(_features(spark, data_dir), "features"), Warehouse.in_scratch(spark)
+    with suppress(TooFewRows):
+        detector = Detector.train(features.where(F.col("date") < first_day), "isolation_forest")
+        record_model_findings(warehouse, detector, features, first_day, end_of(BUSINESS_DAY))
+    return warehouse.table(ANOMALIES).read()
+
+
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_metrics(DataFolder(spark, data_dir).current_trades())
 

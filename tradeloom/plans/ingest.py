@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tradeloom.functions.text import parse_time
 from tradeloom.jobs.messages import merge_trade_feeds, summarize_topic
 from tradeloom.operators.deduplication import MESSAGE_POSITION
-from tradeloom.operators.parsing import parse_json_messages
+from tradeloom.operators.parsing import message_trades, parse_json_messages
 from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.files import read_parquet
+from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.topics import PROVIDER_TOPIC
 from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
 from tradeloom.streaming import landing
@@ -67,6 +67,11 @@ def topic_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_topic(Warehouse.in_scratch(spark), data.topic(), data.table("regions"))
 
 
+def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade message that has an id as a typed trade, with its position, to trace a trade to its message."""
+    return message_trades(DataFolder(spark, data_dir).topic().read()).select(*MESSAGE_POSITION, *TRADE_COLUMNS)
+
+
 def parse_json_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data provider's JSON messages as typed trades, with those that cannot be read marked corrupt."""
     messages = DataFolder(spark, data_dir).topic(PROVIDER_TOPIC).read()

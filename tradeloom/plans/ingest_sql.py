@@ -65,6 +65,8 @@ SELECT {day("transaction_date")} AS transaction_date, security_type, region_name
 FROM firsts LEFT JOIN regions USING (region_id) GROUP BY 1, 2, 3
 """
 
+PARSE_TRANSACTIONS = f"WITH {MESSAGES} SELECT * FROM typed_messages WHERE trim(transaction_id, ' ') <> ''"
+
 # DuckDB reads JSON numbers as doubles, so the numbers among the members are put in quotes first.
 _PROVIDER_TRADES = rf"""
 objects AS (

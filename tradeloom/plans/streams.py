@@ -21,7 +21,7 @@ from tradeloom.streaming.validation import StreamValidation
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade id, from a stream of the trades that is stopped and resumed between its batches."""
     output, runner = scratch_folder(spark, "first-arrivals"), Runner.in_scratch(spark)
-    for arrived in DataFolder(spark, data_dir).replay(["trades"], "transaction_from"):
+    for arrived in DataFolder(spark, data_dir).replay(["trades"], "transaction_from", min_steps=3):
         start_trade_deduplication(arrived.stream("trades"), output, runner).awaitTermination()
     return read_parquet(spark, output, TRADES)
 

@@ -1,5 +1,7 @@
 """Spark sessions: starting one, its settings, and running several jobs in it at once."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,23 +18,36 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# How many blocks of ``default_settings``, in any thread, are using each setting of each session.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, with the recommended settings wherever neither caller nor cluster chose others."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    filled = _fill_in(spark, settings)
+    """Apply, for the length of the block, those of ``settings`` that the session's owner has left unset."""
+    with _borrowers_lock:
+        borrowed = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _borrowers_lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
@@ -40,10 +55,3 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

@@ -1,8 +1,8 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.operators.bitemporal import current
 from tradeloom.scratch import scratch_folder
-from tradeloom.sources.files import MAX_BATCH_BYTES, stream_parquet, write_files
+from tradeloom.sources.files import MAX_BATCH_BYTES, Location, stream_parquet, write_files
 from tradeloom.sources.topics import TRADE_TOPIC, FolderTopic
 
 INPUT_TABLES = {
@@ -27,8 +27,6 @@ INPUT_TABLES = {
     "job_attempts": schemas.JOB_ATTEMPTS,
 }
 
-_EARLIEST, _LATEST = -(2**63), 2**63 - 1
-
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -40,7 +38,8 @@ class DataFolder:
 
     def table(self, name: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path_of(name))
+        schema = INPUT_TABLES[name]
+        return self.spark.read.schema(schema).parquet(self._path_of(name)).select(*schema.names)
 
     def current_trades(self) -> DataFrame:
         """The trade versions that have been neither corrected nor deleted."""
@@ -54,20 +53,32 @@ class DataFolder:
         """One of the topics in ``topic_messages``."""
         return FolderTopic(self.spark, self._path_of("topic_messages"), name, batch_bytes=self.batch_bytes)
 
-    def replay(self, names: Sequence[str], time: str, steps: int = 3) -> Iterator["DataFolder"]:
+    def replay(self, names: Sequence[str], time: str, min_steps: int = 2) -> Iterator["DataFolder"]:
         """Let stored tables arrive again in the order of their ``time`` column, to backfill a stream.
 
-        Each step adds the next stretch of time to a scratch folder and yields that folder, for the caller
-        to drain it. The stretches hold about equally many rows, and each arrives as a single batch.
+        The tables are copied once, cut into stretches of time that hold about equally many rows and about
+        ``batch_bytes`` at most. Each step releases the next stretch into a scratch folder and yields that
+        folder, for the caller to drain it as a single batch.
         """
-        micros = F.coalesce(F.unix_micros(time), F.lit(_EARLIEST))
+        size = sum(Location(self.spark, self._path_of(name)).size() for name in names)
+        steps = max(min_steps, math.ceil(size / (self.batch_bytes or size)))
         quantiles = F.percentile_approx(F.unix_micros(time), [step / steps for step in range(steps)])
         cuts = (self.table(names[0]).select(quantiles).first()[0] or [])[1:]
-        arrived = DataFolder(self.spark, scratch_folder(self.spark, "replay"), batch_bytes=None)
-        for start, end in pairwise([_EARLIEST, *sorted(set(cuts)), _LATEST]):
+        stretch = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.unix_micros(time)))
+
+        root = scratch_folder(self.spark, "replay")
+        waiting, arrived = (DataFolder(self.spark, f"{root}/{part}", None) for part in ("waiting", "arrived"))
+        for name in names:
+            rows = self.table(name)
+            write_files(rows.withColumn("stretch", stretch), waiting._path_of(name), "create", ["stretch"])
+            Location(self.spark, arrived._path_of(name)).make_folder()
+        for step in range(steps):
             for name in names:
-                stretch = self.table(name).where((micros >= start) & (micros < end))
-                write_files(stretch, arrived._path_of(name), "append")
+                source, target = (
+                    Location(self.spark, f"{folder._path_of(name)}/stretch={step}") for folder in (waiting, arrived)
+                )
+                if source.exists():
+                    source.move_to(target)
             yield arrived
 
     def _path_of(self, name: str) -> str:

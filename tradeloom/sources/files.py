@@ -1,38 +1,55 @@
 """Reading and writing files by path, on any file system that Spark can reach."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.session import default_settings
 
+Mode = Literal["create", "append", "replace", "replace_partitions"]
+
 # A backlog is worked off in batches of about this size, so that a failure repeats little work.
 MAX_BATCH_BYTES = 512 * 2**30
 
-WRITE_SETTINGS = {
-    # Unlike Spark's default INT96, this type has statistics, so as-of filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-PARTITIONED_WRITE_SETTINGS = {
-    **WRITE_SETTINGS,
-    # Creating a file costs far more than filling it with a few rows, so even a small result is worth
-    # spreading over all cores when it goes to many folders.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+# Unlike Spark's default INT96, this type has statistics, so filters on times skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Creating a file costs far more than filling it with a few rows, so even a small result is worth spreading
+# over all cores when it goes to many folders.
+MANY_FOLDER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+_SAVE_MODES = {"create": "error", "append": "append", "replace": "overwrite", "replace_partitions": "overwrite"}
+
+
+class Location:
+    """A path in Hadoop's file system, for the few things that cannot be done through DataFrames."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._path)
 
-_MODES = {
-    "create": ("errorifexists", "static"),
-    "append": ("append", "static"),
-    "replace": ("overwrite", "static"),
-    "replace_partitions": ("overwrite", "dynamic"),
-}
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def make_folder(self) -> None:
+        """Create a folder here, with its parents."""
+        self._file_system.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new name, in a folder that exists."""
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path} to {target._path}.")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,34 +59,44 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a job's output, which has no rows as long as nothing has been written to it."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else no_rows(spark, schema)
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file, as a stream of batches of limited size."""
-    file_system, location = _locate(spark, path)
-    if file_system.isFile(location):
+    if Location(spark, path).is_file():
         # Spark streams only folders and patterns, so the file is named by a pattern with one alternative.
-        path = f"{location.getParent().toString()}/{{{location.getName()}}}"
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path).select(*schema.names)
 
 
 def write_files(
     rows: DataFrame,
     path: str,
-    mode: str = "create",
+    mode: Mode = "create",
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
     **options: str,
 ) -> None:
-    """Write rows to a folder, to ``create`` it, ``append`` to it, ``replace`` it or ``replace_partitions``."""
-    save_mode, overwrite_mode = _MODES[mode]
-    writer = rows.write.format(file_format).mode(save_mode).partitionBy(*partition_by)
-    with default_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS if partition_by else WRITE_SETTINGS):
-        writer.options(partitionOverwriteMode=overwrite_mode, **options).save(path)
+    """Write rows from the tasks that hold them, without a shuffle."""
+    writer = rows.write.format(file_format).mode(_SAVE_MODES[mode]).partitionBy(*partition_by)
+    overwritten = "dynamic" if mode == "replace_partitions" else "static"
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        writer.options(partitionOverwriteMode=overwritten, **options).save(path)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def write_balanced(
+    rows: DataFrame,
+    path: str,
+    mode: Mode,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    **options: str,
+) -> None:
+    """Write rows so that a small partition gets one file, and a large one is split over many tasks."""
+    with default_settings(rows.sparkSession, MANY_FOLDER_SETTINGS if partition_by else {}):
+        write_files(rows.hint("rebalance", *partition_by), path, mode, partition_by, file_format, **options)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
 from tradeloom.session import default_settings
-from tradeloom.sources.files import write_files
+from tradeloom.sources.files import Location, no_rows, write_balanced
 
 # With these, any text survives a write and a read: spaces, quotes, backslashes and line breaks.
 LOSSLESS_CSV = {
@@ -45,23 +45,27 @@ class LandingFolder:
 
     def stream_writer(self, trades: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream, each batch all or nothing."""
-        writer = _laid_out(trades).writeStream.format("csv").partitionBy(*_FOLDERS)
-        return writer.options(path=self.path, **LOSSLESS_CSV)
+        # Without the rebalance, every task would write a file into every folder.
+        rows = _laid_out(trades).hint("rebalance", *_FOLDERS)
+        return rows.writeStream.format("csv").partitionBy(*_FOLDERS).options(path=self.path, **LOSSLESS_CSV)
 
     def append(self, trades: DataFrame) -> None:
         """Add trades in a batch job."""
-        write_files(_laid_out(trades), self.path, "append", _FOLDERS, "csv", **LOSSLESS_CSV)
+        write_balanced(_laid_out(trades), self.path, "append", _FOLDERS, "csv", **LOSSLESS_CSV)
 
     def write_batch(self, trades: DataFrame, batch_id: int) -> None:
         """Add trades from ``foreachBatch``, in subfolders of their batch so that a replay adds nothing."""
         rows = _laid_out(trades).withColumn("batch_id", F.lit(batch_id))
-        write_files(rows, self.path, "replace_partitions", (*_FOLDERS, "batch_id"), "csv", **LOSSLESS_CSV)
+        write_balanced(rows, self.path, "replace_partitions", (*_FOLDERS, "batch_id"), "csv", **LOSSLESS_CSV)
 
     def read(self) -> DataFrame:
         """The 13 trade columns as text, and ``trade_date``."""
         columns = schema(**dict.fromkeys(_FIELDS, TEXT), trade_date=DATE, region_id=TEXT)
-        with default_settings(self.spark, _LISTING_SETTINGS):
-            rows = self.spark.read.schema(columns).options(**LOSSLESS_CSV).csv(self.path)
+        if Location(self.spark, self.path).exists():
+            with default_settings(self.spark, _LISTING_SETTINGS):
+                rows = self.spark.read.schema(columns).options(**LOSSLESS_CSV).csv(self.path)
+        else:
+            rows = no_rows(self.spark, columns)
         region = F.coalesce("unfit_region_id", "region_id")
         return rows.withColumn("region_id", region).select(*TRADE_COLUMNS, "trade_date")
 
@@ -72,5 +76,4 @@ def _laid_out(trades: DataFrame) -> DataFrame:
     placed = trades.withColumns(
         {"unfit_region_id": F.when(unfit, region), "region_id": F.when(unfit, "_other").otherwise(region)}
     )
-    # Without the rebalance, every task would write a file into every folder.
-    return placed.select(*_FIELDS, *_FOLDERS).hint("rebalance", *_FOLDERS)
+    return placed.select(*_FIELDS, *_FOLDERS)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import lookup, without_keys
 from tradeloom.schemas import DATE, schema
-from tradeloom.sources.files import no_rows, path_exists, read_parquet, write_files
+from tradeloom.sources.files import Location, Mode, no_rows, read_parquet, write_balanced, write_files
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -64,7 +64,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return path_exists(self.spark, self.path)
+        return Location(self.spark, self.path).exists()
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column even if it is derived."""
@@ -78,6 +78,12 @@ class Table:
             rows = rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
         return rows.select(*self.spec.schema.names)
 
+    def create(self) -> None:
+        """Start the table empty, in place of any earlier table of its name."""
+        if self.database:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.catalog_name})
+        self.replace(no_rows(self.spark, self.spec.schema))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._write(rows, "append")
@@ -114,13 +120,12 @@ class Table:
             emptied = [partition for partition, remains in keeps_rows.items() if not remains]
             self.overwrite_partitions(kept.unionByName(self.spec.conform(rows)), emptied)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: Mode) -> None:
         rows = self.spec.conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
             rows = rows.withColumn(self.spec.partition_by, self.spec.partition())
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        write_files(rows.hint("rebalance", *partition_by), self.path, mode, partition_by)
+        write_balanced(rows, self.path, mode, partition_by)
         self._update_catalog()
 
     def _update_catalog(self) -> None:

@@ -1,7 +1,7 @@
 """Publishing each day's totals once, a fixed time after midnight.
 
-A watermark cannot do this: it would drop late trades instead of keeping them, judge lateness by batch
-boundaries, and never emit the last days.
+A watermark cannot do this: it would drop late trades instead of keeping them, make lateness depend on
+batch boundaries, and never emit the last days.
 """
 
 from datetime import timedelta

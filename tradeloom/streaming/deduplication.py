@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.functions.dates import EPOCH
 from tradeloom.operators.parsing import decode_messages, identified
 from tradeloom.schemas import LONG, TEXT, TIME, schema
 from tradeloom.sources.topics import Topic
@@ -35,9 +36,11 @@ def without_recent_copies(messages: DataFrame, horizon: timedelta) -> DataFrame:
     filled = messages.where(F.octet_length("msg_value") > 0)
     return (
         _thinned(filled.withColumn("digest", F.unhex(F.sha2("msg_value", 256))), "digest")
-        .withWatermark("msg_timestamp", f"{horizon.total_seconds()} seconds")
+        # The watermark starts at the epoch, and would drop messages from a clock that was never set.
+        .withColumn("sent", F.greatest("msg_timestamp", F.lit(EPOCH + horizon)))
+        .withWatermark("sent", f"{horizon.total_seconds()} seconds")
         .dropDuplicatesWithinWatermark(["digest"])
-        .drop("digest")
+        .drop("digest", "sent")
     )
 
 

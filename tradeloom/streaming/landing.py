@@ -13,6 +13,8 @@ from tradeloom.functions.dates import utc_day
 from tradeloom.functions.text import iso_time_or_epoch
 from tradeloom.operators.parsing import decode_messages, split_messages
 from tradeloom.schemas import LONG, SPLIT_MESSAGES, TEXT, TRADE_COLUMNS, schema
+from tradeloom.session import default_settings
+from tradeloom.sources.files import MANY_FOLDER_SETTINGS
 from tradeloom.sources.landing import LOSSLESS_CSV, LandingFolder
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.runner import Runner
@@ -39,7 +41,8 @@ def start_csv_landing(
 ) -> list[StreamingQuery]:
     """Land every message, however faulty, in a :class:`LandingFolder`, and show batches on the console."""
     rows = landing_rows(topic.subscribe())
-    landing = runner.start("landing", LandingFolder(runner.spark, output).stream_writer(rows))
+    with default_settings(runner.spark, MANY_FOLDER_SETTINGS):
+        landing = runner.start("landing", LandingFolder(runner.spark, output).stream_writer(rows))
     return [landing, runner.show(rows)] if console else [landing]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradeloom.schemas import LONG, schema
-from tradeloom.sources.files import path_exists, read_parquet, write_files
+from tradeloom.sources.files import Location, read_parquet, write_files
 from tradeloom.sources.tables import Table
 from tradeloom.streaming.runner import Runner
 
@@ -56,7 +56,7 @@ class Snapshots:
     def has(self, batch_id: int) -> bool:
         """Whether rows have been saved completely for a batch."""
         markers = (self._folder(batch_id), f"{self._slot(batch_id)}/_SUCCESS")
-        return all(path_exists(self.spark, marker) for marker in markers)
+        return all(Location(self.spark, marker).exists() for marker in markers)
 
     def load(self, batch_id: int) -> DataFrame:
         """The rows saved for a batch; none if there was no such batch."""

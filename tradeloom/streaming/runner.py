@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.scratch import scratch_folder
 from tradeloom.session import default_settings
-from tradeloom.sources.files import PARTITIONED_WRITE_SETTINGS
+from tradeloom.sources.files import PARQUET_SETTINGS
 
 _log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
-    **PARTITIONED_WRITE_SETTINGS,
+    **PARQUET_SETTINGS,
     # Spark's default store keeps all state on the executors' heaps, which years of trade ids would not fit.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,6 +12,7 @@ from tradeloom.operators.parsing import split_messages
 from tradeloom.operators.quality import TRADE_SUITE, EachValue, accepted, rejected, run_suite, with_reasons
 from tradeloom.schemas import DATE, FLAG, LONG, REJECTED_MESSAGES, SPLIT_MESSAGES, TEXT, TIME, schema
 from tradeloom.scratch import cached
+from tradeloom.session import run_together
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.deduplication import first_arrivals
@@ -60,9 +61,13 @@ class ValidatedLanding:
         sound = lookup(accepted(batch), firsts, ["transaction_id"])
         is_first = arrival.eqNullSafe(F.col("first"))
         trade_date = utc_day(parse_time(F.col("transaction_date")))
-        self.landed.write_batch(sound.where(is_first).withColumn("trade_date", trade_date), batch_id)
-        self.repeats.write(sound.where(~is_first), batch_id)
-        self.quarantine.write(rejected(batch), batch_id)
+        landing = sound.where(is_first).withColumn("trade_date", trade_date)
+        run_together(
+            batch.sparkSession,
+            lambda: self.landed.write_batch(landing, batch_id),
+            lambda: self.repeats.write(sound.where(~is_first), batch_id),
+            lambda: self.quarantine.write(rejected(batch), batch_id),
+        )
 
 
 class StreamValidation:
