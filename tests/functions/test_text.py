@@ -46,6 +46,7 @@ def test_times_must_exist_and_be_spelled_in_full(spark):
 def test_landing_times_take_iso_spellings_and_fall_back_to_the_epoch(spark):
     cases = {
         "2025-03-14": datetime(2025, 3, 14, tzinfo=UTC),
+        "2025-03-14 10:30": datetime(2025, 3, 14, 10, 30, tzinfo=UTC),
         "2025-03-14T10:00:00": datetime(2025, 3, 14, 10, tzinfo=UTC),
         "2025-03-14 23:00:00-05:00": datetime(2025, 3, 15, 4, tzinfo=UTC),
         "2025-03-14T10:00:00.123456789Z": datetime(2025, 3, 14, 10, 0, 0, 123456, UTC),

@@ -1,21 +1,16 @@
 """Every plan whose result SQL can state returns exactly that, in whatever time zone the session runs."""
 
-import importlib
 import re
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, stated_sql
 from tradeloom.plans import daily_tables, daily_tables_sql, dimensions, dimensions_sql
 from tradeloom.plans.catalog import all_plans
 
 UUID_SHAPE = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
 
-def stated_sql(plan):
-    return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
-
-
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if stated_sql(plan)])
 def test_plan_returns_what_its_sql_states(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), stated_sql(plan), data_dir)

@@ -83,21 +83,20 @@ CONTROL_TEXTS = ["two\nlines", "buy\n", "car\rriage", "both\r\n", "\r", "nul\x00
 BROKEN_JSON = ["", "null", "[]", '[{"transaction_id":"a"}]', '{"a":1} x', "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":']
 
 
-def write_awkward_tables(folder: Path, seed: int) -> str:
-    """Write all input tables, and return the folder."""
-    tables = _Tables(seed)
+def write_tables(folder: Path, **rows: list[dict]) -> str:
+    """Write all input tables, empty unless rows are given for them, and return the folder."""
     for name, schema in INPUT_TABLES.items():
-        rows = list(getattr(tables, name)())
-        tables.random.shuffle(rows)
-        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
-def write_empty_tables(folder: Path) -> str:
-    """Write all input tables without any rows, and return the folder."""
-    for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
-    return str(folder)
+def write_awkward_tables(folder: Path, seed: int) -> str:
+    """Write all input tables, with their rows shuffled, and return the folder."""
+    tables, rows = _Tables(seed), {}
+    for name in INPUT_TABLES:
+        rows[name] = list(getattr(tables, name)())
+        tables.random.shuffle(rows[name])
+    return write_tables(folder, **rows)
 
 
 class _Tables:

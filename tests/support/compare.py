@@ -1,5 +1,6 @@
 """Looking at results: their rows as unordered collections, their plans and their files."""
 
+import importlib
 import io
 import math
 from collections import Counter, defaultdict
@@ -12,10 +13,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tradeloom.plans.catalog import Plan
 from tradeloom.sources.data_folder import INPUT_TABLES
 from tradeloom.sources.tables import Table
 
 
+def stated_sql(plan: Plan) -> str | None:
+    """The SQL that states a plan's whole result, if there is any."""
+    return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -4,6 +4,7 @@ Spark's own conversions between timestamps and dates follow the session's time z
 since the epoch instead, so a trade falls on the same day in every session.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -38,6 +39,16 @@ def first_day_from(instant: Column | str) -> Column:
     return F.date_add(utc_day(F.timestamp_micros(F.unix_micros(instant) - 1)), 1)
 
 
+def day_literal(day: date) -> Column:
+    """A day found in the data. ``lit`` would fail on a placeholder such as 0001-01-01."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a day is among ``days``."""
+    return day.isin([day_literal(wanted) for wanted in days])
+
+
 def interval_start(instant: Column | str, length: timedelta) -> Column:
     """The start of the interval holding an instant, with intervals counted from the epoch."""
     seconds = int(length.total_seconds())

@@ -4,8 +4,6 @@ Spark's casts are lenient: they take ``2025`` for a time and ``1e3`` for an amou
 settles the spelling first, and the cast only decides whether the value exists and fits.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +14,8 @@ _UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F
 _AMOUNT = r"-?\d++(?:\.\d++)?"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DAY + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ISO_TIME = _DAY + r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
+_ISO_MINUTE = _DAY + r"[ T]\d\d:\d\d"
+_ISO_TIME = _ISO_MINUTE + r":\d\d(?:\.\d++)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -50,16 +49,12 @@ def iso_time_or_epoch(text: Column) -> Column:
     missing_part = (
         F.when(_spelled_as(text, _ISO_TIME), "Z")
         .when(_spelled_as(text, _ISO_TIME + _ISO_OFFSET), "")
+        .when(_spelled_as(text, _ISO_MINUTE), ":00Z")
         .when(_spelled_as(text, _DAY), " 00:00:00Z")
     )
     return F.coalesce(F.concat(text, missing_part).try_cast("timestamp"), F.lit(EPOCH))
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, joined by commas in the given order; empty if there are none."""
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
-
-
 def _spelled_as(text: Column, pattern: str) -> Column:
     # \z, because $ would also accept a trailing line break.
     return text.rlike(rf"\A{pattern}\z")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
+from tradeloom.functions.dates import is_one_of
 from tradeloom.operators.parsing import type_trades
 from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
@@ -28,7 +29,7 @@ def compact(landing: LandingFolder, transactions: Table, since: date | None = No
         landed = landed.where(F.col("trade_date") >= since)
     before = _rows_per_day(landed)
     transactions.overwrite_partitions(type_trades(landed))
-    after = _rows_per_day(transactions.scan().where(F.col("trade_date").isin(list(before))))
+    after = _rows_per_day(transactions.scan().where(is_one_of(F.col("trade_date"), before)))
     if differing := sorted(str(day) for day, rows in before.items() if after.get(day) != rows):
         raise CompactionError(f"Row counts differ after compaction on {', '.join(differing)}.")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.dates import end_of, start_of, utc_day
+from tradeloom.functions.dates import day_literal, end_of, is_one_of, start_of, utc_day
 from tradeloom.jobs.versioned import Scope, last_recorded, record_runs, whole_table
 from tradeloom.operators.bitemporal import changed_between, known_as_of
 from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
@@ -88,7 +88,7 @@ def refresh_business_day(
         return days
 
     # A scan of the transactions table has its partition column, which spares reading the other days.
-    on_those_days = (F.col("trade_date") if "trade_date" in history.columns else trade_day).isin(days)
+    on_those_days = is_one_of(F.col("trade_date") if "trade_date" in history.columns else trade_day, days)
     daily = _daily_rows(known_as_of(history.where(on_those_days), close), regions)
     run_together(
         warehouse.spark,
@@ -144,10 +144,10 @@ def _replace_days(table: Table, rows: DataFrame, days: Sequence[date]) -> None:
 def _refresh_performance(
     warehouse: Warehouse, securities: DataFrame, days: Sequence[date], at: datetime
 ) -> None:
-    months = list({day.replace(day=1) for day in days})
+    months = {day.replace(day=1) for day in days}
 
     def affected(rows: DataFrame, day_column: str = "start_date") -> DataFrame:
-        return with_keys(rows.where(F.trunc(day_column, "month").isin(months)), securities)
+        return with_keys(rows.where(is_one_of(F.trunc(day_column, "month"), months)), securities)
 
     closes = affected(warehouse.table(HISTORICAL_PRICES).read(), "date")
     record_performance(warehouse, performance_records(closes), at, affected)
@@ -158,7 +158,7 @@ def _refresh_anomalies(warehouse: Warehouse, securities: DataFrame, first_day: d
     metrics, closes = (
         with_keys(warehouse.table(spec).read(), securities) for spec in (UNROUNDED_METRICS, HISTORICAL_PRICES)
     )
-    since_change = F.col("date") >= first_day
+    since_change = F.col("date") >= day_literal(first_day)
     records = anomaly_records(metrics, closes).where(since_change)
     record_anomalies(warehouse, records, at, lambda stored: with_keys(stored.where(since_change), securities))
 

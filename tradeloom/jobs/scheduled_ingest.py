@@ -36,15 +36,16 @@ class RunPolicy:
     notify: Callable[[int, str], None] = _log.log
 
 
+RETRY_ONCE = RunPolicy()
+
+
 class ScheduledIngest:
     """Each run lands the messages that are new since the last one, and ends by itself.
 
     Attempts are recorded in the ``attempts`` table, which ``operators.job_runs`` reports on.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, policy: RunPolicy = RunPolicy()
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, policy: RunPolicy = RETRY_ONCE) -> None:
         self.attempts = Table(spark, output, TableSpec("job_attempts", JOB_ATTEMPTS))
         self._landed = f"{output}/messages"
         self._runner = Runner(spark, checkpoint)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import is_true
 from tradeloom.operators.parsing import encode_file_lines, parse_file_lines
 from tradeloom.schemas import FLAG, TEXT, TRADES, schema
 from tradeloom.sources.topics import Topic
@@ -32,7 +33,7 @@ def publish_lines(lines: DataFrame, topic: Topic) -> Delivery:
     failure raises.
     """
     messages = encode_file_lines(lines)
-    too_large = (F.octet_length("msg_value") > F.lit(topic.max_message_bytes)).eqNullSafe(True)
+    too_large = is_true(F.octet_length("msg_value") > F.lit(topic.max_message_bytes))
     topic.publish(messages.where(~too_large))
     delivered, failed = messages.select(F.count_if(~too_large), F.count_if(too_large)).first()
     level = logging.ERROR if failed else logging.INFO

@@ -40,6 +40,9 @@ class Training:
     seed: int = 0
 
 
+DEFAULT_TRAINING = Training()
+
+
 @dataclass(frozen=True)
 class Autoencoder:
     """The network's weights as one flat list, and the scaling of its inputs.
@@ -52,7 +55,7 @@ class Autoencoder:
     weights: list[float]
 
     @classmethod
-    def fit(cls, features: DataFrame, training: Training = Training()) -> "Autoencoder":
+    def fit(cls, features: DataFrame, training: Training = DEFAULT_TRAINING) -> "Autoencoder":
         """Train on all rows. The result depends on the seed but not on how the rows are partitioned."""
         compressed = features.withColumns({name: F.asinh(name) for name in FEATURES})
         scaling = Scaling.fit(compressed)
@@ -133,7 +136,7 @@ def _layers(weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _activations(weights: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
     values = [points]
-    for (matrix, bias), uses_tanh in zip(_layers(weights), _USES_TANH):
+    for (matrix, bias), uses_tanh in zip(_layers(weights), _USES_TANH, strict=True):
         linear = values[-1] @ matrix + bias
         values.append(np.tanh(linear) if uses_tanh else linear)
     return values

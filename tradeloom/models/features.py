@@ -43,9 +43,9 @@ class Scaling:
             F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
             F.array(*(F.zeroifnull(F.stddev_samp(name)) for name in FEATURES)),
         ).first()
-        factors = [1 / std if std > _CONSTANT * abs(mean) else 0.0 for mean, std in zip(means, deviations)]
-        return cls(means, factors)
+        pairs = zip(means, deviations, strict=True)
+        return cls(means, [1 / std if std > _CONSTANT * abs(mean) else 0.0 for mean, std in pairs])
 
     def columns(self, read: Callable[[str], Column] = F.col) -> list[Column]:
         """The standardised features. ``read`` repeats any transformation that preceded the fit."""
-        return [(read(name) - mean) * factor for name, mean, factor in zip(FEATURES, self.means, self.factors)]
+        return [(read(name) - self.means[axis]) * self.factors[axis] for axis, name in enumerate(FEATURES)]

@@ -54,7 +54,7 @@ class IsolationForest:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the ``score`` 2^(-mean path length / expected path length), above 0 and at most 1."""
-        trees = list(zip(np.array(self.axes), np.array(self.cuts), np.array(self.path_lengths)))
+        trees = list(zip(np.array(self.axes), np.array(self.cuts), np.array(self.path_lengths), strict=True))
         expected = len(trees) * (_expected_path_length(self.sample_size) or 1.0)
 
         @F.pandas_udf("double")

@@ -78,8 +78,9 @@ class KMeans:
         return means, cost, saving
 
     def _nearest(self) -> tuple[Column, Column]:
+        """The number of each row's nearest centre, and its squared distance."""
         point = self.scaling.columns()
-        squares = [sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in self.centres]
+        squares = [sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in self.centres]
         distances = F.array(*squares).cast("array<double>")
         least = F.array_min(distances)
         return (F.array_position(distances, least) - 1).cast("int"), least

@@ -31,5 +31,5 @@ class PrincipalPlane:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each row's distance from the plane as its ``score``."""
-        height = sum(value * weight for value, weight in zip(self.scaling.columns(), self.normal))
+        height = sum(value * weight for value, weight in zip(self.scaling.columns(), self.normal, strict=True))
         return features.withColumn("score", F.abs(height))

@@ -125,13 +125,13 @@ def _timeline(history: DataFrame, changes: DataFrame, key: str, takes_effect: Co
     Ordering these instants replaces a join of every version with every change of its key. Materialized,
     the timeline of a short log can be broadcast, and a long history is then not shuffled at all.
     """
-    starts = with_keys(history, changes.select(key)).select(key, "transaction_from", F.lit(True).alias("old"))
-    recordings = changes.select(key, "recorded_at", F.lit(False))
     instants = (
-        starts.union(recordings)
+        with_keys(history, changes.select(key))
+        .select(key, "transaction_from", F.lit(False).alias("is_change"))
+        .union(changes.select(key, "recorded_at", F.lit(True)))
         .where(F.isnotnull(key))
         .groupBy(key, "transaction_from")
-        .agg(F.bool_or("old").alias("stored"), F.bool_or(~F.col("old")).alias("changed"))
+        .agg(F.bool_or(~F.col("is_change")).alias("stored"), F.bool_or("is_change").alias("changed"))
     )
     instant = F.col("transaction_from")
     return over_later_rows(

@@ -41,7 +41,10 @@ class Clipping:
         return no_outlier | (kept["passes"] >= self.max_passes)
 
 
-def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = Clipping()) -> DataFrame:
+THREE_SIGMA_CLIPPING = Clipping()
+
+
+def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = THREE_SIGMA_CLIPPING) -> DataFrame:
     """Per security: the passes that dropped something, the kept and dropped rows, and their statistics."""
     volumes = trades.dropna(subset=["security_id", "trade_volume"]).select(
         "security_id", F.col("trade_volume").cast("double").alias("volume")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import NEGLIGIBLE, deviation, mean_amount, ratio
+from tradeloom.functions.conditions import is_true
 from tradeloom.functions.ids import surrogate_id
 from tradeloom.operators.bitemporal import valid_over_days
 from tradeloom.operators.joins import lookup
@@ -99,7 +100,7 @@ def exponential_average_scores(metrics: DataFrame, weight: float = 0.25, rule: R
         .withColumn("level", F.col("block_level") + F.zeroifnull(carried) * F.pow(decay, step + 1))
         .withColumn("expected", F.lag("level").over(series))
         .withColumn("score", _shift(F.col("expected"), seen, rule))
-        .select(*METRIC_KEY, "observed", "expected", "score", rule.flags().eqNullSafe(True).alias("flagged"))
+        .select(*METRIC_KEY, "observed", "expected", "score", is_true(rule.flags()).alias("flagged"))
     )
 
 

@@ -40,9 +40,10 @@ def volume_quantiles(trades: DataFrame) -> DataFrame:
         .groupBy("security_id")
         .pivot("quantile", list(_VOLUME_QUANTILES.values()))
         .agg(F.min("lower"))
+        .toDF("security_id", *_VOLUME_QUANTILES)
     )
     counted = long_volumes.groupBy("security_id").agg(count).join(exact, "security_id")
-    return sketched(without_keys(volumes, too_long)).union(counted)
+    return sketched(without_keys(volumes, too_long)).unionByName(counted)
 
 
 def active_securities(trades: DataFrame, regions: DataFrame) -> DataFrame:

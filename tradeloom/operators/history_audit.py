@@ -6,7 +6,7 @@ Most trades have a single version. Both audits set those aside with an aggregati
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import names_where
+from tradeloom.functions.conditions import names_where
 from tradeloom.operators.bitemporal import VERSION_SLICE
 from tradeloom.operators.deduplication import VERSION_KEY, first_per_key
 from tradeloom.operators.joins import lookup

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_product, exact_total
+from tradeloom.functions.conditions import is_true, names_where
 from tradeloom.functions.dates import utc_day
-from tradeloom.functions.text import names_where
 from tradeloom.operators.deduplication import VERSION_KEY
 from tradeloom.operators.dimensions import with_securities
 from tradeloom.operators.parsing import identified
@@ -72,7 +72,7 @@ def inconsistent_trades(trades: DataFrame, securities: DataFrame) -> DataFrame:
     value, volume, price = F.col("trade_value"), F.col("trade_volume"), F.col("price_per_unit")
     adds_up = exact_product(volume, price).between(value - VALUE_TOLERANCE, value + VALUE_TOLERANCE)
     faults = {
-        "value": value.isNotNull() & volume.isNotNull() & price.isNotNull() & ~adds_up.eqNullSafe(True),
+        "value": value.isNotNull() & volume.isNotNull() & price.isNotNull() & ~is_true(adds_up),
         "type": F.col("security_type") != F.col("listed_security_type"),
         "amount": (volume <= 0) | (price <= 0),
         "period": F.col("valid_to") <= F.col("valid_from"),

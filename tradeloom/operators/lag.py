@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import is_true
 from tradeloom.functions.dates import seconds_between
 from tradeloom.operators.running import over_earlier_rows, running_max
 from tradeloom.schemas import LONG, TEXT, TIME, schema
@@ -36,7 +37,10 @@ class LagRule:
 
     def is_firing(self, run_start: Column | str, sample_ts: Column | str) -> Column:
         """Whether a sample belongs to a run that has lasted long enough by then."""
-        return (seconds_between(run_start, sample_ts) >= self.duration.total_seconds()).eqNullSafe(True)
+        return is_true(seconds_between(run_start, sample_ts) >= self.duration.total_seconds())
+
+
+CRITICAL_LAG = LagRule()
 
 
 def offset_lag() -> Column:
@@ -67,21 +71,20 @@ def mark_runs(lags: DataFrame, rule: LagRule, resumed: DataFrame | None = None)
     def look_back(rows: DataFrame, name: str, value: Column) -> DataFrame:
         return over_earlier_rows(rows, CONSUMER_KEY, "sample_ts", _SAMPLE_SLICE, **{name: running_max(value)})
 
-    lagging = F.col("lag") > rule.threshold
-    silence = seconds_between("previous.sample_ts", "sample_ts")
-    goes_on = (F.col("previous.lag") > rule.threshold) & (silence <= rule.max_silence.total_seconds())
-    own_start = F.coalesce("run_start", F.when(lagging & ~goes_on.eqNullSafe(True), F.col("sample_ts")))
-    marked = look_back(look_back(samples, "previous", F.struct("sample_ts", "lag")), "last_start", own_start)
-    return marked.select(
-        *_SAMPLE.names,
-        "lag",
+    # The previous sample tells whether a sample starts a run; the others belong to the latest such start.
+    samples = look_back(samples, "previous", F.struct("sample_ts", "lag"))
+    lagging, was_lagging = F.col("lag") > rule.threshold, F.col("previous.lag") > rule.threshold
+    goes_on = was_lagging & (seconds_between("previous.sample_ts", "sample_ts") <= rule.max_silence.total_seconds())
+    own_start = F.coalesce("run_start", F.when(lagging & ~is_true(goes_on), F.col("sample_ts")))
+    return look_back(samples, "last_start", own_start).select(
+        *LAGS.names,
         F.when(lagging, F.coalesce(own_start, "last_start")).alias("run_start"),
         F.col("previous.sample_ts").alias("previous_ts"),
-        F.when(F.col("previous.lag") > rule.threshold, F.col("last_start")).alias("previous_run_start"),
+        F.when(was_lagging, F.col("last_start")).alias("previous_run_start"),
     )
 
 
-def sustained_alerts(lags: DataFrame, rule: LagRule = LagRule()) -> DataFrame:
+def sustained_alerts(lags: DataFrame, rule: LagRule = CRITICAL_LAG) -> DataFrame:
     """One row per run that fired: when it started, fired and was last seen, and its greatest lag."""
     return (
         mark_runs(lags, rule)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import is_true
 from tradeloom.functions.csv_fields import minimal_quoting, split_csv
 from tradeloom.functions.text import is_blank, parse_amount, parse_time, utf8_text
 from tradeloom.schemas import AMOUNT, TIME, TRADE_COLUMNS, TRADES
@@ -70,7 +71,7 @@ def parse_json_messages(messages: DataFrame) -> DataFrame:
         name: F.when(~F.col("corrupt"), F.try_variant_get("document", f"$[0].{name}", "string"))
         for name in TRADE_COLUMNS
     }
-    parsed = _computed_once(messages, "document", wrapped).withColumn("corrupt", ~sound.eqNullSafe(True))
+    parsed = _computed_once(messages, "document", wrapped).withColumn("corrupt", ~is_true(sound))
     return type_trades(parsed.withColumns(members)).drop("document")
 
 

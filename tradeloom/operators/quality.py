@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import is_blank, is_uuid, names_where, parse_amount, parse_time
+from tradeloom.functions.conditions import names_where
+from tradeloom.functions.text import is_blank, is_uuid, parse_amount, parse_time
 
 TRADE_SIDES = ("buy", "sell")
 

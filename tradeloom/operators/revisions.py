@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import is_true
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -48,7 +50,7 @@ def revise(
         F.lag("values").over(by_run), F.col("values")
     )
     versions = (
-        timeline.withColumns({"starts": ~goes_on.eqNullSafe(True), "next_run": F.lead(run).over(by_run)})
+        timeline.withColumns({"starts": ~is_true(goes_on), "next_run": F.lead(run).over(by_run)})
         .withColumn("version", F.count_if("starts").over(by_run))
         .groupBy(*key, "version")
         .agg(

@@ -72,18 +72,18 @@ def _scan(
     inside_slice = passed.partitionBy(*keys, _SLICE).orderBy(direction(time))
     across_slices = passed.partitionBy(*keys).orderBy(direction(_SLICE))
 
-    carries = {f"{name}_carried": running for name, running in columns.items()}
-    carried = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in carries.items()))
-        .withColumns({name: run.aggregate(F.col(name)).over(across_slices) for name, run in carries.items()})
-        .dropna(how="all", subset=list(carries))
-    )
-    local = {name: running.aggregate(running.value).over(inside_slice) for name, running in columns.items()}
-    combined = {name: run.combine(F.col(name), F.col(f"{name}_carried")) for name, run in columns.items()}
+    summaries, carries, insides, results = [], {}, {}, []
+    for name, running in columns.items():
+        carry = f"{name}_carried"
+        summaries.append(running.aggregate(running.value).alias(carry))
+        carries[carry] = running.aggregate(F.col(carry)).over(across_slices)
+        insides[name] = running.aggregate(running.value).over(inside_slice)
+        results.append(running.combine(F.col(name), F.col(carry)).alias(name))
+
+    carried = sliced.groupBy(*keys, _SLICE).agg(*summaries).withColumns(carries)
     return (
-        sliced.withColumns(local)
-        .join(carried, [*keys, _SLICE], "left")
-        .withColumns(combined)
-        .select(*rows.columns, *columns)
+        sliced.withColumns(insides)
+        # Most keys have a single slice, and so nothing to carry into it.
+        .join(carried.dropna(how="all", subset=list(carries)), [*keys, _SLICE], "left")
+        .select(*rows.columns, *results)
     )

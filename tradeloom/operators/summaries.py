@@ -14,37 +14,53 @@ from tradeloom.functions.amounts import exact_total, ratio
 from tradeloom.functions.dates import first_day_from, interval_start, market_day, utc_day
 from tradeloom.operators.bitemporal import is_known_at
 from tradeloom.operators.joins import lookup
-from tradeloom.schemas import AMOUNT, TOTAL
+from tradeloom.schemas import AMOUNT, LONG, TOTAL
+
+# Each total, and the trade column that it sums.
+_TOTALS = {"total_trade_volume": "trade_volume", "total_trade_value": "trade_value"}
+
+# In the order of their grouping ids.
+_ROLLUP_LEVELS = {
+    "region_sector": ["region_name", "sector"],
+    "region": ["region_name"],
+    "sector": ["sector"],
+    "total": [],
+}
 
 
 def transaction_summary(trades: DataFrame, regions: DataFrame) -> DataFrame:
     """Total volume and value per UTC day, security type and region name; null where a total does not fit."""
     daily = _dated(trades).withColumn("transaction_date", utc_day("transaction_date"))
-    sums = _sum_by_region_name(daily, regions, ["transaction_date", "security_type"], **_traded_amounts())
-    return sums.withColumns({name: F.col(name).try_cast(AMOUNT) for name in _traded_amounts()})
+    sums = _sum_by_region_name(daily, regions, ["transaction_date", "security_type"], **_TOTALS)
+    return sums.withColumns({name: F.col(name).try_cast(AMOUNT) for name in _TOTALS})
 
 
 def interval_summary(trades: DataFrame, regions: DataFrame, interval: timedelta) -> DataFrame:
     """Trade count, volume and value per interval, security type and region name."""
     timed = _dated(trades).withColumn("window_start", interval_start("transaction_date", interval))
     return _sum_by_region_name(
-        timed, regions, ["window_start", "security_type"], trade_count=F.lit(1), **_traded_amounts()
+        timed, regions, ["window_start", "security_type"], trade_count=F.lit(1), **_TOTALS
     )
 
 
 def add_up_intervals(summaries: DataFrame) -> DataFrame:
     """Combine several results of :func:`interval_summary` into the summary of all their trades."""
-    return summaries.groupBy("window_start", "security_type", "region_name").agg(*_added_up())
+    return summaries.groupBy("window_start", "security_type", "region_name").agg(
+        F.sum("trade_count").alias("trade_count"), *_totals_of_totals()
+    )
 
 
 def market_day_summary(trades: DataFrame, zone: str) -> DataFrame:
     """Totals per security type and local day of a market. ``shifted_count`` fell on another UTC day."""
     market_date = market_day("transaction_date", zone)
-    count, *totals = _counted_and_summed()
     return (
         _dated(trades)
         .groupBy(market_date.alias("market_date"), "security_type")
-        .agg(count, F.count_if(market_date != utc_day("transaction_date")).alias("shifted_count"), *totals)
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.count_if(market_date != utc_day("transaction_date")).alias("shifted_count"),
+            *_totals_of_trades(),
+        )
     )
 
 
@@ -54,15 +70,22 @@ def sector_region_rollup(trades: DataFrame, securities: DataFrame, regions: Data
     ``level`` tells a subtotal from a group whose region name or sector really is null.
     """
     month = F.trunc(utc_day("transaction_date"), "month").alias("month_start")
-    by_id = _dated(trades).groupBy(month, "security_id", "region_id").agg(*_counted_and_summed())
-    named = lookup(lookup(by_id, regions, ["region_id"]), securities, ["security_id"])
-    subgroups = (["region_name", "sector"], ["region_name"], ["sector"], [])
-    level = F.get(F.lit(["region_sector", "region", "sector", "total"]), F.grouping_id().cast("int"))
-    count, *totals = _added_up()
+    by_id = (
+        _dated(trades)
+        .groupBy(month, "security_id", "region_id")
+        .agg(F.count("*").alias("trade_count"), *_totals_of_trades())
+    )
+    groups = [["month_start", *columns] for columns in _ROLLUP_LEVELS.values()]
     return (
-        named.groupingSets([["month_start", *group] for group in subgroups], "month_start", *subgroups[0])
-        .agg(level.alias("level"), count, F.count_distinct("security_id").alias("security_count"), *totals)
-        .select("month_start", "level", *subgroups[0], "trade_count", "security_count", *_traded_amounts())
+        lookup(lookup(by_id, regions, ["region_id"]), securities, ["security_id"])
+        .groupingSets(groups, "month_start", "region_name", "sector")
+        .agg(
+            F.get(F.lit(list(_ROLLUP_LEVELS)), F.grouping_id().cast("int")).alias("level"),
+            F.sum("trade_count").alias("trade_count"),
+            F.count_distinct("security_id").alias("security_count"),
+            *_totals_of_totals(),
+        )
+        .select("month_start", "level", "region_name", "sector", "trade_count", "security_count", *_TOTALS)
     )
 
 
@@ -160,24 +183,17 @@ def _dated(trades: DataFrame) -> DataFrame:
     return trades.where(F.isnotnull("transaction_date"))
 
 
-def _traded_amounts() -> dict[str, Column]:
-    return {"total_trade_volume": F.col("trade_volume"), "total_trade_value": F.col("trade_value")}
-
+def _totals_of_trades() -> list[Column]:
+    return [exact_total(amount).alias(total) for total, amount in _TOTALS.items()]
 
-def _counted_and_summed() -> list[Column]:
-    totals = [exact_total(amount).alias(name) for name, amount in _traded_amounts().items()]
-    return [F.count("*").alias("trade_count"), *totals]
 
+def _totals_of_totals() -> list[Column]:
+    return [exact_total(total).alias(total) for total in _TOTALS]
 
-def _added_up() -> list[Column]:
-    totals = [exact_total(name).alias(name) for name in _traded_amounts()]
-    return [F.sum("trade_count").alias("trade_count"), *totals]
 
-
-def _sum_by_region_name(
-    rows: DataFrame, regions: DataFrame, keys: Sequence[str], **values: Column
-) -> DataFrame:
+def _sum_by_region_name(rows: DataFrame, regions: DataFrame, keys: Sequence[str], **values: Column | str) -> DataFrame:
+    """Sum each value per ``keys`` and region name: whole numbers to counts, and amounts to exact totals."""
     by_id = rows.groupBy(*keys, "region_id").agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    counts = {name for name, kind in by_id.dtypes if kind == "bigint"}
+    counts = {name for name in values if by_id.schema[name].dataType == LONG}
     sums = [(F.sum(name) if name in counts else exact_total(name)).alias(name) for name in values]
     return lookup(by_id, regions, ["region_id"]).groupBy(*keys, "region_name").agg(*sums)

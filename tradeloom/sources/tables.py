@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeloom.functions.dates import is_one_of
 from tradeloom.operators.joins import lookup, without_keys
 from tradeloom.schemas import DATE, schema
 from tradeloom.sources.files import Location, Mode, no_rows, read_parquet, write_balanced, write_files
@@ -75,7 +76,7 @@ class Table:
         """The declared columns of all rows, or of the rows in some partitions."""
         rows = self.scan()
         if partitions is not None:
-            rows = rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
+            rows = rows.where(is_one_of(F.col(self.spec.partition_by), partitions))
         return rows.select(*self.spec.schema.names)
 
     def create(self) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.dates import midnight, utc_day
+from tradeloom.functions.conditions import is_true
+from tradeloom.functions.dates import is_one_of, midnight, utc_day
 from tradeloom.schemas import DATE, LONG, TEXT, TOTAL, TRADES, schema
 from tradeloom.sources.tables import distinct_days
 from tradeloom.streaming.outputs import BatchLog, Snapshots
@@ -87,13 +88,13 @@ class DailyCutoff:
             .agg(F.sum("trade_count").alias("trade_count"), exact_total("trade_value").alias("trade_value"))
         )
         (clock,) = trades.select(F.max(recorded)).first()
-        is_due = (cutoff <= F.lit(clock)).eqNullSafe(True)
+        is_due = is_true(cutoff <= F.lit(clock))
         self.published.write(totals.where(is_due), batch_id)
         self.open_days.save(totals.where(~is_due), batch_id)
 
     def _is_published(self, other_than: int) -> Column:
         earlier = self.published.read().where(F.col("batch_id") != other_than)
-        return F.col("date").isin(distinct_days(earlier, "date"))
+        return is_one_of(F.col("date"), distinct_days(earlier, "date"))
 
 
 def _as_totals(trades: DataFrame) -> DataFrame:

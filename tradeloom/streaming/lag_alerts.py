@@ -19,7 +19,7 @@ class LagAlerts:
     their partner, and each consumer's last sample with the start of its pending or firing alert.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rule: lag.LagRule = lag.LagRule()) -> None:
+    def __init__(self, spark: SparkSession, output: str, rule: lag.LagRule = lag.CRITICAL_LAG) -> None:
         self.events = BatchLog(spark, output, lag.ALERT_EVENTS)
         self._rule = rule
 

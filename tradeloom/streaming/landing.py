@@ -24,7 +24,7 @@ LANDING_INTERVAL = timedelta(seconds=10)
 RAW_MESSAGES = schema(msg_key=TEXT, msg_value=TEXT)
 TAILED_MESSAGES = schema(partition_id=LONG, msg_offset=LONG, msg_value=TEXT)
 
-_FAN_OUT_SINKS = {"csv": {"format": "csv", **LOSSLESS_CSV}, "table": {"format": "parquet"}}
+_SINK_FORMATS = {"csv": "csv", "table": "parquet"}
 
 
 def landing_rows(messages: DataFrame) -> DataFrame:
@@ -74,19 +74,22 @@ class FanOut:
     output: str
 
     def start(
-        self, topic: Topic, runner: Runner, sinks: Collection[str] = tuple(_FAN_OUT_SINKS)
+        self, topic: Topic, runner: Runner, sinks: Collection[str] = tuple(_SINK_FORMATS)
     ) -> list[StreamingQuery]:
         """Start both sinks, or only the named ones."""
         rows = split_messages(topic.subscribe()).select(*SPLIT_MESSAGES.names)
-        return [runner.start(sink, self._configured(rows.writeStream, sink)) for sink in sinks]
+        return [
+            runner.start(sink, rows.writeStream.format(_SINK_FORMATS[sink]).options(**self._options(sink)))
+            for sink in sinks
+        ]
 
     def read(self, sink: str) -> DataFrame:
         """What one sink holds."""
-        return self._configured(self.spark.read.schema(SPLIT_MESSAGES), sink).load()
+        return self.spark.read.load(format=_SINK_FORMATS[sink], schema=SPLIT_MESSAGES, **self._options(sink))
 
     def progress(self) -> DataFrame:
         """How far each sink has got in each topic partition, according to the rows it holds."""
-        held = (self.read(sink).withColumn("sink", F.lit(sink)) for sink in _FAN_OUT_SINKS)
+        held = (self.read(sink).withColumn("sink", F.lit(sink)) for sink in _SINK_FORMATS)
         return (
             reduce(DataFrame.unionByName, held)
             .groupBy("sink", "partition_id")
@@ -98,6 +101,5 @@ class FanOut:
             )
         )
 
-    def _configured(self, reader_or_writer, sink: str):
-        options = {**_FAN_OUT_SINKS[sink], "path": f"{self.output}/{sink}"}
-        return reader_or_writer.format(options.pop("format")).options(**options)
+    def _options(self, sink: str) -> dict[str, str]:
+        return {"path": f"{self.output}/{sink}", **(LOSSLESS_CSV if sink == "csv" else {})}

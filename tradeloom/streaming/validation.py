@@ -45,6 +45,7 @@ class ValidatedLanding:
         """
         checked = with_reasons(split_messages(topic.subscribe()))
         new_ids = first_arrivals(accepted(checked).select("transaction_id"), "transaction_id")
+        # Only the quarantine needs the raw value.
         rows = checked.withColumn("msg_value", F.when(F.col("reasons") != "", F.col("msg_value")))
         rows = rows.unionByName(new_ids.withColumn("new_id", F.lit(True)), allowMissingColumns=True)
         batches = Snapshots(runner.spark, runner.folder("batches"), _CHECKED_MESSAGES)

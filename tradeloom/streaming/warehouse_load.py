@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.dates import EPOCH, filing_day, midnight
+from tradeloom.functions.dates import EPOCH, day_literal, filing_day, midnight
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.parsing import message_trades
 from tradeloom.schemas import TRADE_COLUMNS
@@ -44,7 +44,7 @@ def _stored_on(target: Table | ConnectorTable, days: Sequence[date]) -> DataFram
     traded = F.col("transaction_date")
     wanted = traded.isNull() & F.lit(EPOCH.date() in days)
     for first, last in _consecutive_stretches(days):
-        wanted |= (traded >= midnight(F.lit(first))) & (traded < midnight(F.date_add(F.lit(last), 1)))
+        wanted |= (traded >= midnight(day_literal(first))) & (traded < midnight(F.date_add(day_literal(last), 1)))
     return target.read().where(wanted)
 
 
