@@ -12,8 +12,8 @@ UUID_SHAPE = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
 
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if stated_sql(plan)])
-def test_plan_returns_what_its_sql_states(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), stated_sql(plan), data_dir)
+def test_plan_returns_what_its_sql_states(results, data_dir, plan):
+    assert_matches_sql(results[plan].result(), stated_sql(plan), data_dir)
 
 
 @pytest.mark.parametrize(

@@ -46,8 +46,11 @@ def remote_dates_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module", params=["empty_dir", "remote_dates_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("plan", PLANS)
-@pytest.mark.parametrize("tables", ["empty_dir", "remote_dates_dir"])
-def test_plan_returns_what_its_sql_states(spark, request, tables, plan):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(plan(spark, data_dir), stated_sql(plan), data_dir)
+def test_plan_returns_what_its_sql_states(results, data_dir, plan):
+    assert_matches_sql(results[plan].result(), stated_sql(plan), data_dir)

@@ -52,9 +52,10 @@ def assert_same_rows(actual, expected) -> None:
             assert all(map(_close, left, right)), f"{rest}: {left} instead of {right}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
     assert_same_rows(actual, expected)
 

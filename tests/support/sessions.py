@@ -4,6 +4,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# On tiny tables the time goes into planning and compiling queries, not into running them.
+_LESS_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def local_session(folder: Path) -> SparkSession:
     """A session without the library's recommended settings, and far from UTC, as no result may depend on them."""
@@ -14,7 +23,7 @@ def local_session(folder: Path) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_LESS_OVERHEAD)
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .getOrCreate()
     )
