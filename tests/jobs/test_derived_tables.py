@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_same_rows, data_files, rows_of
-from tests.support.rows import at, frame, on, trade
+from tests.support.rows import at, daily_trades, frame, on, trade
 from tradeloom.functions.dates import end_of, start_of
 from tradeloom.jobs import derived_tables
 from tradeloom.operators.bitemporal import known_as_of, stamp
@@ -63,3 +63,12 @@ def test_a_refresh_removes_an_emptied_day_and_leaves_other_days_untouched(spark,
     assert derived_tables.refresh_business_day(warehouse, transactions.scan(), regions, on(6)) == []
     with pytest.raises(ValueError, match="already stand"):
         derived_tables.refresh_business_day(warehouse, transactions.scan(), regions, on(4))
+
+
+def test_a_refresh_needs_a_first_build_and_catches_up_with_missed_days(spark, warehouse):
+    history, regions = daily_trades(spark, "price_per_unit", [1, 2, 3, 4]), frame(spark, [], REGIONS)
+    with pytest.raises(ValueError, match="never been built"):
+        derived_tables.refresh_business_day(warehouse, history, regions, on(2))
+    derived_tables.rebuild(warehouse, history, regions, at(0))
+    assert derived_tables.refresh_business_day(warehouse, history, regions, on(2)) == [on(1), on(2), on(3)]
+    assert_same_rows(warehouse.table(tables.HISTORICAL_PRICES).read(), price_bars(history))

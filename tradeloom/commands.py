@@ -211,7 +211,7 @@ def rebuild(spark: SparkSession, warehouse: str, as_of: datetime, database: str
 
 
 def end_of_day(spark: SparkSession, warehouse: str, day: date, database: str | None = None) -> None:
-    """Bring the five derived tables from the start of a business day to its end."""
+    """Bring the five derived tables up to the end of a business day."""
     tables = _open(spark, warehouse, database)
     history, regions = tables.table(TRANSACTIONS).scan(), tables.table(REGIONS).read()
     derived_tables.refresh_business_day(tables, history, regions, day)

@@ -1,11 +1,18 @@
 """Conditions in which unknown counts as false."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down to the files."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def is_true(condition: Column) -> Column:
     """The condition with false in place of null, so that it can be negated or stored as a flag."""
     return F.coalesce(condition, F.lit(False))

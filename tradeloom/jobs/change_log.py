@@ -23,8 +23,8 @@ ROLLING_ROI = TableSpec("rolling_roi", ROLLING_CLOSES, "month", lambda: F.trunc(
 def amend_history(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply inserts, corrections and deletions to the transactions table. Doing it twice changes nothing."""
     table, ids = warehouse.table(TRANSACTIONS), changes.select("transaction_id")
-    amended = without_deletions(apply_changes(with_keys(table.read(), ids), changes))
-    table.merge(materialize(amended, "amended-history"), ids)
+    affected = materialize(with_keys(table.read(table.partitions_with(ids)), ids), "affected-history")
+    table.merge(materialize(without_deletions(apply_changes(affected, changes)), "amended-history"), ids)
 
 
 def seed_current_trades(warehouse: Warehouse, history: DataFrame) -> None:

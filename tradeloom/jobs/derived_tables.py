@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.dates import day_literal, end_of, is_one_of, start_of, utc_day
-from tradeloom.jobs.versioned import Scope, last_recorded, record_runs, whole_table
+from tradeloom.functions.dates import day_literal, end_of, is_one_of, utc_day
+from tradeloom.jobs.versioned import Scope, record_runs, whole_table
 from tradeloom.operators.bitemporal import changed_between, known_as_of
 from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
 from tradeloom.operators.joins import with_keys
@@ -18,9 +18,10 @@ from tradeloom.operators.prices import price_bars
 from tradeloom.operators.revisions import Versioning
 from tradeloom.operators.summaries import transaction_summary
 from tradeloom.operators.volumes import VOLUME_METRICS, volume_metrics
+from tradeloom.schemas import TIME, schema
 from tradeloom.scratch import materialize
 from tradeloom.session import run_together
-from tradeloom.sources.tables import Table, TableSpec, distinct_days
+from tradeloom.sources.tables import TableSpec, distinct_days, latest_instant
 from tradeloom.sources.warehouse import (
     ANOMALIES,
     HISTORICAL_PRICES,
@@ -32,6 +33,7 @@ from tradeloom.sources.warehouse import (
 
 # The metrics before rounding. Scoring from these, a refresh finds exactly what a rebuild would.
 UNROUNDED_METRICS = TableSpec("unrounded_metrics", VOLUME_METRICS, "date")
+REFRESHES = TableSpec("refreshes", schema(as_of=TIME))
 
 
 def record_performance(warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope = whole_table) -> None:
@@ -58,7 +60,7 @@ def record_anomalies(
 
 def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of: datetime) -> None:
     """Build all derived tables from the trades known at an instant."""
-    _refuse_going_back(warehouse, as_of)
+    _standing_before(warehouse, as_of)
     daily = _daily_rows(known_as_of(history, as_of), regions)
     closes, metrics = daily[HISTORICAL_PRICES], daily[UNROUNDED_METRICS]
     run_together(
@@ -67,39 +69,31 @@ def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of:
         lambda: record_performance(warehouse, performance_records(closes), as_of),
         lambda: record_anomalies(warehouse, anomaly_records(metrics, closes), as_of),
     )
+    warehouse.table(REFRESHES).append_row(as_of=as_of)
 
 
-def refresh_business_day(
-    warehouse: Warehouse, history: DataFrame, regions: DataFrame, day: date
-) -> list[date]:
-    """Bring tables that stand as of the start of a UTC day to its end, and return the trade days affected.
+def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: DataFrame, day: date) -> list[date]:
+    """Bring the derived tables up to the end of a UTC day, and return the trade days that this affected.
 
-    Late trades, corrections and deletions recorded that day reach earlier trade days. Those days alone are
-    computed again; performance and anomalies then follow from the stored daily tables, for the securities
-    concerned. What is affected depends only on ``history``, so a run that stopped can simply be repeated.
+    Late trades, corrections and deletions reach earlier trade days. Only days with something recorded since
+    the last complete run are computed again. A run counts as complete at its very end, so one that stopped
+    can simply be repeated, and a business day that was missed is caught up with.
     """
-    opening, close = start_of(day), end_of(day)
-    _refuse_going_back(warehouse, close)
-    trade_day = utc_day("transaction_date")
-    changed = changed_between(history, opening, close).select("security_id", trade_day.alias("date"))
+    close = end_of(day)
+    standing = _standing_before(warehouse, close)
+    if standing is None:
+        raise ValueError("The derived tables have never been built; rebuild them first.")
+    changed = changed_between(history, standing, close).select("security_id", utc_day("transaction_date").alias("date"))
     changed = materialize(changed.distinct(), "changed-days")
-    days = distinct_days(changed, "date")
-    if not days:
-        return days
-
-    # A scan of the transactions table has its partition column, which spares reading the other days.
-    on_those_days = is_one_of(F.col("trade_date") if "trade_date" in history.columns else trade_day, days)
-    daily = _daily_rows(known_as_of(history.where(on_those_days), close), regions)
-    run_together(
-        warehouse.spark,
-        *(partial(_replace_days, warehouse.table(spec), rows, days) for spec, rows in daily.items()),
-    )
-    securities = changed.select("security_id")
-    run_together(
-        warehouse.spark,
-        partial(_refresh_performance, warehouse, securities, days, close),
-        partial(_refresh_anomalies, warehouse, securities, days[0], close),
-    )
+    days, securities = distinct_days(changed, "date"), changed.select("security_id")
+    if days:
+        _refresh_daily_tables(warehouse, known_as_of(history, close), regions, days)
+        run_together(
+            warehouse.spark,
+            partial(_refresh_performance, warehouse, securities, days, close),
+            partial(_refresh_anomalies, warehouse, securities, days[0], close),
+        )
+    warehouse.table(REFRESHES).append_row(as_of=close)
     return days
 
 
@@ -136,9 +130,15 @@ def _daily_rows(trades: DataFrame, regions: DataFrame) -> dict[TableSpec, DataFr
     }
 
 
-def _replace_days(table: Table, rows: DataFrame, days: Sequence[date]) -> None:
-    emptied = set(days).difference(distinct_days(rows, table.spec.partition()))
-    table.overwrite_partitions(rows, emptied)
+def _refresh_daily_tables(warehouse: Warehouse, trades: DataFrame, regions: DataFrame, days: Sequence[date]) -> None:
+    def replace_days(spec: TableSpec, rows: DataFrame) -> None:
+        emptied = set(days).difference(distinct_days(rows, spec.partition()))
+        warehouse.table(spec).overwrite_partitions(rows, emptied)
+
+    # A scan of the transactions table has its partition column, which spares reading the other days.
+    trade_day = F.col("trade_date") if "trade_date" in trades.columns else utc_day("transaction_date")
+    daily = _daily_rows(trades.where(is_one_of(trade_day, days)), regions)
+    run_together(warehouse.spark, *(partial(replace_days, spec, rows) for spec, rows in daily.items()))
 
 
 def _refresh_performance(
@@ -163,8 +163,9 @@ def _refresh_anomalies(warehouse: Warehouse, securities: DataFrame, first_day: d
     record_anomalies(warehouse, records, at, lambda stored: with_keys(stored.where(since_change), securities))
 
 
-def _refuse_going_back(warehouse: Warehouse, instant: datetime) -> None:
-    for spec in (PERFORMANCE_METRICS, ANOMALIES):
-        recorded = last_recorded(warehouse.table(spec))
-        if recorded and recorded > instant:
-            raise ValueError(f"{spec.name} already stands as of {recorded}, which is after {instant}.")
+def _standing_before(warehouse: Warehouse, instant: datetime) -> datetime | None:
+    """The instant of the last complete run. Recorded versions cannot be taken back, so it must not be later."""
+    standing = latest_instant(warehouse.table(REFRESHES).read(), "as_of")
+    if standing and standing > instant:
+        raise ValueError(f"The derived tables already stand as of {standing}, which is after {instant}.")
+    return standing

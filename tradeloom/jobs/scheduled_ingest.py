@@ -82,16 +82,14 @@ class ScheduledIngest:
 
         status, level = ("failed", logging.ERROR) if error else ("succeeded", logging.INFO)
         self._policy.notify(level, f"{JOB_NAME} run {run_no}, attempt {attempt_no} {status}")
-        record = {
-            "run_id": run_no,
-            "job_name": JOB_NAME,
-            "attempt_no": attempt_no,
-            "scheduled_at": due,
-            "started_at": started_at,
-            "ended_at": datetime.now(UTC),
-            "attempt_status": status,
-            "error_text": str(error) if error else None,
-        }
-        one_row = self._runner.spark.range(1, numPartitions=1)
-        self.attempts.append(one_row.withColumns({name: F.lit(value) for name, value in record.items()}))
+        self.attempts.append_row(
+            run_id=run_no,
+            job_name=JOB_NAME,
+            attempt_no=attempt_no,
+            scheduled_at=due,
+            started_at=started_at,
+            ended_at=datetime.now(UTC),
+            attempt_status=status,
+            error_text=str(error) if error else None,
+        )
         return error

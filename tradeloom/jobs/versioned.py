@@ -1,12 +1,11 @@
 """Keeping derived results as bitemporal tables, so that earlier figures can always be looked up."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import EPOCH
 from tradeloom.operators.bitemporal import current, known_at_each, valid_over_days
 from tradeloom.operators.detectors import zscore_anomalies
 from tradeloom.operators.performance import period_performance
@@ -15,7 +14,7 @@ from tradeloom.operators.revisions import Versioning, revise
 from tradeloom.operators.volumes import METRIC_KEY, volume_metrics
 from tradeloom.schemas import DATE, DOUBLE, SYSTEM_PERIOD, TEXT, VALID_PERIOD, schema
 from tradeloom.scratch import materialize
-from tradeloom.sources.tables import Table, TableSpec
+from tradeloom.sources.tables import Table, TableSpec, latest_instant
 from tradeloom.sources.warehouse import Warehouse
 
 RESCORE_TOLERANCE = 0.00001
@@ -60,14 +59,6 @@ def whole_table(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def last_recorded(table: Table) -> datetime | None:
-    """The latest instant at which a bitemporal table opened or closed a version."""
-    if not table.exists():
-        return None
-    (micros,) = table.read().select(F.unix_micros(F.max(F.greatest(*SYSTEM_PERIOD)))).first()
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
-
-
 def record_runs(
     table: Table,
     results: DataFrame,
@@ -77,18 +68,19 @@ def record_runs(
 ) -> None:
     """Close and add versions so that the table tells what each run found.
 
-    ``results`` has the table's columns, without the system period, and ``run_at``. Runs before the table's
-    last recorded instant are skipped, so repeating a run adds nothing. If the runs looked at only part of
-    the table, ``scope`` selects that part, and versions outside it stay open.
+    ``results`` has the table's columns, without the system period, and ``run_at``. If the runs looked at
+    only part of the table, ``scope`` selects that part, and versions outside it stay open. Runs before the
+    last instant recorded there are skipped, so repeating a run adds nothing.
     """
-    recorded = last_recorded(table)
+    is_new, stored = not table.exists(), scope(table.read())
+    recorded = None if is_new else latest_instant(stored, F.greatest(*SYSTEM_PERIOD))
     runs = sorted(run for run in set(runs) if recorded is None or run >= recorded)
     if not runs:
         return
     given = [column for column in table.spec.schema if column.name in results.columns]
     as_stored = results.select(*(F.col(column.name).try_cast(column.dataType) for column in given), "run_at")
-    revised = revise(scope(current(table.read())), as_stored, runs, versioning)
-    if recorded is None:
+    revised = revise(current(stored), as_stored, runs, versioning)
+    if is_new:
         table.replace(revised)
         return
     revised = materialize(revised, "revised-versions")

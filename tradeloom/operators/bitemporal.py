@@ -52,13 +52,12 @@ def known_as_of(history: DataFrame, instant: datetime) -> DataFrame:
 def known_at_each(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:
     """:func:`known_as_of` for several instants in one scan. ``run_at`` tells the snapshots apart."""
     runs = F.array(*(F.when(is_known_at(instant), F.lit(instant)) for instant in instants))
-    return history.withColumn("run_at", F.explode(runs)).dropna(subset="run_at")
+    return history.withColumn("run_at", F.explode(runs)).where(F.isnotnull("run_at"))
 
 
 def changed_between(history: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
-    """The versions that the system held at only one of two instants."""
-    opened = is_known_at(later) & (F.col("transaction_from") > earlier)
-    closed = is_known_at(earlier) & (F.col("transaction_to") <= later)
+    """The versions that were opened or closed after one instant and by another."""
+    opened, closed = ((F.col(edge) > earlier) & (F.col(edge) <= later) for edge in SYSTEM_PERIOD)
     return history.where(opened | closed)
 
 

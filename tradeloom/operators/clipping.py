@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import deviation
+from tradeloom.functions.conditions import all_present
 from tradeloom.operators.joins import lookup
 from tradeloom.scratch import materialize
 
@@ -46,7 +47,7 @@ THREE_SIGMA_CLIPPING = Clipping()
 
 def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = THREE_SIGMA_CLIPPING) -> DataFrame:
     """Per security: the passes that dropped something, the kept and dropped rows, and their statistics."""
-    volumes = trades.dropna(subset=["security_id", "trade_volume"]).select(
+    volumes = trades.where(all_present("security_id", "trade_volume")).select(
         "security_id", F.col("trade_volume").cast("double").alias("volume")
     )
     counts = materialize(volumes.groupBy("security_id", "volume").agg(F.count("*").alias("copies")), "volumes")

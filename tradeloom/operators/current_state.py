@@ -21,7 +21,7 @@ def state_from_history(history: DataFrame) -> DataFrame:
     """The state of every id in a history. Of several open versions, the last recorded wins."""
     open_version = F.when(F.isnull("transaction_to"), F.struct("transaction_from", *_FACTS))
     return (
-        history.dropna(subset="transaction_id")
+        history.where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
             F.max(open_version).alias("version"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import NEGLIGIBLE, deviation, mean_amount, ratio
-from tradeloom.functions.conditions import is_true
+from tradeloom.functions.conditions import all_present, is_true
 from tradeloom.functions.ids import surrogate_id
 from tradeloom.operators.bitemporal import valid_over_days
 from tradeloom.operators.joins import lookup
@@ -154,7 +154,7 @@ def largest_trades_behind(findings: DataFrame, trades: DataFrame, places: int =
 def volume_baselines(trades: DataFrame, rule: Rule = THREE_SIGMA) -> DataFrame:
     """Mean and deviation of single trade volumes, for each security that has enough of them and a spread."""
     return (
-        trades.dropna(subset=["security_id", "trade_volume"])
+        trades.where(all_present("security_id", "trade_volume"))
         .groupBy("security_id")
         .agg(
             F.count("*").alias("seen"),

@@ -28,7 +28,7 @@ def merge_securities(stored: DataFrame, listings: DataFrame) -> DataFrame:
     a security that the extract lacks and that stays because trades may point to it. Where the extract lists
     a name several times, its least type and sector win.
     """
-    listed = first_per_key(listings.dropna(subset="security_name"), ["security_name"])
+    listed = first_per_key(listings.where(F.isnotnull("security_name")), ["security_name"])
     classification = F.struct("security_type", "sector")
     listing = F.col("listing")
     action = F.when(listing.isNull(), "unlisted").when(listing == classification, "unchanged")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
 from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.operators.order_statistics import exact_quantiles
@@ -25,7 +26,7 @@ def volume_quantiles(trades: DataFrame) -> DataFrame:
     Parquet statistics usually show that there is none without a scan.
     """
     volume = F.col("trade_volume")
-    volumes = trades.where(F.isnotnull("security_id") & volume.isNotNull()).select("security_id", volume)
+    volumes = trades.where(all_present("security_id", "trade_volume")).select("security_id", volume)
     count = F.count("*").alias("trade_count")
     too_long = volumes.where((volume >= _EXACT_IN_DOUBLE) | (volume <= -_EXACT_IN_DOUBLE)).select("security_id")
 
@@ -54,7 +55,7 @@ def active_securities(trades: DataFrame, regions: DataFrame) -> DataFrame:
     # Hashed first, because the sketch would skip an empty id.
     sketch = F.theta_sketch_agg(F.xxhash64("security_id"), _SKETCH_BITS)
     daily = (
-        trades.dropna(subset=["security_id", "transaction_date"])
+        trades.where(all_present("security_id", "transaction_date"))
         .groupBy(utc_day("transaction_date").alias("traded_on"), "region_id")
         .agg(F.count("*").alias("trades"), sketch.alias("securities"))
     )
@@ -80,7 +81,7 @@ def recording_delays(history: DataFrame) -> DataFrame:
     """Per trade day, how many seconds after they were made trades were first recorded."""
     delay = seconds_between("first.transaction_date", "first.transaction_from")
     return (
-        history.dropna(subset=["transaction_id", "transaction_date", "transaction_from"])
+        history.where(all_present("transaction_id", "transaction_date", "transaction_from"))
         .groupBy("transaction_id")
         .agg(F.min(F.struct("transaction_from", "transaction_date")).alias("first"))
         .groupBy(utc_day("first.transaction_date").alias("date"))

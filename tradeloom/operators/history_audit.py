@@ -41,13 +41,13 @@ def period_problems(history: DataFrame) -> DataFrame:
     overlaps = (end > F.col("first_end")) | (start < F.col("covered"))
     problem = own_problem.when(overlaps, "overlap").when(start > F.col("covered"), "gap")
     marked = lookup(suspects, starts, VERSION_KEY).select(*periods.columns, problem.alias("problem"))
-    return marked.dropna(subset="problem")
+    return marked.where(F.isnotnull("problem"))
 
 
 def audit_trail(history: DataFrame) -> DataFrame:
     """For every version after a trade's first: its number, the columns it changed and the change in value."""
     facts = TRADE_FACTS.names[1:]
-    recorded = identified(history).dropna(subset="transaction_from").select(*VERSION_KEY, *facts)
+    recorded = identified(history).where(F.isnotnull("transaction_from")).select(*VERSION_KEY, *facts)
     versions = over_earlier_rows(
         first_per_key(_of_ids_where(recorded, _varies(F.col("transaction_from"))), VERSION_KEY),
         ["transaction_id"],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_product, exact_total
-from tradeloom.functions.conditions import is_true, names_where
+from tradeloom.functions.conditions import all_present, is_true, names_where
 from tradeloom.functions.dates import utc_day
 from tradeloom.operators.deduplication import VERSION_KEY
 from tradeloom.operators.dimensions import with_securities
@@ -23,7 +23,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     current = F.isnull("transaction_to") if "transaction_to" in rows.columns else F.lit(True)
     return (
-        rows.dropna(subset=key)
+        rows.where(F.isnotnull(key))
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(key).alias("key_value"))
@@ -42,7 +42,7 @@ def orphans(children: DataFrame, parents: DataFrame, key: str, *figures: Column)
     The children are aggregated first, so the join sees one row per value however hot the value is.
     """
     return (
-        children.dropna(subset=key)
+        children.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.count("*").alias("row_count"), *figures)
         .join(parents.select(key), key, "left_anti")
@@ -72,7 +72,7 @@ def inconsistent_trades(trades: DataFrame, securities: DataFrame) -> DataFrame:
     value, volume, price = F.col("trade_value"), F.col("trade_volume"), F.col("price_per_unit")
     adds_up = exact_product(volume, price).between(value - VALUE_TOLERANCE, value + VALUE_TOLERANCE)
     faults = {
-        "value": value.isNotNull() & volume.isNotNull() & price.isNotNull() & ~is_true(adds_up),
+        "value": all_present("trade_value", "trade_volume", "price_per_unit") & ~is_true(adds_up),
         "type": F.col("security_type") != F.col("listed_security_type"),
         "amount": (volume <= 0) | (price <= 0),
         "period": F.col("valid_to") <= F.col("valid_from"),
@@ -101,7 +101,7 @@ def reconcile_versions(topic_trades: DataFrame, stored_trades: DataFrame) -> Dat
         .when(F.min("facts") == F.max("facts"), "matched")
         .otherwise("different")
     )
-    versions = identified(both).dropna(subset="transaction_from")
+    versions = identified(both).where(F.isnotnull("transaction_from"))
     return versions.groupBy(*VERSION_KEY).agg(status.alias("status"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import ratio, relative_change
+from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import utc_day
 from tradeloom.functions.ids import surrogate_id
 from tradeloom.operators.bitemporal import valid_over_days
@@ -88,7 +89,7 @@ def trade_roi(trades: DataFrame, period: str = "month") -> DataFrame:
 
     return (
         trades.where(side.isin(*TRADE_SIDES))
-        .dropna(subset=["security_id", "transaction_date", "trade_volume", "trade_value"])
+        .where(all_present("security_id", "transaction_date", "trade_volume", "trade_value"))
         .groupBy("security_id", F.trunc(utc_day("transaction_date"), period).alias(f"{period}_start"))
         .agg(mean_price("buy"), mean_price("sell"))
         .withColumn("roi", relative_change(F.col("sell_price"), F.col("buy_price")))

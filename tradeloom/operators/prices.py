@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import relative_change
+from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import utc_day
 from tradeloom.operators.joins import lookup
 from tradeloom.schemas import AMOUNT, HISTORICAL_PRICES, LONG, TEXT, TIME, schema
+from tradeloom.scratch import materialize
 
 BAR_KEY = ("security_id", "date")
 
@@ -23,9 +25,7 @@ MERGEABLE_BARS = schema(*HISTORICAL_PRICES, trade_count=LONG, first_trade=_TRADE
 
 def priced(trades: DataFrame) -> DataFrame:
     """The trades that can set a price, with their UTC ``date``."""
-    complete = trades.where(
-        F.isnotnull("security_id") & F.isnotnull("transaction_date") & F.isnotnull("price_per_unit")
-    )
+    complete = trades.where(all_present("security_id", "transaction_date", "price_per_unit"))
     return complete.withColumn("date", utc_day("transaction_date"))
 
 
@@ -79,9 +79,10 @@ def off_market_trades(trades: DataFrame, limit: Decimal = Decimal("0.1")) -> Dat
         .withColumn("reference_date", F.lag("date").over(by_day))
         .withColumn("reference_price", F.lag("closing_price").over(by_day))
         .where((close > 0) & (is_far("high_price") | is_far("low_price")))
+        .select(*BAR_KEY, "reference_date", "reference_price")
     )
     return (
-        lookup(priced(trades), days, BAR_KEY, "inner")
+        lookup(priced(trades), materialize(days, "off-market-days"), BAR_KEY, "inner")
         .where(is_far("price_per_unit"))
         .select(
             "transaction_id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total, ratio
+from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import first_day_from, interval_start, market_day, utc_day
 from tradeloom.operators.bitemporal import is_known_at
 from tradeloom.operators.joins import lookup
@@ -98,7 +99,7 @@ def top_traded_securities(
     bring all its securities together.
     """
     group = ["week_start", "region_name"]
-    weekly = trades.dropna(subset=["security_id", "transaction_date", "trade_value"]).withColumn(
+    weekly = trades.where(all_present("security_id", "transaction_date", "trade_value")).withColumn(
         "week_start", F.trunc(utc_day("transaction_date"), "week")
     )
     totals = _sum_by_region_name(
@@ -132,7 +133,7 @@ def exposure_by_day(trades: DataFrame, regions: DataFrame) -> DataFrame:
         "region_id",
         "trade_value",
         F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("date", "sign"),
-    ).dropna(subset="date")
+    ).where(F.isnotnull("date"))
     sign, value = F.col("sign"), F.col("trade_value")
     differences = {
         "trade_count": sign,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import deviation, mean_amount
+from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import utc_day
 from tradeloom.schemas import AMOUNT, DATE, DOUBLE, TEXT, schema
 
@@ -24,7 +25,7 @@ VOLUME_METRICS = schema(
 
 def measured(trades: DataFrame) -> DataFrame:
     """The trades that count towards the metrics, with their UTC ``date``."""
-    complete = trades.dropna(subset=[*SERIES_KEY, "transaction_date", "trade_volume"])
+    complete = trades.where(all_present(*SERIES_KEY, "transaction_date", "trade_volume"))
     return complete.withColumn("date", utc_day("transaction_date"))
 
 

@@ -6,14 +6,14 @@ leaves nothing behind, and partitions can be rewritten from their own contents.
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.dates import is_one_of
-from tradeloom.operators.joins import lookup, without_keys
+from tradeloom.functions.dates import EPOCH, is_one_of
+from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.schemas import DATE, schema
 from tradeloom.sources.files import Location, Mode, no_rows, read_parquet, write_balanced, write_files
 
@@ -23,6 +23,12 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
 
 
+def latest_instant(rows: DataFrame, instant: Column | str) -> datetime | None:
+    """The greatest value of a timestamp expression, in UTC rather than in the machine's zone."""
+    (micros,) = rows.select(F.unix_micros(F.max(instant))).first()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and partitioning.
@@ -79,6 +85,10 @@ class Table:
             rows = rows.where(is_one_of(F.col(self.spec.partition_by), partitions))
         return rows.select(*self.spec.schema.names)
 
+    def partitions_with(self, keys: DataFrame) -> list[date]:
+        """The partitions that have a row matching ``keys``. Only the key columns are read to find them."""
+        return distinct_days(with_keys(self.scan(), keys), self.spec.partition_by)
+
     def create(self) -> None:
         """Start the table empty, in place of any earlier table of its name."""
         if self.database:
@@ -89,6 +99,11 @@ class Table:
         """Add rows."""
         self._write(rows, "append")
 
+    def append_row(self, **values: object) -> None:
+        """Add one row, as to a log."""
+        one_row = self.spark.range(1, numPartitions=1)
+        self.append(one_row.withColumns({name: F.lit(value) for name, value in values.items()}))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` must not read this table."""
         self._write(rows, "replace")

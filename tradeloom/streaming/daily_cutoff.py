@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.conditions import is_true
+from tradeloom.functions.conditions import all_present, is_true
 from tradeloom.functions.dates import is_one_of, midnight, utc_day
 from tradeloom.schemas import DATE, LONG, TEXT, TOTAL, TRADES, schema
 from tradeloom.sources.tables import distinct_days
@@ -39,7 +39,7 @@ class DailyCutoff:
 
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Start the job."""
-        timed = trades.dropna(subset=["transaction_date", "transaction_from"])
+        timed = trades.where(all_present("transaction_date", "transaction_from"))
         return self._runner.for_each_batch("daily_cutoff", timed, self._advance)
 
     def publish_open_days(self) -> None:

@@ -76,12 +76,11 @@ def start_live_history(changes: DataFrame, table: Table, runner: Runner) -> Stre
 
     def merged(batch: DataFrame, batch_id: int) -> DataFrame:
         ids = batch.select("transaction_id")
-        affected = affected_rows.save(with_keys(table.read(), ids), batch_id)
+        stored = table.read({*table.partitions_with(ids), *distinct_days(batch, utc_day("recorded_at"))})
+        affected = affected_rows.save(with_keys(stored, ids), batch_id)
         originals = affected.where(F.isnull("change_id")).select(*TRADES.names)
-        earlier = affected.dropna(subset="change_id").withColumnRenamed("transaction_from", "recorded_at")
+        earlier = affected.where(F.isnotnull("change_id")).withColumnRenamed("transaction_from", "recorded_at")
         resolved = apply_changes(originals, earlier.select(*TRADE_CHANGES.names).unionByName(batch))
-        starts = affected.select("transaction_from").union(batch.select("recorded_at"))
-        days = distinct_days(starts, table.spec.partition())
-        return without_keys(table.read(days), ids).unionByName(resolved)
+        return without_keys(stored, ids).unionByName(resolved)
 
     return start_merging(changes, table, merged, runner)

@@ -1,18 +1,17 @@
 """Loading the trade topic into the warehouse's transactions table."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.dates import EPOCH, day_literal, filing_day, midnight
-from tradeloom.operators.joins import lookup
+from tradeloom.functions.dates import filing_day
+from tradeloom.operators.joins import lookup, with_keys
 from tradeloom.operators.parsing import message_trades
 from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import cached
-from tradeloom.sources.tables import ConnectorTable, Table, distinct_days
+from tradeloom.sources.tables import ConnectorTable, Table
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.runner import Runner
 
@@ -29,28 +28,25 @@ def append_new_trades(trades: DataFrame, target: Table | ConnectorTable) -> None
     """Append the distinct rows that ``target`` does not hold yet.
 
     The target itself is the record of what has been loaded, so resent messages, replayed batches and
-    half-finished appends are all the same case. Copies share their trade day, and only those days are read.
+    half-finished appends are all the same case.
     """
     with cached(trades):
-        days = distinct_days(trades, filing_day("transaction_date"))
-        if days:
-            target.append(lookup(trades.distinct(), _stored_on(target, days), TRADE_COLUMNS, "left_anti"))
-
-
-def _stored_on(target: Table | ConnectorTable, days: Sequence[date]) -> DataFrame:
-    if isinstance(target, Table):
-        return target.read(days)
-    # Plain comparisons, so that a connector can pass them on to its database.
-    traded = F.col("transaction_date")
-    wanted = traded.isNull() & F.lit(EPOCH.date() in days)
-    for first, last in _consecutive_stretches(days):
-        wanted |= (traded >= midnight(day_literal(first))) & (traded < midnight(F.date_add(day_literal(last), 1)))
-    return target.read().where(wanted)
-
-
-def _consecutive_stretches(days: Sequence[date]) -> list[tuple[date, date]]:
-    stretches = []
-    for day in days:
-        follows = stretches and (day - stretches[-1][1]).days == 1
-        stretches.append((stretches.pop()[0] if follows else day, day))
-    return stretches
+        stored = with_keys(_traded_at_the_same_times(target, trades), trades.select("transaction_id"))
+        target.append(lookup(trades.distinct(), stored, TRADE_COLUMNS, "left_anti"))
+
+
+def _traded_at_the_same_times(target: Table | ConnectorTable, trades: DataFrame) -> DataFrame:
+    """The stored rows within the span of trade times that ``trades`` cover on each day; copies lie there.
+
+    The spans are plain comparisons, so that Parquet can skip row groups and a database can use an index.
+    """
+    micros = F.unix_micros("transaction_date")
+    spans = (
+        trades.groupBy(filing_day("transaction_date").alias("day"), micros.isNull().alias("undated"))
+        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        .collect()
+    )
+    within = "transaction_date BETWEEN timestamp_micros({0.first}) AND timestamp_micros({0.last})"
+    conditions = ["transaction_date IS NULL" if span.undated else within.format(span) for span in spans]
+    stored = target.read({span.day for span in spans}) if isinstance(target, Table) else target.read()
+    return stored.where(" OR ".join(conditions) or "false")
