@@ -1,3 +1,4 @@
+import os
 import uuid
 from dataclasses import replace
 
@@ -14,7 +15,8 @@ from tradeloom.sources.warehouse import HISTORICAL_PRICES, REGIONS, SECURITIES,
 
 @pytest.fixture
 def catalogued(warehouse):
-    return replace(warehouse, database=f"test_{uuid.uuid4().hex}")
+    """A warehouse with a database, under a relative path with a space in it."""
+    return replace(warehouse, root=os.path.relpath(f"{warehouse.root} one"), database=f"test_{uuid.uuid4().hex}")
 
 
 def test_sql_sees_what_jobs_write_and_a_second_bootstrap_starts_afresh(spark, catalogued, awkward):

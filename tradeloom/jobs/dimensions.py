@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.dimensions import merge_securities, regions_from, securities_from
 from tradeloom.scratch import materialize
 from tradeloom.session import run_together
+from tradeloom.sources.files import Location
 from tradeloom.sources.tables import Table
 from tradeloom.sources.warehouse import REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
 
@@ -26,7 +27,7 @@ def create_database(warehouse: Warehouse) -> None:
         raise ValueError("The warehouse needs a database name to be entered in the catalog.")
     warehouse.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-        args={"name": warehouse.database, "root": warehouse.root},
+        args={"name": warehouse.database, "root": Location(warehouse.spark, warehouse.root).absolute()},
     )
 
 

@@ -30,6 +30,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The full name. The catalog would resolve a relative one against a folder of its own."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)

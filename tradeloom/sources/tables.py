@@ -147,7 +147,7 @@ class Table:
     def _update_catalog(self) -> None:
         if not self.database:
             return
-        names = {"name": self.catalog_name, "path": self.path}
+        names = {"name": self.catalog_name, "path": Location(self.spark, self.path).absolute()}
         partitioned = self.spec.partition_by in self.spec.schema.names
         # A derived partition column is not one of the table's columns, so SQL is not shown it.
         layout = f"PARTITIONED BY ({self.spec.partition_by})" if partitioned else "OPTIONS (recursiveFileLookup true)"
