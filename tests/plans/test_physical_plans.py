@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import executed_plan
+from tests.support.rows import trade
 from tradeloom.operators.joins import lookup
 from tradeloom.plans import anomalies, history, monitoring, performance, reports
 from tradeloom.session import default_settings
+from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import TableSpec
+from tradeloom.sources.topics import FolderTopic
+from tradeloom.streaming.deduplication import start_trade_deduplication
+from tradeloom.streaming.landing import start_csv_landing
+from tradeloom.streaming.runner import await_all
 
 # Thresholds so low that a small table is treated as a huge one would be.
 AS_IF_HUGE = {
@@ -40,6 +46,22 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lopsided, warehouse)
     assert sum("date=1970-01-01" in file for file in stored.inputFiles()) >= 4
 
 
+def test_a_hot_folder_of_the_landing_stream_is_written_by_several_tasks(spark, lopsided, runner, output):
+    topic = FolderTopic(spark, f"{output}-topic")
+    value = F.concat_ws(",", "text", F.lit("2025-01-06,s1"), "key").cast("binary")
+    topic.publish(lopsided.select(value.alias("msg_key"), value.alias("msg_value")))
+    with default_settings(spark, AS_IF_HUGE):
+        await_all(start_csv_landing(topic, output, runner, console=False))
+    assert sum("region_id=0/" in file for file in LandingFolder(spark, output).read().inputFiles()) >= 4
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, inbox, runner, output):
+    trades = inbox.deliver("trades", [trade()] * 30_000).stream("trades")
+    query = start_trade_deduplication(trades, output, runner)
+    await_all([query])
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 @pytest.mark.parametrize(
     "plan",
     [

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -81,7 +82,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    return command(build_session(f"tradeloom {_dashed(command.__name__)}"), **arguments) or 0
+    spark = build_session(f"tradeloom {_dashed(command.__name__)}")
+    try:
+        return command(spark, **arguments) or 0
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
 
 
 def _dashed(name: str) -> str:

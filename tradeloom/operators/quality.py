@@ -113,7 +113,7 @@ def _row_outcome(check: Check, columns: Sequence[str]) -> Column:
     present = check.column in columns
     if present and isinstance(check, EachValue):
         return _outcome(check, F.count(check.column), F.count_if(check.fails()))
-    return _outcome(check, F.lit(0), F.lit(0), present)
+    return _outcome(check, F.lit(0), F.lit(0), success=F.lit(present))
 
 
 def _uniqueness(rows: DataFrame, check: Unique, by: Sequence[str]) -> DataFrame:
@@ -124,11 +124,11 @@ def _uniqueness(rows: DataFrame, check: Unique, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*by).agg(F.array(outcome).alias("outcomes"))
 
 
-def _outcome(check: Check, checked: Column, failed: Column, present: bool = True) -> Column:
+def _outcome(check: Check, checked: Column, failed: Column, success: Column | None = None) -> Column:
     return F.struct(
         F.lit(check.name).alias("check_name"),
         F.lit(check.column).alias("column_name"),
         checked.cast("long").alias("checked"),
         failed.cast("long").alias("failed"),
-        (F.lit(present) & (failed == 0)).alias("success"),
+        (failed == 0 if success is None else success).alias("success"),
     )

@@ -1,6 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -25,7 +26,7 @@ _STREAM_SETTINGS = {
     # No job emits rows when a watermark moves, so expired state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -80,13 +81,13 @@ def await_all(queries: Iterable[StreamingQuery], independent: bool = False) -> N
     running, failures = list(queries), []
     try:
         while running and (independent or not failures):
-            for query in list(running):
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                running.remove(query)
                 try:
-                    if query.awaitTermination(_POLL_SECONDS):
-                        running.remove(query)
+                    query.awaitTermination()
                 except StreamingQueryException as failure:
                     _log.error("Query %s failed: %s", query.name, failure)
-                    running.remove(query)
                     failures.append(failure)
     finally:
         for query in running:
