@@ -20,6 +20,9 @@ from tradeloom.operators.volumes import METRIC_KEY
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Features can differ in their last digits with the order of summation. Cutting there would not be repeatable.
+_NOISE = 1e-12
+
 _TREE_SCHEMA = "tree int, axes array<int>, cuts array<double>, path_lengths array<double>"
 
 
@@ -99,7 +102,7 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
     while pending:
         node, depth, points = pending.pop()
         low, high = points.min(axis=0), points.max(axis=0)
-        varying = np.flatnonzero(low < high)
+        varying = np.flatnonzero(high - low > _NOISE * np.abs(high))
         if depth == max_depth or len(varying) == 0:
             leftmost_descendant = ((node + 1) << (max_depth - depth)) - 1
             path_lengths[leftmost_descendant - inner_nodes] = depth + _expected_path_length(len(points))

@@ -36,6 +36,14 @@ def bitemporal_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.in_scratch(spark).store(TRANSACTIONS, updated)
 
 
+def amend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trades, apply the whole change log to the days it touches, and return the table."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.in_scratch(spark)
+    warehouse.table(TRANSACTIONS).replace(data.table("trades"))
+    change_log.amend_history(warehouse, data.table("trade_changes"))
+    return warehouse.table(TRANSACTIONS).read()
+
+
 def valid_as_of(spark: SparkSession, data_dir: str, instant: datetime = VALID_AT) -> DataFrame:
     """The trade versions that were true in the world at an instant, marking those that are still current."""
     versions = bitemporal.valid_as_of(DataFolder(spark, data_dir).table("trades"), instant)

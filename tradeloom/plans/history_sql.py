@@ -15,7 +15,7 @@ def _valid_at(instant: str) -> str:
     return f"coalesce(valid_from <= {instant} AND (valid_to IS NULL OR valid_to > {instant}), false)"
 
 
-def history_after(change_types: str) -> str:
+def _history_after(change_types: str) -> str:
     """A query for the trade history once the changes of the listed types have been applied."""
     return f"""
 WITH effective AS (
@@ -45,7 +45,7 @@ SELECT DISTINCT * EXCLUDE (change_type, recorded_at)
 FROM trade_changes WHERE change_type = 'insert'
 """
 
-BITEMPORAL_UPDATE = history_after("'update'")
+BITEMPORAL_UPDATE = _history_after("'update'")
 
 BITEMPORAL_DELETE = """
 SELECT * REPLACE (least(transaction_to, (
@@ -56,6 +56,8 @@ SELECT * REPLACE (least(transaction_to, (
 FROM trades t
 """
 
+AMEND_HISTORY = _history_after("'insert', 'update', 'delete'")
+
 VALID_AS_OF = f"""
 SELECT *, transaction_to IS NULL AS is_current FROM trades WHERE {_valid_at(_instant("02-12 21"))}
 """

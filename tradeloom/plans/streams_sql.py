@@ -2,7 +2,7 @@
 
 from tradeloom.plans.common_sql import CURRENT, MESSAGES, day, midnight
 from tradeloom.plans.daily_tables_sql import COUNTED_PRICE_BARS
-from tradeloom.plans.history_sql import history_after
+from tradeloom.plans.history_sql import AMEND_HISTORY
 from tradeloom.plans.monitoring_sql import FIRED_ALERTS
 from tradeloom.plans.quality_sql import VALUE_CHECKS
 from tradeloom.plans.reports_sql import TRADED_TOTALS
@@ -63,4 +63,4 @@ SELECT consumer_group, topic, partition_id, min(sample_ts), 'resolved', arg_min(
 FROM alert_samples WHERE sample_ts > last_seen_at GROUP BY consumer_group, topic, partition_id, started_at
 """
 
-STREAM_BITEMPORAL_MERGE = history_after("'insert', 'update', 'delete'")
+STREAM_BITEMPORAL_MERGE = AMEND_HISTORY

@@ -14,6 +14,7 @@ from tradeloom.functions.amounts import exact_total
 from tradeloom.functions.conditions import all_present, is_true
 from tradeloom.functions.dates import is_one_of, midnight, utc_day
 from tradeloom.schemas import DATE, LONG, TEXT, TOTAL, TRADES, schema
+from tradeloom.scratch import cached
 from tradeloom.sources.tables import distinct_days
 from tradeloom.streaming.outputs import BatchLog, Snapshots
 from tradeloom.streaming.runner import Runner
@@ -89,8 +90,9 @@ class DailyCutoff:
         )
         (clock,) = trades.select(F.max(recorded)).first()
         is_due = is_true(cutoff <= F.lit(clock))
-        self.published.write(totals.where(is_due), batch_id)
-        self.open_days.save(totals.where(~is_due), batch_id)
+        with cached(totals):
+            self.published.write(totals.where(is_due), batch_id)
+            self.open_days.save(totals.where(~is_due), batch_id)
 
     def _is_published(self, other_than: int) -> Column:
         earlier = self.published.read().where(F.col("batch_id") != other_than)
