@@ -6,11 +6,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.rows import daily_trades
+from tests.support.rows import at, daily_trades
 from tradeloom.jobs import dimensions
 from tradeloom.operators.prices import price_bars
 from tradeloom.plans import dimensions_sql
-from tradeloom.sources.warehouse import HISTORICAL_PRICES, REGIONS, SECURITIES, TRANSACTIONS, WAREHOUSE_TABLES
+from tradeloom.sources.warehouse import (
+    HISTORICAL_PRICES,
+    REFRESHES,
+    REGIONS,
+    SECURITIES,
+    TRANSACTIONS,
+    WAREHOUSE_TABLES,
+)
 
 
 @pytest.fixture
@@ -29,8 +36,10 @@ def test_sql_sees_what_jobs_write_and_a_second_bootstrap_starts_afresh(spark, ca
     for spec, rows in [(TRANSACTIONS, trades), (HISTORICAL_PRICES, price_bars(trades))]:
         catalogued.table(spec).append(rows)
         assert_same_rows(spark.table(catalogued.table(spec).catalog_name).select(*rows.columns), rows)
+    catalogued.table(REFRESHES).append_row(as_of=at(0))
 
     dimensions.bootstrap(catalogued, *listings)
+    assert catalogued.table(REFRESHES).read().isEmpty()
     assert_matches_sql(dimensions.describe_tables(catalogued), dimensions_sql.BOOTSTRAP_WAREHOUSE, awkward.path)
 
 

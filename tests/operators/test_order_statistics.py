@@ -49,4 +49,4 @@ def test_the_top_share_is_rounded_up_and_ties_go_to_the_lower_key(spark, name):
 def test_the_distributed_search_finds_the_same_row(spark, name, share):
     scores = SAMPLES[name]
     last = last_of_top_share(scored(spark, scores), ["key"], share, len(scores), top_k_limit=0)
-    assert last["key"] == ranking(scores)[math.ceil(share * len(scores)) - 1]
+    assert rows_of(last.select("key")) == [(ranking(scores)[math.ceil(share * len(scores)) - 1],)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, rows_of
 from tests.support.rows import at, frame, on, trade
-from tradeloom.operators.volumes import VOLUME_METRICS
+from tradeloom.schemas import UNROUNDED_METRICS
 from tradeloom.sources.warehouse import TRANSACTION_METRICS, TRANSACTIONS
 
 
@@ -20,7 +20,7 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
 
 def test_numbers_are_stored_rounded_or_null_if_too_large(spark, warehouse):
     rows = [{"date": on(0), "average_trade_volume": 2 / 3, "trade_volume_std_dev": 1e16}]
-    stored = warehouse.store(TRANSACTION_METRICS, frame(spark, rows, VOLUME_METRICS))
+    stored = warehouse.store(TRANSACTION_METRICS, frame(spark, rows, UNROUNDED_METRICS))
     assert rows_of(stored) == [(None, None, on(0), Decimal("0.66667"), None, None)]
 
 

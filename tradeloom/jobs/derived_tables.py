@@ -17,8 +17,7 @@ from tradeloom.operators.performance import performance_records
 from tradeloom.operators.prices import price_bars
 from tradeloom.operators.revisions import Versioning
 from tradeloom.operators.summaries import transaction_summary
-from tradeloom.operators.volumes import VOLUME_METRICS, volume_metrics
-from tradeloom.schemas import TIME, schema
+from tradeloom.operators.volumes import volume_metrics
 from tradeloom.scratch import materialize
 from tradeloom.session import run_together
 from tradeloom.sources.tables import TableSpec, distinct_days, latest_instant
@@ -26,15 +25,13 @@ from tradeloom.sources.warehouse import (
     ANOMALIES,
     HISTORICAL_PRICES,
     PERFORMANCE_METRICS,
+    REFRESHES,
     TRANSACTION_METRICS,
     TRANSACTION_SUMMARY,
+    UNROUNDED_METRICS,
     Warehouse,
 )
 
-# The metrics before rounding. Scoring from these, a refresh finds exactly what a rebuild would.
-UNROUNDED_METRICS = TableSpec("unrounded_metrics", VOLUME_METRICS, "date")
-REFRESHES = TableSpec("refreshes", schema(as_of=TIME))
-
 
 def record_performance(warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope = whole_table) -> None:
     """Store ``performance_records`` as of an instant, adding versions only for figures that changed."""
@@ -78,6 +75,9 @@ def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: Data
     Late trades, corrections and deletions reach earlier trade days. Only days with something recorded since
     the last complete run are computed again. A run counts as complete at its very end, so one that stopped
     can simply be repeated, and a business day that was missed is caught up with.
+
+    ``history`` must hold everything recorded up to the end of the day. Rows that are loaded afterwards with an
+    earlier system time alter the past, and take a :func:`rebuild`.
     """
     close = end_of(day)
     standing = _standing_before(warehouse, close)
@@ -141,9 +141,7 @@ def _refresh_daily_tables(warehouse: Warehouse, trades: DataFrame, regions: Data
     run_together(warehouse.spark, *(partial(replace_days, spec, rows) for spec, rows in daily.items()))
 
 
-def _refresh_performance(
-    warehouse: Warehouse, securities: DataFrame, days: Sequence[date], at: datetime
-) -> None:
+def _refresh_performance(warehouse: Warehouse, securities: DataFrame, days: Sequence[date], at: datetime) -> None:
     months = {day.replace(day=1) for day in days}
 
     def affected(rows: DataFrame, day_column: str = "start_date") -> DataFrame:

@@ -10,7 +10,7 @@ from tradeloom.scratch import materialize
 from tradeloom.session import run_together
 from tradeloom.sources.files import Location
 from tradeloom.sources.tables import Table
-from tradeloom.sources.warehouse import REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
+from tradeloom.sources.warehouse import REFRESH_TABLES, REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
 
 
 def bootstrap(warehouse: Warehouse, security_listings: DataFrame, region_listings: DataFrame) -> None:
@@ -32,8 +32,9 @@ def create_database(warehouse: Warehouse) -> None:
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create the eight tables, typed and empty, in place of any earlier ones."""
-    run_together(warehouse.spark, *(warehouse.table(spec).create for spec in WAREHOUSE_TABLES))
+    """Create the eight tables, typed and empty, in place of any earlier ones and of their refresh records."""
+    outdated = [spec for spec in REFRESH_TABLES if warehouse.table(spec).exists()]
+    run_together(warehouse.spark, *(warehouse.table(spec).create for spec in (*WAREHOUSE_TABLES, *outdated)))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -51,7 +51,8 @@ class Detector:
         if total < MIN_TRAINING_ROWS:
             raise TooFewRows(f"Training needs {MIN_TRAINING_ROWS} rows, but there are {total}.")
         model = MODEL_KINDS[kind].fit(features)
-        return cls(kind, model, last_of_top_share(model.score(features), METRIC_KEY, share, total)["score"])
+        last_flagged = last_of_top_share(model.score(features), METRIC_KEY, share, total).first()
+        return cls(kind, model, last_flagged["score"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Detector":

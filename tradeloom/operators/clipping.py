@@ -36,7 +36,7 @@ class Clipping:
         return volume.between(kept["low"], kept["high"]) & (F.abs(volume - kept["mean"]) <= self.reach(kept))
 
     def is_settled(self, kept: Column) -> Column:
-        """Whether the next pass would drop nothing, or none is left."""
+        """Whether the next pass would drop nothing, or all passes are used up."""
         farthest = F.greatest(kept["high"] - kept["mean"], kept["mean"] - kept["low"])
         no_outlier = (kept["low"] == kept["high"]) | (farthest <= self.reach(kept))
         return no_outlier | (kept["passes"] >= self.max_passes)

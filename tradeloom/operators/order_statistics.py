@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import lookup
@@ -57,15 +57,14 @@ def flag_top_share(scored: DataFrame, keys: Sequence[str], share: Fraction, tota
     """Add ``flagged``, true for exactly the top ``share`` of the ``total`` rows by ``score``."""
     if total == 0:
         return scored.withColumn("flagged", F.lit(False))
-    last = last_of_top_share(scored, keys, share, total)
-    wins_tie = F.struct(*keys) <= F.struct(*(F.lit(last[key]).alias(key) for key in keys))
-    score = F.col("score")
-    return scored.withColumn("flagged", (score > last["score"]) | ((score == last["score"]) & wins_tie))
+    standing = F.struct(-F.col("score"), *keys)
+    cutoff = last_of_top_share(scored, keys, share, total).select(standing).scalar()
+    return scored.withColumn("flagged", standing <= cutoff)
 
 
 def last_of_top_share(
     scored: DataFrame, keys: Sequence[str], share: Fraction, total: int, top_k_limit: int = TOP_K_LIMIT
-) -> Row:
+) -> DataFrame:
     """The lowest-ranked row within the top ``share`` by ``score``, count rounded up, ties by ascending keys.
 
     A share of a large table is itself large. So the rows that a sketch cannot rule out are sorted across
@@ -75,7 +74,7 @@ def last_of_top_share(
     order = [F.desc("score"), *keys]
     scored = scored.select("score", *keys)
     if rank <= top_k_limit:
-        return scored.orderBy(*order).limit(rank).offset(rank - 1).first()
+        return scored.orderBy(*order).limit(rank).offset(rank - 1)
 
     (floor,) = scored.approxQuantile("score", [max(0.0, 1 - rank / total - _MARGIN)], _SKETCH_ERROR)
     positions = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
@@ -83,6 +82,6 @@ def last_of_top_share(
     parts = ranked.groupBy("part").agg(F.min("position").alias("start"), F.count("*").alias("size"))
     for _, start, size in sorted(parts.collect()):
         if rank <= size:
-            return ranked.where(F.col("position") == start + rank - 1).drop(*positions).first()
+            return ranked.where(F.col("position") == start + rank - 1).drop(*positions)
         rank -= size
     raise ValueError(f"There are fewer rows than the stated total of {total}.")

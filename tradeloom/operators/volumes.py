@@ -8,20 +8,10 @@ from pyspark.sql import functions as F
 from tradeloom.functions.amounts import deviation, mean_amount
 from tradeloom.functions.conditions import all_present
 from tradeloom.functions.dates import utc_day
-from tradeloom.schemas import AMOUNT, DATE, DOUBLE, TEXT, schema
 
 SERIES_KEY = ("security_id", "region_id")
 METRIC_KEY = (*SERIES_KEY, "date")
 
-VOLUME_METRICS = schema(
-    security_id=TEXT,
-    region_id=TEXT,
-    date=DATE,
-    average_trade_volume=DOUBLE,
-    max_trade_volume=AMOUNT,
-    trade_volume_std_dev=DOUBLE,
-)
-
 
 def measured(trades: DataFrame) -> DataFrame:
     """The trades that count towards the metrics, with their UTC ``date``."""

@@ -104,6 +104,14 @@ TRANSACTION_METRICS = schema(
     max_trade_volume=AMOUNT,
     trade_volume_std_dev=AMOUNT,
 )
+UNROUNDED_METRICS = schema(
+    security_id=TEXT,
+    region_id=TEXT,
+    date=DATE,
+    average_trade_volume=DOUBLE,
+    max_trade_volume=AMOUNT,
+    trade_volume_std_dev=DOUBLE,
+)
 ANOMALIES = schema(
     anomaly_id=TEXT,
     security_id=TEXT,

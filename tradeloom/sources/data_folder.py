@@ -61,7 +61,7 @@ class DataFolder:
         folder, for the caller to drain it as a single batch.
         """
         size = sum(Location(self.spark, self._path_of(name)).size() for name in names)
-        steps = max(min_steps, math.ceil(size / (self.batch_bytes or size)))
+        steps = max(min_steps, math.ceil(size / (self.batch_bytes or math.inf)))
         quantiles = F.percentile_approx(F.unix_micros(time), [step / steps for step in range(steps)])
         cuts = (self.table(names[0]).select(quantiles).first()[0] or [])[1:]
         stretch = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.unix_micros(time)))

@@ -32,6 +32,12 @@ WAREHOUSE_TABLES = (
     ANOMALIES,
 )
 
+# What the end-of-day refresh keeps for itself: the instants of its complete runs, and the metrics before
+# rounding, from which it finds exactly the anomalies that a rebuild would.
+REFRESHES = TableSpec("refreshes", schemas.schema(as_of=schemas.TIME))
+UNROUNDED_METRICS = TableSpec("unrounded_metrics", schemas.UNROUNDED_METRICS, "date")
+REFRESH_TABLES = (REFRESHES, UNROUNDED_METRICS)
+
 
 @dataclass(frozen=True)
 class Warehouse:
