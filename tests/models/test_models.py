@@ -153,8 +153,11 @@ def test_backpropagation_agrees_with_finite_differences():
     assert np.allclose(autoencoder._gradient(weights, points), slopes, atol=1e-6)
 
 
-def test_the_autoencoder_flags_its_worst_percent(spark, awkward_dir):
-    assert_top_percent_is_flagged(in_key_order(anomalies.autoencoder_anomalies(spark, awkward_dir)))
+def test_the_autoencoder_fits_volumes_better_than_a_plane_and_flags_its_worst_percent(spark, data_dir):
+    rows = in_key_order(anomalies.autoencoder_anomalies(spark, data_dir))
+    compressed = np.arcsinh(rows[list(FEATURES)].to_numpy())
+    assert (rows["score"] ** 2).mean() < (distances_from_plane(compressed, compressed) ** 2).mean() / 2
+    assert_top_percent_is_flagged(rows)
 
 
 def test_scaling_all_volumes_changes_no_distance_from_the_plane(spark):

@@ -9,6 +9,7 @@ import math
 import sys
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,20 +24,27 @@ from tradeloom.scratch import cached
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Units per layer. The wide layers use tanh; the two-unit code and the output are linear.
+# Units per layer. The wide layers are leaky rectifiers, which unlike tanh do not saturate in the long tails of
+# trade volumes. The two-unit code and the output are linear.
 _LAYER_SIZES = (len(FEATURES), 16, 2, 16, len(FEATURES))
-_USES_TANH = (True, False, True, False)
+_RECTIFIED = (True, False, True, False)
+_LEAK = 0.1
 
 
 @dataclass(frozen=True)
 class Training:
-    """Training settings. A shard too small for ``min_steps`` batches in an epoch goes over its rows again."""
+    """Training settings.
 
+    A network can fold the data badly and never recover, so the first epoch is run from several random ``starts``
+    and the best is trained on. A shard too small for ``min_steps`` batches in an epoch goes over its rows again.
+    """
+
+    starts: int = 4
     epochs: int = 4
     shard_rows: int = 32_768
     batch_rows: int = 128
     min_steps: int = 600
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     seed: int = 0
 
 
@@ -66,11 +74,12 @@ class Autoencoder:
             row.alias("row"),
             *(value.alias(name) for name, value in zip(FEATURES, scaling.columns(F.asinh))),
         )
-        weights = _initial_weights(training.seed)
         with cached(inputs.repartition("shard")) as sharded:
-            for epoch in range(training.epochs):
-                weights = _train_epoch(sharded, weights, epoch, training)
-        return cls(scaling, weights.tolist())
+            starts = (_initial_weights(training.seed + start) for start in range(training.starts))
+            best = min((_train_epoch(sharded, start, 0, training) for start in starts), key=lambda tried: tried.loss)
+            for epoch in range(1, training.epochs):
+                best = _train_epoch(sharded, best.weights, epoch, training)
+        return cls(scaling, best.weights.tolist())
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the distance between each row and its reconstruction as the ``score``."""
@@ -78,28 +87,35 @@ class Autoencoder:
 
         @F.pandas_udf("double")
         def reconstruction_error(*columns: pd.Series) -> pd.Series:
-            points = np.column_stack(columns)
-            return pd.Series(np.linalg.norm(_activations(weights, points)[-1] - points, axis=1))
+            return pd.Series(_errors(weights, np.column_stack(columns)))
 
         return features.withColumn("score", reconstruction_error(*self.scaling.columns(F.asinh)))
 
 
-def _train_epoch(sharded: DataFrame, weights: np.ndarray, epoch: int, training: Training) -> np.ndarray:
+class _Trained(NamedTuple):
+    weights: np.ndarray
+    loss: float
+
+
+def _train_epoch(sharded: DataFrame, weights: np.ndarray, epoch: int, training: Training) -> _Trained:
+    """Train a copy on each shard, and average the copies and their losses by the sizes of the shards."""
+
     def train_shard(rows: pd.DataFrame) -> pd.DataFrame:
         points = rows.sort_values("row")[list(FEATURES)].to_numpy()
-        moves = _descend(weights, points, epoch, training) - weights
-        return pd.DataFrame({"position": range(len(moves)), "move": moves, "rows": len(points)})
+        trained = _descend(weights, points, epoch, training)
+        loss = np.mean(_errors(trained, points) ** 2)
+        return pd.DataFrame({"position": range(len(trained)), "weight": trained, "loss": loss, "rows": len(points)})
 
-    mean_moves = (
+    means = (
         sharded.groupBy("shard")
-        .applyInPandas(train_shard, "position int, move double, rows long")
+        .applyInPandas(train_shard, "position int, weight double, loss double, rows long")
         .groupBy("position")
-        .agg(F.sum(F.col("move") * F.col("rows")) / F.sum("rows"))
+        .agg(*((F.sum(F.col(name) * F.col("rows")) / F.sum("rows")).alias(name) for name in ("weight", "loss")))
+        .collect()
     )
-    averaged = weights.copy()
-    for position, move in mean_moves.collect():
-        averaged[position] += move
-    return averaged
+    if not means:
+        return _Trained(weights, 0.0)
+    return _Trained(np.array([mean.weight for mean in sorted(means)]), means[0].loss)
 
 
 def _descend(weights: np.ndarray, points: np.ndarray, epoch: int, training: Training) -> np.ndarray:
@@ -136,20 +152,24 @@ def _layers(weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _activations(weights: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
     values = [points]
-    for (matrix, bias), uses_tanh in zip(_layers(weights), _USES_TANH, strict=True):
+    for (matrix, bias), rectified in zip(_layers(weights), _RECTIFIED, strict=True):
         linear = values[-1] @ matrix + bias
-        values.append(np.tanh(linear) if uses_tanh else linear)
+        values.append(np.maximum(linear, _LEAK * linear) if rectified else linear)
     return values
 
 
+def _errors(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(_activations(weights, points)[-1] - points, axis=1)
+
+
 def _gradient(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The gradient of the mean squared reconstruction error, by backpropagation."""
     values = _activations(weights, points)
     error = 2 * (values[-1] - points) / len(points)
     parts = []
     for index, (matrix, _) in reversed(list(enumerate(_layers(weights)))):
-        if _USES_TANH[index]:
-            error = error * (1 - values[index + 1] ** 2)
+        if _RECTIFIED[index]:
+            error = error * np.where(values[index + 1] > 0, 1.0, _LEAK)
         parts = [(values[index].T @ error).ravel(), error.sum(axis=0), *parts]
         error = error @ matrix.T
     return np.concatenate(parts)
