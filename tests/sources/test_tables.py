@@ -1,12 +1,13 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, rows_of
-from tests.support.rows import at, frame, on, trade
-from tradeloom.schemas import UNROUNDED_METRICS
+from tests.support.rows import add_file, at, frame, on, trade
+from tradeloom.schemas import TRADES, UNROUNDED_METRICS
 from tradeloom.sources.warehouse import TRANSACTION_METRICS, TRANSACTIONS
 
 
@@ -39,6 +40,14 @@ def test_the_old_rows_stay_if_the_new_ones_cannot_be_computed(spark, warehouse,
     assert_same_rows(table.read(), old)
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.table(TRANSACTIONS)
+    abandoned = Path(table.path, "_temporary/0/task_20250106_0001_m_000000", f"trade_date={on(0)}")
+    add_file(abandoned, [traded("a", 0)], TRADES)
+    table.append(frame(spark, [traded("a", 0)]))
+    assert table.read().count() == 1
+
+
 def test_a_merge_moves_rows_empties_partitions_and_leaves_other_files_alone(spark, warehouse):
     table = warehouse.table(TRANSACTIONS)
     table.replace(frame(spark, [traded("moved", 0), traded("kept", 1), traded(None, 1), traded("far", 2)]))

@@ -1,11 +1,13 @@
 """The commands, run in the order in which a new installation would use them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import add_file, at, change, line, on, trade_id
+from tests.support.rows import add_file, at, change, frame, line, on, trade_id
 from tradeloom import cli
 from tradeloom.schemas import TRADE_CHANGES
+from tradeloom.streaming.followers import FOLLOWERS
 
 
 @pytest.fixture
@@ -61,6 +63,19 @@ def test_ingest_commands_store_every_trade(spark, run, tmp_path, command, table,
     assert spark.read.format(table_format).load(str(tmp_path / "output" / table)).count() == 5
 
 
+def test_an_external_table_is_loaded_through_its_connector(spark, run, tmp_path):
+    frame(spark, []).write.orc(str(tmp_path / "table"))
+    target = "--connector orc --options path=./table compression=zstd"
+    assert run(f"load-external --topic ./topic {target} --checkpoint ./checkpoint --drain") == 0
+    assert spark.read.orc(str(tmp_path / "table")).count() == 5
+
+
+@pytest.mark.parametrize("job", FOLLOWERS)
+def test_every_analytic_stream_can_be_launched(run, tmp_path, job):
+    assert run(f"follow --job {job} --data data/ --output ./output --checkpoint ./checkpoint --drain") == 0
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "output").rglob("*.parquet")) > 0
+
+
 def test_validation_sets_the_exit_status(run, capsys):
     assert run("validate --topic ./topic") == 0
     run("publish --files ./files --topic ./topic")

@@ -11,6 +11,7 @@ from tradeloom.commands import COMMANDS
 from tradeloom.models.saved import MODEL_KINDS
 from tradeloom.plans.catalog import all_plans
 from tradeloom.session import build_session
+from tradeloom.streaming.followers import FOLLOWERS
 
 
 def instant(text: str) -> datetime:
@@ -43,6 +44,7 @@ _OPTIONS = {
     "files": {"help": "folder of headerless CSV trade files"},
     "first_day": {"type": date.fromisoformat, "help": "first trade day to process"},
     "interval": {"type": seconds, "help": "seconds between batches"},
+    "job": {"choices": list(FOLLOWERS), "help": "streaming job to run"},
     "kind": {"choices": list(MODEL_KINDS), "help": "kind of model"},
     "landing": {"help": "landing folder of partitioned CSV"},
     "model": {"help": "folder of a stored detector"},

@@ -15,12 +15,14 @@ from tradeloom.models.saved import Detector
 from tradeloom.operators.parsing import split_messages
 from tradeloom.operators.quality import run_suite
 from tradeloom.plans.catalog import all_plans
+from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.files import write_files
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import ConnectorTable
 from tradeloom.sources.topics import open_topic
 from tradeloom.sources.trade_files import read_trade_files, stream_trade_files
 from tradeloom.sources.warehouse import REGIONS, TRANSACTION_METRICS, TRANSACTIONS, Warehouse
+from tradeloom.streaming.followers import FOLLOWERS
 from tradeloom.streaming.landing import (
     LANDING_INTERVAL,
     FanOut,
@@ -186,6 +188,20 @@ def validate_stream(
     await_all([StreamValidation(spark, output).start(open_topic(spark, topic), runner)])
 
 
+def follow(
+    spark: SparkSession,
+    job: str,
+    data: str,
+    output: str,
+    checkpoint: str,
+    interval: timedelta = LANDING_INTERVAL,
+    drain: bool = False,
+) -> None:
+    """Run one of the analytic streaming jobs over the growing tables of a data folder."""
+    runner = Runner(spark, checkpoint, None if drain else interval)
+    await_all([FOLLOWERS[job](DataFolder(spark, data), output, runner)])
+
+
 def compact(
     spark: SparkSession,
     landing: str,
@@ -269,6 +285,7 @@ COMMANDS = (
     ingest_run,
     validate,
     validate_stream,
+    follow,
     compact,
     apply_changes,
     rebuild,

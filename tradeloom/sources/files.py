@@ -1,5 +1,6 @@
 """Reading and writing files by path, on any file system that Spark can reach."""
 
+import secrets
 from collections.abc import Sequence
 from typing import Literal
 
@@ -88,9 +89,11 @@ def write_files(
 ) -> None:
     """Write rows from the tasks that hold them, without a shuffle."""
     writer = rows.write.format(file_format).mode(_SAVE_MODES[mode]).partitionBy(*partition_by)
-    overwritten = "dynamic" if mode == "replace_partitions" else "static"
+    writer.option("partitionOverwriteMode", "dynamic" if mode == "replace_partitions" else "static")
+    # Hadoop stages all writes under one attempt id, and would commit the leftovers of a killed write with ours.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        writer.options(partitionOverwriteMode=overwritten, **options).save(path)
+        writer.options(**options).save(path)
 
 
 def write_balanced(
