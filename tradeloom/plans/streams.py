@@ -1,37 +1,36 @@
 """The streaming jobs, each run until it has drained a stored table, and what they then hold."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.operators.bitemporal import current, without_deletions
-from tradeloom.operators.detectors import volume_baselines
 from tradeloom.schemas import TRADES
-from tradeloom.scratch import materialize, scratch_folder
+from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.files import read_parquet
-from tradeloom.sources.warehouse import Warehouse
-from tradeloom.streaming import live_tables
+from tradeloom.sources.tables import Table
+from tradeloom.streaming import followers
 from tradeloom.streaming.daily_cutoff import DailyCutoff
-from tradeloom.streaming.deduplication import FRESH_MESSAGES, start_resend_filter, start_trade_deduplication
-from tradeloom.streaming.enrichment import VOLUME_ALERTS, Enrichment, start_volume_alerts
+from tradeloom.streaming.deduplication import FRESH_MESSAGES
+from tradeloom.streaming.enrichment import VOLUME_ALERTS, Enrichment
 from tradeloom.streaming.lag_alerts import LagAlerts
+from tradeloom.streaming.live_tables import LIVE_BARS, LIVE_HISTORY, LIVE_SUMMARY
 from tradeloom.streaming.runner import Runner
 from tradeloom.streaming.validation import StreamValidation
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade id, from a stream of the trades that is stopped and resumed between its batches."""
-    output, runner = scratch_folder(spark, "first-arrivals"), Runner.in_scratch(spark)
-    for arrived in DataFolder(spark, data_dir).replay(["trades"], "transaction_from", min_steps=3):
-        start_trade_deduplication(arrived.stream("trades"), output, runner).awaitTermination()
-    return read_parquet(spark, output, TRADES)
+    arrivals = DataFolder(spark, data_dir).replay(["trades"], "transaction_from", min_steps=3)
+    return read_parquet(spark, _drain(spark, followers.first_arrivals, arrivals), TRADES)
 
 
 def stream_deduplicate_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade messages without those resent within an hour, remembering only the recent ones."""
-    output, runner = scratch_folder(spark, "fresh-messages"), Runner.in_scratch(spark)
-    for arrived in DataFolder(spark, data_dir).replay(["topic_messages"], "msg_timestamp"):
-        start_resend_filter(arrived.topic(), output, runner).awaitTermination()
-    return read_parquet(spark, output, FRESH_MESSAGES)
+    arrivals = DataFolder(spark, data_dir).replay(["topic_messages"], "msg_timestamp")
+    return read_parquet(spark, _drain(spark, followers.fresh_messages, arrivals), FRESH_MESSAGES)
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +42,22 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades with their security and region details, those with unknown ids set aside as orphans."""
-    data, job = DataFolder(spark, data_dir), Enrichment(spark, scratch_folder(spark, "enriched"))
-    securities, regions = data.table("securities"), data.table("regions")
-    job.start(data.stream("trades"), securities, regions, Runner.in_scratch(spark)).awaitTermination()
+    output = _drain(spark, followers.enrichment, [DataFolder(spark, data_dir)])
     trade = ("transaction_id", "transaction_from", "security_id", "region_id", "trade_value")
     details = ("security_name", "sector", "region_name", "country")
-    return job.trades.read().select("destination", *trade, *details)
+    return Enrichment(spark, output).trades.read().select("destination", *trade, *details)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals by security type and region, kept current while trades stream in."""
-    data, table = DataFolder(spark, data_dir), Warehouse.in_scratch(spark).table(live_tables.LIVE_SUMMARY)
-    trades, regions = current(data.stream("trades")), data.table("regions")
-    live_tables.start_live_summary(trades, regions, table, Runner.in_scratch(spark)).awaitTermination()
-    return table.read()
+    output = _drain(spark, followers.summary, [DataFolder(spark, data_dir)])
+    return Table(spark, output, LIVE_SUMMARY).read()
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price bars, kept current while trades stream in out of order."""
-    table = Warehouse.in_scratch(spark).table(live_tables.LIVE_BARS)
-    trades = current(DataFolder(spark, data_dir).stream("trades"))
-    live_tables.start_live_bars(trades, table, Runner.in_scratch(spark)).awaitTermination()
-    return table.read().drop("first_trade", "last_trade")
+    output = _drain(spark, followers.price_bars, [DataFolder(spark, data_dir)])
+    return Table(spark, output, LIVE_BARS).read().drop("first_trade", "last_trade")
 
 
 def stream_daily_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +71,27 @@ def stream_daily_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade messages whose volume is three or more deviations from their security's stored history."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "volume-alerts")
-    baselines = materialize(volume_baselines(data.current_trades()), "baselines")
-    start_volume_alerts(data.topic(), baselines, output, Runner.in_scratch(spark)).awaitTermination()
+    output = _drain(spark, followers.volume_alerts, [DataFolder(spark, data_dir)])
     return read_parquet(spark, output, VOLUME_ALERTS)
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time a consumer's lag alert fires or resolves."""
-    job, runner = LagAlerts(spark, scratch_folder(spark, "lag-events")), Runner.in_scratch(spark)
-    tables = ["consumer_offsets", "broker_offsets"]
-    for arrived in DataFolder(spark, data_dir).replay(tables, "sample_ts"):
-        job.start(*map(arrived.stream, tables), runner).awaitTermination()
-    return job.events.read().drop("batch_id")
+    arrivals = DataFolder(spark, data_dir).replay(["consumer_offsets", "broker_offsets"], "sample_ts")
+    return LagAlerts(spark, _drain(spark, followers.lag_alerts, arrivals)).events.read().drop("batch_id")
 
 
 def stream_bitemporal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade history after a stream of inserts, corrections and deletions has been merged into it."""
-    data, table = DataFolder(spark, data_dir), Warehouse.in_scratch(spark).table(live_tables.LIVE_HISTORY)
-    live_tables.seed_live_history(data.table("trades"), table)
-    changes = data.stream("trade_changes")
-    live_tables.start_live_history(changes, table, Runner.in_scratch(spark)).awaitTermination()
-    return without_deletions(table.read())
+    output = _drain(spark, followers.history, [DataFolder(spark, data_dir)])
+    return without_deletions(Table(spark, output, LIVE_HISTORY).read())
+
+
+def _drain(
+    spark: SparkSession, start: Callable[[DataFolder, str, Runner], StreamingQuery], arrivals: Iterable[DataFolder]
+) -> str:
+    """Start or resume a job after each arrival and let it run dry. Returns its output folder."""
+    output, runner = scratch_folder(spark, start.__name__), Runner.in_scratch(spark)
+    for arrived in arrivals:
+        start(arrived, output, runner).awaitTermination()
+    return output

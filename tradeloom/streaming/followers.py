@@ -15,57 +15,66 @@ from tradeloom.streaming.lag_alerts import LagAlerts
 from tradeloom.streaming.runner import Runner
 
 
-def _first_arrivals(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def first_arrivals(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Pass each trade id once."""
     return start_trade_deduplication(data.stream("trades"), output, runner)
 
 
-def _fresh_messages(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def fresh_messages(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Pass the trade messages that are not recent resends."""
     return start_resend_filter(data.topic(), output, runner)
 
 
-def _enrichment(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def enrichment(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Add security and region details to trades."""
     securities, regions = data.table("securities"), data.table("regions")
     return Enrichment(data.spark, output).start(data.stream("trades"), securities, regions, runner)
 
 
-def _volume_alerts(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def volume_alerts(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Alert on trade messages, against baselines taken from the trades at the start."""
     baselines = materialize(volume_baselines(data.current_trades()), "baselines")
     return start_volume_alerts(data.topic(), baselines, output, runner)
 
 
-def _summary(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def summary(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Keep hourly totals of the current trades."""
     table = Table(data.spark, output, live_tables.LIVE_SUMMARY)
     return live_tables.start_live_summary(current(data.stream("trades")), data.table("regions"), table, runner)
 
 
-def _price_bars(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def price_bars(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Keep daily price bars of the current trades."""
     table = Table(data.spark, output, live_tables.LIVE_BARS)
     return live_tables.start_live_bars(current(data.stream("trades")), table, runner)
 
 
-def _history(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def history(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Merge the change log into a history that starts as the trades."""
     table = Table(data.spark, output, live_tables.LIVE_HISTORY)
-    if table.read().isEmpty():
+    if not runner.has_started(table.spec.name):
         live_tables.seed_live_history(data.table("trades"), table)
     return live_tables.start_live_history(data.stream("trade_changes"), table, runner)
 
 
-def _daily_cutoff(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def daily_cutoff(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Publish each day's totals of the current trades once."""
     return DailyCutoff(output, runner).start(current(data.stream("trades")))
 
 
-def _lag_alerts(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+def lag_alerts(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
+    """Report when lag alerts fire and resolve."""
     return LagAlerts(data.spark, output).start(data.stream("consumer_offsets"), data.stream("broker_offsets"), runner)
 
 
 FOLLOWERS = {
-    "first-arrivals": _first_arrivals,
-    "fresh-messages": _fresh_messages,
-    "enrichment": _enrichment,
-    "volume-alerts": _volume_alerts,
-    "summary": _summary,
-    "price-bars": _price_bars,
-    "history": _history,
-    "daily-cutoff": _daily_cutoff,
-    "lag-alerts": _lag_alerts,
+    "first-arrivals": first_arrivals,
+    "fresh-messages": fresh_messages,
+    "enrichment": enrichment,
+    "volume-alerts": volume_alerts,
+    "summary": summary,
+    "price-bars": price_bars,
+    "history": history,
+    "daily-cutoff": daily_cutoff,
+    "lag-alerts": lag_alerts,
 }

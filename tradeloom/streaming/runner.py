@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.scratch import scratch_folder
 from tradeloom.session import default_settings
-from tradeloom.sources.files import PARQUET_SETTINGS
+from tradeloom.sources.files import PARQUET_SETTINGS, Location
 
 _log = logging.getLogger(__name__)
 
@@ -45,6 +45,10 @@ class Runner:
         """A runner with a new checkpoint in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "checkpoint"), interval)
 
+    def has_started(self, name: str) -> bool:
+        """Whether a query has been started with this checkpoint before."""
+        return Location(self.spark, self.folder(name)).exists()
+
     def folder(self, name: str) -> str:
         """The part of the checkpoint that belongs to one query, or to one piece of carried state."""
         return f"{self.checkpoint}/{name}"
