@@ -1,5 +1,6 @@
 """Rewriting the many small files of a landing folder as the typed transactions table."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class CompactionError(RuntimeError):
     """The compacted table does not have the rows of the landing folder."""
@@ -32,6 +35,7 @@ def compact(landing: LandingFolder, transactions: Table, since: date | None = No
     after = _rows_per_day(transactions.scan().where(is_one_of(F.col("trade_date"), before)))
     if differing := sorted(str(day) for day, rows in before.items() if after.get(day) != rows):
         raise CompactionError(f"Row counts differ after compaction on {', '.join(differing)}.")
+    _log.info("Compacted %d rows of %d days into %s", sum(before.values()), len(before), transactions.path)
 
 
 def describe_days(transactions: Table) -> DataFrame:

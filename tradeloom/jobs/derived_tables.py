@@ -1,5 +1,6 @@
 """The five tables derived from the trades: building them, and the end-of-day refresh."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -32,6 +33,8 @@ from tradeloom.sources.warehouse import (
     Warehouse,
 )
 
+_log = logging.getLogger(__name__)
+
 
 def record_performance(warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope = whole_table) -> None:
     """Store ``performance_records`` as of an instant, adding versions only for figures that changed."""
@@ -67,6 +70,7 @@ def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of:
         lambda: record_anomalies(warehouse, anomaly_records(metrics, closes), as_of),
     )
     warehouse.table(REFRESHES).append_row(as_of=as_of)
+    _log.info("Rebuilt the derived tables as of %s", as_of)
 
 
 def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: DataFrame, day: date) -> list[date]:
@@ -94,6 +98,7 @@ def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: Data
             partial(_refresh_anomalies, warehouse, securities, days[0], close),
         )
     warehouse.table(REFRESHES).append_row(as_of=close)
+    _log.info("Refreshed the derived tables from %s to %s: %d trade days affected", standing, close, len(days))
     return days
 
 

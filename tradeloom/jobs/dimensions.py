@@ -1,5 +1,6 @@
 """Setting up the warehouse and loading its dimensions."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tradeloom.sources.files import Location
 from tradeloom.sources.tables import Table
 from tradeloom.sources.warehouse import REFRESH_TABLES, REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def bootstrap(warehouse: Warehouse, security_listings: DataFrame, region_listings: DataFrame) -> None:
     """Set up a warehouse from nothing, or start it afresh. The first step that fails raises its error."""
@@ -19,6 +22,7 @@ def bootstrap(warehouse: Warehouse, security_listings: DataFrame, region_listing
     create_tables(warehouse)
     load_securities(warehouse, security_listings)
     load_regions(warehouse, region_listings)
+    _log.info("Set up database %s at %s", warehouse.database, warehouse.root)
 
 
 def create_database(warehouse: Warehouse) -> None:

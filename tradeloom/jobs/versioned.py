@@ -1,5 +1,6 @@
 """Keeping derived results as bitemporal tables, so that earlier figures can always be looked up."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -53,6 +54,8 @@ ANOMALY_HISTORY = TableSpec(
 
 Scope = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def whole_table(rows: DataFrame) -> DataFrame:
     """The scope of a run that looked at everything."""
@@ -76,6 +79,7 @@ def record_runs(
     recorded = None if is_new else latest_instant(stored, F.greatest(*SYSTEM_PERIOD))
     runs = sorted(run for run in set(runs) if recorded is None or run >= recorded)
     if not runs:
+        _log.warning("Nothing recorded in %s, which already has later versions from %s", table.spec.name, recorded)
         return
     given = [column for column in table.spec.schema if column.name in results.columns]
     as_stored = results.select(*(F.col(column.name).try_cast(column.dataType) for column in given), "run_at")

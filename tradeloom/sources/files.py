@@ -39,6 +39,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with a file or subfolder of that name."""
+        return self._file_system.exists(self._path.suffix(f"/{name}"))
+
     def is_file(self) -> bool:
         """Whether there is a single file here."""
         return self._file_system.isFile(self._path)

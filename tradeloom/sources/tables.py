@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.dates import EPOCH, is_one_of
+from tradeloom.functions.dates import EPOCH
 from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.schemas import DATE, schema
 from tradeloom.sources.files import Location, Mode, no_rows, read_parquet, write_balanced, write_files
@@ -45,6 +45,14 @@ class TableSpec:
         """The partition that a row belongs to."""
         return self.partition_value() if self.partition_value else F.col(self.partition_by)
 
+    def folder_of(self, partition: date) -> str:
+        """The name of a partition's folder."""
+        return f"{self.partition_by}={partition}"
+
+    def stored_schema(self) -> StructType:
+        """The declared columns, and the partition column if it is derived."""
+        return schema(*self.schema, **({self.partition_by: DATE} if self.partition_value else {}))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their declared types. Numbers are rounded, or null if they do not fit."""
         return rows.select(*(F.col(column.name).try_cast(column.dataType) for column in self.schema))
@@ -75,15 +83,17 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column even if it is derived."""
-        derived = {self.spec.partition_by: DATE} if self.spec.partition_value else {}
-        return read_parquet(self.spark, self.path, schema(*self.spec.schema, **derived))
+        return read_parquet(self.spark, self.path, self.spec.stored_schema())
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """The declared columns of all rows, or of the rows in some partitions."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(is_one_of(F.col(self.spec.partition_by), partitions))
-        return rows.select(*self.spec.schema.names)
+        """The declared columns of all rows, or of the rows in some partitions, listing only their files."""
+        if partitions is None:
+            return self.scan().select(*self.spec.schema.names)
+        folders = list(filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions))))
+        if not folders:
+            return no_rows(self.spark, self.spec.schema)
+        reader = self.spark.read.schema(self.spec.stored_schema()).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.spec.schema.names)
 
     def partitions_with(self, keys: DataFrame) -> list[date]:
         """The partitions that have a row matching ``keys``. Only the key columns are read to find them."""
@@ -113,7 +123,7 @@ class Table:
         self._write(rows, "replace_partitions")
         for partition in emptied:
             nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by)
-            write_files(nothing, f"{self.path}/{self.spec.partition_by}={partition}", "replace")
+            write_files(nothing, f"{self.path}/{self.spec.folder_of(partition)}", "replace")
         if emptied:
             self._update_catalog()
 
