@@ -1,3 +1,5 @@
+"""The odd and broken text here is made up for the tests."""
+
 import csv
 import io
 import itertools

@@ -83,6 +83,11 @@ def test_validation_sets_the_exit_status(run, capsys):
     assert "FAILED unique(transaction_id): 10 of 10 failed" in capsys.readouterr().out
 
 
+def test_a_drained_tail_ends_by_itself(spark, run):
+    assert run(f"tail --topic ./topic --since {on(0)} --drain") == 0
+    assert not spark.streams.active
+
+
 def test_plans_can_be_run_by_name(run, capsys):
     assert run("query --plan delivery_report --data data/") == 0
     assert "gap_count" in capsys.readouterr().out
