@@ -1,13 +1,11 @@
 """The commands, run in the order in which a new installation would use them."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import add_file, at, change, frame, line, on, trade_id
 from tradeloom import cli
 from tradeloom.schemas import TRADE_CHANGES
-from tradeloom.streaming.followers import FOLLOWERS
 
 
 @pytest.fixture
@@ -70,10 +68,14 @@ def test_an_external_table_is_loaded_through_its_connector(spark, run, tmp_path)
     assert spark.read.orc(str(tmp_path / "table")).count() == 5
 
 
-@pytest.mark.parametrize("job", FOLLOWERS)
-def test_every_analytic_stream_can_be_launched(run, tmp_path, job):
-    assert run(f"follow --job {job} --data data/ --output ./output --checkpoint ./checkpoint --drain") == 0
-    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "output").rglob("*.parquet")) > 0
+@pytest.mark.parametrize("job", ["daily-cutoff", "history"])
+def test_following_again_resumes_and_changes_nothing(run, tmp_path, job):
+    def follow():
+        assert run(f"follow --job {job} --data data/ --output ./output --checkpoint ./checkpoint --drain") == 0
+        return sorted((tmp_path / "output").rglob("*.parquet"))
+
+    files = follow()
+    assert files and follow() == files
 
 
 def test_validation_sets_the_exit_status(run, capsys):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import filing_day
-from tradeloom.operators.bitemporal import apply_changes, without_deletions
+from tradeloom.operators.bitemporal import apply_changes
 from tradeloom.operators.corrections import ROLLING_CLOSES, rolling_close_changes, rolling_closes
 from tradeloom.operators.current_state import TRADE_STATE, live_trades, state_from_history, state_updates
 from tradeloom.operators.joins import with_keys
@@ -24,7 +24,7 @@ def amend_history(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply inserts, corrections and deletions to the transactions table. Doing it twice changes nothing."""
     table, ids = warehouse.table(TRANSACTIONS), changes.select("transaction_id")
     affected = materialize(with_keys(table.read(table.partitions_with(ids)), ids), "affected-history")
-    table.merge(materialize(without_deletions(apply_changes(affected, changes)), "amended-history"), ids)
+    table.merge(materialize(apply_changes(affected, changes), "amended-history"), ids)
 
 
 def seed_current_trades(warehouse: Warehouse, history: DataFrame) -> None:

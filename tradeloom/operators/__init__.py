@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, shared by the batch and the streaming jobs."""
+"""Transformations from DataFrames to DataFrames, shared by the batch and the streaming jobs.
+
+Nearly all are lazy. The few that iterate, or read an intermediate result several times, run Spark jobs when they
+are called and keep what they need in the shared scratch folder.
+"""

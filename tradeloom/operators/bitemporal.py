@@ -81,30 +81,34 @@ def stamp_inserted_trades(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Close the versions that changes supersede, and add one row per change that takes effect.
+    """Close the versions that changes supersede, and add a version for each insert and update.
 
     Of several changes to one key at one instant, the highest ``change_id`` counts. It is a replay, and
-    ignored, if a stored version starts at that instant. An added row ends where the key's next version or
+    ignored, if a stored version starts at that instant. An added version ends where the key's next version or
     change starts, so a late change slots in between. No stored version is ever reopened or extended.
+    """
+    changes = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
+    timeline = materialize(_timeline(history, changes, key, takes_effect=~F.col("stored")), "timeline")
+    return without_deletions(_close_and_add(history, changes, timeline, key))
+
+
+def trace_changes(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """:func:`apply_changes` for a log that is not complete yet, keeping what later changes are placed against.
 
-    The result also has ``change_id`` and ``change_type``, null for stored rows. Deletions are added as rows
-    too, for changes that arrive later to be placed against; :func:`without_deletions` hides them.
+    The result also has ``change_id`` and ``change_type``, null for stored rows, and a row for each deletion.
     """
     changes = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
-    timeline = _timeline(history, changes, key, takes_effect=~F.col("stored"))
-    return _close_and_add(history, changes, timeline, key)
+    return _close_and_add(history, changes, _timeline(history, changes, key, takes_effect=~F.col("stored")), key)
 
 
-def without_deletions(applied: DataFrame) -> DataFrame:
-    """The plain history within a result of :func:`apply_changes`."""
-    return applied.where(~F.col("change_type").eqNullSafe("delete")).drop("change_id", "change_type")
+def without_deletions(traced: DataFrame) -> DataFrame:
+    """The plain history within a result of :func:`trace_changes`."""
+    return traced.where(~F.col("change_type").eqNullSafe("delete")).drop("change_id", "change_type")
 
 
 def apply_updates(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Apply only the corrections of a change log: close the old version and open the corrected one."""
-    updates = changes.where(F.col("change_type") == "update")
-    timeline = materialize(_timeline(history, updates, key, takes_effect=~F.col("stored")), "timeline")
-    return without_deletions(_close_and_add(history, updates, timeline, key))
+    return apply_changes(history, changes.where(F.col("change_type") == "update"), key)
 
 
 def apply_deletions(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:

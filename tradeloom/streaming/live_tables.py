@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.dates import filing_day, interval_start, utc_day
-from tradeloom.operators.bitemporal import apply_changes
+from tradeloom.operators.bitemporal import trace_changes
 from tradeloom.operators.joins import with_keys, without_keys
 from tradeloom.operators.prices import MERGEABLE_BARS, merge_bars, single_trade_bars
 from tradeloom.operators.summaries import add_up_intervals, interval_summary
@@ -80,7 +80,7 @@ def start_live_history(changes: DataFrame, table: Table, runner: Runner) -> Stre
         affected = affected_rows.save(with_keys(stored, ids), batch_id)
         originals = affected.where(F.isnull("change_id")).select(*TRADES.names)
         earlier = affected.where(F.isnotnull("change_id")).withColumnRenamed("transaction_from", "recorded_at")
-        resolved = apply_changes(originals, earlier.select(*TRADE_CHANGES.names).unionByName(batch))
+        resolved = trace_changes(originals, earlier.select(*TRADE_CHANGES.names).unionByName(batch))
         return without_keys(stored, ids).unionByName(resolved)
 
     return start_merging(changes, table, merged, runner)
