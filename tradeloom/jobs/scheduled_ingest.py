@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.job_runs import SERVICE_LEVEL
 from tradeloom.operators.parsing import split_messages
 from tradeloom.schemas import INT, JOB_ATTEMPTS, SPLIT_MESSAGES, schema
-from tradeloom.sources.files import read_parquet
+from tradeloom.sources.files import read_output
 from tradeloom.sources.tables import Table, TableSpec
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.runner import Runner
@@ -70,7 +70,7 @@ class ScheduledIngest:
 
     def read(self) -> DataFrame:
         """All landed messages, split into fields, with the ``run_no`` that landed them."""
-        return read_parquet(self._runner.spark, self._landed, _LANDED)
+        return read_output(self._runner.spark, self._landed, _LANDED)
 
     def _attempt(self, topic: Topic, run_no: int, attempt_no: int, due: datetime) -> Exception | None:
         started_at, error = datetime.now(UTC), None

@@ -5,24 +5,26 @@ other findings, and with extreme outliers it can end up with too few centres. Se
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.models.features import Scaling, random_draw
+from tradeloom.models.features import FEATURES, Scaling, random_draw
 from tradeloom.operators.volumes import METRIC_KEY
 
 # A saving this small is floating-point noise, as when every row already sits on a centre.
 _NO_SAVING = 1e-15
 
+Centres = list[list[float]]
+
 
 @dataclass(frozen=True)
 class KMeans:
     """Cluster centres in standardised coordinates."""
 
     scaling: Scaling
-    centres: list[list[float]]
+    centres: Centres
 
     @classmethod
     def fit(cls, features: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 0.005) -> "KMeans":
@@ -30,57 +32,57 @@ class KMeans:
 
         There are fewer centres than ``clusters`` only if there are fewer distinct rows.
         """
-        model = cls(Scaling.fit(features), [])
+        scaling = Scaling.fit(features)
+        points, centres = features.withColumn("point", F.array(*scaling.columns())), []
         while True:
-            model = model._seeded(features, clusters, seed)
-            means, cost, saving = model._cluster_means(features)
-            if len(means) == len(model.centres) and saving <= tolerance * cost + _NO_SAVING:
-                return model
-            model = replace(model, centres=means)
+            centres = _seeded(points, centres, clusters, seed)
+            means, cost, saving = _cluster_means(points, centres)
+            if len(means) == len(centres) and saving <= tolerance * cost + _NO_SAVING:
+                return cls(scaling, centres)
+            centres = means
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each row's nearest ``cluster``, its ``centre``, and the distance to it as the ``score``."""
-        cluster, squared_distance = self._nearest()
-        return features.withColumn("cluster", cluster).withColumns(
-            {
-                "centre": F.get(F.lit(self.centres).cast("array<array<double>>"), "cluster"),
-                "score": F.sqrt(squared_distance),
-            }
-        )
-
-    def _seeded(self, features: DataFrame, clusters: int, seed: int) -> "KMeans":
-        """Add missing centres by k-means++ (Arthur and Vassilvitskii, 2007).
-
-        The row with the least ``-log(u) / weight`` is a draw in proportion to ``weight``, here the squared
-        distance from the centres so far.
-        """
-        model = self
-        while len(model.centres) < clusters:
-            weight = model._nearest()[1] if model.centres else F.lit(1.0)
-            draw = random_draw(*METRIC_KEY, F.lit(seed), F.lit(len(model.centres)))
-            point = F.struct(*model.scaling.columns())
-            (chosen,) = features.select(F.min_by(point, F.try_divide(-F.log(draw), weight))).first()
-            if chosen is None:
-                break
-            model = replace(model, centres=[*model.centres, list(chosen)])
-        return model
-
-    def _cluster_means(self, features: DataFrame) -> tuple[list[list[float]], float, float]:
-        """The means of the clusters with rows, the summed squared distances, and what moving would save."""
-        cluster, squared_distance = self._nearest()
-        mean = F.array(*map(F.avg, self.scaling.columns()))
-        groups = features.groupBy(cluster).agg(mean, F.count("*"), F.sum(squared_distance))
-        means, cost, saving = [], 0.0, 0.0
-        for index, middle, size, squares in sorted(groups.collect()):
-            means.append(middle)
-            cost += squares
-            saving += size * math.dist(middle, self.centres[index]) ** 2
-        return means, cost, saving
-
-    def _nearest(self) -> tuple[Column, Column]:
-        """The number of each row's nearest centre, and its squared distance."""
-        point = self.scaling.columns()
-        squares = [sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in self.centres]
-        distances = F.array(*squares).cast("array<double>")
-        least = F.array_min(distances)
-        return (F.array_position(distances, least) - 1).cast("int"), least
+        cluster, squared_distance = _nearest(self.centres)
+        centre = F.get(F.lit(self.centres).cast("array<array<double>>"), cluster)
+        points = features.withColumn("point", F.array(*self.scaling.columns()))
+        scored = points.withColumns({"cluster": cluster, "centre": centre, "score": F.sqrt(squared_distance)})
+        return scored.drop("point")
+
+
+def _seeded(points: DataFrame, centres: Centres, clusters: int, seed: int) -> Centres:
+    """Add missing centres by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    The row with the least ``-log(u) / weight`` is a draw in proportion to ``weight``, here the squared distance
+    from the centres so far.
+    """
+    while len(centres) < clusters:
+        weight = _nearest(centres)[1] if centres else F.lit(1.0)
+        draw = random_draw(*METRIC_KEY, F.lit(seed), F.lit(len(centres)))
+        (chosen,) = points.select(F.min_by("point", F.try_divide(-F.log(draw), weight))).first()
+        if chosen is None:
+            break
+        centres = [*centres, chosen]
+    return centres
+
+
+def _cluster_means(points: DataFrame, centres: Centres) -> tuple[Centres, float, float]:
+    """The means of the clusters with rows, the summed squared distances, and what moving would save."""
+    cluster, squared_distance = _nearest(centres)
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
+    groups = points.groupBy(cluster).agg(mean, F.count("*"), F.sum(squared_distance))
+    means, cost, saving = [], 0.0, 0.0
+    for index, middle, size, squares in sorted(groups.collect()):
+        means.append(middle)
+        cost += squares
+        saving += size * math.dist(middle, centres[index]) ** 2
+    return means, cost, saving
+
+
+def _nearest(centres: Centres) -> tuple[Column, Column]:
+    """The number of the centre nearest to each ``point``, and its squared distance."""
+    # As one SQL expression, which is far quicker to build anew for every step than dozens of columns.
+    squares = (" + ".join(f"pow(point[{axis}] - ({x}D), 2)" for axis, x in enumerate(centre)) for centre in centres)
+    distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
+    least = F.array_min(distances)
+    return (F.array_position(distances, least) - 1).cast("int"), least

@@ -12,7 +12,7 @@ from tradeloom.operators.parsing import message_trades, parse_json_messages
 from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.files import read_parquet
+from tradeloom.sources.files import read_output
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.topics import PROVIDER_TOPIC
 from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
@@ -44,7 +44,7 @@ def topic_to_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the trade topic unparsed, and return the archive."""
     topic, table = DataFolder(spark, data_dir).topic(), scratch_folder(spark, "archive")
     landing.start_raw_archive(topic, table, Runner.in_scratch(spark)).awaitTermination()
-    return read_parquet(spark, table, landing.RAW_MESSAGES)
+    return read_output(spark, table, landing.RAW_MESSAGES)
 
 
 def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def topic_to_console(spark: SparkSession, data_dir: str, since: datetime = SUBSC
     """Show the raw trade messages that a subscriber joining at ``since`` gets, and return all of them."""
     topic, transcript = DataFolder(spark, data_dir).topic(), scratch_folder(spark, "transcript")
     await_all(landing.start_tail(topic, since, Runner.in_scratch(spark), transcript))
-    return read_parquet(spark, transcript, landing.TAILED_MESSAGES)
+    return read_output(spark, transcript, landing.TAILED_MESSAGES)
 
 
 def topic_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tradeloom.operators.bitemporal import current, without_deletions
 from tradeloom.schemas import TRADES
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.files import read_parquet
+from tradeloom.sources.files import read_output
 from tradeloom.sources.tables import Table
 from tradeloom.streaming import followers
 from tradeloom.streaming.daily_cutoff import DailyCutoff
@@ -24,13 +24,13 @@ from tradeloom.streaming.validation import StreamValidation
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade id, from a stream of the trades that is stopped and resumed between its batches."""
     arrivals = DataFolder(spark, data_dir).replay(["trades"], "transaction_from", min_steps=3)
-    return read_parquet(spark, _drain(spark, followers.first_arrivals, arrivals), TRADES)
+    return read_output(spark, _drain(spark, followers.first_arrivals, arrivals), TRADES)
 
 
 def stream_deduplicate_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade messages without those resent within an hour, remembering only the recent ones."""
     arrivals = DataFolder(spark, data_dir).replay(["topic_messages"], "msg_timestamp")
-    return read_parquet(spark, _drain(spark, followers.fresh_messages, arrivals), FRESH_MESSAGES)
+    return read_output(spark, _drain(spark, followers.fresh_messages, arrivals), FRESH_MESSAGES)
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_daily_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade messages whose volume is three or more deviations from their security's stored history."""
     output = _drain(spark, followers.volume_alerts, [DataFolder(spark, data_dir)])
-    return read_parquet(spark, output, VOLUME_ALERTS)
+    return read_output(spark, output, VOLUME_ALERTS)
 
 
 def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

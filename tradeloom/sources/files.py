@@ -66,11 +66,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a job's output, which has no rows as long as nothing has been written to it."""
-    if not Location(spark, path).exists():
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Read some folders. Their subfolders are listed by one task per core, not by one each."""
+    if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    # A cluster that allocates executors on demand may have next to no cores yet.
+    tasks = max(spark.sparkContext.defaultParallelism, 16)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        return spark.read.load(list(paths), file_format, schema, **options)
+
+
+def read_output(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Read a job's output, which has no rows as long as nothing has been written to it."""
+    return read_files(spark, [path] if Location(spark, path).exists() else [], schema, file_format, **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None) -> DataFrame:

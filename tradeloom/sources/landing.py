@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
 from tradeloom.session import default_settings
-from tradeloom.sources.files import Location, no_rows, write_balanced
+from tradeloom.sources.files import read_output, write_balanced
 
 # With these, any text survives a write and a read: spaces, quotes, backslashes and line breaks.
 LOSSLESS_CSV = {
@@ -61,11 +61,8 @@ class LandingFolder:
     def read(self) -> DataFrame:
         """The 13 trade columns as text, and ``trade_date``."""
         columns = schema(**dict.fromkeys(_FIELDS, TEXT), trade_date=DATE, region_id=TEXT)
-        if Location(self.spark, self.path).exists():
-            with default_settings(self.spark, _LISTING_SETTINGS):
-                rows = self.spark.read.schema(columns).options(**LOSSLESS_CSV).csv(self.path)
-        else:
-            rows = no_rows(self.spark, columns)
+        with default_settings(self.spark, _LISTING_SETTINGS):
+            rows = read_output(self.spark, self.path, columns, "csv", **LOSSLESS_CSV)
         region = F.coalesce("unfit_region_id", "region_id")
         return rows.withColumn("region_id", region).select(*TRADE_COLUMNS, "trade_date")
 

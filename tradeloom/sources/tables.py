@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tradeloom.functions.dates import EPOCH
 from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.schemas import DATE, schema
-from tradeloom.sources.files import Location, Mode, no_rows, read_parquet, write_balanced, write_files
+from tradeloom.sources.files import Location, Mode, no_rows, read_files, read_output, write_balanced, write_files
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -83,17 +83,16 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column even if it is derived."""
-        return read_parquet(self.spark, self.path, self.spec.stored_schema())
+        return read_output(self.spark, self.path, self.spec.stored_schema())
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The declared columns of all rows, or of the rows in some partitions, listing only their files."""
         if partitions is None:
             return self.scan().select(*self.spec.schema.names)
-        folders = list(filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions))))
-        if not folders:
-            return no_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.stored_schema()).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.spec.schema.names)
+        folders = filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions)))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = read_files(self.spark, paths, self.spec.stored_schema(), basePath=self.path)
+        return rows.select(*self.spec.schema.names)
 
     def partitions_with(self, keys: DataFrame) -> list[date]:
         """The partitions that have a row matching ``keys``. Only the key columns are read to find them."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import lookup
 from tradeloom.schemas import MESSAGES
 from tradeloom.scratch import materialize
-from tradeloom.sources.files import MAX_BATCH_BYTES, read_parquet, stream_parquet, write_files
+from tradeloom.sources.files import MAX_BATCH_BYTES, read_output, stream_parquet, write_files
 
 TRADE_TOPIC = "transactionlog"
 PROVIDER_TOPIC = "providerlog"
@@ -110,7 +110,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes to the topic partition of its own number, after the last offset there."""
-        held = self._own(read_parquet(self.spark, self.path, MESSAGES))
+        held = self._own(read_output(self.spark, self.path, MESSAGES))
         ends = held.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
         # The id's lower 33 bits number the rows of a task.
         placed = messages.withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradeloom.schemas import LONG, schema
-from tradeloom.sources.files import Location, read_parquet, write_files
+from tradeloom.sources.files import Location, read_output, write_files
 from tradeloom.sources.tables import Table
 from tradeloom.streaming.runner import Runner
 
@@ -36,7 +36,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         columns = schema(*self.schema, batch_id=LONG)
-        return read_parquet(self.spark, self.path, columns).select(*columns.names)
+        return read_output(self.spark, self.path, columns).select(*columns.names)
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,11 @@ class Snapshots:
 
     def load(self, batch_id: int) -> DataFrame:
         """The rows saved for a batch; none if there was no such batch."""
-        return read_parquet(self.spark, self._folder(batch_id), self.schema)
+        return read_output(self.spark, self._folder(batch_id), self.schema)
 
     def last_batch_with_rows(self) -> int | None:
         """The later of the two batches that has any rows saved."""
-        saved = read_parquet(self.spark, self.path, schema(*self.schema, batch_id=LONG))
+        saved = read_output(self.spark, self.path, schema(*self.schema, batch_id=LONG))
         return saved.select(F.max("batch_id")).first()[0]
 
     def _slot(self, batch_id: int) -> str:
