@@ -1,6 +1,10 @@
+import pytest
+
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.streams import run_with_a_crash
+from tests.support.rows import line, message
+from tests.support.streams import drain, run_with_a_crash
 from tradeloom.plans import ingest_sql, quality_sql, streams_sql
+from tradeloom.streaming.runner import Runner
 from tradeloom.streaming.validation import StreamValidation, ValidatedLanding
 
 
@@ -15,6 +19,14 @@ def test_every_message_is_landed_quarantined_or_a_repeat(spark, inbox, runner, o
     assert sum(part.read().count() for part in outputs) == awkward.topic().read().count()
 
 
+def test_a_new_checkpoint_may_not_overwrite_the_batches_of_an_old_one(spark, inbox, runner, output):
+    job, topic = ValidatedLanding(spark, output), inbox.deliver("topic_messages", [message(0, line())]).topic()
+    drain(job.start(topic, runner))
+    with pytest.raises(FileExistsError):
+        job.start(topic, Runner(spark, f"{runner.checkpoint}-new"))
+    assert job.landed.read().count() == 1
+
+
 def test_each_batch_is_reported_once_and_split_into_passed_and_rejected(spark, inbox, runner, output, awkward):
     job = StreamValidation(spark, output)
     deliveries = inbox.in_thirds(awkward.path, "topic_messages")

@@ -49,7 +49,7 @@ class Location:
 
     def size(self) -> int:
         """The bytes in all files here."""
-        return self._file_system.getContentSummary(self._path).getLength()
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def make_folder(self) -> None:
         """Create a folder here, with its parents."""

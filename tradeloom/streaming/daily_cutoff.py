@@ -40,7 +40,7 @@ class DailyCutoff:
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Start the job."""
         timed = trades.where(all_present("transaction_date", "transaction_from"))
-        return self._runner.for_each_batch("daily_cutoff", timed, self._advance)
+        return self._runner.for_each_batch("daily_cutoff", timed, self._advance, [self.published.path, self.late.path])
 
     def publish_open_days(self) -> None:
         """Publish the days that are still open. Call it when the input has ended and has been drained."""

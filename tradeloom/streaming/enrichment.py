@@ -48,7 +48,7 @@ class Enrichment:
         def enrich(batch: DataFrame, batch_id: int) -> None:
             self.trades.write(route_by_keys(batch, securities, regions), batch_id)
 
-        return runner.for_each_batch("enrichment", trades, enrich)
+        return runner.for_each_batch("enrichment", trades, enrich, [self.trades.path])
 
 
 def start_volume_alerts(topic: Topic, baselines: DataFrame, output: str, runner: Runner) -> StreamingQuery:

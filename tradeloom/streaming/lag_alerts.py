@@ -38,7 +38,7 @@ class LagAlerts:
             self.events.write(lag.alert_events(marked, self._rule), batch_id)
 
         paired = _paired(consumer_offsets, broker_offsets, self._rule.max_silence)
-        return runner.for_each_batch("lag_alerts", paired, follow, mode="update")
+        return runner.for_each_batch("lag_alerts", paired, follow, [self.events.path], mode="update")
 
 
 def _paired(consumer_offsets: DataFrame, broker_offsets: DataFrame, patience: timedelta) -> DataFrame:

@@ -71,9 +71,22 @@ class Runner:
         return self.start("console", rows.writeStream.format("console").option("truncate", False))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        batch_outputs: Iterable[str] = (),
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Pass each batch and its id to ``handle``, which after a failure is given the same batch again."""
+        """Pass each batch and its id to ``handle``, which after a failure is given the same batch again.
+
+        ``batch_outputs`` are the folders that ``handle`` writes by batch id. A new checkpoint counts from 0 again
+        and would overwrite their batches, so it may only start while they are empty.
+        """
+        if not self.has_started(name):
+            for path in batch_outputs:
+                if Location(self.spark, path).size() > 0:
+                    raise FileExistsError(f"{path} was not written with the checkpoint {self.checkpoint}.")
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
 

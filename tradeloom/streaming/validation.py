@@ -53,7 +53,8 @@ class ValidatedLanding:
         def land(batch: DataFrame, batch_id: int) -> None:
             self._distribute(batches.save(batch, batch_id), batch_id)
 
-        return runner.for_each_batch("validated_landing", rows.select(*_CHECKED_MESSAGES.names), land)
+        outputs = [self.landed.path, self.quarantine.path, self.repeats.path]
+        return runner.for_each_batch("validated_landing", rows.select(*_CHECKED_MESSAGES.names), land, outputs)
 
     def _distribute(self, batch: DataFrame, batch_id: int) -> None:
         arrival = F.struct("msg_timestamp", *MESSAGE_POSITION)
@@ -85,7 +86,8 @@ class StreamValidation:
     def start(self, topic: Topic, runner: Runner) -> StreamingQuery:
         """Start the job."""
         checked = with_reasons(split_messages(topic.subscribe()))
-        return runner.for_each_batch("validation", checked, self._validate)
+        outputs = [self.reports.path, self.rejects.path, self.passed.path]
+        return runner.for_each_batch("validation", checked, self._validate, outputs)
 
     def daily_failures(self) -> DataFrame:
         """The checks on single values, added up per day. Uniqueness does not add up across batches."""
