@@ -67,8 +67,10 @@ class Parser:
         phrase_counts = np.bincount(texts, minlength=len(offsets) - 1) + 1
 
         phrases = sliding_window_view(np.pad(data, (0, self.window + 1)), self.window + 1)[starts]
-        phrases *= np.arange(self.window + 1) < (ends - starts)[:, None]
-        parse = _ranks(phrases)
+        lengths = ends - starts
+        phrases *= np.arange(self.window + 1) < lengths[:, None]
+        # The length tells a phrase's own zero bytes from its padding.
+        parse = _ranks(np.hstack([phrases, lengths.astype(">u4")[:, None].view(np.uint8)]))
         parse_suffixes = _suffix_ranks(parse, np.repeat(offsets_of(phrase_counts)[1:], phrase_counts))
 
         windows = ranges(offsets[:-1], np.diff(offsets) - self.window + 1)
@@ -76,7 +78,7 @@ class Parser:
         phrase = closing + texts[closing]
         _, firsts, entry = np.unique(parse[phrase], return_index=True, return_inverse=True)
         dictionary = phrase[firsts]
-        suffix_counts = (ends - starts)[dictionary] - self.trigger + 1
+        suffix_counts = lengths[dictionary] - self.trigger + 1
         suffixes = sliding_window_view(np.pad(phrases[dictionary], ((0, 0), (0, self.window))), self.window + 1, 1)
         dictionary_suffixes = _ranks(suffixes[np.arange(self.window + 1) < suffix_counts[:, None]])
 
