@@ -58,3 +58,8 @@ def test_a_cut_may_divide_a_character_and_matches_never_cross_texts(table):
     rows = [(1, "xabcé"), (2, "yabcè"), (3, "12"), (4, "34"), (5, "1234"), (6, "twice"), (6, "twice")]
     kept = by_id(remove_repeated_passages(table(rows), min_bytes=4), "kept_bytes")
     assert kept == [b"x\xa9", b"y\xa8", b"12", b"34", b"1234", b"", b""]
+
+
+def test_a_repeat_is_followed_through_a_very_long_text(table):
+    cleaned = remove_repeated_passages(table(["<" + "the same few words " * 40_000 + ">"]))
+    assert by_id(cleaned, "removed_spans", "kept_bytes") == [([(1, 760_001)], b"<>")]

@@ -24,6 +24,9 @@ from tradeloom.operators.joins import lookup
 
 _PHRASES_AT_ONCE = 2048
 
+# The phrases of a text are gathered in rows that cover this many bytes each, however long the text is.
+_SEGMENT_BYTES = 2**18
+
 
 def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, bucket_size: int = 2048) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` that also starts elsewhere, in any text or in the same one.
@@ -62,7 +65,7 @@ def _borders(count: Column | int) -> Column:
 
 
 def _suspect_phrases(documents: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
-    """For each document, its ``phrases`` with a repeated trigger, in which ``count`` windows begin from ``start`` on."""
+    """Lists of a document's ``phrases`` with a repeated trigger, in which ``count`` windows begin at ``start``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +78,9 @@ def _suspect_phrases(documents: DataFrame, parser: Parser, bucket_size: int) ->
     phrases = map_batches(texts, parse, schema)
     repeated = phrases.groupBy("trigger").count().where("count > 1")
     repeated = repeated.select("trigger", (F.col("count") > bucket_size).alias("crowded"))
-    suspects = lookup(phrases, repeated, ["trigger"], "inner").groupBy("document")
-    return suspects.agg(F.collect_set(F.struct("start", "count", "trigger", "crowded")).alias("phrases"))
+    suspects = lookup(phrases, repeated, ["trigger"], "inner")
+    segments = suspects.groupBy("document", F.expr(f"start DIV {_SEGMENT_BYTES}").alias("segment"))
+    return segments.agg(F.collect_set(F.struct("start", "count", "trigger", "crowded")).alias("phrases"))
 
 
 def _contexts(documents: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
