@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.rows import at, message, trade
 from tests.support.streams import drain, run_with_a_crash
@@ -51,8 +53,15 @@ def test_recent_values_are_remembered_across_restarts_and_old_ones_forgotten(spa
     state_sizes = []
     for offset, (minute, value) in enumerate([(0, "a"), (59, "a"), (600, "b"), (1200, "c"), (1800, "a")]):
         data = inbox.deliver("topic_messages", [message(offset, value, msg_timestamp=at(minutes=minute))])
-        query = start_resend_filter(data.topic(), output, runner)
+        query = start_resend_filter(data.topic(), output, runner, clock=F.col("msg_timestamp"))
         drain(query)
         state_sizes.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
     assert_same_rows(spark.read.parquet(output).select("msg_offset"), [(0,), (2,), (3,), (4,)])
     assert max(state_sizes) == 2
+
+
+def test_a_fast_clock_mutes_no_other_sender(spark, inbox, runner, output):
+    for offset, (day, value) in enumerate([(0, "a"), (5, "ahead"), (0, "a"), (0, "new"), (0, "new")]):
+        data = inbox.deliver("topic_messages", [message(offset, value, msg_timestamp=at(day))])
+        drain(start_resend_filter(data.topic(), output, runner))
+    assert_same_rows(spark.read.parquet(output).select("msg_offset"), [(0,), (1,), (3,)])

@@ -9,11 +9,10 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.dates import EPOCH
 from tradeloom.operators.parsing import decode_messages, identified
 from tradeloom.schemas import LONG, TEXT, TIME, schema
 from tradeloom.sources.topics import Topic
@@ -27,20 +26,21 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return _thinned(stream, key).dropDuplicates([key])
 
 
-def without_recent_copies(messages: DataFrame, horizon: timedelta) -> DataFrame:
-    """Drop empty messages, and messages whose value was also sent less than ``horizon`` apart.
+def without_recent_copies(messages: DataFrame, horizon: timedelta, clock: Column | None = None) -> DataFrame:
+    """Drop empty messages, and messages whose value has already passed within ``horizon``.
 
-    Only a digest of each value is remembered, and only until the watermark has passed it. Messages must
-    arrive less than ``horizon`` out of timestamp order, as Spark drops what lies behind the watermark.
+    Only a digest of each value is remembered, and only until the watermark has passed it. Spark discards what lies
+    behind a watermark, so that follows the job's own ``clock``, by default the time of each batch, and never the
+    senders' timestamps. A value is thus only ever dropped as a copy. It is remembered for twice the horizon, and for
+    two further batches after a stop of any length.
     """
     filled = messages.where(F.octet_length("msg_value") > 0)
     return (
         _thinned(filled.withColumn("digest", F.unhex(F.sha2("msg_value", 256))), "digest")
-        # The watermark starts at the epoch, and would drop messages from a clock that was never set.
-        .withColumn("sent", F.greatest("msg_timestamp", F.lit(EPOCH + horizon)))
-        .withWatermark("sent", f"{horizon.total_seconds()} seconds")
+        .withColumn("arrived", F.current_timestamp() if clock is None else clock)
+        .withWatermark("arrived", f"{horizon.total_seconds()} seconds")
         .dropDuplicatesWithinWatermark(["digest"])
-        .drop("digest", "sent")
+        .drop("digest", "arrived")
     )
 
 
@@ -50,10 +50,10 @@ def start_trade_deduplication(trades: DataFrame, output: str, runner: Runner) ->
 
 
 def start_resend_filter(
-    topic: Topic, output: str, runner: Runner, horizon: timedelta = timedelta(hours=1)
+    topic: Topic, output: str, runner: Runner, horizon: timedelta = timedelta(hours=1), clock: Column | None = None
 ) -> StreamingQuery:
     """Append a topic's decoded messages to a table, leaving out those resent within ``horizon``."""
-    fresh = decode_messages(without_recent_copies(topic.subscribe(), horizon))
+    fresh = decode_messages(without_recent_copies(topic.subscribe(), horizon, clock))
     return runner.append("fresh_messages", fresh.select(*FRESH_MESSAGES.names), output)
 
 
