@@ -84,6 +84,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, plan):
     assert re.search(r"row_number\(\), \d+, Partial", executed_plan(plan(spark, awkward_dir)))
 
 
+def test_lag_alerts_take_three_shuffles(spark, awkward_dir):
+    final_plan = executed_plan(monitoring.sustained_lag_alerts(spark, awkward_dir)).split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange") == 3
+
+
 def test_as_of_filters_reach_the_scan(spark, awkward_dir):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", executed_plan(history.known_as_of(spark, awkward_dir)))[1]
     assert "LessThanOrEqual(transaction_from" in pushed and "GreaterThan(transaction_to" in pushed

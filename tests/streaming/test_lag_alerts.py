@@ -33,3 +33,14 @@ def test_pending_and_firing_alerts_carry_over_restarts(spark, inbox, runner, out
         drain(start(job, inbox.deliver("consumer_offsets", commits), runner))
     events = job.events.read().select("sample_ts", "event", "batch_id")
     assert_same_rows(events, [(at(minutes=5), "firing", 1), (at(minutes=500), "resolved", 3)])
+
+
+def test_a_partition_that_is_ahead_silences_no_other_and_late_samples_are_kept(spark, inbox, runner, output):
+    job = LagAlerts(spark, output)
+    for partition, minutes in [(1, [60]), (1, [61]), (0, range(7)), (1, [30])]:
+        samples = [{"topic": "t", "partition_id": partition, "sample_ts": at(minutes=minute)} for minute in minutes]
+        inbox.deliver("broker_offsets", [sample | {"end_offset": 2000} for sample in samples])
+        commits = [sample | {"consumer_group": "g", "committed_offset": 0} for sample in samples]
+        drain(start(job, inbox.deliver("consumer_offsets", commits), runner))
+    assert_same_rows(job.events.read().select("partition_id", "sample_ts", "event"), [(0, at(minutes=5), "firing")])
+    assert_same_rows(job.late.read().select("partition_id", "sample_ts"), [(1, at(minutes=30))])

@@ -7,7 +7,7 @@ them. Its alert fires once it has lasted long enough, and resolves at the first
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import is_true
@@ -16,7 +16,8 @@ from tradeloom.operators.running import over_earlier_rows, running_max
 from tradeloom.schemas import LONG, TEXT, TIME, schema
 
 CONSUMER_KEY = ("consumer_group", "topic", "partition_id")
-SAMPLE_KEY = ("topic", "partition_id", "sample_ts")
+PARTITION_KEY = ("topic", "partition_id")
+SAMPLE_KEY = (*PARTITION_KEY, "sample_ts")
 
 _SAMPLE = schema(consumer_group=TEXT, topic=TEXT, partition_id=LONG, sample_ts=TIME)
 LAGS = schema(*_SAMPLE, lag=LONG)
@@ -39,6 +40,10 @@ class LagRule:
         """Whether a sample belongs to a run that has lasted long enough by then."""
         return is_true(seconds_between(run_start, sample_ts) >= self.duration.total_seconds())
 
+    def is_unbroken(self, previous_ts: Column | str, sample_ts: Column | str) -> Column:
+        """Whether a sample follows the previous one soon enough for a run to go on."""
+        return seconds_between(previous_ts, sample_ts) <= self.max_silence.total_seconds()
+
 
 CRITICAL_LAG = LagRule()
 
@@ -51,9 +56,16 @@ def offset_lag() -> Column:
 
 def consumer_lag(consumer_offsets: DataFrame, broker_offsets: DataFrame) -> DataFrame:
     """Each consumer sample with the broker's end offset at the same instant, and the ``lag`` between them."""
+    return pair_offsets(consumer_offsets.unionByName(broker_offsets, allowMissingColumns=True))
+
+
+def pair_offsets(offsets: DataFrame) -> DataFrame:
+    """:func:`consumer_lag` for both kinds of rows in one table. One aggregation drops repeats and pairs the rest."""
+    commit = F.when(F.isnotnull("consumer_group"), F.struct("consumer_group", "committed_offset"))
     return (
-        consumer_offsets.distinct()
-        .join(broker_offsets.distinct(), list(SAMPLE_KEY), "left")
+        offsets.groupBy(*SAMPLE_KEY)
+        .agg(F.max("end_offset").alias("end_offset"), F.collect_set(commit).alias("commits"))
+        .select(*SAMPLE_KEY, "end_offset", F.inline("commits"))
         .select(*_SAMPLE.names, "committed_offset", "end_offset", offset_lag().alias("lag"))
     )
 
@@ -74,7 +86,7 @@ def mark_runs(lags: DataFrame, rule: LagRule, resumed: DataFrame | None = None)
     # The previous sample tells whether a sample starts a run; the others belong to the latest such start.
     samples = look_back(samples, "previous", F.struct("sample_ts", "lag"))
     lagging, was_lagging = F.col("lag") > rule.threshold, F.col("previous.lag") > rule.threshold
-    goes_on = was_lagging & (seconds_between("previous.sample_ts", "sample_ts") <= rule.max_silence.total_seconds())
+    goes_on = was_lagging & rule.is_unbroken("previous.sample_ts", "sample_ts")
     own_start = F.coalesce("run_start", F.when(lagging & ~is_true(goes_on), F.col("sample_ts")))
     return look_back(samples, "last_start", own_start).select(
         *LAGS.names,
@@ -85,15 +97,23 @@ def mark_runs(lags: DataFrame, rule: LagRule, resumed: DataFrame | None = None)
 
 
 def sustained_alerts(lags: DataFrame, rule: LagRule = CRITICAL_LAG) -> DataFrame:
-    """One row per run that fired: when it started, fired and was last seen, and its greatest lag."""
+    """One row per run that fired: when it started, fired and was last seen, and its greatest lag.
+
+    Runs are found within slices of time, and only their summaries are stitched together across slices.
+    """
+    in_order = Window.partitionBy(*CONSUMER_KEY).orderBy("time_slice", "first_ts")
+    meets_previous = F.col("opens_slice") & F.lag("closes_slice").over(in_order)
+    goes_on = is_true(meets_previous & rule.is_unbroken(F.lag("last_ts").over(in_order), "first_ts"))
+    fired_at = F.array_min(F.filter("early_times", lambda time: rule.is_firing("started_at", time)))
     return (
-        mark_runs(lags, rule)
-        .where(F.isnotnull("run_start"))
-        .groupBy(*CONSUMER_KEY, F.col("run_start").alias("started_at"))
+        _runs_within_slices(lags, rule)
+        .withColumn("own_start", F.when(~goes_on, F.col("first_ts")))
+        .withColumn("started_at", F.max("own_start").over(in_order))
+        .groupBy(*CONSUMER_KEY, "started_at")
         .agg(
-            F.min(F.when(rule.is_firing("run_start", "sample_ts"), F.col("sample_ts"))).alias("fired_at"),
-            F.max("sample_ts").alias("last_seen_at"),
-            F.max("lag").alias("max_lag"),
+            F.min(fired_at).alias("fired_at"),
+            F.max("last_ts").alias("last_seen_at"),
+            F.max("max_lag").alias("max_lag"),
             F.lit(rule.severity).alias("severity"),
         )
         .where(F.isnotnull("fired_at"))
@@ -112,3 +132,32 @@ def latest_samples(marked: DataFrame) -> DataFrame:
     """Each consumer's last sample of :func:`mark_runs`, which is all that later data needs to know."""
     latest = F.max(F.struct("sample_ts", "lag", "run_start")).alias("latest")
     return marked.groupBy(*CONSUMER_KEY).agg(latest).select(*CONSUMER_KEY, "latest.*")
+
+
+def _runs_within_slices(lags: DataFrame, rule: LagRule) -> DataFrame:
+    """A summary of each piece of a run that fires by itself or touches an end of its slice.
+
+    ``early_times`` are the sample times up to the one at which the piece would fire alone. Whenever the whole run
+    started, it fires at one of these, if it fires in this piece.
+    """
+    slice_seconds = max(_SAMPLE_SLICE, rule.max_silence).total_seconds()
+    in_slice = Window.partitionBy(*CONSUMER_KEY, "time_slice").orderBy("sample_ts")
+    lagging = F.col("lag") > rule.threshold
+    goes_on = is_true(F.lag(lagging).over(in_slice) & rule.is_unbroken("previous_ts", "sample_ts"))
+    return (
+        lags.where(F.isnotnull("lag"))
+        .withColumn("time_slice", F.floor(F.unix_seconds("sample_ts") / slice_seconds))
+        .withColumns({"previous_ts": F.lag("sample_ts").over(in_slice), "next_ts": F.lead("sample_ts").over(in_slice)})
+        .withColumn("own_start", F.when(~goes_on, F.col("sample_ts")))
+        .withColumn("first_ts", F.max("own_start").over(in_slice))
+        .where(lagging)
+        .groupBy(*CONSUMER_KEY, "time_slice", "first_ts")
+        .agg(
+            F.max("sample_ts").alias("last_ts"),
+            F.max("lag").alias("max_lag"),
+            F.bool_or(F.isnull("previous_ts")).alias("opens_slice"),
+            F.bool_or(F.isnull("next_ts")).alias("closes_slice"),
+            F.collect_list(F.when(~rule.is_firing("first_ts", "previous_ts"), F.col("sample_ts"))).alias("early_times"),
+        )
+        .where(F.col("opens_slice") | F.col("closes_slice") | rule.is_firing("first_ts", "last_ts"))
+    )

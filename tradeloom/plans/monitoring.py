@@ -22,7 +22,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sustained_lag_alerts(spark: SparkSession, data_dir: str, group: str = TRADE_CONSUMER) -> DataFrame:
     """A critical alert for each time a consumer group's lag stayed above 1000 for five minutes."""
-    return lag.sustained_alerts(consumer_lag(spark, data_dir).where(F.col("consumer_group") == group))
+    data = DataFolder(spark, data_dir)
+    commits = data.table("consumer_offsets").where(F.col("consumer_group") == group)
+    return lag.sustained_alerts(lag.consumer_lag(commits, data.table("broker_offsets")))
 
 
 def run_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:

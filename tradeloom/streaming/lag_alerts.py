@@ -6,53 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.functions.conditions import is_true
+from tradeloom.functions.dates import seconds_between
 from tradeloom.operators import lag
 from tradeloom.operators.joins import lookup
+from tradeloom.schemas import CONSUMER_OFFSETS, LONG, schema
 from tradeloom.streaming.outputs import BatchLog, Snapshots
 from tradeloom.streaming.runner import Runner
 
+_OFFSETS = schema(*CONSUMER_OFFSETS, end_offset=LONG)
+
 
 class LagAlerts:
-    """Appends ``firing`` and ``resolved`` ``events`` from two streams that each arrive in sample order.
+    """Appends ``firing`` and ``resolved`` ``events`` from the streams of consumer and broker offsets.
 
-    Either stream may run ahead of the other. Between batches the job keeps the samples that can still find
-    their partner, and each consumer's last sample with the start of its pending or firing alert.
+    There is no shared watermark: either stream, and any partition or consumer, may run ahead of the others. An offset
+    waits for its partner until its own partition has moved on by ``patience``. Events are never taken back, so a
+    sample older than one already judged for its consumer is put into ``late``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rule: lag.LagRule = lag.CRITICAL_LAG) -> None:
-        self.events = BatchLog(spark, output, lag.ALERT_EVENTS)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        rule: lag.LagRule = lag.CRITICAL_LAG,
+        patience: timedelta = timedelta(days=1),
+    ) -> None:
+        self.events = BatchLog(spark, f"{output}/events", lag.ALERT_EVENTS)
+        self.late = BatchLog(spark, f"{output}/late", CONSUMER_OFFSETS)
         self._rule = rule
+        self._patience = patience
 
     def start(self, consumer_offsets: DataFrame, broker_offsets: DataFrame, runner: Runner) -> StreamingQuery:
         """Start the job."""
-        batches = Snapshots(runner.spark, runner.folder("batches"), lag.LAGS)
+        held = Snapshots(runner.spark, runner.folder("offsets"), _OFFSETS)
         runs = Snapshots(runner.spark, runner.folder("runs"), lag.MARKED_SAMPLES)
 
         def follow(batch: DataFrame, batch_id: int) -> None:
-            lags = batch.select("*", F.inline("commits")).withColumn("lag", lag.offset_lag())
             resumed = lag.latest_samples(runs.load(batch_id - 1))
-            seen = resumed.select(*lag.CONSUMER_KEY, F.col("sample_ts").alias("seen_until"))
-            unseen = F.isnull("seen_until") | (F.col("sample_ts") > F.col("seen_until"))
-            fresh = lookup(batches.save(lags, batch_id), seen, lag.CONSUMER_KEY).where(unseen)
+            judged = resumed.select(*lag.CONSUMER_KEY, F.col("sample_ts").alias("judged_until"))
+            offsets = held.save(self._waiting(held.load(batch_id - 1), judged).unionByName(batch), batch_id)
+            lags = lookup(lag.pair_offsets(offsets), judged, lag.CONSUMER_KEY)
+            fresh = lags.where(F.isnull("judged_until") | (F.col("sample_ts") > F.col("judged_until")))
             marked = runs.save(lag.mark_runs(fresh, self._rule, resumed), batch_id)
             self.events.write(lag.alert_events(marked, self._rule), batch_id)
+            self.late.write(lags.where(F.col("sample_ts") < F.col("judged_until")), batch_id)
 
-        paired = _paired(consumer_offsets, broker_offsets, self._rule.max_silence)
-        return runner.for_each_batch("lag_alerts", paired, follow, [self.events.path], mode="update")
-
+        both = consumer_offsets.unionByName(broker_offsets, allowMissingColumns=True)
+        return runner.for_each_batch("lag_alerts", both, follow, [self.events.path, self.late.path])
 
-def _paired(consumer_offsets: DataFrame, broker_offsets: DataFrame, patience: timedelta) -> DataFrame:
-    """The end offset and each consumer group's commit per sample, emitted whenever either side adds to it.
-
-    An aggregation and not a stream-stream join, which would pair every repeated row with every other.
-    """
-    consumers, brokers = (
-        offsets.withWatermark("sample_ts", f"{patience.total_seconds()} seconds")
-        for offsets in (consumer_offsets, broker_offsets)
-    )
-    commit = F.when(F.isnotnull("consumer_group"), F.struct("consumer_group", "committed_offset"))
-    return (
-        consumers.unionByName(brokers, allowMissingColumns=True)
-        .groupBy(*lag.SAMPLE_KEY)
-        .agg(F.max("end_offset").alias("end_offset"), F.collect_set(commit).alias("commits"))
-    )
+    def _waiting(self, offsets: DataFrame, judged: DataFrame) -> DataFrame:
+        """The commits that have not been judged, and the end offsets that some consumer has not passed."""
+        progress = (
+            offsets.unionByName(judged, allowMissingColumns=True)
+            .groupBy(*lag.PARTITION_KEY)
+            .agg(
+                F.min("judged_until").alias("slowest"),
+                F.coalesce(F.max("judged_until"), F.max("sample_ts")).alias("fastest"),
+            )
+        )
+        time = F.col("sample_ts")
+        passed = F.when(F.isnull("consumer_group"), time < F.col("slowest")).otherwise(time <= F.col("judged_until"))
+        return (
+            lookup(lookup(offsets, judged, lag.CONSUMER_KEY), progress, lag.PARTITION_KEY)
+            .where(~is_true(passed) & (seconds_between(time, "fastest") <= self._patience.total_seconds()))
+            .select(*_OFFSETS.names)
+        )
