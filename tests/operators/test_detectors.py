@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import daily_trades, frame, on, trade
+from tests.support.rows import at, daily_trades, frame, on, trade
 from tradeloom.operators import detectors
 from tradeloom.operators.volumes import volume_metrics
 
@@ -48,3 +48,11 @@ def test_the_exponential_average_equals_its_recursion_over_a_long_history(spark,
         level = float(volume) if level is None else weight * volume + (1 - weight) * level
     scored = detectors.exponential_average_scores(metrics(spark, *volumes), weight)
     assert_same_rows(scored.select("date", "expected"), expected)
+
+
+def test_equal_means_of_large_volumes_have_no_spread_whatever_their_counts(spark):
+    days = [day for day in range(7) for _ in range(1 if day % 2 else 3)]
+    trades = [trade(transaction_date=at(day), trade_volume="50000000.2") for day in days]
+    found = volume_metrics(frame(spark, [*trades, trade(transaction_date=at(7), trade_volume="50000001.2")]))
+    assert {row.average_trade_volume for row in found.collect()} == {50000000.2, 50000001.2}
+    assert detectors.zscore_anomalies(found).isEmpty()

@@ -3,11 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeloom.schemas import TOTAL
+from tradeloom.schemas import AMOUNT, TOTAL
 
 # Divisors this close to zero are floating-point noise, and give no score.
 NEGLIGIBLE = 1e-9
 
+_UNITS = 10**AMOUNT.scale
+
 
 def exact_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum, or null if there are no values or it overflows."""
@@ -17,10 +19,12 @@ def exact_total(amount: Column | str) -> Column:
 def mean_amount(amount: Column | str) -> Column:
     """Aggregate: the mean as a double.
 
-    It comes from the exact sum, so it does not depend on row order, and unlike ``avg`` on a decimal it is
-    not cut to nine places.
+    It comes from the exact sum, so it does not depend on row order, and unlike ``avg`` on a decimal it is not cut
+    to nine places. Quotient and remainder are taken in whole units, so that equal means give equal doubles.
     """
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    units, count = (F.sum(amount) * _UNITS).cast("decimal(35,0)"), F.count(amount)
+    remainder = F.try_mod(units, count)
+    return (F.try_divide(units - remainder, count).cast("double") + ratio(remainder, count)) / _UNITS
 
 
 def deviation(amount: Column | str) -> Column:
