@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, trade
-from tradeloom.operators.clipping import Clipping, clipped_volume_baselines
+from tradeloom.operators.clipping import clipped_volume_baselines
 
 _DRAW = random.Random(7)
 VOLUMES = {
@@ -34,11 +34,10 @@ def clip_exactly(volumes):
     return passes, len(kept), len(volumes) - len(kept), float(statistics.mean(kept)), deviation
 
 
-@pytest.mark.parametrize("in_row_limit", [2, 100_000], ids=["mostly in passes", "in rows"])
-def test_clipping_equals_exact_arithmetic(spark, in_row_limit):
+def test_clipping_equals_exact_arithmetic(spark):
     trades = [trade(security_id=name, trade_volume=volume) for name in VOLUMES for volume in VOLUMES[name]]
     trades += [trade(security_id=None), trade(security_id="no volumes", trade_volume=None)]
-    result = clipped_volume_baselines(frame(spark, trades), Clipping(in_row_limit=in_row_limit))
+    result = clipped_volume_baselines(frame(spark, trades))
     assert_same_rows(result, [(name, *clip_exactly(volumes)) for name, volumes in VOLUMES.items()])
 
 

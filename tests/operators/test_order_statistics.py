@@ -46,7 +46,7 @@ def test_the_top_share_is_rounded_up_and_ties_go_to_the_lower_key(spark, name):
 
 @pytest.mark.parametrize("share", [Fraction(1, 100), Fraction(1)])
 @pytest.mark.parametrize("name", ["one", "all equal", None])
-def test_the_distributed_search_finds_the_same_row(spark, name, share):
+def test_the_last_row_of_a_share_is_found_across_partitions(spark, name, share):
     scores = SAMPLES[name]
-    last = last_of_top_share(scored(spark, scores), ["key"], share, len(scores), top_k_limit=0)
+    last = last_of_top_share(scored(spark, scores), ["key"], share, len(scores))
     assert rows_of(last.select("key")) == [(ranking(scores)[math.ceil(share * len(scores)) - 1],)]

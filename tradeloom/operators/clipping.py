@@ -1,11 +1,11 @@
 """Sigma clipping: a security's typical trade volume, once outliers no longer mask each other.
 
-Each pass drops the volumes more than a few deviations from the mean of those still kept, so what is kept is
-always an interval. Most securities have few distinct volumes; their counts fit in one row, and all passes
-run there in a single stage. The others are never gathered: for them, each pass is an aggregation.
+Each pass drops the volumes more than a few deviations from the mean of those still kept, so what is kept is always
+an interval. A pass is therefore one aggregation, and no security's volumes are ever gathered.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +21,21 @@ _SLACK = 1 + 1e-12
 
 @dataclass(frozen=True)
 class Clipping:
-    """How far to clip. ``in_row_limit`` is the most distinct volumes put in one row; it affects speed only."""
+    """How far to clip, and how often."""
 
     deviations: float = 3.0
     max_passes: int = 20
-    in_row_limit: int = 100_000
 
-    def reach(self, kept: Column) -> Column:
-        """How far from the mean of the kept volumes a volume may lie."""
-        return F.zeroifnull(kept["std"]) * (self.deviations * _SLACK)
-
-    def keeps(self, kept: Column, volume: Column) -> Column:
+    def keeps(self, volume: str) -> Column:
         """Whether a volume survives the next pass."""
-        return volume.between(kept["low"], kept["high"]) & (F.abs(volume - kept["mean"]) <= self.reach(kept))
+        reach = F.zeroifnull("typical_std") * (self.deviations * _SLACK)
+        is_near = F.abs(F.col(volume) - F.col("typical_mean")) <= reach
+        return F.col(volume).between(F.col("low"), F.col("high")) & is_near
 
-    def is_settled(self, kept: Column) -> Column:
+    def is_settled(self) -> Column:
         """Whether the next pass would drop nothing, or all passes are used up."""
-        farthest = F.greatest(kept["high"] - kept["mean"], kept["mean"] - kept["low"])
-        no_outlier = (kept["low"] == kept["high"]) | (farthest <= self.reach(kept))
-        return no_outlier | (kept["passes"] >= self.max_passes)
+        no_outlier = (F.col("low") == F.col("high")) | (self.keeps("low") & self.keeps("high"))
+        return no_outlier | (F.col("rounds") >= self.max_passes)
 
 
 THREE_SIGMA_CLIPPING = Clipping()
@@ -47,84 +43,24 @@ THREE_SIGMA_CLIPPING = Clipping()
 
 def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = THREE_SIGMA_CLIPPING) -> DataFrame:
     """Per security: the passes that dropped something, the kept and dropped rows, and their statistics."""
-    volumes = trades.where(all_present("security_id", "trade_volume")).select(
-        "security_id", F.col("trade_volume").cast("double").alias("volume")
-    )
-    counts = materialize(volumes.groupBy("security_id", "volume").agg(F.count("*").alias("copies")), "volumes")
-    sizes = counts.groupBy("security_id").agg(F.count("*").alias("distinct"), F.sum("copies").alias("total"))
-    large = sizes.where(F.col("distinct") > clipping.in_row_limit).select("security_id", "total")
-    if large.isEmpty():
-        clipped = _clip_in_rows(counts, clipping)
-    else:
-        large = materialize(large, "large-securities")
-        small_counts = lookup(counts, large, ["security_id"], "left_anti")
-        large_volumes = materialize(lookup(volumes, large, ["security_id"], "inner"), "large-volumes")
-        clipped = _clip_in_rows(small_counts, clipping).unionByName(_clip_in_passes(large_volumes, clipping))
-    kept = F.col("kept")
-    return clipped.select(
-        "security_id",
-        kept["passes"].alias("rounds"),
-        kept["count"].alias("kept_count"),
-        (F.col("total") - kept["count"]).alias("outlier_count"),
-        kept["mean"].alias("typical_mean"),
-        kept["std"].alias("typical_std"),
-    )
-
-
-def _kept(passes: Column, count: Column, low: Column, high: Column, mean: Column, std: Column) -> Column:
-    fields = {"passes": passes, "count": count, "low": low, "high": high, "mean": mean, "std": std}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
-def _clip_in_rows(counts: DataFrame, clipping: Clipping) -> DataFrame:
-    def one_pass(kept: Column, number: Column) -> Column:
-        survivors = F.filter("counts", lambda entry: clipping.keeps(kept, entry["volume"]))
-        return F.when(clipping.is_settled(kept), kept).otherwise(_describe(survivors, number))
-
-    passes = F.sequence(F.lit(1), F.lit(clipping.max_passes))
-    entries = F.sort_array(F.collect_list(F.struct("volume", "copies")))
-    return (
-        counts.groupBy("security_id")
-        .agg(F.sum("copies").alias("total"), entries.alias("counts"))
-        .withColumn("kept", F.aggregate(passes, _describe(F.col("counts"), F.lit(0)), one_pass))
-        .drop("counts")
+    measured = trades.where(all_present("security_id", "trade_volume"))
+    volumes = materialize(measured.select("security_id", F.col("trade_volume").cast("double").alias("volume")), "volumes")
+    states = [materialize(_describe(volumes, 0, F.count("*")), "clipping")]
+    while not (unsettled := states[-1].where(~clipping.is_settled())).isEmpty():
+        survivors = lookup(volumes, unsettled, ["security_id"], "inner").where(clipping.keeps("volume"))
+        states.append(materialize(_describe(survivors, len(states), F.max("total")), "clipping"))
+    outliers = (F.col("total") - F.col("kept_count")).alias("outlier_count")
+    settled = reduce(DataFrame.union, states).where(clipping.is_settled())
+    return settled.select("security_id", "rounds", "kept_count", outliers, "typical_mean", "typical_std")
+
+
+def _describe(kept: DataFrame, passes: int, total: Column) -> DataFrame:
+    return kept.groupBy("security_id").agg(
+        F.lit(passes).alias("rounds"),
+        total.alias("total"),
+        F.count("*").alias("kept_count"),
+        F.min("volume").alias("low"),
+        F.max("volume").alias("high"),
+        F.avg("volume").alias("typical_mean"),
+        deviation("volume").alias("typical_std"),
     )
-
-
-def _describe(entries: Column, passes: Column) -> Column:
-    """Statistics of an ascending array of counted volumes, by West's weighted update of mean and variance."""
-
-    def add(so_far: Column, entry: Column) -> Column:
-        volume, copies = entry["volume"], entry["copies"]
-        count = so_far["count"] + copies
-        distance = volume - so_far["mean"]
-        return F.struct(
-            count.alias("count"),
-            F.least(so_far["low"], volume).alias("low"),
-            volume.alias("high"),
-            (so_far["mean"] + distance * (copies / count)).alias("mean"),
-            (so_far["squares"] + distance * distance * so_far["count"] * (copies / count)).alias("squares"),
-        )
-
-    def finish(sums: Column) -> Column:
-        std = F.sqrt(F.try_divide(sums["squares"], sums["count"] - 1))
-        return _kept(passes, sums["count"], sums["low"], sums["high"], sums["mean"], std)
-
-    nothing = F.expr("struct(0L AS count, double(NULL) AS low, double(NULL) AS high, 0D AS mean, 0D AS squares)")
-    return F.aggregate(entries, nothing, add, finish)
-
-
-def _clip_in_passes(volumes: DataFrame, clipping: Clipping) -> DataFrame:
-    def describe(rows: DataFrame, passes: int) -> DataFrame:
-        statistics = (F.count("*"), F.min("volume"), F.max("volume"), F.avg("volume"), deviation("volume"))
-        return rows.groupBy("security_id", "total").agg(_kept(F.lit(passes), *statistics).alias("kept"))
-
-    settled, survives = clipping.is_settled(F.col("kept")), clipping.keeps(F.col("kept"), F.col("volume"))
-    state = materialize(describe(volumes, 0), "clipping")
-    for number in range(1, clipping.max_passes + 1):
-        unsettled = state.where(~settled).drop("total")
-        if unsettled.isEmpty():
-            break
-        advanced = describe(lookup(volumes, unsettled, ["security_id"], "inner").where(survives), number)
-        state = materialize(state.where(settled).unionByName(advanced), "clipping")
-    return state

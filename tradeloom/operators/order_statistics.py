@@ -14,9 +14,6 @@ from tradeloom.scratch import materialize
 _SKETCH_ERROR = 1e-4
 _MARGIN = 4 * _SKETCH_ERROR
 
-# Up to this rank, a top-k query is the cheapest way to find a row.
-TOP_K_LIMIT = 20_000
-
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Sequence[float]) -> DataFrame:
     """Per key and ``quantile``, the values of a non-null column on either side of that share of its rows.
@@ -62,9 +59,7 @@ def flag_top_share(scored: DataFrame, keys: Sequence[str], share: Fraction, tota
     return scored.withColumn("flagged", standing <= cutoff)
 
 
-def last_of_top_share(
-    scored: DataFrame, keys: Sequence[str], share: Fraction, total: int, top_k_limit: int = TOP_K_LIMIT
-) -> DataFrame:
+def last_of_top_share(scored: DataFrame, keys: Sequence[str], share: Fraction, total: int) -> DataFrame:
     """The lowest-ranked row within the top ``share`` by ``score``, count rounded up, ties by ascending keys.
 
     A share of a large table is itself large. So the rows that a sketch cannot rule out are sorted across
@@ -73,9 +68,6 @@ def last_of_top_share(
     rank = math.ceil(share * total)
     order = [F.desc("score"), *keys]
     scored = scored.select("score", *keys)
-    if rank <= top_k_limit:
-        return scored.orderBy(*order).limit(rank).offset(rank - 1)
-
     (floor,) = scored.approxQuantile("score", [max(0.0, 1 - rank / total - _MARGIN)], _SKETCH_ERROR)
     positions = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     ranked = materialize(scored.where(F.col("score") >= floor).orderBy(*order).withColumns(positions), "ranked")
