@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, on
 from tradeloom.models import autoencoder
-from tradeloom.models.autoencoder import Autoencoder, Training
+from tradeloom.models.autoencoder import Autoencoder
 from tradeloom.models.features import FEATURES
 from tradeloom.models.isolation_forest import IsolationForest
 from tradeloom.models.kmeans import KMeans
@@ -137,7 +137,7 @@ def test_the_autoencoder_learns_a_curved_surface_that_a_plane_cannot(spark):
     training, held_out = curved_sheet(6000, seed=1), curved_sheet(1000, seed=2)
     # Every single feature of these rows is ordinary, but together they are off the surface.
     planted = np.sinh(6 + np.array([[0, 0, 1], [0.1, 0.5, 0.9], [0.9, -0.5, 0.4], [-0.9, 0.2, 0.5]]))
-    network = Autoencoder.fit(features(spark, training), Training(shard_rows=2000))
+    network = Autoencoder.fit(features(spark, training))
     errors = scores(network, spark, held_out)
     assert errors.mean() < distances_from_plane(np.arcsinh(held_out), np.arcsinh(training)).mean() / 5
     assert scores(network, spark, planted).min() > np.quantile(errors, 0.99)
@@ -147,10 +147,11 @@ def test_backpropagation_agrees_with_finite_differences():
     points, weights = np.random.default_rng(0).normal(size=(20, 3)), autoencoder._initial_weights(seed=0)
 
     def loss(shifted):
-        return ((autoencoder._activations(shifted, points)[-1] - points) ** 2).sum(axis=1).mean()
+        return ((autoencoder._activations(shifted, points)[-1] - points) ** 2).sum()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert np.allclose(autoencoder._gradient(weights, points), slopes, atol=1e-6)
+    *half_gradient, error = autoencoder._moments(weights, points)[-1]
+    assert np.allclose(2 * np.array(half_gradient), slopes, atol=1e-6) and error == pytest.approx(loss(weights))
 
 
 def test_the_autoencoder_fits_volumes_better_than_a_plane_and_flags_its_worst_percent(spark, data_dir):

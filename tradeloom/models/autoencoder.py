@@ -1,24 +1,24 @@
-"""A small non-linear autoencoder, trained by local gradient descent and averaging.
+"""A small non-linear autoencoder, trained by the Levenberg-Marquardt method on sums over all rows.
 
-The rows are hashed into shards of bounded size. In each epoch every shard trains its own copy of the network
-in a task, and Spark averages the copies (Zinkevich et al., 2010; McMahan et al., 2017). Every row takes part,
-an epoch is one pass over the data, and only the averaged weights leave the executors.
+A step is one pass over the data, in which Spark adds up the squared error, its gradient and its Gauss-Newton curvature.
+Only those sums, whose size is fixed by the network, leave the executors. The curvature lets a few dozen steps do the
+work of thousands of steps of gradient descent (Hagan and Menhaj, 1994).
 """
 
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.models.features import FEATURES, Scaling
-from tradeloom.operators.volumes import METRIC_KEY
 from tradeloom.scratch import cached
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -30,21 +30,20 @@ _LAYER_SIZES = (len(FEATURES), 16, 2, 16, len(FEATURES))
 _RECTIFIED = (True, False, True, False)
 _LEAK = 0.1
 
+_ROWS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Training:
     """Training settings.
 
-    A network can fold the data badly and never recover, so the first epoch is run from several random ``starts``
-    and the best is trained on. A shard too small for ``min_steps`` batches in an epoch goes over its rows again.
+    A network can fold the data badly and never recover, so the first ``trial_steps`` are taken from several random
+    ``starts`` at once, and only the best is trained on.
     """
 
-    starts: int = 4
-    epochs: int = 4
-    shard_rows: int = 32_768
-    batch_rows: int = 128
-    min_steps: int = 600
-    learning_rate: float = 0.02
+    starts: int = 6
+    trial_steps: int = 8
+    steps: int = 24
     seed: int = 0
 
 
@@ -64,21 +63,19 @@ class Autoencoder:
 
     @classmethod
     def fit(cls, features: DataFrame, training: Training = DEFAULT_TRAINING) -> "Autoencoder":
-        """Train on all rows. The result depends on the seed but not on how the rows are partitioned."""
-        compressed = features.withColumns({name: F.asinh(name) for name in FEATURES})
-        scaling = Scaling.fit(compressed)
-        shards = max(1, math.ceil(features.count() / training.shard_rows))
-        row = F.xxhash64(*METRIC_KEY, F.lit(training.seed))
-        inputs = features.select(
-            F.pmod(row, shards).alias("shard"),
-            row.alias("row"),
-            *(value.alias(name) for name, value in zip(FEATURES, scaling.columns(F.asinh))),
-        )
-        with cached(inputs.repartition("shard")) as sharded:
-            starts = (_initial_weights(training.seed + start) for start in range(training.starts))
-            best = min((_train_epoch(sharded, start, 0, training) for start in starts), key=lambda tried: tried.loss)
-            for epoch in range(1, training.epochs):
-                best = _train_epoch(sharded, best.weights, epoch, training)
+        """Train on all rows. The result depends on the seed, but on their partitioning only through rounding."""
+        scaling = Scaling.fit(features.withColumns({name: F.asinh(name) for name in FEATURES}))
+        inputs = features.select(*scaling.columns(F.asinh)).toDF(*FEATURES)
+        descents = [_Descent(_initial_weights(training.seed + start)) for start in range(training.starts)]
+        with cached(inputs):
+            for step in range(1, training.steps + 1):
+                trials = [descent.propose() for descent in descents]
+                for descent, weights, moments in zip(descents, trials, _summed_moments(inputs, trials), strict=True):
+                    descent.consider(weights, moments)
+                best = min(descents, key=lambda descent: descent.loss)
+                descents = descents if step < training.trial_steps else [best]
+                if best.loss == 0:
+                    break
         return cls(scaling, best.weights.tolist())
 
     def score(self, features: DataFrame) -> DataFrame:
@@ -92,44 +89,49 @@ class Autoencoder:
         return features.withColumn("score", reconstruction_error(*self.scaling.columns(F.asinh)))
 
 
-class _Trained(NamedTuple):
+@dataclass
+class _Descent:
+    """The best weights so far from one start. The damping shortens steps after a failure and lengthens them again."""
+
     weights: np.ndarray
-    loss: float
-
-
-def _train_epoch(sharded: DataFrame, weights: np.ndarray, epoch: int, training: Training) -> _Trained:
-    """Train a copy on each shard, and average the copies and their losses by the sizes of the shards."""
-
-    def train_shard(rows: pd.DataFrame) -> pd.DataFrame:
-        points = rows.sort_values("row")[list(FEATURES)].to_numpy()
-        trained = _descend(weights, points, epoch, training)
-        loss = np.mean(_errors(trained, points) ** 2)
-        return pd.DataFrame({"position": range(len(trained)), "weight": trained, "loss": loss, "rows": len(points)})
-
-    means = (
-        sharded.groupBy("shard")
-        .applyInPandas(train_shard, "position int, weight double, loss double, rows long")
-        .groupBy("position")
-        .agg(*((F.sum(F.col(name) * F.col("rows")) / F.sum("rows")).alias(name) for name in ("weight", "loss")))
-        .collect()
-    )
-    if not means:
-        return _Trained(weights, 0.0)
-    return _Trained(np.array([mean.weight for mean in sorted(means)]), means[0].loss)
-
-
-def _descend(weights: np.ndarray, points: np.ndarray, epoch: int, training: Training) -> np.ndarray:
-    """One epoch of Adam (Kingma and Ba, 2015), at a rate that falls to zero over the whole training."""
-    steps = max(training.min_steps, math.ceil(len(points) / training.batch_rows))
-    order = np.random.default_rng([training.seed, epoch]).permutation(len(points))
-    weights, momentum, energy = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    for step, batch in enumerate(np.resize(order, (steps, training.batch_rows)), start=1):
-        gradient = _gradient(weights, points[batch])
-        momentum = 0.9 * momentum + 0.1 * gradient
-        energy = 0.999 * energy + 0.001 * gradient**2
-        rate = training.learning_rate * (1 - (epoch + step / steps) / training.epochs)
-        weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-    return weights
+    moments: np.ndarray | None = None
+    loss: float = math.inf
+    damping: float = 3.0
+
+    def propose(self) -> np.ndarray:
+        if self.moments is None:
+            return self.weights
+        curvature, gradient = self.moments[:-1, :-1], self.moments[:-1, -1]
+        ridge = self.damping * curvature.diagonal().mean() * np.eye(len(gradient))
+        return self.weights - np.linalg.solve(curvature + ridge, gradient)
+
+    def consider(self, weights: np.ndarray, moments: np.ndarray) -> None:
+        if moments[-1, -1] < self.loss:
+            self.weights, self.moments, self.loss = weights, moments, moments[-1, -1]
+            self.damping = max(self.damping / 3, 1e-6)
+        else:
+            self.damping *= 4
+
+
+def _summed_moments(inputs: DataFrame, networks: Sequence[np.ndarray]) -> np.ndarray:
+    """The :func:`_moments` of all rows under each network. They are symmetric, so only half of them are shuffled."""
+    size = len(networks[0]) + 1
+    upper = np.triu(np.ones((size, size), bool))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(networks), size, size))
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                points = np.column_stack(batch.slice(first, _ROWS_AT_ONCE).columns)
+                sums += [_moments(weights, points) for weights in networks]
+        values = sums[:, upper].ravel()
+        yield pa.record_batch({"position": np.flatnonzero(values), "value": values[values != 0]})
+
+    totals = inputs.mapInArrow(add_up, "position long, value double").groupBy("position").sum("value").toArrow()
+    moments = np.zeros((len(networks), size, size))
+    positions, values = (column.to_numpy() for column in totals.columns)
+    moments[:, upper] = np.bincount(positions, values, len(networks) * upper.sum()).reshape(len(networks), -1)
+    return moments + np.triu(moments, 1).transpose(0, 2, 1)
 
 
 def _initial_weights(seed: int) -> np.ndarray:
@@ -162,14 +164,19 @@ def _errors(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.linalg.norm(_activations(weights, points)[-1] - points, axis=1)
 
 
-def _gradient(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The gradient of the mean squared reconstruction error, by backpropagation."""
+def _moments(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The summed products of the outputs' slopes in each weight, found by backpropagation, and of their errors.
+
+    The last entry is the squared error, the rest of the last column half its gradient, and the remainder the curvature.
+    """
     values = _activations(weights, points)
-    error = 2 * (values[-1] - points) / len(points)
-    parts = []
+    count, width = points.shape
+    slopes = np.broadcast_to(np.eye(width), (count, width, width))
+    parts = [(values[-1] - points)[:, :, None]]
     for index, (matrix, _) in reversed(list(enumerate(_layers(weights)))):
         if _RECTIFIED[index]:
-            error = error * np.where(values[index + 1] > 0, 1.0, _LEAK)
-        parts = [(values[index].T @ error).ravel(), error.sum(axis=0), *parts]
-        error = error @ matrix.T
-    return np.concatenate(parts)
+            slopes = slopes * np.where(values[index + 1] > 0, 1.0, _LEAK)[:, None]
+        parts = [(values[index][:, None, :, None] * slopes[:, :, None]).reshape(count, width, -1), slopes, *parts]
+        slopes = slopes @ matrix.T
+    rows = np.concatenate(parts, axis=2).reshape(count * width, -1)
+    return rows.T @ rows
