@@ -43,7 +43,7 @@ def start_csv_landing(
     rows = landing_rows(topic.subscribe())
     with default_settings(runner.spark, MANY_FOLDER_SETTINGS):
         landing = runner.start("landing", LandingFolder(runner.spark, output).stream_writer(rows))
-    return [landing, runner.show(rows)] if console else [landing]
+    return [landing, runner.show(rows, optional=True)] if console else [landing]
 
 
 def start_raw_archive(

@@ -66,9 +66,22 @@ class Runner:
         """Append a stream to a table. Readers see a batch entirely or not at all, and never twice."""
         return self.start(name, rows.writeStream.format(table_format).option("path", path))
 
-    def show(self, rows: DataFrame) -> StreamingQuery:
-        """Print the first rows of each batch, with values untruncated."""
-        return self.start("console", rows.writeStream.format("console").option("truncate", False))
+    def show(self, rows: DataFrame, optional: bool = False) -> StreamingQuery:
+        """Print the first rows of each batch, with values untruncated. If ``optional``, a failure is only logged.
+
+        Spark's own console sink would fetch the whole batch in order to print those rows.
+        """
+
+        def print_first_rows(batch: DataFrame, batch_id: int) -> None:
+            try:
+                print(f"Batch {batch_id}")
+                batch.show(truncate=False)
+            except Exception:
+                if not optional:
+                    raise
+                _log.exception("Batch %d could not be shown", batch_id)
+
+        return self.for_each_batch("console", rows, print_first_rows)
 
     def for_each_batch(
         self,
