@@ -6,6 +6,7 @@ from tests.support.awkward_tables import CONTROL_TEXTS, ODD_TEXTS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, on
 from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
+from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
 
 
@@ -20,3 +21,11 @@ def test_any_text_survives_in_any_column_and_at_the_start_of_a_file(spark, outpu
     folder = LandingFolder(spark, output)
     folder.append(trades)
     assert_same_rows(folder.read(), trades)
+
+
+def test_any_reader_gets_the_true_region_wherever_a_folder_can_be_named_for_it(spark, output):
+    regions = [" padded ", "a/b:c=d", "50% *", "..", "_other", "x" * 245, "/" * 81]
+    regions += ["Île-Dorane"] if Location(spark, output).allows_unicode() else []
+    rows = [{"transaction_id": "t", "region_id": region, "trade_date": on(0)} for region in [*regions, "x" * 246]]
+    LandingFolder(spark, output).append(frame(spark, rows, schema(**dict.fromkeys(TRADE_COLUMNS, TEXT), trade_date=DATE)))
+    assert_same_rows(spark.read.csv(output).select("region_id"), [(region,) for region in [*regions, "_other"]])

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -17,6 +19,8 @@ def test_every_message_is_landed_quarantined_or_a_repeat(spark, inbox, runner, o
     assert_matches_sql(job.quarantine.read().drop("batch_id"), quality_sql.QUARANTINE_MESSAGES, awkward.path)
     outputs = (job.landed, job.quarantine, job.repeats)
     assert sum(part.read().count() for part in outputs) == awkward.topic().read().count()
+    layouts = {re.sub(r"=[^/]*|[^/]*$", "", file.split("/trades/")[1]) for file in job.landed.read().inputFiles()}
+    assert layouts == {"trade_date/region_id/"}
 
 
 def test_a_new_checkpoint_may_not_overwrite_the_batches_of_an_old_one(spark, inbox, runner, output):

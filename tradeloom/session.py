@@ -50,6 +50,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def core_count(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster that allocates executors on demand may have next to none yet."""
+    return max(spark.sparkContext.defaultParallelism, 16)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs, so that one uses the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradeloom.session import default_settings
+from tradeloom.session import core_count, default_settings
 
 Mode = Literal["create", "append", "replace", "replace_partitions"]
 
@@ -28,7 +28,8 @@ class Location:
     """A path in Hadoop's file system, for the few things that cannot be done through DataFrames."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -51,6 +52,15 @@ class Location:
         """The bytes in all files here."""
         return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def file_count(self) -> int:
+        """The number of files here."""
+        return self._file_system.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def allows_unicode(self) -> bool:
+        """Whether names here may go beyond ASCII. On a local disk that depends on the locale Java was started in."""
+        is_local = self._file_system.getUri().getScheme() == "file"
+        return not is_local or self._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def make_folder(self) -> None:
         """Create a folder here, with its parents."""
         self._file_system.mkdirs(self._path)
@@ -72,9 +82,7 @@ def read_files(
     """Read some folders. Their subfolders are listed by one task per core, not by one each."""
     if not paths:
         return no_rows(spark, schema)
-    # A cluster that allocates executors on demand may have next to no cores yet.
-    tasks = max(spark.sparkContext.defaultParallelism, 16)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))}):
         return spark.read.load(list(paths), file_format, schema, **options)
 
 
@@ -118,8 +126,12 @@ def write_balanced(
     mode: Mode,
     partition_by: Sequence[str],
     file_format: str = "parquet",
+    sort_by: Sequence[str] = (),
     **options: str,
 ) -> None:
     """Write rows so that a small partition gets one file, and a large one is split over many tasks."""
+    rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     with default_settings(rows.sparkSession, MANY_FOLDER_SETTINGS if partition_by else {}):
-        write_files(rows.hint("rebalance", *partition_by), path, mode, partition_by, file_format, **options)
+        write_files(rows, path, mode, partition_by, file_format, **options)

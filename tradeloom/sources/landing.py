@@ -1,7 +1,7 @@
 """The landing folder: trades as headerless CSV under ``trade_date=<day>/region_id=<id>``.
 
-A file holds the trade columns in order, without ``region_id``. Messages can carry anything in that field, so
-a value that is unfit for a folder name lands under ``region_id=_other`` and is kept in one more, last field.
+A file holds the trade columns in order, without ``region_id``. Messages can carry anything in that field. A value
+that no folder can be named for, even escaped, lands under ``region_id=_other`` and is kept in one more, last field.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
 from tradeloom.session import default_settings
-from tradeloom.sources.files import read_output, write_balanced
+from tradeloom.sources.files import Location, read_output, write_balanced
 
 # With these, any text survives a write and a read: spaces, quotes, backslashes and line breaks.
 LOSSLESS_CSV = {
@@ -31,7 +31,11 @@ LOSSLESS_CSV = {
 
 _FOLDERS = ("trade_date", "region_id")
 _FIELDS = (*(name for name in TRADE_COLUMNS if name != "region_id"), "unfit_region_id")
-_FIT_FOR_FOLDER = r"\A[0-9A-Za-z][0-9A-Za-z_-]{0,63}\z"
+_MAX_NAME_BYTES = 255
+# Spark writes each of these characters as three bytes in a folder name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+# No path holds a NUL, and Spark takes the other two for a null and for an unfinished copy.
+_RESERVED = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 # List all days in one job. By default Spark walks up to 32 days in turn, with a job for the regions of each.
 _LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"}
 
@@ -46,17 +50,12 @@ class LandingFolder:
     def stream_writer(self, trades: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream, each batch all or nothing."""
         # Without the rebalance, every task would write a file into every folder.
-        rows = _laid_out(trades).hint("rebalance", *_FOLDERS)
+        rows = self._laid_out(trades).hint("rebalance", *_FOLDERS)
         return rows.writeStream.format("csv").partitionBy(*_FOLDERS).options(path=self.path, **LOSSLESS_CSV)
 
     def append(self, trades: DataFrame) -> None:
         """Add trades in a batch job."""
-        write_balanced(_laid_out(trades), self.path, "append", _FOLDERS, "csv", **LOSSLESS_CSV)
-
-    def write_batch(self, trades: DataFrame, batch_id: int) -> None:
-        """Add trades from ``foreachBatch``, in subfolders of their batch so that a replay adds nothing."""
-        rows = _laid_out(trades).withColumn("batch_id", F.lit(batch_id))
-        write_balanced(rows, self.path, "replace_partitions", (*_FOLDERS, "batch_id"), "csv", **LOSSLESS_CSV)
+        write_balanced(self._laid_out(trades), self.path, "append", _FOLDERS, "csv", **LOSSLESS_CSV)
 
     def read(self) -> DataFrame:
         """The 13 trade columns as text, and ``trade_date``."""
@@ -66,11 +65,13 @@ class LandingFolder:
         region = F.coalesce("unfit_region_id", "region_id")
         return rows.withColumn("region_id", region).select(*TRADE_COLUMNS, "trade_date")
 
-
-def _laid_out(trades: DataFrame) -> DataFrame:
-    region = F.nullif(F.col("region_id"), F.lit(""))
-    unfit = ~region.rlike(_FIT_FOR_FOLDER)
-    placed = trades.withColumns(
-        {"unfit_region_id": F.when(unfit, region), "region_id": F.when(unfit, "_other").otherwise(region)}
-    )
-    return placed.select(*_FIELDS, *_FOLDERS)
+    def _laid_out(self, trades: DataFrame) -> DataFrame:
+        region = F.nullif(F.col("region_id"), F.lit(""))
+        name_bytes = len("region_id=") + F.octet_length(region) + 2 * F.regexp_count(region, F.lit(_ESCAPED))
+        unfit = (name_bytes > _MAX_NAME_BYTES) | region.rlike(_RESERVED)
+        if not Location(self.spark, self.path).allows_unicode():
+            unfit |= F.octet_length(region) > F.length(region)
+        placed = trades.withColumns(
+            {"unfit_region_id": F.when(unfit, region), "region_id": F.when(unfit, "_other").otherwise(region)}
+        )
+        return placed.select(*_FIELDS, *_FOLDERS)

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.dates import utc_day
+from tradeloom.functions.dates import is_one_of, utc_day
 from tradeloom.functions.text import parse_time
 from tradeloom.operators.deduplication import MESSAGE_POSITION
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import lookup, without_keys
 from tradeloom.operators.parsing import split_messages
 from tradeloom.operators.quality import TRADE_SUITE, EachValue, accepted, rejected, run_suite, with_reasons
 from tradeloom.schemas import DATE, FLAG, LONG, REJECTED_MESSAGES, SPLIT_MESSAGES, TEXT, TIME, schema
 from tradeloom.scratch import cached
 from tradeloom.session import run_together
 from tradeloom.sources.landing import LandingFolder
+from tradeloom.sources.tables import distinct_days
 from tradeloom.sources.topics import Topic
 from tradeloom.streaming.deduplication import first_arrivals
 from tradeloom.streaming.outputs import BatchLog, Snapshots
@@ -49,14 +50,17 @@ class ValidatedLanding:
         rows = checked.withColumn("msg_value", F.when(F.col("reasons") != "", F.col("msg_value")))
         rows = rows.unionByName(new_ids.withColumn("new_id", F.lit(True)), allowMissingColumns=True)
         batches = Snapshots(runner.spark, runner.folder("batches"), _CHECKED_MESSAGES)
+        may_be_replay = runner.has_started("validated_landing")
 
         def land(batch: DataFrame, batch_id: int) -> None:
-            self._distribute(batches.save(batch, batch_id), batch_id)
+            nonlocal may_be_replay
+            self._distribute(batches.save(batch, batch_id), batch_id, may_be_replay)
+            may_be_replay = False
 
         outputs = [self.landed.path, self.quarantine.path, self.repeats.path]
         return runner.for_each_batch("validated_landing", rows.select(*_CHECKED_MESSAGES.names), land, outputs)
 
-    def _distribute(self, batch: DataFrame, batch_id: int) -> None:
+    def _distribute(self, batch: DataFrame, batch_id: int, may_be_replay: bool) -> None:
         arrival = F.struct("msg_timestamp", *MESSAGE_POSITION)
         first_arrival = F.min(F.when(F.col("reasons") == "", arrival))
         firsts = batch.groupBy("transaction_id").agg(F.when(F.bool_or("new_id"), first_arrival).alias("first"))
@@ -64,9 +68,13 @@ class ValidatedLanding:
         is_first = arrival.eqNullSafe(F.col("first"))
         trade_date = utc_day(parse_time(F.col("transaction_date")))
         landing = sound.where(is_first).withColumn("trade_date", trade_date)
+        if may_be_replay:
+            # Each id lands once, so the folder itself tells what an earlier attempt at this batch has landed.
+            same_days = is_one_of(F.col("trade_date"), distinct_days(accepted(batch), trade_date))
+            landing = without_keys(landing, self.landed.read().where(same_days).select("transaction_id"))
         run_together(
             batch.sparkSession,
-            lambda: self.landed.write_batch(landing, batch_id),
+            lambda: self.landed.append(landing),
             lambda: self.repeats.write(sound.where(~is_first), batch_id),
             lambda: self.quarantine.write(rejected(batch), batch_id),
         )
