@@ -4,6 +4,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, frame, message, messages
 from tradeloom.operators.delivery import delivery_report
 from tradeloom.schemas import BYTES, INT, LONG, MESSAGES, TEXT, TIME, schema
+from tradeloom.session import core_count
 from tradeloom.sources.topics import FolderTopic, from_kafka, open_topic
 
 
@@ -25,12 +26,20 @@ def test_a_kafka_location_gives_the_connector_its_options(spark):
         "subscribe": "providerlog",
         "startingOffsets": "earliest",
         "minPartitions": "64",
+        "maxRecordsPerPartition": "1000000",
+        "maxOffsetsPerTrigger": f"{core_count(spark)}000000",
     }
     late = open_topic(spark, "kafka://one.invalid:9092").source_options(since=at(0))
     assert (late["subscribe"], late["startingTimestamp"]) == ("transactionlog", "1736121600000")
     assert "startingOffsets" not in late
 
 
+def test_the_size_limit_is_the_callers(spark):
+    assert open_topic(spark, "kafka://one.invalid:9092").max_message_bytes is None
+    roomy = open_topic(spark, "kafka://one.invalid:9092", max_message_bytes=8_000_000)
+    assert int(roomy.sink_options()["kafka.max.request.size"]) > roomy.max_message_bytes == 8_000_000
+
+
 def test_kafka_records_become_messages(spark):
     columns = schema(key=BYTES, value=BYTES, topic=TEXT, partition=INT, offset=LONG, timestamp=TIME, timestampType=INT)
     record = dict(zip(columns.names, [b"k", b"v", "t", 2, 7, at(0), 1], strict=True))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import lookup
 from tradeloom.schemas import MESSAGES
 from tradeloom.scratch import materialize
+from tradeloom.session import core_count
 from tradeloom.sources.files import MAX_BATCH_BYTES, read_output, stream_parquet, write_files
 
 TRADE_TOPIC = "transactionlog"
@@ -19,6 +20,11 @@ PROVIDER_TOPIC = "providerlog"
 
 _KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
 
+# A backlog is worked off in tasks of this many messages, one task per core and batch. The rest waits its turn.
+_MESSAGES_PER_TASK = 1_000_000
+# Room in a producer's request for what surrounds a value, and the size that producers allow by default.
+_ENVELOPE_BYTES, _DEFAULT_REQUEST_BYTES = 1024, 2**20
+
 
 class Topic(Protocol):
     """One named topic. ``max_message_bytes`` is the largest value it accepts, if it has a limit."""
@@ -36,15 +42,16 @@ class Topic(Protocol):
         """Send the binary ``msg_key`` and ``msg_value`` of each row."""
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(spark: SparkSession, location: str, max_message_bytes: int | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port][/topic][?option=value]``, or else that in a folder.
 
     It is the trade topic unless the location names another.
     """
     url = urlsplit(location)
     if url.scheme == "kafka":
-        return KafkaTopic(spark, url.netloc, url.path.strip("/") or TRADE_TOPIC, dict(parse_qsl(url.query)))
-    return FolderTopic(spark, location)
+        name = url.path.strip("/") or TRADE_TOPIC
+        return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)), max_message_bytes)
+    return FolderTopic(spark, location, max_message_bytes=max_message_bytes)
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ class KafkaTopic:
     servers: str
     name: str = TRADE_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_message_bytes: int | None = 1_000_000
+    max_message_bytes: int | None = None
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options()).load())
@@ -65,18 +72,33 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        records.write.format("kafka").options(**options).save()
+        records.write.format("kafka").options(**self.sink_options()).save()
+
+    def sink_options(self) -> dict[str, str]:
+        """The connector's options, with requests large enough for any value that the topic accepts."""
+        request_bytes = max(_DEFAULT_REQUEST_BYTES, (self.max_message_bytes or 0) + _ENVELOPE_BYTES)
+        address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**address, "kafka.max.request.size": str(request_bytes), **self.options}
 
     def source_options(self, since: datetime | None = None) -> dict[str, str]:
-        """The connector's options. Its own default would skip everything sent before the first start."""
+        """The connector's options.
+
+        Its own defaults would skip everything sent before the first start, and make one task of each topic
+        partition's whole backlog.
+        """
+        cores = core_count(self.spark)
+        pacing = {
+            "minPartitions": str(cores),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            "maxOffsetsPerTrigger": str(cores * _MESSAGES_PER_TASK),
+        }
         start = {"startingOffsets": "earliest"}
         if since:
             start = {
                 "startingTimestamp": str(int(since.timestamp() * 1000)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **start, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **start, **pacing, **self.options}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -103,10 +125,11 @@ class FolderTopic:
         if since is None:
             return messages
         first_since = F.min(F.when(F.col("msg_timestamp") >= since, F.col("msg_offset")))
-        start = F.coalesce(first_since, F.max("msg_offset") + 1).alias("start")
-        starts = materialize(self.read().groupBy("partition_id").agg(start), "start-offsets")
-        reached = F.isnull("start") | (F.col("msg_offset") >= F.col("start"))
-        return lookup(messages, starts, ["partition_id"]).where(reached).select(*MESSAGES.names)
+        # One offset per topic partition, held in the plan itself so that the stream depends on no scratch file.
+        starts = self.read().groupBy("partition_id").agg(F.coalesce(first_since, F.max("msg_offset") + 1)).collect()
+        by_partition = F.create_map(*(F.lit(number) for row in starts for number in row)).cast("map<long, long>")
+        start = by_partition[F.col("partition_id")]
+        return messages.where(start.isNull() | (F.col("msg_offset") >= start))
 
     def publish(self, messages: DataFrame) -> None:
         """Each task writes to the topic partition of its own number, after the last offset there."""
