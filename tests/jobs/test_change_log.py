@@ -4,14 +4,6 @@ from tradeloom.jobs import change_log
 from tradeloom.operators.corrections import rolling_closes
 from tradeloom.plans import history_sql
 from tradeloom.schemas import TRADE_CHANGES
-from tradeloom.sources.warehouse import TRANSACTIONS
-
-
-def test_amending_the_history_twice_equals_applying_the_log_once(warehouse, awkward):
-    warehouse.table(TRANSACTIONS).replace(awkward.table("trades"))
-    for _ in range(2):
-        change_log.amend_history(warehouse, awkward.table("trade_changes"))
-    assert_matches_sql(warehouse.table(TRANSACTIONS).read(), history_sql.AMEND_HISTORY, awkward.path)
 
 
 def test_current_trades_do_not_depend_on_how_the_log_is_split_or_repeated(warehouse, awkward):

@@ -2,39 +2,57 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, data_files, rows_of
-from tests.support.rows import daily_trades, on
+from tests.support.rows import at, daily_trades, frame, line, messages, on, trade, trade_id
 from tradeloom.functions.dates import filing_day
-from tradeloom.jobs.compaction import CompactionError, compact, describe_days
+from tradeloom.jobs.compaction import LANDED_TRADES, CompactionError, compact, describe_days, load_landed
 from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.warehouse import TRANSACTIONS
+from tradeloom.streaming.landing import landing_rows
 
 
 def filed(trades):
     return trades.withColumn("trade_date", filing_day("transaction_date"))
 
 
-def test_compaction_keeps_every_value_in_one_file_a_day_and_can_be_repeated(spark, output, warehouse, awkward):
+@pytest.fixture
+def landing(spark, output):
+    return LandingFolder(spark, output)
+
+
+def test_compaction_keeps_every_value_in_one_file_a_day_and_can_be_repeated(landing, warehouse, awkward):
     trades = awkward.table("trades")
-    landing, table = LandingFolder(spark, output), warehouse.table(TRANSACTIONS)
     landing.append(filed(trades))
-    compact(landing, table)
-    compact(landing, table)
+    compact(landing, warehouse)
+    compact(landing, warehouse)
     # CSV does not tell empty text from null.
-    assert_same_rows(table.read(), trades.replace("", None))
-    assert set(rows_of(describe_days(table).select("file_count"))) == {(1,)}
+    assert_same_rows(warehouse.table(LANDED_TRADES).read(), trades.replace("", None))
+    assert set(rows_of(describe_days(warehouse).select("file_count"))) == {(1,)}
 
 
-def test_earlier_days_can_be_left_as_they_are(spark, output, warehouse):
-    landing, table = LandingFolder(spark, output), warehouse.table(TRANSACTIONS)
+def test_earlier_days_can_be_left_as_they_are(spark, landing, warehouse):
+    table = warehouse.table(LANDED_TRADES)
     landing.append(filed(daily_trades(spark, "trade_value", [1, 2])))
-    compact(landing, table)
+    compact(landing, warehouse)
     before = [data_files(table, on(day)) for day in (0, 1)]
-    compact(landing, table, since=on(1))
+    compact(landing, warehouse, since=on(1))
     assert [data_files(table, on(day)) == files for day, files in enumerate(before)] == [True, False]
 
 
-def test_rows_in_the_wrong_folder_fail_the_count_check(spark, output, warehouse):
-    landing = LandingFolder(spark, output)
+def test_rows_in_the_wrong_folder_fail_the_count_check_before_anything_is_replaced(spark, landing, warehouse):
+    earlier = daily_trades(spark, "trade_value", [7])
+    warehouse.store(LANDED_TRADES, earlier)
     landing.append(daily_trades(spark, "trade_value", [1, 2]).withColumn("trade_date", F.lit(on(0))))
     with pytest.raises(CompactionError, match=str(on(0))):
-        compact(landing, warehouse.table(TRANSACTIONS))
+        compact(landing, warehouse)
+    assert_same_rows(warehouse.table(LANDED_TRADES).read(), earlier)
+
+
+def test_loading_a_late_trade_keeps_all_stored_versions_and_invents_no_trade_time(spark, landing, warehouse):
+    stored = [trade(transaction_id=trade_id(number), transaction_to=at(1)) for number in range(100)]
+    stored += [trade(transaction_id=trade_id(number), transaction_from=at(1)) for number in range(100)]
+    late = [{"transaction_id": trade_id(100)}, {"transaction_id": trade_id(101), "transaction_date": None}]
+    warehouse.store(TRANSACTIONS, frame(spark, stored))
+    landing.append(landing_rows(messages(spark, "", *(line(**fields) for fields in late))))
+    for _ in range(2):
+        load_landed(landing, warehouse)
+    assert_same_rows(warehouse.table(TRANSACTIONS).read(), frame(spark, stored + [trade(**fields) for fields in late]))

@@ -8,7 +8,7 @@ from tradeloom.functions.dates import end_of, start_of
 from tradeloom.jobs import derived_tables
 from tradeloom.operators.bitemporal import known_as_of, stamp
 from tradeloom.operators.detectors import anomaly_records
-from tradeloom.operators.performance import performance_records
+from tradeloom.operators.performance import performance_records, rolling_records
 from tradeloom.operators.prices import daily_closes, price_bars
 from tradeloom.operators.summaries import transaction_summary
 from tradeloom.operators.volumes import volume_metrics
@@ -16,13 +16,13 @@ from tradeloom.schemas import REGIONS, SYSTEM_PERIOD
 from tradeloom.sources import warehouse as tables
 
 DAILY = (tables.TRANSACTION_SUMMARY, tables.HISTORICAL_PRICES, tables.TRANSACTION_METRICS)
-VERSIONED = (tables.PERFORMANCE_METRICS, tables.ANOMALIES)
+VERSIONED = (tables.PERFORMANCE_METRICS, tables.ANOMALIES, tables.ROLLING_PERFORMANCE)
 
 
 def assert_versions_known_at(warehouse, history, instant):
     trades = known_as_of(history, instant)
     closes = daily_closes(trades)
-    rebuilt = (performance_records(closes), anomaly_records(volume_metrics(trades), closes))
+    rebuilt = (performance_records(closes), anomaly_records(volume_metrics(trades), closes), rolling_records(closes))
     for spec, records in zip(VERSIONED, rebuilt, strict=True):
         stored = known_as_of(warehouse.table(spec).read(), instant)
         assert_same_rows(stored.drop(*SYSTEM_PERIOD), spec.conform(stamp(records, instant)).drop(*SYSTEM_PERIOD))

@@ -5,8 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.rows import at, daily_trades
+from tests.support.compare import assert_matches_sql, assert_same_rows, executed_plan, rows_of
+from tests.support.rows import at, daily_trades, on
 from tradeloom.jobs import dimensions
 from tradeloom.operators.prices import price_bars
 from tradeloom.plans import dimensions_sql
@@ -17,6 +17,7 @@ from tradeloom.sources.warehouse import (
     SECURITIES,
     TRANSACTIONS,
     WAREHOUSE_TABLES,
+    ExternalWarehouse,
 )
 
 
@@ -36,6 +37,8 @@ def test_sql_sees_what_jobs_write_and_a_second_bootstrap_starts_afresh(spark, ca
     for spec, rows in [(TRANSACTIONS, trades), (HISTORICAL_PRICES, price_bars(trades))]:
         catalogued.table(spec).append(rows)
         assert_same_rows(spark.table(catalogued.table(spec).catalog_name).select(*rows.columns), rows)
+    one_day = spark.sql(f"FROM {catalogued.database}.transactions_by_trade_date SELECT * WHERE trade_date = '{on(1)}'")
+    assert one_day.count() == 1 and "PartitionFilters: [isnotnull(trade_date" in executed_plan(one_day)
     catalogued.table(REFRESHES).append_row(as_of=at(0))
 
     dimensions.bootstrap(catalogued, *listings)
@@ -65,3 +68,14 @@ def test_merging_an_extract_again_changes_no_stored_value(warehouse, awkward):
     again = dimensions.upsert_securities(warehouse, awkward.table("security_listings"))
     assert_same_rows(table.read(), merged.drop("stored_id", "action"))
     assert set(rows_of(again.select("action"))) == {("unchanged",), ("unlisted",)}
+
+
+def test_external_dimensions_get_the_same_rows_and_other_tables_are_left_alone(spark, warehouse, awkward, output):
+    external = ExternalWarehouse(spark, "orc", {"path": output + "/{table}"})
+    for spec, name in [(SECURITIES, "securities"), (REGIONS, "regions"), (TRANSACTIONS, "trades")]:
+        external.table(spec).append(awkward.table(name))
+    for target in (warehouse, external):
+        dimensions.load_dimensions(target, awkward.table("security_listings"), awkward.table("region_listings").limit(0))
+    assert_same_rows(dimensions.dimension_entries(external), dimensions.dimension_entries(warehouse))
+    assert external.table(REGIONS).read().isEmpty()
+    assert external.table(TRANSACTIONS).read().count() == awkward.table("trades").count()

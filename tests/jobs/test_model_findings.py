@@ -2,7 +2,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import at, daily_trades, on
 from tradeloom.jobs.derived_tables import record_anomalies
 from tradeloom.jobs.model_findings import record_model_findings
@@ -12,6 +12,8 @@ from tradeloom.operators.detectors import anomaly_records
 from tradeloom.operators.prices import daily_closes
 from tradeloom.operators.volumes import METRIC_KEY, volume_metrics
 from tradeloom.plans import anomalies
+from tradeloom.plans.daily_tables_sql import ANOMALY_FIGURES
+from tradeloom.schemas import SYSTEM_PERIOD
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.warehouse import ANOMALIES
 
@@ -38,3 +40,18 @@ def test_the_plan_records_the_later_rows_that_score_like_the_top_percent_of_trai
     recorded = anomalies.record_model_anomalies(spark, awkward_dir)
     assert not recorded.isEmpty()
     assert_same_rows(recorded.select(*METRIC_KEY), expected.select(*METRIC_KEY))
+
+
+def test_retraining_replaces_only_the_models_own_later_findings(spark, awkward_dir):
+    versions = anomalies.retrain_anomaly_model(spark, awkward_dir, 2 * anomalies.RETRAINING_RUNS)
+    (early_day, early_run), (late_day, late_run) = anomalies.RETRAINING_RUNS
+    early, late = (anomalies.score_with_saved_model(spark, awkward_dir, day) for day in (early_day, late_day))
+    closed = F.when(F.col("date") >= late_day, F.lit(late_run))
+    expected = early.where("flagged").select(*METRIC_KEY, F.round("score", 5), F.lit(early_run), closed)
+    expected = expected.union(late.where("flagged").select(*METRIC_KEY, F.round("score", 5), F.lit(late_run), F.lit(None)))
+
+    own = F.col("anomaly_type") == "reconstruction_error"
+    assert not expected.isEmpty()
+    assert_same_rows(versions.where(own).select(*METRIC_KEY, "anomaly_score", *SYSTEM_PERIOD), expected)
+    others = versions.where(~own).drop("anomaly_id", "description", "anomaly_score")
+    assert_matches_sql(others, f"SELECT * EXCLUDE (anomaly_score) FROM ({ANOMALY_FIGURES})", awkward_dir)

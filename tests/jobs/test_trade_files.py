@@ -6,7 +6,9 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import line
-from tradeloom.jobs.trade_files import load_lines, publish_lines
+from tradeloom.jobs.deliveries import Deliveries, Delivery
+from tradeloom.jobs.trade_files import load_lines
+from tradeloom.session import default_settings
 from tradeloom.sources.topics import FolderTopic
 from tradeloom.sources.trade_files import read_trade_files, stream_trade_files
 
@@ -22,17 +24,29 @@ def test_every_line_becomes_a_keyless_message(spark, files, output):
     (files / "a.csv").write_bytes('"é", b \r\n\r\n"x,y","say ""hi""",""\r\n'.encode())
     (files / "b.csv.gz").write_bytes(gzip.compress(b"same\nsame"))
     topic = FolderTopic(spark, output)
-    delivery = publish_lines(read_trade_files(spark, str(files)), topic)
+    delivery = Deliveries(spark, f"{output}-log").publish(read_trade_files(spark, str(files)), topic)
     assert (delivery.delivered, delivery.failed) == (5, 0)
     values = ["é, b ", "", '"x,y","say ""hi""",', "same", "same"]
     assert_same_rows(topic.read().select("msg_key", "msg_value"), [(None, value.encode()) for value in values])
 
 
-def test_a_message_too_large_for_the_topic_is_reported_and_the_rest_delivered(spark, files, output):
+def test_a_refused_line_is_recorded_and_resent_alone_and_only_once(spark, files, output):
     (files / "a.csv").write_text("fits\ntoo long\n")
-    delivery = publish_lines(read_trade_files(spark, str(files)), FolderTopic(spark, output, max_message_bytes=4))
-    assert (delivery.delivered, delivery.failed) == (1, 1)
-    assert rows_of(delivery.failures) == [(None, b"too long")]
+    job, topic = Deliveries(spark, f"{output}-log"), FolderTopic(spark, output)
+    delivery = job.publish(read_trade_files(spark, str(files)), FolderTopic(spark, output, max_message_bytes=4))
+    assert delivery == Delivery(delivered=1, failed=1)
+    assert rows_of(job.open_failures().drop("error")) == [("a.csv", 2, 1, None, b"too long")]
+
+    assert [job.resend(topic), job.resend(topic)] == [Delivery(1, 0), Delivery(0, 0)]
+    assert_same_rows(topic.read().select("msg_value"), [(b"fits",), (b"too long",)])
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, files):
+    for name in ("a.csv", "b.csv"):
+        (files / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_trade_files(spark, str(files))
+    assert_same_rows(lines, [(name, number, str(number)) for name in ("a.csv", "b.csv") for number in range(1, 2001)])
 
 
 def test_loading_again_adds_only_new_files(spark, files, output, runner):

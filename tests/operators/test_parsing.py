@@ -57,3 +57,10 @@ def test_only_one_whole_json_object_is_sound(spark):
     parsed = parsing.parse_json_messages(messages(spark, f" {whole}\n", '{"Transaction_ID": "a"}', *corrupt))
     expected = [(False, "a"), (False, None)] + [(True, None)] * len(corrupt)
     assert rows_of(parsed.select("corrupt", "transaction_id")) == expected
+
+
+def test_json_numbers_of_any_length_are_read_by_their_digits(spark):
+    numbers = f'"trade_value": 12345678.{"1" * 35}, "trade_volume": -0.000004{"9" * 40}, "price_per_unit": 0.00000001'
+    (row,) = parsing.parse_json_messages(messages(spark, f'{{"trade_type": "5\\" 6", {numbers}}}')).collect()
+    assert (row.trade_value, row.trade_volume, row.price_per_unit) == (Decimal("12345678.11111"), 0, 0)
+    assert row.trade_type == '5" 6'

@@ -21,6 +21,7 @@ def test_plan_returns_what_its_sql_states(results, data_dir, plan):
     [
         (dimensions.load_securities, dimensions_sql.SECURITY_ENTRIES, "security_id"),
         (dimensions.load_regions, dimensions_sql.REGION_ENTRIES, "region_id"),
+        (dimensions.load_external_dimensions, dimensions_sql.DIMENSION_ENTRIES, "entry_id"),
         (daily_tables.performance_metrics, daily_tables_sql.PERFORMANCE_FIGURES, "performance_id"),
         (daily_tables.record_anomalies, daily_tables_sql.ANOMALY_FIGURES, "anomaly_id"),
     ],

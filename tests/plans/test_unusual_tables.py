@@ -14,6 +14,7 @@ PLANS = [
     ingest.topic_to_partitioned_csv,
     ingest.topic_to_validated_csv,
     ingest.topic_to_warehouse,
+    ingest.resend_failed_deliveries,
     daily_tables.end_of_day_refresh,
     history.upsert_current_trades,
     history.late_correction_refresh,

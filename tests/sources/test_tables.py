@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, data_files, rows_of
 from tests.support.rows import add_file, at, frame, on, trade
 from tradeloom.schemas import TRADES, UNROUNDED_METRICS
+from tradeloom.sources import tables
+from tradeloom.sources.files import write_files
 from tradeloom.sources.warehouse import TRANSACTION_METRICS, TRANSACTIONS
 
 
@@ -59,3 +61,21 @@ def test_a_merge_moves_rows_empties_partitions_and_leaves_other_files_alone(spar
     expected = [traded("moved", None), traded("kept", 1), traded("far", 2), traded("new", 3)]
     assert_same_rows(table.read(), frame(spark, expected))
     assert data_files(table, on(2)) == untouched
+
+
+def test_a_partition_lost_in_the_commit_of_a_merge_is_restored_by_the_next_write(spark, warehouse, monkeypatch):
+    table, closed = warehouse.table(TRANSACTIONS), trade(transaction_id="closed", transaction_to=at(1))
+    table.replace(frame(spark, [closed, traded("old", 0)]))
+
+    def stop_after_removing_the_partition(*_, **__):
+        write_files(frame(spark, []), f"{table.path}/trade_date={on(0)}", "replace")
+        raise OSError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables, "write_balanced", stop_after_removing_the_partition)
+        table.merge(frame(spark, [traded("new", 0)]), frame(spark, [traded("old", 0)]).select("transaction_id"))
+    assert table.read().isEmpty()
+
+    for name in ("later", "last"):
+        table.append(frame(spark, [traded(name, 0)]))
+    assert_same_rows(table.read(), frame(spark, [closed, *(traded(name, 0) for name in ("new", "later", "last"))]))

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.rows import at, frame, line, message, trade, trade_id
+from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, rows_of
+from tests.support.rows import at, frame, line, message, on, trade, trade_id
 from tests.support.streams import FlakyTopic, drain, run_with_a_crash
 from tradeloom.functions.text import parse_time
 from tradeloom.plans import ingest_sql
@@ -57,18 +57,42 @@ def test_the_archive_loses_and_repeats_nothing(spark, deliveries, runner, output
 def test_the_warehouse_load_ignores_resends_and_replays(
     spark, deliveries, runner, warehouse, output, awkward_dir, external
 ):
-    target = ConnectorTable(spark, "orc", {"path": output}) if external else warehouse.table(TRANSACTIONS)
-    target.append(frame(spark, []))
+    table = ConnectorTable(spark, "orc", {"path": output}) if external else warehouse.table(TRANSACTIONS)
+    table.append(frame(spark, []))
+    target = table if external else warehouse
     run_with_a_crash(deliveries, runner, lambda data: start_warehouse_load(data.topic(), target, runner))
-    assert_matches_sql(target.read(), ingest_sql.TOPIC_TO_WAREHOUSE, awkward_dir)
+    assert_matches_sql(table.read(), ingest_sql.TOPIC_TO_WAREHOUSE, awkward_dir)
 
 
 def test_a_half_finished_append_is_completed(spark, warehouse):
     trades = [trade(), trade(price_per_unit=3), trade(transaction_date=None)]
-    target = warehouse.table(TRANSACTIONS)
-    target.append(frame(spark, trades[1:]))
-    append_new_trades(frame(spark, trades * 2), target)
-    assert_same_rows(target.read(), frame(spark, trades))
+    table = warehouse.table(TRANSACTIONS)
+    table.append(frame(spark, trades[1:]))
+    append_new_trades(frame(spark, trades * 2), warehouse)
+    assert_same_rows(table.read(), frame(spark, trades))
+
+
+def test_the_small_files_of_many_batches_are_merged_in_order_of_trade_time(spark, warehouse):
+    table, file_counts = warehouse.table(TRANSACTIONS), []
+    for minute in (4, 0, 3, 1, 2):
+        append_new_trades(frame(spark, [trade(transaction_date=at(minutes=minute))]), warehouse, many_files=3)
+        file_counts.append(len(data_files(table, on(0))))
+    assert file_counts == [1, 2, 1, 2, 1]
+    assert rows_of(table.read().select("transaction_date")) == [(at(minutes=minute),) for minute in range(5)]
+
+
+def test_the_console_prints_whole_values_without_fetching_the_rest_of_the_batch(inbox, runner, capsys):
+    long_value = "x" * 300
+    messages = inbox.deliver("topic_messages", [message(offset, long_value) for offset in range(5000)]).topic()
+    beyond = F.when(F.col("msg_offset") > 4000, F.raise_error("made-up failure for rows that must not be fetched"))
+    drain(runner.show(messages.subscribe().select(beyond.otherwise(F.col("msg_value").cast("string")))))
+    assert capsys.readouterr().out.count(long_value) == 20
+
+
+def test_a_failing_console_leaves_the_landing_running(spark, inbox, runner, output, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "show", lambda *_, **__: 1 / 0)
+    drain(landing.start_csv_landing(inbox.deliver("topic_messages", [message(0, line())]).topic(), output, runner))
+    assert LandingFolder(spark, output).read().count() == 1
 
 
 def test_a_late_subscriber_reads_on_from_its_start_in_each_partition(spark, inbox, runner, output):

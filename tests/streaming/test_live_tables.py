@@ -3,8 +3,10 @@
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.rows import at, change, frame, on, trade
 from tests.support.streams import drain, forget_last_commit, run_with_a_crash
-from tradeloom.operators.bitemporal import current, without_deletions
+from tradeloom.jobs.trade_history import TradeHistory
+from tradeloom.operators.bitemporal import current
 from tradeloom.plans import streams_sql
+from tradeloom.sources.warehouse import TRANSACTIONS
 from tradeloom.streaming import live_tables
 
 
@@ -41,21 +43,19 @@ def test_a_replay_restores_a_partition_that_a_crash_left_empty(inbox, runner, wa
 
 
 def test_the_history_reaches_the_batch_result(inbox, runner, warehouse, awkward):
-    table = warehouse.table(live_tables.LIVE_HISTORY)
-    live_tables.seed_live_history(awkward.table("trades"), table)
+    history = TradeHistory(warehouse)
+    warehouse.store(TRANSACTIONS, awkward.table("trades"))
 
     def start(data):
-        return live_tables.start_live_history(data.stream("trade_changes"), table, runner)
+        return live_tables.start_live_history(data.stream("trade_changes"), history, runner, fold_every=2)
 
     run_with_a_crash(inbox.in_thirds(awkward.path, "trade_changes"), runner, start)
-    assert_matches_sql(without_deletions(table.read()), streams_sql.STREAM_BITEMPORAL_MERGE, awkward.path)
+    assert_matches_sql(history.read(), streams_sql.STREAM_BITEMPORAL_MERGE, awkward.path)
 
 
-def test_a_deletion_may_arrive_before_what_it_ends(spark, inbox, runner, warehouse):
-    table = warehouse.table(live_tables.LIVE_HISTORY)
-    live_tables.seed_live_history(frame(spark, []), table)
+def test_a_deletion_may_arrive_before_what_it_ends(inbox, runner, warehouse):
+    history = TradeHistory(warehouse)
     for entry in (change(2, "delete", at(9)), change(1, "insert", at(1))):
         changes = inbox.deliver("trade_changes", [entry]).stream("trade_changes")
-        drain(live_tables.start_live_history(changes, table, runner))
-    history = without_deletions(table.read())
-    assert_same_rows(history.select("transaction_from", "transaction_to"), [(at(1), at(9))])
+        drain(live_tables.start_live_history(changes, history, runner))
+    assert_same_rows(history.read().select("transaction_from", "transaction_to"), [(at(1), at(9))])

@@ -19,7 +19,7 @@ def run(spark, tmp_path, awkward_dir, monkeypatch):
     def main(command):
         return cli.main(command.replace("./", f"{tmp_path}/").replace(" data/", f" {awkward_dir}/").split())
 
-    assert main("publish --files ./files --topic ./topic") == 0
+    assert main("publish --files ./files --topic ./topic --deliveries ./deliveries") == 0
     return main
 
 
@@ -37,11 +37,15 @@ def test_from_files_to_derived_tables_and_scores(spark, run, tmp_path):
         f"end-of-day {tables} --day {on(10)}",
         f"train --warehouse ./warehouse --model ./model --before {on(4)} --kind kmeans",
         f"score {tables} --model ./model --first-day {on(4)} --as-of {on(11)}",
+        f"cycle {tables} --topic ./topic --checkpoint ./new-checkpoint --as-of {on(12)}",
+        f"reported --warehouse ./warehouse --known-at {on(11)} --valid-at {on(4)} --output ./reported",
     ]
     assert [run(command) for command in commands] == [0] * len(commands)
     days = spark.sql("SELECT date FROM command_line.historical_prices")
     assert_same_rows(days, [(on(day),) for day in range(1, 5)])
     assert_same_rows(spark.sql("SELECT date, anomaly_type FROM command_line.anomalies"), [(on(4), "kmeans_outlier")])
+    reported = spark.read.parquet(str(tmp_path / "reported")).select("table_name", "valid_then")
+    assert_same_rows(reported, [("performance_metrics", True), ("anomalies", True)])
 
 
 @pytest.mark.parametrize(
@@ -80,11 +84,27 @@ def test_following_again_resumes_and_changes_nothing(run, tmp_path, job):
 
 def test_validation_sets_the_exit_status(run, capsys):
     assert run("validate --topic ./topic") == 0
-    run("publish --files ./files --topic ./topic")
+    run("publish --files ./files --topic ./topic --deliveries ./deliveries")
     assert run("validate --topic ./topic") == 1
     assert "FAILED unique(transaction_id): 10 of 10 failed" in capsys.readouterr().out
 
 
+def test_files_are_checked_one_by_one_before_they_are_published(spark, run, tmp_path):
+    assert run("validate-files --files ./files --output ./sound") == 0
+    (tmp_path / "files" / "faulty.csv").write_text(f"\n{line(trade_type='BUY')}")
+    assert run("validate-files --files ./files --output ./checked") == 1
+    failures, verdicts = (spark.read.parquet(str(tmp_path / "checked" / name)) for name in ("failures", "verdicts"))
+    assert_same_rows(failures, [("faulty.csv", 2, "in_set", "trade_type", "BUY", 1, 1)])
+    assert_same_rows(verdicts, [("desk.csv", 0, True), ("faulty.csv", 1, False)])
+
+
+def test_refused_lines_can_be_resent(run):
+    target = "--topic ./small --deliveries ./refused"
+    assert run(f"publish --files ./files {target} --max-message-bytes 9") == 1
+    assert run(f"resend {target}") == 0
+    assert run("validate --topic ./small") == 0
+
+
 def test_a_drained_tail_ends_by_itself(spark, run):
     assert run(f"tail --topic ./topic --since {on(0)} --drain") == 0
     assert not spark.streams.active

@@ -40,13 +40,17 @@ _OPTIONS = {
     "data": {"help": "folder of input tables"},
     "database": {"help": "catalog database through which SQL sees the warehouse"},
     "day": {"type": date.fromisoformat, "help": "business day, in UTC"},
+    "deliveries": {"help": "folder for the record of attempts and refused lines"},
     "drain": {"action": "store_true", "help": "process what is there, then stop"},
     "files": {"help": "folder of headerless CSV trade files"},
     "first_day": {"type": date.fromisoformat, "help": "first trade day to process"},
+    "fold": {"action": "store_true", "help": "rewrite the affected days at once, so that SQL sees the changes"},
     "interval": {"type": seconds, "help": "seconds between batches"},
     "job": {"choices": list(FOLLOWERS), "help": "streaming job to run"},
     "kind": {"choices": list(MODEL_KINDS), "help": "kind of model"},
+    "known_at": {"type": instant, "help": "instant at which the figures had been reported"},
     "landing": {"help": "landing folder of partitioned CSV"},
+    "max_message_bytes": {"type": int, "help": "largest value that the topic accepts"},
     "model": {"help": "folder of a stored detector"},
     "options": {"type": setting, "nargs": "+", "metavar": "KEY=VALUE", "help": "the connector's options"},
     "output": {"help": "folder to write to"},
@@ -59,6 +63,7 @@ _OPTIONS = {
     "table_format": {"help": "parquet, or delta where it is installed"},
     "topic": {"help": "kafka://host:port[/topic][?option=value], or a folder of messages"},
     "upsert": {"action": "store_true", "help": "merge by name, keeping every stored id"},
+    "valid_at": {"type": instant, "help": "instant for which figures are marked as valid"},
     "warehouse": {"help": "folder of the warehouse tables"},
 }
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
-from tradeloom.jobs import change_log, compaction, derived_tables, dimensions, trade_files
-from tradeloom.jobs.model_findings import record_model_findings
+from tradeloom.jobs import compaction, derived_tables, dimensions, model_findings, trade_files, warehouse_cycle
+from tradeloom.jobs.deliveries import Deliveries
 from tradeloom.jobs.scheduled_ingest import ScheduledIngest
+from tradeloom.jobs.trade_history import TradeHistory
 from tradeloom.models.features import volume_features
 from tradeloom.models.saved import Detector
 from tradeloom.operators.parsing import split_messages
@@ -21,7 +22,7 @@ from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import ConnectorTable
 from tradeloom.sources.topics import open_topic
 from tradeloom.sources.trade_files import read_trade_files, stream_trade_files
-from tradeloom.sources.warehouse import REGIONS, TRANSACTION_METRICS, TRANSACTIONS, Warehouse
+from tradeloom.sources.warehouse import REGIONS, TRANSACTION_METRICS, TRANSACTIONS, ExternalWarehouse, Warehouse
 from tradeloom.streaming.followers import FOLLOWERS
 from tradeloom.streaming.landing import (
     LANDING_INTERVAL,
@@ -60,10 +61,36 @@ def load_regions(spark: SparkSession, warehouse: str, regions: str, database: st
     dimensions.load_regions(_open(spark, warehouse, database), listings)
 
 
-def publish(spark: SparkSession, files: str, topic: str) -> int:
-    """Publish every line of the trade files as a message. Exits with 1 if any could not be delivered."""
-    delivery = trade_files.publish_lines(read_trade_files(spark, files), open_topic(spark, topic))
-    return 1 if delivery.failed else 0
+def load_external_dimensions(
+    spark: SparkSession, securities: str, regions: str, connector: str, options: Sequence[tuple[str, str]]
+) -> None:
+    """Replace both dimensions in another system. In the options, {table} stands for each table's name."""
+    dimensions.load_dimensions(
+        ExternalWarehouse(spark, connector, dict(options)),
+        spark.read.schema(schemas.SECURITY_LISTINGS).parquet(securities),
+        spark.read.schema(schemas.REGION_LISTINGS).parquet(regions),
+    )
+
+
+def validate_files(spark: SparkSession, files: str, output: str) -> int:
+    """Check trade files without publishing them, and store all failures and verdicts. Exits with 1 if any fails."""
+    lines = read_trade_files(spark, files)
+    write_files(trade_files.check_lines(lines), f"{output}/failures")
+    failures = spark.read.parquet(f"{output}/failures")
+    write_files(trade_files.file_verdicts(lines, failures), f"{output}/verdicts")
+    failures.orderBy("file_name", "line_no", "check_name").show(truncate=False)
+    return 0 if failures.isEmpty() else 1
+
+
+def publish(spark: SparkSession, files: str, topic: str, deliveries: str, max_message_bytes: int | None = None) -> int:
+    """Publish every line of the trade files as a message. Exits with 1 if any was refused, and kept for a resend."""
+    target = open_topic(spark, topic, max_message_bytes)
+    return 1 if Deliveries(spark, deliveries).publish(read_trade_files(spark, files), target).failed else 0
+
+
+def resend(spark: SparkSession, topic: str, deliveries: str, max_message_bytes: int | None = None) -> int:
+    """Publish the lines that the topic has refused so far. Exits with 1 if any is refused again."""
+    return 1 if Deliveries(spark, deliveries).resend(open_topic(spark, topic, max_message_bytes)).failed else 0
 
 
 def load_files(spark: SparkSession, files: str, output: str, checkpoint: str) -> None:
@@ -136,8 +163,7 @@ def load_warehouse(
 ) -> None:
     """Append the trade messages, typed and without repeats, to the transactions table."""
     runner = Runner(spark, checkpoint, None if drain else interval)
-    target = _open(spark, warehouse, database).table(TRANSACTIONS)
-    await_all([start_warehouse_load(open_topic(spark, topic), target, runner)])
+    await_all([start_warehouse_load(open_topic(spark, topic), _open(spark, warehouse, database), runner)])
 
 
 def load_external(
@@ -209,28 +235,44 @@ def compact(
     first_day: date | None = None,
     database: str | None = None,
 ) -> None:
-    """Replace the landed days of the transactions table with the typed rows of a landing folder."""
-    transactions = _open(spark, warehouse, database).table(TRANSACTIONS)
-    compaction.compact(LandingFolder(spark, landing), transactions, first_day)
+    """Rewrite a landing folder as a typed table, and add its new trades to the transactions table."""
+    compaction.load_landed(LandingFolder(spark, landing), _open(spark, warehouse, database), first_day)
 
 
-def apply_changes(spark: SparkSession, warehouse: str, changes: str, database: str | None = None) -> None:
-    """Apply a log of inserts, corrections and deletions to the history in the transactions table."""
-    log = spark.read.schema(schemas.TRADE_CHANGES).parquet(changes)
-    change_log.amend_history(_open(spark, warehouse, database), log)
+def apply_changes(
+    spark: SparkSession, warehouse: str, changes: str, fold: bool = False, database: str | None = None
+) -> None:
+    """Take in a log of inserts, corrections and deletions. The next refresh folds them into the transactions."""
+    history = TradeHistory(_open(spark, warehouse, database))
+    history.amend(spark.read.schema(schemas.TRADE_CHANGES).parquet(changes))
+    if fold:
+        history.fold()
 
 
 def rebuild(spark: SparkSession, warehouse: str, as_of: datetime, database: str | None = None) -> None:
-    """Build the five derived tables from the transactions known at an instant."""
+    """Build the derived tables from the transactions known at an instant."""
     tables = _open(spark, warehouse, database)
+    TradeHistory(tables).fold()
     derived_tables.rebuild(tables, tables.table(TRANSACTIONS).scan(), tables.table(REGIONS).read(), as_of)
 
 
 def end_of_day(spark: SparkSession, warehouse: str, day: date, database: str | None = None) -> None:
-    """Bring the five derived tables up to the end of a business day."""
-    tables = _open(spark, warehouse, database)
-    history, regions = tables.table(TRANSACTIONS).scan(), tables.table(REGIONS).read()
-    derived_tables.refresh_business_day(tables, history, regions, day)
+    """Bring the derived tables up to the end of a business day."""
+    warehouse_cycle.close_business_day(_open(spark, warehouse, database), day)
+
+
+def cycle(
+    spark: SparkSession, topic: str, warehouse: str, checkpoint: str, as_of: datetime, database: str | None = None
+) -> None:
+    """Load the new trade messages, then bring the derived tables up to date with the current trades."""
+    warehouse_cycle.ingest_and_refresh(_open(spark, warehouse, database), open_topic(spark, topic), checkpoint, as_of)
+
+
+def reported(
+    spark: SparkSession, warehouse: str, known_at: datetime, valid_at: datetime, output: str | None = None
+) -> None:
+    """Show or write the performance figures and anomalies as they had been reported at an instant."""
+    _present(derived_tables.reported_as_of(_open(spark, warehouse), known_at, valid_at), output)
 
 
 def train(spark: SparkSession, warehouse: str, model: str, before: date, kind: str = "plane") -> None:
@@ -244,12 +286,28 @@ def score(
 ) -> None:
     """Score the stored volume metrics of later days with a stored model, and record what it flags."""
     tables = _open(spark, warehouse, database)
-    record_model_findings(tables, Detector.load(spark, model), _features(tables), first_day, as_of)
+    model_findings.record_model_findings(tables, Detector.load(spark, model), _features(tables), first_day, as_of)
+
+
+def retrain(
+    spark: SparkSession,
+    warehouse: str,
+    first_day: date,
+    as_of: datetime,
+    kind: str = "plane",
+    database: str | None = None,
+) -> None:
+    """Train and store a model on the days before the first day, and replace its findings from that day on."""
+    tables = _open(spark, warehouse, database)
+    model_findings.retrain(tables, _features(tables), first_day, as_of, kind)
 
 
 def query(spark: SparkSession, plan: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a data folder, and show its result or write it to a new folder."""
-    result = all_plans()[plan](spark, data)
+    _present(all_plans()[plan](spark, data), output)
+
+
+def _present(result: DataFrame, output: str | None) -> None:
     if output:
         write_files(result, output)
     else:
@@ -273,7 +331,10 @@ COMMANDS = (
     bootstrap,
     load_securities,
     load_regions,
+    load_external_dimensions,
+    validate_files,
     publish,
+    resend,
     load_files,
     land,
     land_validated,
@@ -290,7 +351,10 @@ COMMANDS = (
     apply_changes,
     rebuild,
     end_of_day,
+    cycle,
+    reported,
     train,
     score,
+    retrain,
     query,
 )

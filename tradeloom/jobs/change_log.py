@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import filing_day
-from tradeloom.operators.bitemporal import apply_changes
 from tradeloom.operators.corrections import ROLLING_CLOSES, rolling_close_changes, rolling_closes
 from tradeloom.operators.current_state import TRADE_STATE, live_trades, state_from_history, state_updates
-from tradeloom.operators.joins import with_keys
 from tradeloom.operators.prices import BAR_KEY
 from tradeloom.scratch import materialize
 from tradeloom.sources.tables import TableSpec
-from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
+from tradeloom.sources.warehouse import Warehouse
 
 # Partitioned by when a trade last changed: changes mostly concern recent trades, and so few partitions.
 CURRENT_TRADES = TableSpec(
@@ -20,13 +18,6 @@ CURRENT_TRADES = TableSpec(
 ROLLING_ROI = TableSpec("rolling_roi", ROLLING_CLOSES, "month", lambda: F.trunc("date", "month"))
 
 
-def amend_history(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply inserts, corrections and deletions to the transactions table. Doing it twice changes nothing."""
-    table, ids = warehouse.table(TRANSACTIONS), changes.select("transaction_id")
-    affected = materialize(with_keys(table.read(table.partitions_with(ids)), ids), "affected-history")
-    table.merge(materialize(apply_changes(affected, changes), "amended-history"), ids)
-
-
 def seed_current_trades(warehouse: Warehouse, history: DataFrame) -> None:
     """Start the table of current trades from a trade history."""
     warehouse.table(CURRENT_TRADES).replace(state_from_history(history))
@@ -35,6 +26,7 @@ def seed_current_trades(warehouse: Warehouse, history: DataFrame) -> None:
 def merge_current_trades(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge inserts, updates and deletes into the current trades. Stale and repeated changes do nothing."""
     table = warehouse.table(CURRENT_TRADES)
+    table.recover()
     updates = materialize(state_updates(table.read(), changes), "state-updates")
     table.merge(updates, updates.select("transaction_id"))
 
@@ -52,6 +44,7 @@ def store_rolling_roi(warehouse: Warehouse, trades: DataFrame) -> None:
 def correct_rolling_roi(warehouse: Warehouse, trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Carry a change log through what :func:`store_rolling_roi` stored, and return the rows it altered."""
     table = warehouse.table(ROLLING_ROI)
+    table.recover()
     altered = materialize(rolling_close_changes(table.read(), trades, changes), "altered-closes")
     table.merge(altered.where(F.col("action") != "removed"), altered.select(*BAR_KEY))
     return altered

@@ -1,47 +1,62 @@
-"""Rewriting the many small files of a landing folder as the typed transactions table."""
+"""Rewriting the many small files of a landing folder as a typed table, and loading that into the warehouse."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.dates import is_one_of
-from tradeloom.operators.parsing import type_trades
+from tradeloom.functions.dates import EPOCH
+from tradeloom.operators.parsing import identified, type_trades
+from tradeloom.scratch import materialize
 from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
-from tradeloom.sources.tables import Table
+from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
+from tradeloom.streaming.warehouse_load import append_new_trades
+
+LANDED_TRADES = replace(TRANSACTIONS, name="landed_trades")
 
 _log = logging.getLogger(__name__)
 
 
 class CompactionError(RuntimeError):
-    """The compacted table does not have the rows of the landing folder."""
+    """The typed rows are not those of the landing folder."""
 
 
-def compact(landing: LandingFolder, transactions: Table, since: date | None = None) -> None:
-    """Replace each landed day, or each from ``since`` on, in a ``TRANSACTIONS`` table, and check the counts.
+def compact(landing: LandingFolder, warehouse: Warehouse, since: date | None = None) -> list[date]:
+    """Replace each landed day, or each from ``since`` on, in the ``LANDED_TRADES`` table, and return those days.
 
-    The landing folder is left as it is, so running this again rewrites the same days with the same rows.
+    Nothing is replaced unless the row counts agree. The epoch, which the landing puts in place of an unreadable trade
+    time, becomes null again. The folder is left as it is, so running this again gives the same table.
     """
     if not Location(landing.spark, landing.path).exists():
         raise FileNotFoundError(f"There is no landing folder at {landing.path}.")
     landed = landing.read()
     if since:
         landed = landed.where(F.col("trade_date") >= since)
-    before = _rows_per_day(landed)
-    transactions.overwrite_partitions(type_trades(landed))
-    after = _rows_per_day(transactions.scan().where(is_one_of(F.col("trade_date"), before)))
-    if differing := sorted(str(day) for day, rows in before.items() if after.get(day) != rows):
-        raise CompactionError(f"Row counts differ after compaction on {', '.join(differing)}.")
-    _log.info("Compacted %d rows of %d days into %s", sum(before.values()), len(before), transactions.path)
+    typed = type_trades(landed).withColumn("transaction_date", F.nullif("transaction_date", F.lit(EPOCH)))
+    typed = materialize(typed.withColumn("trade_date", LANDED_TRADES.partition()), "compacted")
+    before, after = _rows_per_day(landed), _rows_per_day(typed)
+    if differing := sorted(str(day) for day in before | after if before.get(day) != after.get(day)):
+        raise CompactionError(f"Row counts would differ after compaction on {', '.join(differing)}.")
+    warehouse.table(LANDED_TRADES).overwrite_partitions(typed)
+    _log.info("Compacted %d rows of %d days", sum(before.values()), len(before))
+    return sorted(before)
+
+
+def load_landed(landing: LandingFolder, warehouse: Warehouse, since: date | None = None) -> None:
+    """Compact a landing folder, and add those of its trades to the transactions that are not there yet."""
+    days = compact(landing, warehouse, since)
+    append_new_trades(identified(warehouse.table(LANDED_TRADES).read(days)), warehouse)
 
 
-def describe_days(transactions: Table) -> DataFrame:
-    """Control figures for each day of a ``TRANSACTIONS`` table, and the number of files that hold it."""
+def describe_days(warehouse: Warehouse) -> DataFrame:
+    """Control figures for each day of the ``LANDED_TRADES`` table, and the number of files that hold it."""
     return (
-        transactions.scan()
+        warehouse.table(LANDED_TRADES)
+        .scan()
         .withColumn("file", F.col("_metadata.file_name"))
         .groupBy("trade_date")
         .agg(

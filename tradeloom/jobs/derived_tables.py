@@ -1,45 +1,61 @@
-"""The five tables derived from the trades: building them, and the end-of-day refresh."""
+"""The tables derived from the trades: building them, and refreshing the part that some trade days affect."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
 from tradeloom.functions.dates import day_literal, end_of, is_one_of, utc_day
 from tradeloom.jobs.versioned import Scope, record_runs, whole_table
-from tradeloom.operators.bitemporal import changed_between, known_as_of
+from tradeloom.operators.bitemporal import changed_between, is_valid_at, known_as_of
 from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
-from tradeloom.operators.joins import with_keys
-from tradeloom.operators.performance import performance_records
-from tradeloom.operators.prices import price_bars
+from tradeloom.operators.joins import lookup, with_keys
+from tradeloom.operators.performance import performance_records, rolling_records
+from tradeloom.operators.prices import BAR_KEY, daily_closes, price_bars
 from tradeloom.operators.revisions import Versioning
 from tradeloom.operators.summaries import transaction_summary
-from tradeloom.operators.volumes import volume_metrics
+from tradeloom.operators.volumes import METRIC_KEY, volume_metrics
+from tradeloom.schemas import VALID_PERIOD
 from tradeloom.scratch import materialize
 from tradeloom.session import run_together
 from tradeloom.sources.tables import TableSpec, distinct_days, latest_instant
 from tradeloom.sources.warehouse import (
     ANOMALIES,
+    CHANGED_FIGURES,
     HISTORICAL_PRICES,
     PERFORMANCE_METRICS,
     REFRESHES,
+    ROLLING_PERFORMANCE,
+    SEEN_DAYS,
     TRANSACTION_METRICS,
     TRANSACTION_SUMMARY,
     UNROUNDED_METRICS,
     Warehouse,
 )
 
+_VERSIONINGS = {
+    PERFORMANCE_METRICS: Versioning(["performance_id"]),
+    ANOMALIES: Versioning(["anomaly_id"]),
+    ROLLING_PERFORMANCE: Versioning(["security_id", "end_date"]),
+}
+_FROM_TRADES: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
+    PERFORMANCE_METRICS: lambda trades: performance_records(daily_closes(trades)),
+    ANOMALIES: lambda trades: anomaly_records(volume_metrics(trades), daily_closes(trades)),
+    ROLLING_PERFORMANCE: lambda trades: rolling_records(daily_closes(trades)),
+}
+# The daily figures that the versioned tables rest on.
+_BASES = {HISTORICAL_PRICES: (*BAR_KEY, "closing_price"), UNROUNDED_METRICS: (*METRIC_KEY, "average_trade_volume")}
+
 _log = logging.getLogger(__name__)
 
 
 def record_performance(warehouse: Warehouse, records: DataFrame, at: datetime, scope: Scope = whole_table) -> None:
     """Store ``performance_records`` as of an instant, adding versions only for figures that changed."""
-    results = records.withColumn("run_at", F.lit(at))
-    record_runs(warehouse.table(PERFORMANCE_METRICS), results, [at], Versioning(["performance_id"]), scope)
+    _record(warehouse, PERFORMANCE_METRICS, records, at, scope)
 
 
 def record_anomalies(
@@ -54,13 +70,36 @@ def record_anomalies(
     def own_findings(stored: DataFrame) -> DataFrame:
         return scope(stored.where(F.col("anomaly_type").isin(*types)))
 
-    results = records.withColumn("run_at", F.lit(at))
-    record_runs(warehouse.table(ANOMALIES), results, [at], Versioning(["anomaly_id"]), own_findings)
+    _record(warehouse, ANOMALIES, records, at, own_findings)
+
+
+def backfill_versions(warehouse: Warehouse, spec: TableSpec, history: DataFrame, runs: Sequence[datetime]) -> None:
+    """Start a versioned table with what a run at each of these instants would have recorded."""
+    if not warehouse.table(spec).read().isEmpty():
+        raise ValueError(f"{spec.name} already has versions.")
+    results = (_FROM_TRADES[spec](known_as_of(history, run)).withColumn("run_at", F.lit(run)) for run in runs)
+    record_runs(warehouse.table(spec), reduce(DataFrame.union, results), runs, _VERSIONINGS[spec])
+
+
+def reported_as_of(warehouse: Warehouse, known_at: datetime, valid_at: datetime) -> DataFrame:
+    """The performance figures and anomalies as they stood at ``known_at``, marking those valid at ``valid_at``."""
+    performance, anomalies = (
+        known_as_of(warehouse.table(spec).read(), known_at).withColumn("table_name", F.lit(spec.name))
+        for spec in (PERFORMANCE_METRICS, ANOMALIES)
+    )
+    return performance.unionByName(anomalies, allowMissingColumns=True).select(
+        F.lit(known_at).alias("known_at"),
+        *("table_name", "security_id", "region_id", "anomaly_type", *VALID_PERIOD),
+        *(F.col(name).cast("double") for name in ("roi", "volatility", "sharpe_ratio", "anomaly_score")),
+        is_valid_at(valid_at).alias("valid_then"),
+    )
 
 
 def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of: datetime) -> None:
     """Build all derived tables from the trades known at an instant."""
-    _standing_before(warehouse, as_of)
+    standing_before(warehouse, as_of)
+    if warehouse.table(SEEN_DAYS).exists():
+        warehouse.table(SEEN_DAYS).create()
     daily = _daily_rows(known_as_of(history, as_of), regions)
     closes, metrics = daily[HISTORICAL_PRICES], daily[UNROUNDED_METRICS]
     run_together(
@@ -68,6 +107,7 @@ def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of:
         *(partial(warehouse.table(spec).replace, rows) for spec, rows in daily.items()),
         lambda: record_performance(warehouse, performance_records(closes), as_of),
         lambda: record_anomalies(warehouse, anomaly_records(metrics, closes), as_of),
+        lambda: _record(warehouse, ROLLING_PERFORMANCE, rolling_records(closes), as_of, whole_table),
     )
     warehouse.table(REFRESHES).append_row(as_of=as_of)
     _log.info("Rebuilt the derived tables as of %s", as_of)
@@ -80,26 +120,49 @@ def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: Data
     the last complete run are computed again. A run counts as complete at its very end, so one that stopped
     can simply be repeated, and a business day that was missed is caught up with.
 
-    ``history`` must hold everything recorded up to the end of the day. Rows that are loaded afterwards with an
-    earlier system time alter the past, and take a :func:`rebuild`.
+    ``history`` must hold everything recorded up to the end of the day. For a warehouse's own transactions,
+    ``warehouse_cycle.close_business_day`` also finds rows that were loaded later than their system time says.
     """
     close = end_of(day)
-    standing = _standing_before(warehouse, close)
+    standing = standing_before(warehouse, close)
     if standing is None:
         raise ValueError("The derived tables have never been built; rebuild them first.")
-    changed = changed_between(history, standing, close).select("security_id", utc_day("transaction_date").alias("date"))
-    changed = materialize(changed.distinct(), "changed-days")
-    days, securities = distinct_days(changed, "date"), changed.select("security_id")
+    days = distinct_days(changed_between(history, standing, close), utc_day("transaction_date"))
+    refresh_days(warehouse, known_as_of(history, close), regions, days, close)
+    return days
+
+
+def refresh_days(
+    warehouse: Warehouse, trades: DataFrame, regions: DataFrame, days: Sequence[date], at: datetime
+) -> None:
+    """Compute some trade days anew, and then the versioned figures of each security from its first changed day on.
+
+    The figures that changed are noted before any day is replaced, so a repeated run still knows them.
+    """
+    notes = warehouse.table(CHANGED_FIGURES)
     if days:
-        _refresh_daily_tables(warehouse, known_as_of(history, close), regions, days)
+        _refresh_daily_tables(warehouse, trades, regions, days)
+    changed = notes.read()
+    if months := distinct_days(changed, F.trunc("date", "month")):
+        first_days = changed.groupBy("security_id").agg(F.min("date").alias("first_changed"))
+        first_days = materialize(first_days, "first-changed-days")
         run_together(
             warehouse.spark,
-            partial(_refresh_performance, warehouse, securities, days, close),
-            partial(_refresh_anomalies, warehouse, securities, days[0], close),
+            partial(_refresh_performance, warehouse, changed, months, at),
+            partial(_refresh_anomalies, warehouse, first_days, months[0], at),
+            partial(_refresh_rolling, warehouse, first_days, months[0], at),
         )
-    warehouse.table(REFRESHES).append_row(as_of=close)
-    _log.info("Refreshed the derived tables from %s to %s: %d trade days affected", standing, close, len(days))
-    return days
+        notes.create()
+    warehouse.table(REFRESHES).append_row(as_of=at)
+    _log.info("Refreshed the derived tables to %s: %d trade days affected", at, len(days))
+
+
+def standing_before(warehouse: Warehouse, instant: datetime) -> datetime | None:
+    """The instant of the last complete run. Recorded versions cannot be taken back, so it must not be later."""
+    standing = latest_instant(warehouse.table(REFRESHES).read(), "as_of")
+    if standing and standing > instant:
+        raise ValueError(f"The derived tables already stand as of {standing}, which is after {instant}.")
+    return standing
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -120,6 +183,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _record(warehouse: Warehouse, spec: TableSpec, records: DataFrame, at: datetime, scope: Scope) -> None:
+    record_runs(warehouse.table(spec), records.withColumn("run_at", F.lit(at)), [at], _VERSIONINGS[spec], scope)
+
+
 def _daily_rows(trades: DataFrame, regions: DataFrame) -> dict[TableSpec, DataFrame]:
     summary, bars, metrics = run_together(
         trades.sparkSession,
@@ -140,35 +207,49 @@ def _refresh_daily_tables(warehouse: Warehouse, trades: DataFrame, regions: Data
         emptied = set(days).difference(distinct_days(rows, spec.partition()))
         warehouse.table(spec).overwrite_partitions(rows, emptied)
 
+    def differing(spec: TableSpec) -> DataFrame:
+        both = daily[spec].select(*_BASES[spec]).union(warehouse.table(spec).read(days).select(*_BASES[spec]))
+        return both.groupBy(*both.columns).count().where("count = 1").select(*BAR_KEY)
+
     # A scan of the transactions table has its partition column, which spares reading the other days.
     trade_day = F.col("trade_date") if "trade_date" in trades.columns else utc_day("transaction_date")
     daily = _daily_rows(trades.where(is_one_of(trade_day, days)), regions)
+    warehouse.table(CHANGED_FIGURES).append(reduce(DataFrame.union, map(differing, _BASES)).distinct())
     run_together(warehouse.spark, *(partial(replace_days, spec, rows) for spec, rows in daily.items()))
 
 
-def _refresh_performance(warehouse: Warehouse, securities: DataFrame, days: Sequence[date], at: datetime) -> None:
-    months = {day.replace(day=1) for day in days}
+def _refresh_performance(warehouse: Warehouse, changed: DataFrame, months: Sequence[date], at: datetime) -> None:
+    def month_of(day: str) -> Column:
+        return F.trunc(day, "month").alias("month")
 
-    def affected(rows: DataFrame, day_column: str = "start_date") -> DataFrame:
-        return with_keys(rows.where(is_one_of(F.trunc(day_column, "month"), months)), securities)
+    def affected(rows: DataFrame, day: str = "start_date") -> DataFrame:
+        rows = rows.select("*", month_of(day)).where(is_one_of(F.col("month"), months))
+        return with_keys(rows, changed.select("security_id", month_of("date"))).drop("month")
 
     closes = affected(warehouse.table(HISTORICAL_PRICES).read(), "date")
     record_performance(warehouse, performance_records(closes), at, affected)
 
 
-def _refresh_anomalies(warehouse: Warehouse, securities: DataFrame, first_day: date, at: datetime) -> None:
-    # Baselines count observations, so for a rarely traded security they reach back any number of days.
-    metrics, closes = (
-        with_keys(warehouse.table(spec).read(), securities) for spec in (UNROUNDED_METRICS, HISTORICAL_PRICES)
-    )
-    since_change = F.col("date") >= day_literal(first_day)
-    records = anomaly_records(metrics, closes).where(since_change)
-    record_anomalies(warehouse, records, at, lambda stored: with_keys(stored.where(since_change), securities))
+def _refresh_anomalies(warehouse: Warehouse, first_days: DataFrame, earliest: date, at: datetime) -> None:
+    metrics, closes = (_whole_series(warehouse, spec, first_days) for spec in (UNROUNDED_METRICS, HISTORICAL_PRICES))
+    affected = _from_first_change(first_days, earliest, "date")
+    record_anomalies(warehouse, affected(anomaly_records(metrics, closes)), at, affected)
 
 
-def _standing_before(warehouse: Warehouse, instant: datetime) -> datetime | None:
-    """The instant of the last complete run. Recorded versions cannot be taken back, so it must not be later."""
-    standing = latest_instant(warehouse.table(REFRESHES).read(), "as_of")
-    if standing and standing > instant:
-        raise ValueError(f"The derived tables already stand as of {standing}, which is after {instant}.")
-    return standing
+def _refresh_rolling(warehouse: Warehouse, first_days: DataFrame, earliest: date, at: datetime) -> None:
+    records = rolling_records(_whole_series(warehouse, HISTORICAL_PRICES, first_days))
+    affected = _from_first_change(first_days, earliest, "end_date")
+    _record(warehouse, ROLLING_PERFORMANCE, affected(records), at, affected)
+
+
+def _whole_series(warehouse: Warehouse, spec: TableSpec, first_days: DataFrame) -> DataFrame:
+    """Windows count observations, so for a rarely traded security they reach back any number of days."""
+    return with_keys(warehouse.table(spec).read(), first_days.select("security_id"))
+
+
+def _from_first_change(first_days: DataFrame, earliest: date, day: str) -> Scope:
+    def affected(rows: DataFrame) -> DataFrame:
+        recent = lookup(rows.where(F.col(day) >= day_literal(earliest)), first_days, ["security_id"], "inner")
+        return recent.where(F.col(day) >= F.col("first_changed")).drop("first_changed")
+
+    return affected

@@ -11,7 +11,14 @@ from tradeloom.scratch import materialize
 from tradeloom.session import run_together
 from tradeloom.sources.files import Location
 from tradeloom.sources.tables import Table
-from tradeloom.sources.warehouse import REFRESH_TABLES, REGIONS, SECURITIES, WAREHOUSE_TABLES, Warehouse
+from tradeloom.sources.warehouse import (
+    FURTHER_TABLES,
+    REGIONS,
+    SECURITIES,
+    WAREHOUSE_TABLES,
+    ExternalWarehouse,
+    Warehouse,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -20,8 +27,7 @@ def bootstrap(warehouse: Warehouse, security_listings: DataFrame, region_listing
     """Set up a warehouse from nothing, or start it afresh. The first step that fails raises its error."""
     create_database(warehouse)
     create_tables(warehouse)
-    load_securities(warehouse, security_listings)
-    load_regions(warehouse, region_listings)
+    load_dimensions(warehouse, security_listings, region_listings)
     _log.info("Set up database %s at %s", warehouse.database, warehouse.root)
 
 
@@ -36,8 +42,8 @@ def create_database(warehouse: Warehouse) -> None:
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create the eight tables, typed and empty, in place of any earlier ones and of their refresh records."""
-    outdated = [spec for spec in REFRESH_TABLES if warehouse.table(spec).exists()]
+    """Create the eight tables, typed and empty, in place of any earlier ones and of what jobs kept beside them."""
+    outdated = [spec for spec in FURTHER_TABLES if warehouse.table(spec).exists()]
     run_together(warehouse.spark, *(warehouse.table(spec).create for spec in (*WAREHOUSE_TABLES, *outdated)))
 
 
@@ -55,12 +61,32 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (describe(warehouse.table(spec)) for spec in WAREHOUSE_TABLES))
 
 
-def load_securities(warehouse: Warehouse, listings: DataFrame) -> None:
+def load_dimensions(
+    warehouse: Warehouse | ExternalWarehouse, security_listings: DataFrame, region_listings: DataFrame
+) -> None:
+    """Replace both dimensions with full extracts, and touch no other table. A load that fails raises its error."""
+    load_securities(warehouse, security_listings)
+    load_regions(warehouse, region_listings)
+
+
+def dimension_entries(warehouse: Warehouse | ExternalWarehouse) -> DataFrame:
+    """The rows of both dimensions in one list."""
+    securities, regions = (
+        warehouse.table(spec)
+        .read()
+        .select(F.lit(spec.name), *spec.schema.names)
+        .toDF("table_name", "entry_id", "entry_name", *spec.schema.names[2:])
+        for spec in (SECURITIES, REGIONS)
+    )
+    return securities.unionByName(regions, allowMissingColumns=True)
+
+
+def load_securities(warehouse: Warehouse | ExternalWarehouse, listings: DataFrame) -> None:
     """Replace the securities with a full extract. Entries that stay the same keep their ids."""
     warehouse.table(SECURITIES).replace(securities_from(listings))
 
 
-def load_regions(warehouse: Warehouse, listings: DataFrame) -> None:
+def load_regions(warehouse: Warehouse | ExternalWarehouse, listings: DataFrame) -> None:
     """Replace the regions with a full extract. Entries that stay the same keep their ids."""
     warehouse.table(REGIONS).replace(regions_from(listings))
 

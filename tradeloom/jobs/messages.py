@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.deduplication import MESSAGE_POSITION, Feed, first_per_key, merge_feeds
+from tradeloom.operators.deduplication import MESSAGE_POSITION, Feed, merge_feeds
 from tradeloom.operators.parsing import message_trades, parse_file_lines, parse_json_messages, split_messages
 from tradeloom.operators.quality import rejected, with_reasons
 from tradeloom.operators.summaries import transaction_summary
@@ -20,10 +20,10 @@ _SUMMARY_INPUTS = ("transaction_date", "security_type", "region_id", "trade_volu
 
 def summarize_topic(warehouse: Warehouse, topic: Topic, regions: DataFrame) -> DataFrame:
     """Store and return the daily summary of a topic, counting each trade id once, as first recorded."""
-    key, order = ["transaction_id"], ["transaction_from", *MESSAGE_POSITION]
+    order = F.struct(F.isnull("transaction_from"), "transaction_from", *MESSAGE_POSITION)
     dated = message_trades(topic.read()).where(F.isnotnull("transaction_date"))
-    trades = first_per_key(dated.select(*key, *order, *_SUMMARY_INPUTS), key, order)
-    return warehouse.store(TRANSACTION_SUMMARY, transaction_summary(trades, regions))
+    trades = dated.groupBy("transaction_id").agg(F.min_by(F.struct(*_SUMMARY_INPUTS), order).alias("first"))
+    return warehouse.store(TRANSACTION_SUMMARY, transaction_summary(trades.select("first.*"), regions))
 
 
 def quarantine_topic(warehouse: Warehouse, topic: Topic) -> DataFrame:

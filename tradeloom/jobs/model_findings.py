@@ -1,6 +1,6 @@
 """Recording what a trained model flags in the anomalies table, beside the statistical findings."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +8,32 @@ from pyspark.sql import functions as F
 from tradeloom.jobs.derived_tables import record_anomalies
 from tradeloom.models.saved import Detector
 from tradeloom.operators.detectors import as_anomalies
+from tradeloom.sources.files import Location
 from tradeloom.sources.warehouse import Warehouse
 
 
 def record_model_findings(
     warehouse: Warehouse, detector: Detector, features: DataFrame, first_day: date, at: datetime
 ) -> None:
-    """Score the days from ``first_day`` on, and store the flagged rows as ``<kind>_outlier`` findings.
+    """Score the days from ``first_day`` on, and store the flagged rows under the detector's own anomaly type.
 
-    Earlier findings of that type on those days are closed if the detector no longer makes them.
+    They take the place of that type's earlier findings on those days. Those of other detectors never change.
     """
-    kind, scored_days = f"{detector.kind}_outlier", F.col("date") >= first_day
+    kind = "reconstruction_error" if detector.kind == "plane" else f"{detector.kind}_outlier"
+    scored_days = F.col("date") >= first_day
     flagged = detector.flag(features.where(scored_days)).where("flagged").withColumn("anomaly_type", F.lit(kind))
-    description = F.format_string("Volume metrics score %.3f against a threshold of %.3f", "score", "threshold")
-    record_anomalies(warehouse, as_anomalies(flagged, description), at, lambda rows: rows.where(scored_days), [kind])
+    wording = f"Volume metrics score %.3f against a threshold of %.3f in the run of {at.astimezone(UTC)}"
+    records = as_anomalies(flagged, F.format_string(wording, "score", "threshold"))
+    record_anomalies(warehouse, records, at, lambda rows: rows.where(scored_days), [kind])
+
+
+def retrain(warehouse: Warehouse, features: DataFrame, first_day: date, at: datetime, kind: str = "plane") -> None:
+    """Train a detector on the days before ``first_day``, save it in the warehouse, and record its later findings.
+
+    A repeated run scores with the detector that it saved the first time.
+    """
+    spark = warehouse.spark
+    path = f"{warehouse.root}/models/{kind}-before-{first_day}-at-{at.astimezone(UTC):%Y%m%dT%H%M%S}"
+    if not Location(spark, path).holds("_SUCCESS"):
+        Detector.train(features.where(F.col("date") < first_day), kind).save(spark, path, "replace")
+    record_model_findings(warehouse, Detector.load(spark, path), features, first_day, at)

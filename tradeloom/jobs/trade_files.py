@@ -1,44 +1,29 @@
-"""What is done with delivered trade files: publishing them to the topic, or loading them directly."""
+"""Checking delivered trade files, and loading them without going through the topic."""
 
-import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.conditions import is_true
-from tradeloom.operators.parsing import encode_file_lines, parse_file_lines
+from tradeloom.operators.joins import lookup
+from tradeloom.operators.parsing import parse_file_lines, split_file_lines
+from tradeloom.operators.quality import TRADE_SUITE, Check, failed_values
 from tradeloom.schemas import FLAG, TEXT, TRADES, schema
-from tradeloom.sources.topics import Topic
 from tradeloom.streaming.runner import Runner
 
 LOADED_LINES = schema(*schema(file_name=TEXT), *TRADES, malformed=FLAG)
 
-_log = logging.getLogger(__name__)
 
+def check_lines(lines: DataFrame, suite: Sequence[Check] = TRADE_SUITE) -> DataFrame:
+    """Run the suite on each file by itself, and list every failure with its line and its value."""
+    return failed_values(split_file_lines(lines), ["file_name"], ["line_no"], suite)
 
-@dataclass(frozen=True)
-class Delivery:
-    """How many messages reached the topic, how many could not, and those ``failures`` themselves."""
 
-    delivered: int
-    failed: int
-    failures: DataFrame
-
-
-def publish_lines(lines: DataFrame, topic: Topic) -> Delivery:
-    """Publish each line of ``read_trade_files`` as a keyless message.
-
-    A message larger than the topic accepts is reported as failed and does not hold up the others. Any other
-    failure raises.
-    """
-    messages = encode_file_lines(lines)
-    too_large = is_true(F.octet_length("msg_value") > F.lit(topic.max_message_bytes))
-    topic.publish(messages.where(~too_large))
-    delivered, failed = messages.select(F.count_if(~too_large), F.count_if(too_large)).first()
-    level = logging.ERROR if failed else logging.INFO
-    _log.log(level, "Topic %s: %d messages delivered, %d failed", topic.name, delivered, failed)
-    return Delivery(delivered, failed, messages.where(too_large))
+def file_verdicts(lines: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each file's number of ``failures`` from :func:`check_lines`, and whether it ``passed``."""
+    counts = failures.groupBy("file_name").agg(F.count("*").alias("failures"))
+    verdicts = lookup(lines.select("file_name").distinct(), counts, ["file_name"]).fillna(0, ["failures"])
+    return verdicts.withColumn("passed", F.col("failures") == 0)
 
 
 def load_lines(lines: DataFrame, table: str, checkpoint: str) -> DataFrame:

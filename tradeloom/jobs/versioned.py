@@ -75,6 +75,7 @@ def record_runs(
     only part of the table, ``scope`` selects that part, and versions outside it stay open. Runs before the
     last instant recorded there are skipped, so repeating a run adds nothing.
     """
+    table.recover()
     is_new, stored = not table.exists(), scope(table.read())
     recorded = None if is_new else latest_instant(stored, F.greatest(*SYSTEM_PERIOD))
     runs = sorted(run for run in set(runs) if recorded is None or run >= recorded)

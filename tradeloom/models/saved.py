@@ -16,6 +16,7 @@ from tradeloom.models.scoring import FLAGGED_SHARE, Model
 from tradeloom.operators.order_statistics import last_of_top_share
 from tradeloom.operators.volumes import METRIC_KEY
 from tradeloom.schemas import DATE, DOUBLE, FLAG, TEXT, schema
+from tradeloom.sources.files import Mode, write_files
 
 MODEL_KINDS = {
     "plane": PrincipalPlane,
@@ -63,9 +64,10 @@ class Detector:
             parameters["scaling"] = Scaling(**parameters["scaling"])
         return cls(stored["kind"], MODEL_KINDS[stored["kind"]](**parameters), stored["threshold"])
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the detector as JSON in a folder that does not exist yet."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
+    def save(self, spark: SparkSession, path: str, mode: Mode = "create") -> None:
+        """Store the detector as JSON in a folder, by default one that does not exist yet."""
+        text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("value"))
+        write_files(text, path, mode, file_format="text")
 
     def flag(self, features: DataFrame) -> DataFrame:
         """Each row's key, its ``score``, the ``threshold`` and whether it is ``flagged``."""

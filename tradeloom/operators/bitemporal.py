@@ -89,21 +89,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, key: str = "transactio
     """
     changes = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
     timeline = materialize(_timeline(history, changes, key, takes_effect=~F.col("stored")), "timeline")
-    return without_deletions(_close_and_add(history, changes, timeline, key))
-
-
-def trace_changes(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """:func:`apply_changes` for a log that is not complete yet, keeping what later changes are placed against.
-
-    The result also has ``change_id`` and ``change_type``, null for stored rows, and a row for each deletion.
-    """
-    changes = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
-    return _close_and_add(history, changes, _timeline(history, changes, key, takes_effect=~F.col("stored")), key)
-
-
-def without_deletions(traced: DataFrame) -> DataFrame:
-    """The plain history within a result of :func:`trace_changes`."""
-    return traced.where(~F.col("change_type").eqNullSafe("delete")).drop("change_id", "change_type")
+    return _close_and_add(history, changes, timeline, key)
 
 
 def apply_updates(history: DataFrame, changes: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -156,7 +142,8 @@ def _close_and_add(history: DataFrame, changes: DataFrame, timeline: DataFrame,
     added = lookup(timeline.where(~F.col("stored")), winners, [key, "transaction_from"]).select(
         key, "transaction_from", F.col("next_start").alias("transaction_to"), *fields_of("change", details)
     )
-    return _close_superseded(history, timeline, key).unionByName(added, allowMissingColumns=True)
+    added = added.where(F.col("change_type") != "delete").select(*history.columns)
+    return _close_superseded(history, timeline, key).union(added)
 
 
 def _close_superseded(history: DataFrame, timeline: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,8 @@ from tradeloom.schemas import AMOUNT, TIME, TRADE_COLUMNS, TRADES
 
 _PARSERS = {AMOUNT: parse_amount, TIME: parse_time}
 _TYPED_COLUMNS = {field.name: _PARSERS[field.dataType] for field in TRADES if field.dataType in _PARSERS}
+_AMOUNT_COLUMNS = [field.name for field in TRADES if field.dataType == AMOUNT]
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -42,13 +44,18 @@ def message_trades(messages: DataFrame) -> DataFrame:
     return type_trades(identified(split_messages(messages)))
 
 
+def split_file_lines(lines: DataFrame) -> DataFrame:
+    """Add all ``fields`` of each CSV line, and the 13 trade columns as text or null. Blank lines are skipped."""
+    line = F.col("line_text")
+    return _name_fields(_computed_once(lines.where(~is_blank(line)), "fields", split_csv(line)))
+
+
 def parse_file_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by a typed trade and a ``malformed`` mark. Blank lines are skipped.
 
     A line is malformed if it does not have exactly 13 fields, or holds an invalid time or amount.
     """
-    line = F.col("line_text")
-    texts = _name_fields(_computed_once(lines.where(~is_blank(line)), "fields", split_csv(line)))
+    texts = split_file_lines(lines)
     malformed = F.size("fields") != len(TRADE_COLUMNS)
     for name in _TYPED_COLUMNS:
         malformed |= F.isnull(name) & _field(name).isNotNull()
@@ -71,19 +78,23 @@ def parse_json_messages(messages: DataFrame) -> DataFrame:
         name: F.when(~F.col("corrupt"), F.try_variant_get("document", f"$[0].{name}", "string"))
         for name in TRADE_COLUMNS
     }
+    # Even a variant holds a number of over 38 digits as a double. Such a number is read again, in quotes.
+    quoted = F.try_parse_json(F.regexp_replace(text, _JSON_STRING_OR_NUMBER, '"$1$2"'))
+    for name in _AMOUNT_COLUMNS:
+        inexact = F.schema_of_variant(F.try_variant_get("document", f"$[0].{name}", "variant")) == "DOUBLE"
+        spelled_anew = members[name].isNotNull() & (inexact | members[name].contains("E"))
+        members[name] = F.when(spelled_anew, F.try_variant_get(quoted, f"$.{name}", "string")).otherwise(members[name])
     parsed = _computed_once(messages, "document", wrapped).withColumn("corrupt", ~is_true(sound))
     return type_trades(parsed.withColumns(members)).drop("document")
 
 
 def encode_file_lines(lines: DataFrame) -> DataFrame:
-    """One keyless message per line, holding the line's fields joined by commas.
+    """Replace ``line_text`` by a keyless message that holds the line's fields joined by commas.
 
     Quotes are kept only where a field holds a comma or a quote, so that no record changes its meaning.
     """
-    return lines.select(
-        F.lit(None).cast("binary").alias("msg_key"),
-        minimal_quoting(F.col("line_text")).cast("binary").alias("msg_value"),
-    )
+    message = {"msg_key": F.lit(None).cast("binary"), "msg_value": minimal_quoting(F.col("line_text")).cast("binary")}
+    return lines.withColumns(message).drop("line_text")
 
 
 def _field(name: str) -> Column:

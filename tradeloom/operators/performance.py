@@ -147,6 +147,26 @@ def rolling_volatility(closes: DataFrame, length: int = 7) -> DataFrame:
     )
 
 
+def rolling_records(closes: DataFrame, length: int = 7) -> DataFrame:
+    """ROI and volatility of every full window of ``length`` returns, valid over the days it covers.
+
+    ``closes_digest`` identifies the window's closes.
+    """
+    history = _history()
+    returns, window = history.rowsBetween(1 - length, 0), history.rowsBetween(-length, 0)
+    volatility = F.when(F.count("daily_return").over(returns) == length, F.stddev_samp("daily_return").over(returns))
+    spelled_closes = F.collect_list(F.concat_ws("=", "date", "closing_price")).over(window)
+    windows = daily_returns(closes).select(
+        "security_id",
+        F.lag("date", length).over(history).alias("start_date"),
+        F.col("date").alias("end_date"),
+        _change(history, length).alias("roi"),
+        volatility.alias("volatility"),
+        F.sha2(F.array_join(spelled_closes, ","), 256).alias("closes_digest"),
+    )
+    return valid_over_days(windows.where(F.isnotnull("start_date")), "start_date", "end_date")
+
+
 def cumulative_performance(closes: DataFrame) -> DataFrame:
     """ROI since the first close and fall from the peak, on every calendar day up to the last close.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import names_where
 from tradeloom.functions.text import is_blank, is_uuid, parse_amount, parse_time
+from tradeloom.operators.joins import lookup
+from tradeloom.scratch import materialize
 
 TRADE_SIDES = ("buy", "sell")
 
@@ -84,6 +86,28 @@ def run_suite(rows: DataFrame, suite: Sequence[Check] = TRADE_SUITE, by: Sequenc
     )
 
 
+def failed_values(
+    rows: DataFrame, by: Sequence[str], place: Sequence[str], suite: Sequence[Check] = TRADE_SUITE
+) -> DataFrame:
+    """One row for each check that a row fails, with the row's ``place`` and its ``bad_value``.
+
+    Each group of ``by`` is checked on its own, also for uniqueness. ``checked`` and ``failed`` are its counts.
+    """
+    checks = [check for check in suite if not isinstance(check, Exists)]
+    rows = materialize(rows.select(*by, *place, *dict.fromkeys(check.column for check in checks)), "checked-values")
+    entries = []
+    for number, check in enumerate(checks):
+        if isinstance(check, Unique):
+            repeated = rows.where(F.isnotnull(check.column)).groupBy(*by, check.column).count().where("count > 1")
+            rows = lookup(rows, repeated.withColumnRenamed("count", f"copies_{number}"), [*by, check.column])
+        fails = F.isnotnull(f"copies_{number}") if isinstance(check, Unique) else check.fails()
+        names = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
+        entries.append(F.struct(*names, F.col(check.column).alias("bad_value"), fails.alias("fails")))
+    outcomes, key = rows.select(*by, *place, F.inline(F.array(*entries))), [*by, "check_name", "column_name"]
+    counts = outcomes.groupBy(*key).agg(F.count("bad_value").alias("checked"), F.count_if("fails").alias("failed"))
+    return lookup(outcomes.where("fails").drop("fails"), counts, key)
+
+
 def with_reasons(messages: DataFrame) -> DataFrame:
     """Add to split messages all ``reasons`` to reject them, which is empty for a sound message."""
     missing_id = is_blank(F.col("transaction_id"))

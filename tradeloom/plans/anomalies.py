@@ -1,13 +1,15 @@
 """Unusual volumes and prices among the current trades, found by statistics and by models."""
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import end_of
-from tradeloom.jobs.model_findings import record_model_findings
+from tradeloom.jobs import derived_tables
+from tradeloom.jobs.model_findings import record_model_findings, retrain
 from tradeloom.models.autoencoder import Autoencoder
 from tradeloom.models.features import volume_features
 from tradeloom.models.isolation_forest import IsolationForest
@@ -25,6 +27,11 @@ from tradeloom.sources.files import no_rows
 from tradeloom.sources.warehouse import ANOMALIES, Warehouse
 
 SCORING_FROM = date(2025, 3, 1)
+# The first day that each run scores, and the time of the run.
+RETRAINING_RUNS = (
+    (date(2025, 2, 1), datetime(2025, 3, 16, tzinfo=UTC)),
+    (SCORING_FROM, datetime(2025, 3, 17, tzinfo=UTC)),
+)
 
 
 def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +114,20 @@ def record_model_anomalies(spark: SparkSession, data_dir: str, first_day: date =
     return warehouse.table(ANOMALIES).read()
 
 
+def retrain_anomaly_model(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[date, datetime]] = RETRAINING_RUNS
+) -> DataFrame:
+    """The anomalies table after the model has been trained, and later retrained on more days, beside the statistics."""
+    trades, warehouse = DataFolder(spark, data_dir).current_trades(), Warehouse.in_scratch(spark)
+    metrics = materialize(volume_metrics(trades), "metrics")
+    records = detectors.anomaly_records(metrics, prices.daily_closes(trades))
+    derived_tables.record_anomalies(warehouse, records, end_of(BUSINESS_DAY))
+    for first_day, at in runs:
+        with suppress(TooFewRows):
+            retrain(warehouse, volume_features(metrics), first_day, at)
+    return warehouse.table(ANOMALIES).read().withColumn("anomaly_score", F.col("anomaly_score").cast("double"))
+
+
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_metrics(DataFolder(spark, data_dir).current_trades())
 

@@ -30,6 +30,16 @@ def change(value: str, base: str) -> str:
     return f"(({value} - {base})::DOUBLE / nullif({base}, 0)::DOUBLE)"
 
 
+def as_stored(number: str) -> str:
+    """A figure as it comes back from a table."""
+    return f"try_cast({number}::VARCHAR AS DECIMAL(20,5))::DOUBLE"
+
+
+def over_trades(rows: str, query: str) -> str:
+    """A query with other rows in place of the trades."""
+    return f"(WITH other_trades AS ({rows}) FROM (WITH trades AS (FROM other_trades) FROM ({query})))"
+
+
 def as_time(text: str) -> str:
     """A strictly spelled UTC time, or null."""
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
@@ -73,6 +83,13 @@ split_lines AS (
 typed_lines AS (SELECT file_name, line_no, {TYPED_FIELDS} FROM split_lines)
 """
 
+LINE_MESSAGES = f"""{FILE_LINES},
+line_messages AS (
+    SELECT file_name, line_no, array_to_string(list_transform(fields, lambda field:
+        if(regexp_matches(field, '[,"]'), '"' || replace(field, '"', '""') || '"', field)), ',') AS msg_value
+    FROM line_fields)
+"""
+
 CURRENT = f"""
 current_trades AS (
     SELECT trades.*, {day("transaction_date")} AS date, region_name

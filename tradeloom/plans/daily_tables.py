@@ -1,8 +1,9 @@
 """The warehouse's derived tables, each built from the current trades, and their end-of-day refresh."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import end_of, start_of
 from tradeloom.jobs import derived_tables
@@ -12,9 +13,17 @@ from tradeloom.operators.detectors import anomaly_records
 from tradeloom.operators.performance import performance_records
 from tradeloom.operators.prices import daily_closes, price_bars
 from tradeloom.operators.volumes import volume_metrics
+from tradeloom.schemas import REGIONS
 from tradeloom.scratch import materialize
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.warehouse import HISTORICAL_PRICES, TRANSACTION_METRICS, TRANSACTION_SUMMARY, Warehouse
+from tradeloom.sources.files import no_rows
+from tradeloom.sources.warehouse import (
+    HISTORICAL_PRICES,
+    ROLLING_PERFORMANCE,
+    TRANSACTION_METRICS,
+    TRANSACTION_SUMMARY,
+    Warehouse,
+)
 
 BUSINESS_DAY = date(2025, 3, 14)
 
@@ -62,3 +71,14 @@ def end_of_day_refresh(spark: SparkSession, data_dir: str, day: date = BUSINESS_
     derived_tables.rebuild(warehouse, history, regions, start_of(day))
     derived_tables.refresh_business_day(warehouse, history, regions, day)
     return derived_tables.control_totals(warehouse)
+
+
+def store_rolling_performance(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
+    """The stored versions of rolling ROI and volatility after three end-of-day runs, the last of them for ``day``."""
+    history, regions = DataFolder(spark, data_dir).table("trades"), no_rows(spark, REGIONS)
+    warehouse, day_before = Warehouse.in_scratch(spark), day - timedelta(days=1)
+    derived_tables.rebuild(warehouse, history, regions, start_of(day_before))
+    for business_day in (day_before, day):
+        derived_tables.refresh_business_day(warehouse, history, regions, business_day)
+    versions = warehouse.table(ROLLING_PERFORMANCE).read().drop("closes_digest")
+    return versions.withColumns({name: F.col(name).cast("double") for name in ("roi", "volatility")})

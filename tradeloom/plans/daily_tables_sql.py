@@ -1,7 +1,17 @@
 """What the plans of ``daily_tables`` return, in DuckDB SQL. Ids and descriptions are left out."""
 
 from tradeloom.plans.anomalies_sql import FINDINGS
-from tradeloom.plans.common_sql import CLOSES, CURRENT, closes_of, day, known_at, midnight, volumes_of
+from tradeloom.plans.common_sql import (
+    CLOSES,
+    CURRENT,
+    as_stored,
+    change,
+    closes_of,
+    day,
+    known_at,
+    midnight,
+    volumes_of,
+)
 from tradeloom.plans.performance_sql import periods_of
 
 _END_OF_DAY = "TIMESTAMPTZ '2025-03-15 00:00:00+00'"
@@ -57,3 +67,23 @@ stored AS (
 SELECT table_name, date, count(*) AS row_count, sum(figure)::DECIMAL(30,5) AS control_total
 FROM stored GROUP BY ALL
 """
+
+_NIGHTS = f"[{_END_OF_DAY} - INTERVAL 48 HOURS, {_END_OF_DAY} - INTERVAL 24 HOURS, {_END_OF_DAY}]"
+
+STORE_ROLLING_PERFORMANCE = f"""
+WITH seen AS (
+    SELECT *, {day("transaction_date")} AS date FROM (SELECT *, unnest([1, 2, 3]) AS run FROM trades)
+    WHERE {known_at(f"{_NIGHTS}[run]")}),
+windows AS (
+    SELECT security_id, run, list(date) OVER w AS days, list(closing_price) OVER w AS prices
+    FROM ({closes_of("seen", "run")}) WINDOW w AS (PARTITION BY security_id, run ORDER BY date ROWS 7 PRECEDING)),
+streaks AS (
+    SELECT *, run - row_number() OVER (PARTITION BY security_id, days, prices ORDER BY run) AS streak,
+           [{change("prices[i + 1]", "prices[i]")} FOR i IN range(1, 8)] AS steps
+    FROM windows WHERE len(days) = 8)
+SELECT security_id, days[1] AS start_date, days[8] AS end_date, {as_stored(change("prices[8]", "prices[1]"))} AS roi,
+       {as_stored("if(list_count(steps) = 7, list_stddev_samp(steps), NULL)")} AS volatility,
+       {midnight("days[1]")} AS valid_from, {midnight("days[8] + 1")} AS valid_to,
+       {_NIGHTS}[min(run)] AS transaction_from, {_NIGHTS}[max(run) + 1] AS transaction_to
+FROM streaks GROUP BY security_id, days, prices, steps, streak
+"""

@@ -10,7 +10,7 @@ from tradeloom.operators.dimensions import in_regions, with_securities
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.tables import TableSpec
-from tradeloom.sources.warehouse import REGIONS, SECURITIES, Warehouse
+from tradeloom.sources.warehouse import REGIONS, SECURITIES, ExternalWarehouse, Warehouse
 
 CHOSEN_REGIONS = ("Midlora", "Eastern Reach", "Île-Dorane")
 
@@ -39,6 +39,16 @@ def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(REGIONS).read()
 
 
+def load_external_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dimensions of an external warehouse, here of ORC files, after a refresh through its connector."""
+    data = DataFolder(spark, data_dir)
+    warehouse = ExternalWarehouse(spark, "orc", {"path": scratch_folder(spark, "external") + "/{table}"})
+    for dimension in (SECURITIES, REGIONS):
+        warehouse.table(dimension).append(data.table(dimension.name))
+    jobs.load_dimensions(warehouse, data.table("security_listings"), data.table("region_listings"))
+    return jobs.dimension_entries(warehouse)
+
+
 def upsert_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities dimension after the next extract has been merged in, and what happened to each row."""
     data = DataFolder(spark, data_dir)

@@ -4,6 +4,11 @@ SECURITY_ENTRIES = "SELECT DISTINCT * FROM security_listings"
 
 REGION_ENTRIES = "SELECT DISTINCT * FROM region_listings"
 
+DIMENSION_ENTRIES = f"""
+SELECT 'securities' AS table_name, * RENAME (security_name AS entry_name) FROM ({SECURITY_ENTRIES})
+UNION ALL BY NAME SELECT 'regions' AS table_name, * RENAME (region_name AS entry_name) FROM ({REGION_ENTRIES})
+"""
+
 BOOTSTRAP_WAREHOUSE = f"""
 SELECT * FROM (VALUES
     ('securities', 4, (SELECT count(*) FROM ({SECURITY_ENTRIES}))),

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.jobs import change_log, versioned
+from tradeloom.jobs import change_log, derived_tables, versioned
+from tradeloom.jobs.trade_history import TradeHistory
 from tradeloom.operators import bitemporal, history_audit, summaries
 from tradeloom.schemas import VALID_PERIOD
+from tradeloom.session import run_together
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
+from tradeloom.sources.warehouse import ANOMALIES, PERFORMANCE_METRICS, TRANSACTIONS, Warehouse
 
 VALID_AT = datetime(2025, 2, 12, 21, tzinfo=UTC)
 KNOWN_AT = datetime(2025, 2, 15, tzinfo=UTC)
 RUNS = tuple(datetime(2025, month, day, tzinfo=UTC) for month in (2, 3) for day in (1, 15))
+ASKED_AT = (datetime(2025, 2, 20, 12, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
 
 def bitemporal_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +41,11 @@ def bitemporal_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amend_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trades, apply the whole change log to the days it touches, and return the table."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse.in_scratch(spark)
-    warehouse.table(TRANSACTIONS).replace(data.table("trades"))
-    change_log.amend_history(warehouse, data.table("trade_changes"))
-    return warehouse.table(TRANSACTIONS).read()
+    """Store the trades, take in the whole change log without rewriting them, and return the history."""
+    data, history = DataFolder(spark, data_dir), TradeHistory(Warehouse.in_scratch(spark))
+    history.warehouse.table(TRANSACTIONS).replace(data.table("trades"))
+    history.amend(data.table("trade_changes"))
+    return history.read()
 
 
 def valid_as_of(spark: SparkSession, data_dir: str, instant: datetime = VALID_AT) -> DataFrame:
@@ -102,3 +106,14 @@ def anomaly_history(spark: SparkSession, data_dir: str, runs: Sequence[datetime]
     warehouse = Warehouse.in_scratch(spark)
     versioned.record_anomaly_history(warehouse, DataFolder(spark, data_dir).table("trades"), runs)
     return warehouse.table(versioned.ANOMALY_HISTORY).read().drop(*VALID_PERIOD, "latest_score")
+
+
+def derived_tables_as_of(
+    spark: SparkSession, data_dir: str, instants: Sequence[datetime] = ASKED_AT, valid_at: datetime = VALID_AT
+) -> DataFrame:
+    """The performance figures and anomalies as they had been reported at past instants, from their stored versions."""
+    history, warehouse = DataFolder(spark, data_dir).table("trades"), Warehouse.in_scratch(spark)
+    backfill = partial(derived_tables.backfill_versions, warehouse, history=history, runs=RUNS[1:])
+    run_together(spark, partial(backfill, PERFORMANCE_METRICS), partial(backfill, ANOMALIES))
+    answers = (derived_tables.reported_as_of(warehouse, known_at, valid_at) for known_at in instants)
+    return reduce(DataFrame.union, answers)

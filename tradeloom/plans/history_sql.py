@@ -1,6 +1,7 @@
 """What the plans of ``history`` return, in DuckDB SQL."""
 
-from tradeloom.plans.common_sql import change, closes_of, day, known_at, volumes_of, zscores_of
+from tradeloom.plans.common_sql import as_stored, change, closes_of, day, known_at, over_trades, volumes_of, zscores_of
+from tradeloom.plans.daily_tables_sql import ANOMALY_FIGURES, PERFORMANCE_FIGURES
 from tradeloom.plans.performance_sql import periods_of
 from tradeloom.schemas import TRADE_FACTS
 
@@ -188,3 +189,17 @@ SELECT security_id, region_id, date, {_RUNS}[min(run)] AS transaction_from,
             WHEN max(run) < 4 THEN 'withdrawn' END AS end_reason
 FROM versions GROUP BY security_id, region_id, date, version
 """
+
+
+def _reported(run: str, asked: str) -> str:
+    known = f"SELECT * REPLACE (NULL::TIMESTAMPTZ AS transaction_to) FROM trades WHERE {known_at(_instant(run))}"
+    figures = ", ".join(f"{as_stored(name)} AS {name}" for name in ("roi", "volatility", "sharpe_ratio", "anomaly_score"))
+    return f"""
+    SELECT {_instant(asked)} AS known_at, table_name, security_id, region_id, anomaly_type, valid_from, valid_to,
+           {figures}, {_valid_at(_instant("02-12 21"))} AS valid_then
+    FROM (
+        SELECT 'performance_metrics' AS table_name, * FROM {over_trades(known, PERFORMANCE_FIGURES)}
+        UNION ALL BY NAME SELECT 'anomalies' AS table_name, * FROM {over_trades(known, ANOMALY_FIGURES)})"""
+
+
+DERIVED_TABLES_AS_OF = f"{_reported('02-15 00', '02-20 12')} UNION ALL {_reported('03-01 00', '03-01 00')}"

@@ -1,11 +1,13 @@
 """Getting trades in: from the topic to folders, tables and the console, and across feeds."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import parse_time
+from tradeloom.jobs.deliveries import Deliveries
 from tradeloom.jobs.messages import merge_trade_feeds, summarize_topic
 from tradeloom.operators.deduplication import MESSAGE_POSITION
 from tradeloom.operators.parsing import message_trades, parse_json_messages
@@ -14,7 +16,7 @@ from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.files import read_output
 from tradeloom.sources.landing import LandingFolder
-from tradeloom.sources.topics import PROVIDER_TOPIC
+from tradeloom.sources.topics import PROVIDER_TOPIC, FolderTopic
 from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
 from tradeloom.streaming import landing
 from tradeloom.streaming.runner import Runner, await_all
@@ -22,6 +24,7 @@ from tradeloom.streaming.validation import ValidatedLanding
 from tradeloom.streaming.warehouse_load import start_warehouse_load
 
 SUBSCRIBED_AT = datetime(2025, 3, 20, tzinfo=UTC)
+RISING_LIMITS = (256, 1024, None)
 
 
 def topic_to_partitioned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +52,9 @@ def topic_to_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trade topic, typed and without repeats, into an empty transactions table, and return it."""
-    topic, transactions = DataFolder(spark, data_dir).topic(), Warehouse.in_scratch(spark).table(TRANSACTIONS)
-    start_warehouse_load(topic, transactions, Runner.in_scratch(spark)).awaitTermination()
-    return transactions.read()
+    topic, warehouse = DataFolder(spark, data_dir).topic(), Warehouse.in_scratch(spark)
+    start_warehouse_load(topic, warehouse, Runner.in_scratch(spark)).awaitTermination()
+    return warehouse.table(TRANSACTIONS).read()
 
 
 def topic_to_console(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
@@ -84,3 +87,16 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_trade_feeds(
         Warehouse.in_scratch(spark), data.topic(), data.table("trade_file_lines"), data.topic(PROVIDER_TOPIC)
     )
+
+
+def resend_failed_deliveries(
+    spark: SparkSession, data_dir: str, limits: Sequence[int | None] = RISING_LIMITS
+) -> DataFrame:
+    """Publish the delivered lines, resend the refused ones as the topic's size limit rises, and trace each line."""
+    lines, path = DataFolder(spark, data_dir).table("trade_file_lines"), scratch_folder(spark, "topic")
+    first, *later = (FolderTopic(spark, path, max_message_bytes=limit) for limit in limits)
+    deliveries = Deliveries(spark, scratch_folder(spark, "deliveries"))
+    deliveries.publish(lines, first)
+    for topic in later:
+        deliveries.resend(topic)
+    return deliveries.trace(lines, first)

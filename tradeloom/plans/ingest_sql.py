@@ -2,6 +2,7 @@
 
 from tradeloom.plans.common_sql import (
     FILE_LINES,
+    LINE_MESSAGES,
     MESSAGES,
     TRADE_FIELDS,
     TYPED_FIELDS,
@@ -92,3 +93,14 @@ FROM feeds WHERE trim(transaction_id, ' ') <> ''
 WINDOW version AS (PARTITION BY transaction_id, transaction_from)
 QUALIFY row_number() OVER (version ORDER BY precedence, partition_id, msg_offset, file_name, line_no) = 1
 """
+
+RESEND_FAILED_DELIVERIES = f"""
+WITH {LINE_MESSAGES}
+SELECT file_name, line_no, strlen(msg_value) AS value_bytes,
+       (value_bytes > 256)::INT + (value_bytes > 1024)::INT AS failed_attempts,
+       if(failed_attempts > 0, msg_value, NULL) AS failed_value,
+       'The value has ' || value_bytes || ' bytes, but the topic accepts ' || [256, 1024][failed_attempts] || '.'
+           AS last_error,
+       count(*) OVER (PARTITION BY msg_value) AS topic_copies
+FROM line_messages
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.jobs.messages import quarantine_topic
+from tradeloom.jobs.trade_files import check_lines
 from tradeloom.operators import deduplication, integrity
 from tradeloom.operators.detectors import anomaly_records
 from tradeloom.operators.parsing import message_trades, split_messages
@@ -23,6 +24,11 @@ def validate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_suite(split_messages(DataFolder(spark, data_dir).topic().read()))
 
 
+def validate_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed check in the delivered files, with its line and value, before anything is published."""
+    return check_lines(DataFolder(spark, data_dir).table("trade_file_lines"))
+
+
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty trade message with its raw value and reasons, so that it can be repaired and replayed."""
     return quarantine_topic(Warehouse.in_scratch(spark), DataFolder(spark, data_dir).topic())

@@ -1,6 +1,15 @@
 """What the plans of ``quality`` return, in DuckDB SQL."""
 
-from tradeloom.plans.common_sql import CURRENT, MESSAGES, TRADE_FIELDS, UUID_PATTERN, as_amount, as_time, day
+from tradeloom.plans.common_sql import (
+    CURRENT,
+    FILE_LINES,
+    MESSAGES,
+    TRADE_FIELDS,
+    UUID_PATTERN,
+    as_amount,
+    as_time,
+    day,
+)
 from tradeloom.plans.daily_tables_sql import ANOMALY_FIGURES, PERFORMANCE_FIGURES
 from tradeloom.schemas import TRADE_FACTS
 
@@ -32,6 +41,23 @@ FROM (
     FROM suite LEFT JOIN results USING (check_name, column_name) GROUP BY ALL)
 """
 
+VALIDATE_TRADE_FILES = f"""
+WITH {FILE_LINES},
+results AS (
+    SELECT file_name, line_no, 'uuid' AS check_name, 'transaction_id' AS column_name, transaction_id AS bad_value,
+           regexp_full_match(transaction_id, '{UUID_PATTERN}') AS passed FROM split_lines
+    UNION ALL SELECT file_name, line_no, 'unique', 'transaction_id', transaction_id,
+           count(*) OVER (PARTITION BY file_name, transaction_id) = 1 FROM split_lines
+    UNION ALL SELECT file_name, line_no, 'datetime', 'transaction_date', transaction_date,
+           {as_time("transaction_date")} IS NOT NULL FROM split_lines
+    UNION ALL SELECT file_name, line_no, 'decimal', 'trade_value', trade_value,
+           {as_amount("trade_value")} IS NOT NULL FROM split_lines
+    UNION ALL SELECT file_name, line_no, 'in_set', 'trade_type', trade_type,
+           trade_type IN ('buy', 'sell') FROM split_lines)
+SELECT * EXCLUDE (passed), count(*) OVER w AS checked, count(*) FILTER (NOT passed) OVER w AS failed
+FROM results WHERE bad_value IS NOT NULL WINDOW w AS (PARTITION BY file_name, check_name) QUALIFY NOT passed
+"""
+
 QUARANTINE_MESSAGES = f"""
 WITH {MESSAGES}
 SELECT partition_id, msg_offset, concat_ws(',',

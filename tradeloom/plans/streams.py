@@ -5,18 +5,20 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.operators.bitemporal import current, without_deletions
+from tradeloom.jobs.trade_history import TradeHistory
+from tradeloom.operators.bitemporal import current
 from tradeloom.schemas import TRADES
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.files import read_output
 from tradeloom.sources.tables import Table
+from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming import followers
 from tradeloom.streaming.daily_cutoff import DailyCutoff
 from tradeloom.streaming.deduplication import FRESH_MESSAGES
 from tradeloom.streaming.enrichment import VOLUME_ALERTS, Enrichment
 from tradeloom.streaming.lag_alerts import LagAlerts
-from tradeloom.streaming.live_tables import LIVE_BARS, LIVE_HISTORY, LIVE_SUMMARY
+from tradeloom.streaming.live_tables import LIVE_BARS, LIVE_SUMMARY
 from tradeloom.streaming.runner import Runner
 from tradeloom.streaming.validation import StreamValidation
 
@@ -84,7 +86,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bitemporal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade history after a stream of inserts, corrections and deletions has been merged into it."""
     output = _drain(spark, followers.history, [DataFolder(spark, data_dir)])
-    return without_deletions(Table(spark, output, LIVE_HISTORY).read())
+    return TradeHistory(Warehouse(spark, output)).read()
 
 
 def _drain(

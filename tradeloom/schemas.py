@@ -96,6 +96,16 @@ PERFORMANCE_METRICS = schema(
     **VALID_PERIOD,
     **SYSTEM_PERIOD,
 )
+ROLLING_PERFORMANCE = schema(
+    security_id=TEXT,
+    start_date=DATE,
+    end_date=DATE,
+    roi=AMOUNT,
+    volatility=AMOUNT,
+    **VALID_PERIOD,
+    **SYSTEM_PERIOD,
+    closes_digest=TEXT,
+)
 TRANSACTION_METRICS = schema(
     security_id=TEXT,
     region_id=TEXT,

@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.sources.files import write_files
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark).rstrip('/')}/tradeloom/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Name a new folder in ``parent``, by default under ``spark.checkpoint.dir``."""
+    parent = parent or f"{_scratch_root(spark).rstrip('/')}/tradeloom"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage like ``checkpoint()``. In addition, later passes read only the columns they use,
     and Spark knows the real size when it decides whether a join may broadcast the table.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    path = scratch_folder(spark, label, parent)
     write_files(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 

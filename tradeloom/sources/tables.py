@@ -1,7 +1,8 @@
 """Stored tables: Parquet folders partitioned by day or month, and tables behind a connector.
 
 A table has one writer at a time. Spark stages every write and commits it at the end, so a lost executor
-leaves nothing behind, and partitions can be rewritten from their own contents.
+leaves nothing behind. The commit itself swaps one partition after another. So a rewrite from a table's own contents
+first saves its result in a journal, from which it is finished should the application stop in between.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -12,11 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.dates import EPOCH
+from tradeloom.functions.dates import EPOCH, day_literal
 from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.schemas import DATE, schema
+from tradeloom.scratch import materialize
 from tradeloom.sources.files import Location, Mode, no_rows, read_files, read_output, write_balanced, write_files
 
+# A partition is worth rewriting once it has this many files and they are smaller than this on average.
+MANY_FILES = 64
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct values of a date expression. The calendar bounds them, however many rows there are."""
@@ -33,13 +39,15 @@ def latest_instant(rows: DataFrame, instant: Column | str) -> datetime | None:
 class TableSpec:
     """A table's name, columns and partitioning.
 
-    ``partition_by`` is a date column. If the schema does not have it, ``partition_value`` derives it.
+    ``partition_by`` is a date column. If the schema does not have it, ``partition_value`` derives it. Files are
+    sorted by ``sort_by``, so that filters on those columns skip most of each.
     """
 
     name: str
     schema: StructType = field(hash=False)
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
+    sort_by: tuple[str, ...] = ()
 
     def partition(self) -> Column:
         """The partition that a row belongs to."""
@@ -94,18 +102,15 @@ class Table:
         rows = read_files(self.spark, paths, self.spec.stored_schema(), basePath=self.path)
         return rows.select(*self.spec.schema.names)
 
-    def partitions_with(self, keys: DataFrame) -> list[date]:
-        """The partitions that have a row matching ``keys``. Only the key columns are read to find them."""
-        return distinct_days(with_keys(self.scan(), keys), self.spec.partition_by)
-
     def create(self) -> None:
         """Start the table empty, in place of any earlier table of its name."""
-        if self.database:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.catalog_name})
+        for name in self._catalog_entries():
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
         self.replace(no_rows(self.spark, self.spec.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
+        self.recover()
         self._write(rows, "append")
 
     def append_row(self, **values: object) -> None:
@@ -115,22 +120,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` must not read this table."""
+        self.recover()
         self._write(rows, "replace")
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, clear the ``emptied`` ones, and leave the rest."""
-        self._write(rows, "replace_partitions")
-        for partition in emptied:
-            nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by)
-            write_files(nothing, f"{self.path}/{self.spec.folder_of(partition)}", "replace")
-        if emptied:
-            self._update_catalog()
+        self.recover()
+        self._overwrite_partitions(rows, emptied)
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Delete the rows that match ``keys`` and add ``rows``, rewriting only the partitions concerned.
 
         Both arguments are read twice, so they are worth materializing.
         """
+        self.recover()
         matched = F.isnotnull("matched")
         stored = lookup(self.scan(), keys.distinct().withColumn("matched", F.lit(True)), keys.columns)
         outcomes = (
@@ -143,28 +146,76 @@ class Table:
         if keeps_rows:
             kept = without_keys(self.read(keeps_rows), keys)
             emptied = [partition for partition, remains in keeps_rows.items() if not remains]
-            self.overwrite_partitions(kept.unionByName(self.spec.conform(rows)), emptied)
+            self._rewrite(kept.unionByName(self.spec.conform(rows)), emptied)
+
+    def merge_small_files(self, partitions: Collection[date], many_files: int = MANY_FILES) -> None:
+        """Rewrite those of the partitions that consist of many small files. The larger one is, the rarer that gets."""
+
+        def is_fragmented(partition: date) -> bool:
+            folder = Location(self.spark, f"{self.path}/{self.spec.folder_of(partition)}")
+            files = folder.file_count()
+            return files >= many_files and folder.size() < files * _SMALL_FILE_BYTES
+
+        self.recover()
+        if fragmented := list(filter(is_fragmented, partitions)):
+            self._rewrite(self.read(fragmented), ())
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped. Jobs do this before they read a table in order to change it."""
+        marker = Location(self.spark, f"{self._journal}/_unfinished")
+        if marker.exists():
+            saved = read_output(self.spark, self._journal, schema(*self.spec.schema, emptied=DATE))
+            self._overwrite_partitions(saved.where(F.isnull("emptied")), distinct_days(saved, "emptied"))
+            marker.move_to(Location(self.spark, f"{self._journal}/_finished"))
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.root}/journals/{self.spec.name}"
+
+    def _rewrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        days = F.array(*map(day_literal, emptied)).cast("array<date>")
+        notes = self.spark.range(1, numPartitions=1).select(F.explode(days).alias("emptied"))
+        write_files(rows.unionByName(notes, allowMissingColumns=True), self._journal, "replace")
+        Location(self.spark, f"{self._journal}/_unfinished").make_folder()
+        self.recover()
+
+    def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        self._write(rows, "replace_partitions")
+        for partition in emptied:
+            nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by)
+            write_files(nothing, f"{self.path}/{self.spec.folder_of(partition)}", "replace")
+        if emptied:
+            self._update_catalog()
 
     def _write(self, rows: DataFrame, mode: Mode) -> None:
         rows = self.spec.conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
             rows = rows.withColumn(self.spec.partition_by, self.spec.partition())
-        write_balanced(rows, self.path, mode, partition_by)
+        write_balanced(rows, self.path, mode, partition_by, sort_by=self.spec.sort_by)
         self._update_catalog()
 
+    def _catalog_entries(self) -> dict[str, StructType]:
+        """The names and columns under which SQL sees the table.
+
+        A derived partition column is not one of the table's own. It is shown under a second name, such as
+        ``transactions_by_trade_date``, for queries that are to read only some partitions.
+        """
+        entries = {self.catalog_name: self.spec.schema}
+        if self.spec.partition_value:
+            entries[f"{self.catalog_name}_by_{self.spec.partition_by}"] = self.spec.stored_schema()
+        return entries if self.database else {}
+
     def _update_catalog(self) -> None:
-        if not self.database:
-            return
-        names = {"name": self.catalog_name, "path": Location(self.spark, self.path).absolute()}
-        partitioned = self.spec.partition_by in self.spec.schema.names
-        # A derived partition column is not one of the table's columns, so SQL is not shown it.
-        layout = f"PARTITIONED BY ({self.spec.partition_by})" if partitioned else "OPTIONS (recursiveFileLookup true)"
-        definition = f"({self.spec.schema.toDDL()}) USING parquet {layout} LOCATION :path"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", args=names)
-        if partitioned:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args=names)
-        self.spark.catalog.refreshTable(self.catalog_name)
+        for name, columns in self._catalog_entries().items():
+            names = {"name": name, "path": Location(self.spark, self.path).absolute()}
+            by = self.spec.partition_by
+            layout = f"PARTITIONED BY ({by})" if by in columns.names else "OPTIONS (recursiveFileLookup true)"
+            definition = f"({columns.toDDL()}) USING parquet {layout} LOCATION :path"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", args=names)
+            if by in columns.names:
+                self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args=names)
+            self.spark.catalog.refreshTable(name)
 
 
 @dataclass(frozen=True)
@@ -176,9 +227,18 @@ class ConnectorTable:
     options: Mapping[str, str] = field(repr=False)
 
     def read(self) -> DataFrame:
-        """All rows. Filters are passed on to the other system as far as its connector allows."""
+        """All rows. Filters are passed on to the other system as far as its connector allows.
+
+        JDBC reads in one task, unless the options name a ``partitionColumn`` with its bounds and ``numPartitions``.
+        """
         return self.spark.read.format(self.format).options(**self.options).load()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows, keeping the table's columns and types. The new rows are computed before any is removed."""
+        columns = (F.col(column.name).cast(column.dataType) for column in self.read().schema)
+        writer = materialize(rows.select(*columns), "replacement").write.format(self.format)
+        writer.options(**{"truncate": "true", **self.options}).mode("overwrite").save()

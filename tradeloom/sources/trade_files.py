@@ -5,15 +5,26 @@ fields a line had. Large files are still split over tasks. A delivery that comes
 given as a subfolder ``file_name=<name>``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeloom.operators.joins import lookup
+from tradeloom.scratch import materialize
 from tradeloom.sources.files import MAX_BATCH_BYTES
 
 
 def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at ``path``, as ``file_name`` and ``line_text``."""
-    return _named_lines(spark.read.text(path))
+    """Every line of the files at ``path``, as ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    Each task numbers the lines of its own stretch of a file, and only the stretches' counts are added up per file.
+    """
+    stretch = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("stretch")
+    lines = _named_lines(spark.read.text(path), stretch).withColumn("line_no", F.monotonically_increasing_id())
+    lines = materialize(lines, "lines")
+    stretches = lines.groupBy("file_name", "stretch").agg(F.count("*").alias("size"), F.max("line_no").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("file_name").orderBy("stretch")) - F.col("last")
+    shifted = lookup(lines, stretches.select("stretch", shift.alias("shift")), ["stretch"])
+    return shifted.select("file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def stream_trade_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +34,8 @@ def stream_trade_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(reader.text(folder))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     # Spark gives a file's name percent-encoded, but with plus signs that do not stand for spaces.
     own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     name = F.col("file_name") if "file_name" in text.columns else own_name
-    return text.select(name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
+    return text.select(name.cast("string").alias("file_name"), F.col("value").alias("line_text"), *more)

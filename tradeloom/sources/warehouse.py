@@ -1,6 +1,7 @@
 """The warehouse: two dimensions, the trade history and five tables derived from it."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from tradeloom import schemas
 from tradeloom.functions.dates import filing_day
 from tradeloom.scratch import scratch_folder
-from tradeloom.sources.tables import Table, TableSpec
+from tradeloom.sources.tables import ConnectorTable, Table, TableSpec
 
 SECURITIES = TableSpec("securities", schemas.SECURITIES)
 REGIONS = TableSpec("regions", schemas.REGIONS)
-TRANSACTIONS = TableSpec("transactions", schemas.TRADES, "trade_date", lambda: filing_day("transaction_date"))
+TRANSACTIONS = TableSpec(
+    "transactions", schemas.TRADES, "trade_date", lambda: filing_day("transaction_date"), ("transaction_date",)
+)
 TRANSACTION_SUMMARY = TableSpec("transaction_summary", schemas.TRANSACTION_SUMMARY, "transaction_date")
 HISTORICAL_PRICES = TableSpec("historical_prices", schemas.HISTORICAL_PRICES, "date")
 PERFORMANCE_METRICS = TableSpec(
@@ -32,16 +35,40 @@ WAREHOUSE_TABLES = (
     ANOMALIES,
 )
 
-# What the end-of-day refresh keeps for itself: the instants of its complete runs, and the metrics before
-# rounding, from which it finds exactly the anomalies that a rebuild would.
+ROLLING_PERFORMANCE = TableSpec(
+    "rolling_performance", schemas.ROLLING_PERFORMANCE, "month", lambda: F.trunc("end_date", "month")
+)
+
+# What the trade history keeps beside the transactions: the changes not yet folded into them, those that have been,
+# and the loaded versions as they were before a change closed them.
+PENDING_CHANGES = TableSpec("pending_changes", schemas.TRADE_CHANGES)
+FOLDED_CHANGES = TableSpec("folded_changes", schemas.TRADE_CHANGES)
+CLOSED_ORIGINALS = replace(TRANSACTIONS, name="closed_originals")
+
+# What the refresh keeps for itself: the instants of its complete runs, the state of each trade day that it last
+# saw, the daily figures that changed in a run that is not complete yet, and the metrics before rounding, from which
+# it finds exactly the anomalies that a rebuild would.
 REFRESHES = TableSpec("refreshes", schemas.schema(as_of=schemas.TIME))
+SEEN_DAYS = TableSpec("seen_days", schemas.schema(day=schemas.TEXT, files=schemas.TEXT, last_change=schemas.LONG))
+CHANGED_FIGURES = TableSpec("changed_figures", schemas.schema(security_id=schemas.TEXT, date=schemas.DATE))
 UNROUNDED_METRICS = TableSpec("unrounded_metrics", schemas.UNROUNDED_METRICS, "date")
-REFRESH_TABLES = (REFRESHES, UNROUNDED_METRICS)
+
+# These come into being when a job first needs them.
+FURTHER_TABLES = (
+    ROLLING_PERFORMANCE,
+    PENDING_CHANGES,
+    FOLDED_CHANGES,
+    CLOSED_ORIGINALS,
+    REFRESHES,
+    SEEN_DAYS,
+    CHANGED_FIGURES,
+    UNROUNDED_METRICS,
+)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under one folder. With a ``database``, the eight warehouse tables can be queried in SQL."""
+    """Tables under one folder. With a ``database``, all but the working tables can be queried in SQL."""
 
     spark: SparkSession
     root: str
@@ -54,10 +81,29 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """One of the warehouse tables, or a working table that a job keeps beside them."""
-        return Table(self.spark, self.root, spec, self.database if spec in WAREHOUSE_TABLES else None)
+        is_public = spec in (*WAREHOUSE_TABLES, ROLLING_PERFORMANCE)
+        return Table(self.spark, self.root, spec, self.database if is_public else None)
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace all rows of a table, and return the table read back."""
         table = self.table(spec)
         table.replace(rows)
         return table.read()
+
+
+@dataclass(frozen=True)
+class ExternalWarehouse:
+    """The same tables in another system. In the connector's options, ``{table}`` stands for a table's name."""
+
+    spark: SparkSession
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+
+    def __post_init__(self) -> None:
+        if not any("{table}" in value for value in self.options.values()):
+            raise ValueError("One of the options must hold {table}, or all tables would be the same one.")
+
+    def table(self, spec: TableSpec) -> ConnectorTable:
+        """One of the warehouse tables."""
+        options = {key: value.replace("{table}", spec.name) for key, value in self.options.items()}
+        return ConnectorTable(self.spark, self.format, options)

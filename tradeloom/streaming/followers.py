@@ -2,11 +2,13 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.jobs.trade_history import TradeHistory
 from tradeloom.operators.bitemporal import current
 from tradeloom.operators.detectors import volume_baselines
 from tradeloom.scratch import materialize
 from tradeloom.sources.data_folder import DataFolder
 from tradeloom.sources.tables import Table
+from tradeloom.sources.warehouse import TRANSACTIONS, Warehouse
 from tradeloom.streaming import live_tables
 from tradeloom.streaming.daily_cutoff import DailyCutoff
 from tradeloom.streaming.deduplication import start_resend_filter, start_trade_deduplication
@@ -33,7 +35,7 @@ def enrichment(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
 
 def volume_alerts(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
     """Alert on trade messages, against baselines taken from the trades at the start."""
-    baselines = materialize(volume_baselines(data.current_trades()), "baselines")
+    baselines = materialize(volume_baselines(data.current_trades()), "baselines", runner.folder("inputs"))
     return start_volume_alerts(data.topic(), baselines, output, runner)
 
 
@@ -51,10 +53,12 @@ def price_bars(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
 
 def history(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:
     """Merge the change log into a history that starts as the trades."""
-    table = Table(data.spark, output, live_tables.LIVE_HISTORY)
-    if not runner.has_started(table.spec.name):
-        live_tables.seed_live_history(data.table("trades"), table)
-    return live_tables.start_live_history(data.stream("trade_changes"), table, runner)
+    warehouse = Warehouse(data.spark, output)
+    if not runner.has_started(live_tables.HISTORY_QUERY):
+        if not warehouse.table(TRANSACTIONS).read().isEmpty():
+            raise FileExistsError(f"{output} already holds transactions.")
+        warehouse.table(TRANSACTIONS).replace(data.table("trades"))
+    return live_tables.start_live_history(data.stream("trade_changes"), TradeHistory(warehouse), runner)
 
 
 def daily_cutoff(data: DataFolder, output: str, runner: Runner) -> StreamingQuery:

@@ -3,17 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.functions.dates import filing_day, interval_start, utc_day
-from tradeloom.operators.bitemporal import trace_changes
-from tradeloom.operators.joins import with_keys, without_keys
+from tradeloom.functions.dates import interval_start, utc_day
+from tradeloom.jobs.trade_history import TradeHistory
 from tradeloom.operators.prices import MERGEABLE_BARS, merge_bars, single_trade_bars
 from tradeloom.operators.summaries import add_up_intervals, interval_summary
-from tradeloom.schemas import LONG, TEXT, TIME, TOTAL, TRADE_CHANGES, TRADES, schema
+from tradeloom.schemas import LONG, TEXT, TIME, TOTAL, schema
 from tradeloom.sources.tables import Table, TableSpec, distinct_days
-from tradeloom.streaming.outputs import Snapshots, start_merging
+from tradeloom.streaming.outputs import start_merging
 from tradeloom.streaming.runner import Runner
 
 _SUMMARY_COLUMNS = schema(
@@ -26,12 +24,7 @@ _SUMMARY_COLUMNS = schema(
 )
 LIVE_SUMMARY = TableSpec("live_summary", _SUMMARY_COLUMNS, "date", lambda: utc_day("window_start"))
 LIVE_BARS = TableSpec("live_price_bars", MERGEABLE_BARS, "date")
-LIVE_HISTORY = TableSpec(
-    "live_history",
-    schema(*TRADES, change_id=LONG, change_type=TEXT),
-    "recorded_date",
-    lambda: filing_day("transaction_from"),
-)
+HISTORY_QUERY = "history"
 
 
 def start_live_summary(
@@ -60,27 +53,18 @@ def start_live_bars(trades: DataFrame, table: Table, runner: Runner) -> Streamin
     return start_merging(trades, table, merged, runner)
 
 
-def seed_live_history(history: DataFrame, table: Table) -> None:
-    """Start a ``LIVE_HISTORY`` table from an existing trade history."""
-    table.replace(history.withColumns({"change_id": F.lit(None), "change_type": F.lit(None)}))
+def start_live_history(
+    changes: DataFrame, history: TradeHistory, runner: Runner, fold_every: int = 1000
+) -> StreamingQuery:
+    """Merge a stream of inserts, corrections and deletions into a history, in any arrival order.
 
+    A batch costs only its own rows, and a replayed one changes nothing. After ``fold_every`` batches, the changes
+    are folded into the transactions table.
+    """
 
-def start_live_history(changes: DataFrame, table: Table, runner: Runner) -> StreamingQuery:
-    """Merge a stream of inserts, corrections and deletions into a ``LIVE_HISTORY`` table.
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        history.amend(batch)
+        if (batch_id + 1) % fold_every == 0:
+            history.fold()
 
-    The table keeps the change behind each added version, and deletions as rows of their own. For each id in
-    a batch, these are applied again together with the new changes, so arrival order does not matter. Read
-    the table through ``bitemporal.without_deletions``.
-    """
-    affected_rows = Snapshots(runner.spark, runner.folder("affected"), table.spec.schema)
-
-    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
-        ids = batch.select("transaction_id")
-        stored = table.read({*table.partitions_with(ids), *distinct_days(batch, utc_day("recorded_at"))})
-        affected = affected_rows.save(with_keys(stored, ids), batch_id)
-        originals = affected.where(F.isnull("change_id")).select(*TRADES.names)
-        earlier = affected.where(F.isnotnull("change_id")).withColumnRenamed("transaction_from", "recorded_at")
-        resolved = trace_changes(originals, earlier.select(*TRADE_CHANGES.names).unionByName(batch))
-        return without_keys(stored, ids).unionByName(resolved)
-
-    return start_merging(changes, table, merged, runner)
+    return runner.for_each_batch(HISTORY_QUERY, changes, merge)

@@ -1,6 +1,6 @@
 """Loading the trade topic into the warehouse's transactions table."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +11,45 @@ from tradeloom.operators.joins import lookup, with_keys
 from tradeloom.operators.parsing import message_trades
 from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import cached
-from tradeloom.sources.tables import ConnectorTable, Table
+from tradeloom.sources.tables import MANY_FILES, ConnectorTable
 from tradeloom.sources.topics import Topic
+from tradeloom.sources.warehouse import CLOSED_ORIGINALS, TRANSACTIONS, Warehouse
 from tradeloom.streaming.runner import Runner
 
 LOAD_INTERVAL = timedelta(seconds=2)
 
 
-def start_warehouse_load(topic: Topic, target: Table | ConnectorTable, runner: Runner) -> StreamingQuery:
+def start_warehouse_load(topic: Topic, target: Warehouse | ConnectorTable, runner: Runner) -> StreamingQuery:
     """Append the topic's typed trades to ``target``. Corrections all land; resent messages land once."""
     trades = message_trades(topic.subscribe()).select(*TRADE_COLUMNS)
     return runner.for_each_batch("warehouse", trades, lambda batch, _: append_new_trades(batch, target))
 
 
-def append_new_trades(trades: DataFrame, target: Table | ConnectorTable) -> None:
-    """Append the distinct rows that ``target`` does not hold yet.
+def append_new_trades(trades: DataFrame, target: Warehouse | ConnectorTable, many_files: int = MANY_FILES) -> None:
+    """Append the distinct rows that ``target`` has not been given before.
 
-    The target itself is the record of what has been loaded, so resent messages, replayed batches and
-    half-finished appends are all the same case.
+    The target itself is the record of what has been loaded, so resent messages, replayed batches and half-finished
+    appends are all the same case. In a warehouse, a day is rewritten once it consists of ``many_files`` small files.
     """
     with cached(trades):
-        stored = with_keys(_traded_at_the_same_times(target, trades), trades.select("transaction_id"))
-        target.append(lookup(trades.distinct(), stored, TRADE_COLUMNS, "left_anti"))
+        days, same_times = _trade_times(trades)
+        if isinstance(target, ConnectorTable):
+            target.append(_not_among(trades, target.read().where(same_times)))
+            return
+        transactions = target.table(TRANSACTIONS)
+        transactions.recover()
+        # A resent message must not reopen a version that a change has closed since.
+        loaded = transactions.read(days).union(target.table(CLOSED_ORIGINALS).read(days))
+        transactions.append(_not_among(trades, loaded.where(same_times)))
+    transactions.merge_small_files(days, many_files)
 
 
-def _traded_at_the_same_times(target: Table | ConnectorTable, trades: DataFrame) -> DataFrame:
-    """The stored rows within the span of trade times that ``trades`` cover on each day; copies lie there.
+def _not_among(trades: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(trades.distinct(), with_keys(stored, trades.select("transaction_id")), TRADE_COLUMNS, "left_anti")
+
+
+def _trade_times(trades: DataFrame) -> tuple[set[date], str]:
+    """The days of ``trades``, and a condition for the span of trade times that they cover on each; copies lie there.
 
     The spans are plain comparisons, so that Parquet can skip row groups and a database can use an index.
     """
@@ -48,5 +61,4 @@ def _traded_at_the_same_times(target: Table | ConnectorTable, trades: DataFrame)
     )
     within = "transaction_date BETWEEN timestamp_micros({0.first}) AND timestamp_micros({0.last})"
     conditions = ["transaction_date IS NULL" if span.undated else within.format(span) for span in spans]
-    stored = target.read({span.day for span in spans}) if isinstance(target, Table) else target.read()
-    return stored.where(" OR ".join(conditions) or "false")
+    return {span.day for span in spans}, " OR ".join(conditions) or "false"
