@@ -7,6 +7,7 @@ from tests.support.compare import executed_plan
 from tradeloom.llm.queries import PIECE_MODEL, WORD_MODEL, tokenizer_file
 from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from tradeloom.llm.word_tokens import encode_words
+from tradeloom.session import default_settings
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +42,12 @@ def test_a_model_with_pieces_across_words_is_refused(table, model_file, tmp_path
         encode_pieces(table([]), str(altered))
 
 
-def test_word_tokens_equal_the_librarys(odd_documents):
-    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_MODEL))
-    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in ODD_TEXTS]
-    assert by_id(encode_words(odd_documents, tokenizer, [2]), "ids") == expected
+@pytest.mark.parametrize("remembered_words", [4, 2**20])
+def test_word_tokens_equal_the_librarys_whatever_is_remembered(spark, table, remembered_words):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(WORD_MODEL)), [*ODD_TEXTS, "a ~ b~ ~~", "a", *ODD_TEXTS]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert by_id(encode_words(table(texts), tokenizer, [2], remembered_words), "ids") == expected
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused(table):

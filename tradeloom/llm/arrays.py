@@ -64,6 +64,12 @@ def lists_of(elements: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), elements)
 
 
+def interleave(first: pa.Array, second: pa.Array, from_second: np.ndarray) -> pa.Array:
+    """Merge two arrays, taking the next element of the second wherever the mask is set."""
+    places = np.where(from_second, len(first) + np.cumsum(from_second), np.cumsum(~from_second)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> pa.ListArray:
     """Each text's maximal runs of bytes other than ``separators``, if asked for after lower-casing A to Z."""
     data, offsets = bytes_of(texts)

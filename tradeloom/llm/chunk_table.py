@@ -8,16 +8,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import elements_of, lists_of, strings_of
+from tradeloom.llm.arrays import interleave
 from tradeloom.llm.documents import stage, whole_text
 from tradeloom.llm.lexicon import Lexicon, most_frequent
 from tradeloom.llm.tasks import batch_function, map_batches, share
+from tradeloom.llm.token_ids import join_ids
 
 TABLE_BYTES = 64 * 2**20
 
@@ -47,25 +47,12 @@ def encode_by_chunks(
     table = share(spark, _build_table(documents, shared_segmenter, table_bytes))
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        chunks, chunk_offsets = elements_of(shared_segmenter.value.chunks(texts))
-        chunks = chunks.dictionary_encode()
-        distinct_ids = table.value.ids_of(chunks.dictionary, shared_segmenter.value)
-        ids, id_offsets = elements_of(distinct_ids.take(chunks.indices))
-        return _framed(ids.to_numpy(), id_offsets[chunk_offsets], before, after)
+        words = shared_segmenter.value
+        return join_ids(words.chunks(texts), lambda chunks: table.value.ids_of(chunks, words), before, after)
 
     return documents.withColumn("ids", batch_function(spark, encode, "array<int>")(whole_text()))
 
 
-def id_bytes(spark: SparkSession, ids: Column | str) -> Column:
-    """Arrays of ids as little-endian unsigned 32-bit integers. A null array is empty, and null ids are skipped."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = elements_of(lists)
-        return strings_of(values.cast(pa.uint32()).to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
-
-    return batch_function(spark, pack, "binary")(ids)
-
-
 @dataclass(frozen=True)
 class _ChunkTable:
     chunks: Lexicon
@@ -74,8 +61,7 @@ class _ChunkTable:
     def ids_of(self, chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
         rows = self.chunks.find(chunks)
         rare = rows < 0
-        ids = pa.concat_arrays([self.ids.take(rows[~rare]), _segment(chunks.filter(rare), segmenter)])
-        return ids.take(np.where(rare, np.count_nonzero(~rare) + np.cumsum(rare), np.cumsum(~rare)) - 1)
+        return interleave(self.ids.take(rows[~rare]), _segment(chunks.filter(rare), segmenter), rare)
 
 
 def _build_table(documents: DataFrame, segmenter: Broadcast, table_bytes: int) -> _ChunkTable:
@@ -96,11 +82,3 @@ def _build_table(documents: DataFrame, segmenter: Broadcast, table_bytes: int) -
 
 def _segment(chunks: pa.Array, segmenter: Segmenter) -> pa.ListArray:
     return pa.array(segmenter.segment(chunks.cast(pa.string()).to_pylist()), pa.list_(pa.int32()))
-
-
-def _framed(ids: np.ndarray, offsets: np.ndarray, before: Sequence[int], after: Sequence[int]) -> pa.ListArray:
-    frame = np.array([*before, *after], np.int32)
-    sides = np.repeat([0, 1], [len(before), len(after)])
-    places = offsets[np.arange(len(offsets) - 1)[:, None] + sides]
-    framed = np.insert(ids, places.ravel(), np.tile(frame, len(offsets) - 1))
-    return lists_of(framed, offsets + len(frame) * np.arange(len(offsets)))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradeloom.llm.chunk_table import id_bytes
 from tradeloom.llm.decontamination import mark_contamination
 from tradeloom.llm.language_id import identify_languages, learn_languages
 from tradeloom.llm.line_dedup import drop_shared_lines
@@ -17,6 +16,7 @@ from tradeloom.llm.secret_scan import SHAPES, scan_secrets
 from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from tradeloom.llm.substring_dedup import remove_repeated_passages
 from tradeloom.llm.token_files import read_token_files, write_token_files
+from tradeloom.llm.token_ids import id_bytes
 from tradeloom.llm.word_tokens import encode_words
 from tradeloom.scratch import scratch_folder
 
@@ -59,8 +59,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     encoded = encode_words(read_table(spark, data_dir, "documents"), tokenizer, [END_OF_DOCUMENT])
     folder = scratch_folder(spark, "token-files")
     write_token_files(encoded, folder, tokenizer.get_vocab_size())
-    checksum = F.crc32(id_bytes(spark, "ids")).alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", _count("ids").alias("n_tokens"), checksum)
+    figures = F.expr("length(ids) DIV 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, folder, packed=True).select("doc_id", "start", *figures)
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.concat_ws(",", F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])))
+        spelled = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.concat_ws(",", spelled)
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import bytes_of
-from tradeloom.llm.chunk_table import id_bytes
 from tradeloom.llm.documents import add_columns, stage
 from tradeloom.llm.tasks import batch_function, map_batches, share
+from tradeloom.llm.token_ids import id_bytes, pack_ids
 from tradeloom.llm.token_shards import compress, read_shard, shard_sections
 from tradeloom.sources.files import Location, write_files
 
@@ -35,7 +35,7 @@ def write_token_files(encoded: DataFrame, path: str, vocabulary_size: int, shard
     if Location(spark, path).holds("manifest"):
         raise FileExistsError(f"{path} already holds token files.")
     # The row number lets the sort spread any number of equal rows over several tasks.
-    columns = F.col("doc_id").cast("long"), id_bytes(spark, "ids").alias("ids")
+    columns = F.col("doc_id").cast("long"), id_bytes(spark, "ids", _id_type(vocabulary_size)).alias("ids")
     rows = stage(encoded.select(*columns).withColumn("row", F.monotonically_increasing_id()), "token-ids")
     id_of_rank = _rank_ids(rows, vocabulary_size)
 
@@ -49,8 +49,11 @@ def write_token_files(encoded: DataFrame, path: str, vocabulary_size: int, shard
     write_files(shards.select("file", start.alias("start"), "n_documents", "n_tokens"), f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``doc_id`` and ``ids`` of every document in a folder, with ``start``, the number of ids before it."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """The ``doc_id`` and ``ids`` of every document in a folder, with ``start``, the number of ids before it.
+
+    If ``packed``, the ids come as the bytes of little-endian unsigned 32-bit integers, and not as an array.
+    """
     folder = _shard_folder(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,11 +61,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for shard in batch.to_pylist():
                 with file_system.open_input_stream(f"{root}/{shard['file']}") as file:
-                    yield from read_shard(file.read(), shard["start"])
+                    content = file.read()
+                for documents in read_shard(content, shard["start"]):
+                    yield documents.set_column(2, "ids", pack_ids(documents["ids"])) if packed else documents
 
     manifest = spark.read.parquet(f"{path}/manifest")
     spread = manifest.repartition(max(1, manifest.count()), "file")
-    return map_batches(spread, read, "doc_id long, start long, ids array<int>")
+    return map_batches(spread, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
+
+
+def _id_type(vocabulary_size: int) -> str:
+    """The type in which ids wait to be ranked."""
+    return "<u2" if vocabulary_size <= 2**16 else "<u4"
 
 
 def _rank_ids(rows: DataFrame, vocabulary_size: int) -> np.ndarray:
@@ -71,7 +81,7 @@ def _rank_ids(rows: DataFrame, vocabulary_size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary_size, np.int64)
         for batch in batches:
-            ids = bytes_of(batch["ids"])[0].view("<u4")
+            ids = bytes_of(batch["ids"])[0].view(_id_type(vocabulary_size))
             if ids.max(initial=0) >= vocabulary_size:
                 raise ValueError(f"The id {ids.max()} is not in a vocabulary of {vocabulary_size}.")
             counts += np.bincount(ids, minlength=vocabulary_size)
@@ -89,7 +99,8 @@ def _compress(rows: DataFrame, id_of_rank: np.ndarray, vocabulary_size: int) ->
 
     def kernel(ids: pa.Array) -> pa.StructArray:
         data, offsets = bytes_of(ids)
-        return compress(data.view("<u4"), offsets // 4, ranks.value)
+        values = data.view(_id_type(vocabulary_size))
+        return compress(values, offsets // values.itemsize, ranks.value)
 
     compressed = batch_function(rows.sparkSession, kernel, "n_tokens long, control binary, data binary")
     return add_columns(rows, compressed("ids")).drop("ids")

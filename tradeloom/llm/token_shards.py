@@ -28,9 +28,9 @@ _TOKENS_PER_BATCH = 2**19
 def compress(ids: np.ndarray, offsets: np.ndarray, rank_of_id: np.ndarray) -> pa.StructArray:
     """The ``n_tokens``, ``control`` bytes and ``data`` bytes of each document."""
     counts = np.diff(offsets)
-    control, data = varint.encode(np.insert(rank_of_id[ids], np.repeat(offsets[1:], -counts % varint.GROUP), 0))
+    control, data = varint.encode(np.insert(rank_of_id.take(ids), np.repeat(offsets[1:], -counts % varint.GROUP), 0))
     control_offsets = _control_offsets(counts)
-    data_offsets = offsets_of(varint.DATA_BYTES[control])[control_offsets]
+    data_offsets = offsets_of(varint.DATA_BYTES.take(control))[control_offsets]
     columns = counts, strings_of(control, control_offsets), strings_of(data, data_offsets)
     return pa.StructArray.from_arrays(columns, ["n_tokens", "control", "data"])
 
@@ -69,7 +69,7 @@ def read_shard(content: bytes, start: int = 0) -> Iterator[pa.RecordBatch]:
         padded_starts = varint.GROUP * (control_at[part] - control_at[first])
         ranks = np.delete(ranks, ranges(padded_starts + counts[part], -counts[part] % varint.GROUP))
         doc_id = pa.array(index["doc_id"][part].copy(), mask=~index["has_id"][part])
-        ids = lists_of(id_of_rank[ranks], offsets_of(counts[part]))
+        ids = lists_of(id_of_rank.take(ranks), offsets_of(counts[part]))
         yield pa.record_batch({"doc_id": doc_id, "start": start + token_at[part], "ids": ids})
 
 

@@ -20,11 +20,15 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     groups = values.astype("<u4").reshape(-1, GROUP)
     codes = (groups >= 2**8).astype(np.uint8) + (groups >= 2**16) + (groups >= 2**24)
     control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    return control, groups.view(np.uint8)[_STORED_BYTES.take(control, axis=0)]
+    return control, groups.view(np.uint8).take(_stored_places(control))
 
 
 def decode(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The reverse of ``encode``."""
-    groups = np.zeros((len(control), 4 * GROUP), np.uint8)
-    groups[_STORED_BYTES.take(control, axis=0)] = data
-    return groups.view("<u4").ravel()
+    values = np.zeros(GROUP * len(control), "<u4")
+    values.view(np.uint8)[_stored_places(control)] = data
+    return values
+
+
+def _stored_places(control: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(_STORED_BYTES.take(control, axis=0))

@@ -1,40 +1,97 @@
 """Encoding texts with a model of the tokenizers library that drops white space."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import codecs
+import os
+import re
+from collections.abc import Callable, Sequence
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tradeloom.llm.arrays import split_words
-from tradeloom.llm.chunk_table import TABLE_BYTES, encode_by_chunks
-from tradeloom.llm.documents import WHITE_SPACE
+from tradeloom.llm.arrays import interleave, lists_of
+from tradeloom.llm.documents import whole_text
+from tradeloom.llm.tasks import batch_function, share
+from tradeloom.llm.token_ids import join_ids
+from tradeloom.llm.word_cache import WordCache
 
 _PROBE = " It's  42,\tas\r\nthey\vsay\f(twice). "
 
+# A call of the library costs as much as a word does. So words go to it in groups, with a marker word after each.
+_WORDS_PER_CALL = 512
+_MARKER = "~"
+
+# A plain word is Latin-1 letters, perhaps followed by marks.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?"
+
+# Byte-level vocabularies spell each visible byte as itself, and the others as the characters from 256 on.
+_spare = count(256)
+_BYTE_SPELLING = "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(_spare)) for byte in range(256))
+
 
 def encode_words(
-    documents: DataFrame, tokenizer: Tokenizer, end_ids: Sequence[int] = (), table_bytes: int = TABLE_BYTES
+    documents: DataFrame, tokenizer: Tokenizer, end_ids: Sequence[int] = (), remembered_words: int = 2**21
 ) -> DataFrame:
     """Add ``ids``: what ``tokenizer`` gives for the whole text without special tokens, followed by ``end_ids``.
 
-    A null or empty text has only the end ids. A tokenizer for which white space is more than a separator is refused.
+    A null or empty text has only the end ids. Nothing is shuffled, and each worker reuses the ids of up to
+    ``remembered_words`` words. A tokenizer for which white space is more than a separator is refused.
+    """
+    cache = share(documents.sparkSession, WordCache(_WordEncoder(tokenizer).encode, remembered_words))
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        return join_ids(pc.ascii_split_whitespace(texts), cache.value.ids_of, (), end_ids)
+
+    return documents.withColumn("ids", batch_function(documents.sparkSession, encode, "array<int>")(whole_text()))
+
+
+class _WordEncoder:
+    """Encodes single words.
+
+    The library spends more time on normalizing and splitting a word than on its model. So plain words go straight to
+    the model, provided that the tokenizer is seen to do no more to them than to lower-case them and split marks off.
     """
-    words = _Words(tokenizer)
-    by_word = [token for ids in words.segment(_PROBE.split()) for token in ids]
-    if tokenizer.truncation or words.segment([_PROBE]) != [by_word]:
-        raise ValueError("The tokenizer does not encode each word on its own.")
-    return encode_by_chunks(documents, words, (), end_ids, table_bytes)
 
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        by_word = np.concatenate([self._in_full(word) for word in _PROBE.split()])
+        if tokenizer.truncation or not np.array_equal(self._in_full(_PROBE), by_word):
+            raise ValueError("The tokenizer does not encode each word on its own.")
+        self._marker = self._in_full(_MARKER)
+        plain = f"{_LETTERS}{_MARKS} Word, word. {_MARKER}"
+        self._knows_plain_words = np.array_equal(self._directly(plain), self._in_full(plain))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")) & self._knows_plain_words
+        others = self._each(words.filter(~plain), self._in_full)
+        return interleave(others, self._each(words.filter(plain), self._directly), plain)
+
+    def _each(self, words: pa.Array, encode: Callable[[str], np.ndarray]) -> pa.ListArray:
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            ids = encode(f" {_MARKER} ".join([*group, ""]))
+            markers = np.flatnonzero(ids == self._marker) if len(self._marker) == 1 else []
+            if len(markers) == len(group):
+                lists.append(lists_of(np.delete(ids, markers), np.append(0, markers - np.arange(len(group)))))
+            else:
+                lists.append(pa.array(map(encode, group), pa.list_(pa.int32())))
+        return pa.concat_arrays(lists)
+
+    def _in_full(self, text: str) -> np.ndarray:
+        return _ids(self._tokenizer, text)
 
-@dataclass(frozen=True)
-class _Words:
-    tokenizer: Tokenizer
+    def _directly(self, text: str) -> np.ndarray:
+        parts = re.sub(f"[{_MARKS}]+", r" \g<0>", text.lower()).encode()
+        return _ids(self._model, codecs.charmap_decode(parts, None, _BYTE_SPELLING)[0].replace(_BYTE_SPELLING[32], " "))
 
-    def chunks(self, texts: pa.Array) -> pa.ListArray:
-        return split_words(texts, WHITE_SPACE.encode())
 
-    def segment(self, chunks: list[str]) -> list[list[int]]:
-        # The library's batch calls would start a thread per core in every task.
-        return [self.tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    # Only the batch call can skip computing offsets. Left to itself, it would start a thread per core in every task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
