@@ -47,7 +47,8 @@ def near_duplicates(texts, percent: int) -> list[tuple]:
     split = [tuple(re.findall(WORD, lower(text))) for text in texts]
     sets = [set(windows(words, min(5, len(words)) or 1)) for words in split]
     pairs = combinations([at for at, own in enumerate(sets) if own], 2)
-    links = [(a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
+    links = [(a, b) for a, b, common in overlaps if common and 100 * common >= percent * len(sets[a] | sets[b])]
     roots = components(links)
     return [(len(own), roots.get(at, at)) for at, own in enumerate(sets)]
 

@@ -28,7 +28,8 @@ def expected_audit(rows, conv_id):
 @pytest.mark.parametrize("limits", [{}, {"part_turns": 3, "part_bytes": 50}])
 def test_odd_turns_are_read_back_exactly_however_they_are_cut(turns, limits):
     draw = random.Random(13)
-    columns = [None, 1, 2, 3], [None, *range(-4, 9)], [None, "user", "assistant", "system", "[END]"], [*ODD_TEXTS, "</s>\\"]
+    roles = [None, "user", "assistant", "system", "[END]"]
+    columns = [None, 1, 2, 3], [None, *range(-4, 9)], roles, [*ODD_TEXTS, "</s>\\"]
     rows = [tuple(map(draw.choice, columns)) for _ in range(90)] * 2
     given = turns(rows).withColumns(dict.fromkeys(["message", "stretch", "at", "total"], F.lit(0)))
     audited = audit_conversations(format_conversations(given, **limits)).collect()

@@ -6,12 +6,13 @@ from tests.llm.corpora import ODD_TEXTS, by_id
 from tradeloom.llm.language_id import identify_languages, learn_languages
 
 # Two toy languages, made up for the tests.
-LABELLED = [("aa", "kata kata kata tak mumu"), ("aa", None), ("uu", "mumu mumu mumu ümlu kata"), (None, "zzz"), ("no", "1")]
+LABELLED = [("aa", "kata kata kata tak mumu"), ("uu", "mumu mumu mumu ümlu kata")]
+UNUSABLE = [("aa", None), (None, "zzz"), ("no", "1")]
 
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    return spark.createDataFrame(LABELLED, "lang string, text string")
+    return spark.createDataFrame(LABELLED + UNUSABLE, "lang string, text string")
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def test_a_tie_goes_to_the_first_language_and_the_whole_text_counts(table, model
 
 def test_only_texts_without_a_letter_are_undetermined(table, model):
     texts = [*ODD_TEXTS, "12 + 3 € 😀", "́"]
-    for text, (lang, score) in zip(texts, by_id(identify_languages(table(texts), model), "lang_pred", "score"), strict=True):
+    predicted = by_id(identify_languages(table(texts), model), "lang_pred", "score")
+    for text, (lang, score) in zip(texts, predicted, strict=True):
         assert (lang != "und") == (0.5 <= score <= 1) == any(map(str.isalpha, text or ""))
 
 

@@ -45,7 +45,8 @@ def test_exactly_one_row_stays_of_a_group_at_the_threshold(table):
 def test_signatures_agree_as_often_as_sets_overlap():
     whole = [f"w{number}" for number in range(404)]
     texts = pa.array([" ".join(whole), " ".join(whole[:304])])
-    first, second = (np.frombuffer(row["signature"], "<u2") for row in sketches(shingle_sets(texts, 5), 5000).to_pylist())
+    signatures = sketches(shingle_sets(texts, 5), 5000).field("signature").to_pylist()
+    first, second = (np.frombuffer(signature, "<u2") for signature in signatures)
     assert (first == second).mean() == pytest.approx(0.75, abs=0.03)
     assert (first == second).reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.75**5, abs=0.05)
 

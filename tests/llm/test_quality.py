@@ -21,7 +21,8 @@ def junk(draw):
 
 def test_base_counts_equal_brute_force_without_python(table):
     draw = random.Random(9)
-    texts = ["".join(draw.choices(["a ", "a ", "a ", "#\n", "b\t"], k=draw.randrange(60))) for _ in range(150)] + ODD_TEXTS
+    texts = ["".join(draw.choices(["a ", "a ", "a ", "#\n", "b\t"], k=draw.randrange(60))) for _ in range(150)]
+    texts += ODD_TEXTS
     measured = table(texts).select("doc_id", F.inline(F.array(measures(whole_text()))))
     counts = by_id(measured, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert counts == [brute_force.base_counts(text) for text in texts]

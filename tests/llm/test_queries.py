@@ -66,7 +66,8 @@ def test_repeated_passages(spark, sample_dir, sample_texts):
 
 def test_secret_spans(spark, larger_dir):
     texts = by_id(queries.read_table(spark, larger_dir, "documents"), "text")
-    for text, (*counts, base_sha256, spans) in zip(texts, results(queries.secret_spans(spark, larger_dir)), strict=True):
+    report = results(queries.secret_spans(spark, larger_dir))
+    for text, (*counts, base_sha256, spans) in zip(texts, report, strict=True):
         base = ",".join(":".join(map(str, secret)) for secret in brute_force.shaped_secrets(text))
         assert (counts, base_sha256) == ([base.count(kind) for kind in ("assign", "access", "hex")], digest(base))
         assert re.sub(r",?entropy_\w+:\d+:\d+", "", spans).lstrip(",") == base

@@ -34,9 +34,11 @@ def test_incremental_entropies_equal_those_computed_afresh(candidate, window):
 
 def test_known_shapes_equal_brute_force(table):
     draw = random.Random(7)
-    pieces = ["Token", "API_KEY", "paſswd", "toKen", "secret", "=", " : ", '"', "AKIA", "Z9" * 3, "c0ffee12" * 2, "😀", " "]
+    pieces = ["Token", "API_KEY", "paſswd", "toKen", "secret", "=", " : ", '"']
+    pieces += ["AKIA", "Z9" * 3, "c0ffee12" * 2, "😀", " "]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(200)] + ["token=token: 12345678", *ODD_TEXTS]
-    found = [[secret for secret in own if secret.kind in SHAPES] for own in by_id(scan_secrets(table(texts)), "secrets")]
+    scanned = by_id(scan_secrets(table(texts)), "secrets")
+    found = [[secret for secret in own if secret.kind in SHAPES] for own in scanned]
     assert found == [brute_force.shaped_secrets(text) for text in texts]
     assert {secret.kind for own in found for secret in own} == set(SHAPES)
 

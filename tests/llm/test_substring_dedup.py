@@ -48,7 +48,8 @@ def test_removals_equal_brute_force_however_crowded_the_buckets(table, min_bytes
     draw = random.Random(6)
     original, notice = words(draw, 200), prose(draw)
     texts = [edited(draw, original, draw.randint(0, 6)) for _ in range(12)]
-    texts += [prose(draw, 1) + notice[draw.randrange(150) : -draw.randrange(1, 150)] + prose(draw, 1) for _ in range(20)]
+    excerpts = [notice[draw.randrange(150) : -draw.randrange(1, 150)] for _ in range(20)]
+    texts += [prose(draw, 1) + excerpt + prose(draw, 1) for excerpt in excerpts]
     texts += [2 * prose(draw), "ab" * 100, "cd" * 101, "é" * 101, *ODD_TEXTS]
     cleaned = remove_repeated_passages(table(texts), min_bytes, bucket_size)
     assert by_id(cleaned, "n_bytes", "removed_spans", "kept_bytes") == brute_force.repeated_passages(texts, min_bytes)

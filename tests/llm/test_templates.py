@@ -8,8 +8,13 @@ from tradeloom.llm.chat_format import CONTROL_STRINGS, default_template, escape,
 from tradeloom.llm.template_compiler import Template, fold
 from tradeloom.llm.template_syntax import Constant, Output, TemplateError, Variable, parse
 
-MESSAGES = [{"role": "user", "content": " Hi "}, {"role": "assistant", "content": "Hello"}, {"role": "tool", "content": ""}]
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "\n", "é", "{{ x }}"])).map("".join)
+MESSAGES = [
+    {"role": "user", "content": " Hi "},
+    {"role": "assistant", "content": "Hello"},
+    {"role": "tool", "content": ""},
+]
+FRAGMENTS = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "\n", "é", "{{ x }}"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def in_loop(body):

@@ -47,8 +47,9 @@ def format_conversations(
 
     result = "text string, loss_spans array<struct<start: int, end: int>>"
     part = F.struct("messages", F.col("first_turn").alias("first"), "total")
-    rendered = add_columns(_parts(turns, part_turns, part_bytes), batch_function(turns.sparkSession, render, result)(part))
-    return rendered.select("conv_id", "first_turn", "text", "loss_spans")
+    rendered = batch_function(turns.sparkSession, render, result)(part)
+    formatted = add_columns(_parts(turns, part_turns, part_bytes), rendered)
+    return formatted.select("conv_id", "first_turn", "text", "loss_spans")
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:

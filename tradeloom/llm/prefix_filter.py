@@ -17,7 +17,7 @@ from tradeloom.operators.joins import lookup
 
 @dataclass(frozen=True)
 class PrefixIndex:
-    """One row for each shared ``shingle`` at the front of each set, with that set's ``node``, ``size`` and ``reach``."""
+    """One row for each shared ``shingle`` at the front of each set, with its ``node``, ``size`` and ``reach``."""
 
     entries: DataFrame
 
@@ -65,7 +65,7 @@ class PrefixIndex:
         return stage(probes.where("partner_size <= reach AND size <= longest_reach"), "prefix-probes")
 
     def pairs(self, probes: DataFrame, components: DataFrame, start: float, end: float) -> DataFrame:
-        """The pairs (``node``, ``other``) of the probes, with the partners whose fixed lot from 0 to 1 is in a range."""
+        """The pairs (``node``, ``other``) of the probes, with the partners whose lot from 0 to 1 is in a range."""
         lot = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
         drawn = with_components(self.entries.where((lot >= start) & (lot < end)), components)
         partners = drawn.select("shingle", F.col("size").alias("partner_size"), F.struct("*").alias("partner"))

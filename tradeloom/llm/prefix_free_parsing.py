@@ -40,7 +40,7 @@ class Parser:
         return (self.window + self.gram + 1) // 2
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each phrase in which windows start: its text, the first such start, their count and its trigger's hash."""
+        """For each phrase in which windows start: its text, the first start, their count and its trigger's hash."""
         triggers, texts = self._triggers(data, offsets)
         firsts = np.maximum(np.append(0, triggers + 1)[:-1], offsets[texts])
         counts = np.minimum(triggers, offsets[texts + 1] - self.window) - firsts + 1

@@ -45,8 +45,10 @@ class CharacterClass:
                 yield run.span()
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 SHAPES = {
-    "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": Shape(_ASSIGNMENT, group=2, min_length=8),
     "access": Shape(r"AKIA[A-Z0-9]{12,}"),
     "hex": Shape(r"[0-9a-f]{32,}"),
 }

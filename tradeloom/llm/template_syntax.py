@@ -79,7 +79,8 @@ Statement = Output | Assignment | Branch | MessageLoop | Generation
 Block = tuple[Statement, ...]
 
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_TAG = re.compile(rf"(?:\s*\{{([{{%])-|\{{([{{%]))((?:{_STRING}|[^'\"])*?)(?:-([}}%])\}}\s*|([}}%])\}})|\{{#.*?#\}}", re.S)
+_OPENER, _CLOSER = r"(?:\s*\{([{%])-|\{([{%]))", r"(?:-([}%])\}\s*|([}%])\})"
+_TAG = re.compile(rf"""{_OPENER}((?:{_STRING}|[^'"])*?){_CLOSER}|\{{#.*?#\}}""", re.S)
 _WORD = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.S)
 
 _LITERALS = {"true": True, "false": False, "none": None}
@@ -101,7 +102,7 @@ class _Tag:
 
     def take(self, *expected: str) -> str:
         if not self._words or expected and self._words[0] not in expected:
-            raise TemplateError(f"Expected {' or '.join(expected) or 'more'}, not {self._next() or 'the end of a tag'}.")
+            raise TemplateError(f"Expected {' or '.join(expected) or 'more'}, not {self._next() or 'the end'}.")
         return self._words.popleft()
 
     def name(self) -> str:
