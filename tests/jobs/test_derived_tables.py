@@ -6,13 +6,14 @@ from tests.support.compare import assert_same_rows, data_files, rows_of
 from tests.support.rows import at, daily_trades, frame, on, trade
 from tradeloom.functions.dates import end_of, start_of
 from tradeloom.jobs import derived_tables
+from tradeloom.jobs.warehouse_cycle import close_business_day, rebuild
 from tradeloom.operators.bitemporal import known_as_of, stamp
 from tradeloom.operators.detectors import anomaly_records
 from tradeloom.operators.performance import performance_records, rolling_records
 from tradeloom.operators.prices import daily_closes, price_bars
 from tradeloom.operators.summaries import transaction_summary
 from tradeloom.operators.volumes import volume_metrics
-from tradeloom.schemas import REGIONS, SYSTEM_PERIOD
+from tradeloom.schemas import SYSTEM_PERIOD
 from tradeloom.sources import warehouse as tables
 
 DAILY = (tables.TRANSACTION_SUMMARY, tables.HISTORICAL_PRICES, tables.TRANSACTION_METRICS)
@@ -29,12 +30,13 @@ def assert_versions_known_at(warehouse, history, instant):
 
 
 def test_a_refresh_that_stopped_and_was_repeated_equals_a_rebuild(warehouse, awkward, monkeypatch):
-    history, regions, day = awkward.table("trades"), awkward.table("regions"), date(2025, 3, 14)
-    derived_tables.rebuild(warehouse, history, regions, start_of(day))
+    history = warehouse.store(tables.TRANSACTIONS, awkward.table("trades"))
+    regions, day = warehouse.store(tables.REGIONS, awkward.table("regions")), date(2025, 3, 14)
+    rebuild(warehouse, start_of(day))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(derived_tables, "record_anomalies", lambda *_: 1 / 0)
-        derived_tables.refresh_business_day(warehouse, history, regions, day)
-    derived_tables.refresh_business_day(warehouse, history, regions, day)
+        close_business_day(warehouse, day)
+    close_business_day(warehouse, day)
 
     trades = known_as_of(history, end_of(day))
     rebuilt = (transaction_summary(trades, regions), price_bars(trades), volume_metrics(trades))
@@ -50,25 +52,22 @@ def test_a_refresh_that_stopped_and_was_repeated_equals_a_rebuild(warehouse, awk
 def test_a_refresh_removes_an_emptied_day_and_leaves_other_days_untouched(spark, warehouse):
     deleted = trade(transaction_date=at(1), transaction_to=at(5.5))
     late = trade(transaction_date=at(2), transaction_from=at(6))
-    transactions, regions = warehouse.table(tables.TRANSACTIONS), frame(spark, [], REGIONS)
-    transactions.replace(frame(spark, [trade(), deleted, late]))
-    derived_tables.rebuild(warehouse, transactions.scan(), regions, at(5))
+    warehouse.store(tables.TRANSACTIONS, frame(spark, [trade(), deleted, late]))
+    rebuild(warehouse, at(5))
     untouched = [data_files(warehouse.table(spec), on(0)) for spec in DAILY]
 
-    assert derived_tables.refresh_business_day(warehouse, transactions.scan(), regions, on(5)) == [on(1), on(2)]
+    assert close_business_day(warehouse, on(5)) == [on(1), on(2)]
     assert [data_files(warehouse.table(spec), on(0)) for spec in DAILY] == untouched
     days = derived_tables.control_totals(warehouse).select("date")
     assert_same_rows(days, [(on(0),), (on(2),)] * len(DAILY))
 
-    assert derived_tables.refresh_business_day(warehouse, transactions.scan(), regions, on(6)) == []
+    assert close_business_day(warehouse, on(6)) == []
     with pytest.raises(ValueError, match="already stand"):
-        derived_tables.refresh_business_day(warehouse, transactions.scan(), regions, on(4))
+        close_business_day(warehouse, on(4))
 
 
-def test_a_refresh_needs_a_first_build_and_catches_up_with_missed_days(spark, warehouse):
-    history, regions = daily_trades(spark, "price_per_unit", [1, 2, 3, 4]), frame(spark, [], REGIONS)
-    with pytest.raises(ValueError, match="never been built"):
-        derived_tables.refresh_business_day(warehouse, history, regions, on(2))
-    derived_tables.rebuild(warehouse, history, regions, at(0))
-    assert derived_tables.refresh_business_day(warehouse, history, regions, on(2)) == [on(1), on(2), on(3)]
+def test_a_refresh_catches_up_with_missed_days(spark, warehouse):
+    history = warehouse.store(tables.TRANSACTIONS, daily_trades(spark, "price_per_unit", [1, 2, 3, 4]))
+    rebuild(warehouse, at(0))
+    assert close_business_day(warehouse, on(2)) == [on(1), on(2), on(3)]
     assert_same_rows(warehouse.table(tables.HISTORICAL_PRICES).read(), price_bars(history))

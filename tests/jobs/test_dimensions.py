@@ -74,8 +74,9 @@ def test_external_dimensions_get_the_same_rows_and_other_tables_are_left_alone(s
     external = ExternalWarehouse(spark, "orc", {"path": output + "/{table}"})
     for spec, name in [(SECURITIES, "securities"), (REGIONS, "regions"), (TRANSACTIONS, "trades")]:
         external.table(spec).append(awkward.table(name))
+    listings = awkward.table("security_listings"), awkward.table("region_listings").limit(0)
     for target in (warehouse, external):
-        dimensions.load_dimensions(target, awkward.table("security_listings"), awkward.table("region_listings").limit(0))
+        dimensions.load_dimensions(target, *listings)
     assert_same_rows(dimensions.dimension_entries(external), dimensions.dimension_entries(warehouse))
     assert external.table(REGIONS).read().isEmpty()
     assert external.table(TRANSACTIONS).read().count() == awkward.table("trades").count()

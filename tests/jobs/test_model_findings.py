@@ -47,8 +47,9 @@ def test_retraining_replaces_only_the_models_own_later_findings(spark, awkward_d
     (early_day, early_run), (late_day, late_run) = anomalies.RETRAINING_RUNS
     early, late = (anomalies.score_with_saved_model(spark, awkward_dir, day) for day in (early_day, late_day))
     closed = F.when(F.col("date") >= late_day, F.lit(late_run))
-    expected = early.where("flagged").select(*METRIC_KEY, F.round("score", 5), F.lit(early_run), closed)
-    expected = expected.union(late.where("flagged").select(*METRIC_KEY, F.round("score", 5), F.lit(late_run), F.lit(None)))
+    finding = *METRIC_KEY, F.round("score", 5)
+    expected = early.where("flagged").select(*finding, F.lit(early_run), closed)
+    expected = expected.union(late.where("flagged").select(*finding, F.lit(late_run), F.lit(None)))
 
     own = F.col("anomaly_type") == "reconstruction_error"
     assert not expected.isEmpty()

@@ -3,8 +3,6 @@ import random
 import statistics
 from fractions import Fraction
 
-import pytest
-
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, trade
 from tradeloom.operators.clipping import clipped_volume_baselines

@@ -9,6 +9,8 @@ from tradeloom.schemas import DATE, TEXT, TRADE_COLUMNS, schema
 from tradeloom.sources.files import Location
 from tradeloom.sources.landing import LandingFolder
 
+AS_TEXT = schema(**dict.fromkeys(TRADE_COLUMNS, TEXT), trade_date=DATE)
+
 
 def test_any_text_survives_in_any_column_and_at_the_start_of_a_file(spark, output):
     tricky = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product('",\\\r\n #\0\ufeffa', repeat=size)]
@@ -17,7 +19,7 @@ def test_any_text_survives_in_any_column_and_at_the_start_of_a_file(spark, outpu
         dict.fromkeys(TRADE_COLUMNS, text) | {"trade_date": on(day)}
         for day, text in [*alone_in_a_file, *((0, text) for text in [*tricky, None])]
     ]
-    trades = frame(spark, rows, schema(**dict.fromkeys(TRADE_COLUMNS, TEXT), trade_date=DATE))
+    trades = frame(spark, rows, AS_TEXT)
     folder = LandingFolder(spark, output)
     folder.append(trades)
     assert_same_rows(folder.read(), trades)
@@ -27,5 +29,5 @@ def test_any_reader_gets_the_true_region_wherever_a_folder_can_be_named_for_it(s
     regions = [" padded ", "a/b:c=d", "50% *", "..", "_other", "x" * 245, "/" * 81]
     regions += ["Île-Dorane"] if Location(spark, output).allows_unicode() else []
     rows = [{"transaction_id": "t", "region_id": region, "trade_date": on(0)} for region in [*regions, "x" * 246]]
-    LandingFolder(spark, output).append(frame(spark, rows, schema(**dict.fromkeys(TRADE_COLUMNS, TEXT), trade_date=DATE)))
+    LandingFolder(spark, output).append(frame(spark, rows, AS_TEXT))
     assert_same_rows(spark.read.csv(output).select("region_id"), [(region,) for region in [*regions, "_other"]])

@@ -1,7 +1,7 @@
 """The awkward tables are stored shuffled, so these streams arrive thoroughly out of order."""
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.rows import at, change, frame, on, trade
+from tests.support.rows import at, change, on, trade
 from tests.support.streams import drain, forget_last_commit, run_with_a_crash
 from tradeloom.jobs.trade_history import TradeHistory
 from tradeloom.operators.bitemporal import current

@@ -22,7 +22,7 @@ from tradeloom.sources.landing import LandingFolder
 from tradeloom.sources.tables import ConnectorTable
 from tradeloom.sources.topics import open_topic
 from tradeloom.sources.trade_files import read_trade_files, stream_trade_files
-from tradeloom.sources.warehouse import REGIONS, TRANSACTION_METRICS, TRANSACTIONS, ExternalWarehouse, Warehouse
+from tradeloom.sources.warehouse import TRANSACTION_METRICS, TRANSACTIONS, ExternalWarehouse, Warehouse
 from tradeloom.streaming.followers import FOLLOWERS
 from tradeloom.streaming.landing import (
     LANDING_INTERVAL,
@@ -251,9 +251,7 @@ def apply_changes(
 
 def rebuild(spark: SparkSession, warehouse: str, as_of: datetime, database: str | None = None) -> None:
     """Build the derived tables from the transactions known at an instant."""
-    tables = _open(spark, warehouse, database)
-    TradeHistory(tables).fold()
-    derived_tables.rebuild(tables, tables.table(TRANSACTIONS).scan(), tables.table(REGIONS).read(), as_of)
+    warehouse_cycle.rebuild(_open(spark, warehouse, database), as_of)
 
 
 def end_of_day(spark: SparkSession, warehouse: str, day: date, database: str | None = None) -> None:

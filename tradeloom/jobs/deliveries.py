@@ -73,9 +73,8 @@ class Deliveries:
         size, limit = F.octet_length("msg_value"), topic.max_message_bytes
         refused = F.lit(False) if limit is None else size > limit
 
-        counts = Observation()
-        observed = messages.observe(counts, F.count_if(~refused).alias("delivered"), F.count_if(refused).alias("failed"))
-        topic.publish(observed.where(~refused))
+        counts, tallies = Observation(), (F.count_if(~refused).alias("delivered"), F.count_if(refused).alias("failed"))
+        topic.publish(messages.observe(counts, *tallies).where(~refused))
         delivery = Delivery(**counts.get)
         if delivery.failed:
             error = F.format_string("The value has %d bytes, but the topic accepts %d.", size, F.lit(limit))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.amounts import exact_total
-from tradeloom.functions.dates import day_literal, end_of, is_one_of, utc_day
+from tradeloom.functions.dates import day_literal, is_one_of
 from tradeloom.jobs.versioned import Scope, record_runs, whole_table
-from tradeloom.operators.bitemporal import changed_between, is_valid_at, known_as_of
+from tradeloom.operators.bitemporal import is_valid_at, known_as_of
 from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
 from tradeloom.operators.joins import lookup, with_keys
 from tradeloom.operators.performance import performance_records, rolling_records
@@ -30,7 +30,6 @@ from tradeloom.sources.warehouse import (
     PERFORMANCE_METRICS,
     REFRESHES,
     ROLLING_PERFORMANCE,
-    SEEN_DAYS,
     TRANSACTION_METRICS,
     TRANSACTION_SUMMARY,
     UNROUNDED_METRICS,
@@ -97,9 +96,6 @@ def reported_as_of(warehouse: Warehouse, known_at: datetime, valid_at: datetime)
 
 def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of: datetime) -> None:
     """Build all derived tables from the trades known at an instant."""
-    standing_before(warehouse, as_of)
-    if warehouse.table(SEEN_DAYS).exists():
-        warehouse.table(SEEN_DAYS).create()
     daily = _daily_rows(known_as_of(history, as_of), regions)
     closes, metrics = daily[HISTORICAL_PRICES], daily[UNROUNDED_METRICS]
     run_together(
@@ -113,30 +109,12 @@ def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of:
     _log.info("Rebuilt the derived tables as of %s", as_of)
 
 
-def refresh_business_day(warehouse: Warehouse, history: DataFrame, regions: DataFrame, day: date) -> list[date]:
-    """Bring the derived tables up to the end of a UTC day, and return the trade days that this affected.
-
-    Late trades, corrections and deletions reach earlier trade days. Only days with something recorded since
-    the last complete run are computed again. A run counts as complete at its very end, so one that stopped
-    can simply be repeated, and a business day that was missed is caught up with.
-
-    ``history`` must hold everything recorded up to the end of the day. For a warehouse's own transactions,
-    ``warehouse_cycle.close_business_day`` also finds rows that were loaded later than their system time says.
-    """
-    close = end_of(day)
-    standing = standing_before(warehouse, close)
-    if standing is None:
-        raise ValueError("The derived tables have never been built; rebuild them first.")
-    days = distinct_days(changed_between(history, standing, close), utc_day("transaction_date"))
-    refresh_days(warehouse, known_as_of(history, close), regions, days, close)
-    return days
-
-
 def refresh_days(
     warehouse: Warehouse, trades: DataFrame, regions: DataFrame, days: Sequence[date], at: datetime
 ) -> None:
     """Compute some trade days anew, and then the versioned figures of each security from its first changed day on.
 
+    ``trades`` come from a scan of the transactions table, whose ``trade_date`` spares reading the other days.
     The figures that changed are noted before any day is replaced, so a repeated run still knows them.
     """
     notes = warehouse.table(CHANGED_FIGURES)
@@ -211,9 +189,7 @@ def _refresh_daily_tables(warehouse: Warehouse, trades: DataFrame, regions: Data
         both = daily[spec].select(*_BASES[spec]).union(warehouse.table(spec).read(days).select(*_BASES[spec]))
         return both.groupBy(*both.columns).count().where("count = 1").select(*BAR_KEY)
 
-    # A scan of the transactions table has its partition column, which spares reading the other days.
-    trade_day = F.col("trade_date") if "trade_date" in trades.columns else utc_day("transaction_date")
-    daily = _daily_rows(trades.where(is_one_of(trade_day, days)), regions)
+    daily = _daily_rows(trades.where(is_one_of(F.col("trade_date"), days)), regions)
     warehouse.table(CHANGED_FIGURES).append(reduce(DataFrame.union, map(differing, _BASES)).distinct())
     run_together(warehouse.spark, *(partial(replace_days, spec, rows) for spec, rows in daily.items()))
 

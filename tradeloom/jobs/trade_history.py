@@ -32,12 +32,14 @@ class TradeHistory:
 
     def read(self) -> DataFrame:
         """All versions, with every change so far in effect."""
-        stored, pending = (self.warehouse.table(spec).read() for spec in (TRANSACTIONS, PENDING_CHANGES))
-        amended = apply_changes(*self._originals_and_changes(stored, pending))
-        return without_keys(stored, pending.select("transaction_id")).unionByName(amended)
+        transactions, changes = self.warehouse.table(TRANSACTIONS), self.warehouse.table(PENDING_CHANGES).read()
+        ids = changes.select("transaction_id")
+        touched = transactions.read(transactions.partitions_with(ids))
+        amended = apply_changes(*self._originals_and_changes(touched, changes))
+        return without_keys(transactions.read(), ids).unionByName(amended)
 
     def fold(self) -> None:
-        """Write the pending changes into the transactions table, where SQL sees them. A stopped fold can be repeated."""
+        """Write the pending changes into the transactions, where SQL sees them. A stopped fold can be repeated."""
         transactions, pending, folded, closed = map(
             self.warehouse.table, (TRANSACTIONS, PENDING_CHANGES, FOLDED_CHANGES, CLOSED_ORIGINALS)
         )
@@ -46,14 +48,15 @@ class TradeHistory:
         if changes.isEmpty():
             return
         ids = changes.select("transaction_id")
-        originals, all_changes = self._originals_and_changes(transactions.read(), changes)
+        days = transactions.partitions_with(ids)
+        originals, all_changes = self._originals_and_changes(transactions.read(days), changes)
         amended = materialize(apply_changes(originals, all_changes), "amended-history")
         # A change at the start of a loaded version is a replay, and must not later be taken for that version's maker.
         replays = originals.select("transaction_id", F.col("transaction_from").alias("recorded_at"))
         # Both records are written first, since entries that the table does not reflect yet do no harm.
         folded.append(without_keys(changes.distinct(), replays))
         closed.append(without_keys(originals, amended))
-        transactions.merge(amended, ids)
+        transactions.merge(amended, ids, days)
         pending.create()
 
     def _originals_and_changes(self, stored: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:

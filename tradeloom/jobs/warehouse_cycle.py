@@ -26,8 +26,22 @@ from tradeloom.streaming.runner import Runner
 from tradeloom.streaming.warehouse_load import start_warehouse_load
 
 
+def rebuild(warehouse: Warehouse, as_of: datetime) -> None:
+    """Build all derived tables anew from the trades known at an instant, as after a change of the regions."""
+    derived_tables.standing_before(warehouse, as_of)
+    TradeHistory(warehouse).fold()
+    warehouse.table(SEEN_DAYS).create()
+    history = warehouse.table(TRANSACTIONS).scan()
+    derived_tables.rebuild(warehouse, history, warehouse.table(REGIONS).read(), as_of)
+    _remember(warehouse, history, _file_digests(history, "known"), {})
+
+
 def close_business_day(warehouse: Warehouse, day: date) -> list[date]:
-    """Bring the derived tables to the trades known at the end of a UTC day, and return the days computed anew."""
+    """Bring the derived tables to the trades known at the end of a UTC day, and return the days computed anew.
+
+    Late trades, corrections and deletions reach earlier trade days. A run counts as complete at its very end, so one
+    that stopped can simply be repeated, and a business day that was missed is caught up with.
+    """
     return _catch_up(warehouse, end_of(day), lambda history: known_as_of(history, end_of(day)), "known")
 
 
@@ -57,26 +71,29 @@ def _catch_up(warehouse: Warehouse, at: datetime, counted: Callable[[DataFrame],
     """Refresh from the versions that ``counted`` selects. Days last seen under another ``view`` are computed anew."""
     standing = derived_tables.standing_before(warehouse, at)
     TradeHistory(warehouse).fold()
-    history, records = warehouse.table(TRANSACTIONS).scan(), warehouse.table(SEEN_DAYS)
+    history = warehouse.table(TRANSACTIONS).scan()
     files = _file_digests(history, view)
-    seen = {date.fromisoformat(row.day): row for row in records.read().collect()}
+    seen = {date.fromisoformat(row.day): row for row in warehouse.table(SEEN_DAYS).read().collect()}
     last_change = {day: row.last_change for day, row in seen.items() if files.get(day) == row.files}
-    days = rewritten = (files.keys() | seen.keys()) - last_change.keys()
+    days = (files.keys() | seen.keys()) - last_change.keys()
     if standing:
         # Unchanged files can hold system times that lay in the future of the last run.
         ahead = [day for day, second in last_change.items() if second is not None and second + 1 > standing.timestamp()]
         matured = changed_between(history.where(is_one_of(F.col("trade_date"), ahead)), standing, at)
-        days = rewritten.union(distinct_days(matured, "trade_date"))
-
+        days.update(distinct_days(matured, "trade_date"))
     derived_tables.refresh_days(warehouse, counted(history), warehouse.table(REGIONS).read(), sorted(days), at)
-
-    new_days = history.where(is_one_of(F.col("trade_date"), rewritten)).groupBy("trade_date")
-    last_change.update(new_days.agg(F.unix_seconds(F.max(F.greatest(*SYSTEM_PERIOD)))).collect())
-    rows = [(str(day), digest, last_change.get(day)) for day, digest in files.items()]
-    records.replace(warehouse.spark.createDataFrame(rows, SEEN_DAYS.schema))
+    _remember(warehouse, history, files, last_change)
     return sorted(days)
 
 
+def _remember(warehouse: Warehouse, history: DataFrame, files: dict[date, str], last_change: dict[date, int]) -> None:
+    """Record each day's digest and the second of its last system time, which is looked up unless it is given."""
+    new_days = history.where(is_one_of(F.col("trade_date"), files.keys() - last_change.keys())).groupBy("trade_date")
+    seconds = last_change | dict(new_days.agg(F.unix_seconds(F.max(F.greatest(*SYSTEM_PERIOD)))).collect())
+    rows = [(str(day), digest, seconds.get(day)) for day, digest in files.items()]
+    warehouse.table(SEEN_DAYS).replace(warehouse.spark.createDataFrame(rows, SEEN_DAYS.schema))
+
+
 def _file_digests(history: DataFrame, view: str) -> dict[date, str]:
     """A digest for each day of the very files that ``history`` reads, so that a concurrent append is not missed."""
     digests = defaultdict(lambda: sha256(view.encode()))

@@ -44,7 +44,8 @@ THREE_SIGMA_CLIPPING = Clipping()
 def clipped_volume_baselines(trades: DataFrame, clipping: Clipping = THREE_SIGMA_CLIPPING) -> DataFrame:
     """Per security: the passes that dropped something, the kept and dropped rows, and their statistics."""
     measured = trades.where(all_present("security_id", "trade_volume"))
-    volumes = materialize(measured.select("security_id", F.col("trade_volume").cast("double").alias("volume")), "volumes")
+    volume = F.col("trade_volume").cast("double").alias("volume")
+    volumes = materialize(measured.select("security_id", volume), "volumes")
     states = [materialize(_describe(volumes, 0, F.count("*")), "clipping")]
     while not (unsettled := states[-1].where(~clipping.is_settled())).isEmpty():
         survivors = lookup(volumes, unsettled, ["security_id"], "inner").where(clipping.keeps("volume"))

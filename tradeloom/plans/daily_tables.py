@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import end_of, start_of
-from tradeloom.jobs import derived_tables
+from tradeloom.jobs import derived_tables, warehouse_cycle
 from tradeloom.operators import summaries
 from tradeloom.operators.bitemporal import stamp
 from tradeloom.operators.detectors import anomaly_records
 from tradeloom.operators.performance import performance_records
 from tradeloom.operators.prices import daily_closes, price_bars
 from tradeloom.operators.volumes import volume_metrics
-from tradeloom.schemas import REGIONS
 from tradeloom.scratch import materialize
 from tradeloom.sources.data_folder import DataFolder
-from tradeloom.sources.files import no_rows
 from tradeloom.sources.warehouse import (
     HISTORICAL_PRICES,
+    REGIONS,
     ROLLING_PERFORMANCE,
     TRANSACTION_METRICS,
     TRANSACTION_SUMMARY,
+    TRANSACTIONS,
     Warehouse,
 )
 
@@ -67,18 +67,19 @@ def record_anomalies(spark: SparkSession, data_dir: str, day: date = BUSINESS_DA
 def end_of_day_refresh(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """Build the derived tables as of the start of ``day``, refresh them to its end, and total each day."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.in_scratch(spark)
-    history, regions = data.table("trades"), data.table("regions")
-    derived_tables.rebuild(warehouse, history, regions, start_of(day))
-    derived_tables.refresh_business_day(warehouse, history, regions, day)
+    warehouse.table(TRANSACTIONS).replace(data.table("trades"))
+    warehouse.table(REGIONS).replace(data.table("regions"))
+    warehouse_cycle.rebuild(warehouse, start_of(day))
+    warehouse_cycle.close_business_day(warehouse, day)
     return derived_tables.control_totals(warehouse)
 
 
 def store_rolling_performance(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """The stored versions of rolling ROI and volatility after three end-of-day runs, the last of them for ``day``."""
-    history, regions = DataFolder(spark, data_dir).table("trades"), no_rows(spark, REGIONS)
     warehouse, day_before = Warehouse.in_scratch(spark), day - timedelta(days=1)
-    derived_tables.rebuild(warehouse, history, regions, start_of(day_before))
+    warehouse.table(TRANSACTIONS).replace(DataFolder(spark, data_dir).table("trades"))
+    warehouse_cycle.rebuild(warehouse, start_of(day_before))
     for business_day in (day_before, day):
-        derived_tables.refresh_business_day(warehouse, history, regions, business_day)
+        warehouse_cycle.close_business_day(warehouse, business_day)
     versions = warehouse.table(ROLLING_PERFORMANCE).read().drop("closes_digest")
     return versions.withColumns({name: F.col(name).cast("double") for name in ("roi", "volatility")})

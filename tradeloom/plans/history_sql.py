@@ -193,7 +193,8 @@ FROM versions GROUP BY security_id, region_id, date, version
 
 def _reported(run: str, asked: str) -> str:
     known = f"SELECT * REPLACE (NULL::TIMESTAMPTZ AS transaction_to) FROM trades WHERE {known_at(_instant(run))}"
-    figures = ", ".join(f"{as_stored(name)} AS {name}" for name in ("roi", "volatility", "sharpe_ratio", "anomaly_score"))
+    names = "roi", "volatility", "sharpe_ratio", "anomaly_score"
+    figures = ", ".join(f"{as_stored(name)} AS {name}" for name in names)
     return f"""
     SELECT {_instant(asked)} AS known_at, table_name, security_id, region_id, anomaly_type, valid_from, valid_to,
            {figures}, {_valid_at(_instant("02-12 21"))} AS valid_then

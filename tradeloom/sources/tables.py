@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.functions.dates import EPOCH, day_literal
+from tradeloom.functions.dates import EPOCH, day_literal, is_one_of
 from tradeloom.operators.joins import lookup, with_keys, without_keys
 from tradeloom.schemas import DATE, schema
 from tradeloom.scratch import materialize
@@ -97,11 +97,13 @@ class Table:
         """The declared columns of all rows, or of the rows in some partitions, listing only their files."""
         if partitions is None:
             return self.scan().select(*self.spec.schema.names)
-        folders = filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions)))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = read_files(self.spark, paths, self.spec.stored_schema(), basePath=self.path)
+        rows = read_files(self.spark, self._existing_paths(partitions), self.spec.stored_schema(), basePath=self.path)
         return rows.select(*self.spec.schema.names)
 
+    def partitions_with(self, keys: DataFrame) -> list[date]:
+        """The partitions that have a row matching ``keys``. Only the key columns are read to find them."""
+        return distinct_days(with_keys(self.scan(), keys), self.spec.partition_by)
+
     def create(self) -> None:
         """Start the table empty, in place of any earlier table of its name."""
         for name in self._catalog_entries():
@@ -128,14 +130,16 @@ class Table:
         self.recover()
         self._overwrite_partitions(rows, emptied)
 
-    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
+    def merge(self, rows: DataFrame, keys: DataFrame, within: Collection[date] | None = None) -> None:
         """Delete the rows that match ``keys`` and add ``rows``, rewriting only the partitions concerned.
 
-        Both arguments are read twice, so they are worth materializing.
+        Both are read twice, so they are worth materializing. A caller who has :meth:`partitions_with` the keys
+        spares a search of the whole table by passing them as ``within``.
         """
         self.recover()
         matched = F.isnotnull("matched")
-        stored = lookup(self.scan(), keys.distinct().withColumn("matched", F.lit(True)), keys.columns)
+        stored = self.scan() if within is None else self.scan().where(is_one_of(F.col(self.spec.partition_by), within))
+        stored = lookup(stored, keys.distinct().withColumn("matched", F.lit(True)), keys.columns)
         outcomes = (
             stored.select(self.spec.partition_by, matched.alias("touched"), (~matched).alias("remains"))
             .union(rows.select(self.spec.partition(), F.lit(True), F.lit(True)))
@@ -172,6 +176,10 @@ class Table:
     def _journal(self) -> str:
         return f"{self.root}/journals/{self.spec.name}"
 
+    def _existing_paths(self, partitions: Collection[date]) -> list[str]:
+        folders = filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions)))
+        return [f"{self.path}/{folder}" for folder in folders]
+
     def _rewrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
         days = F.array(*map(day_literal, emptied)).cast("array<date>")
         notes = self.spark.range(1, numPartitions=1).select(F.explode(days).alias("emptied"))
@@ -181,9 +189,8 @@ class Table:
 
     def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[date]) -> None:
         self._write(rows, "replace_partitions")
-        for partition in emptied:
-            nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by)
-            write_files(nothing, f"{self.path}/{self.spec.folder_of(partition)}", "replace")
+        for path in self._existing_paths(emptied):
+            write_files(no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by), path, "replace")
         if emptied:
             self._update_catalog()
 
