@@ -54,8 +54,10 @@ def add_columns(documents: DataFrame, results: Column) -> DataFrame:
 def add_findings(documents: DataFrame, findings: DataFrame, results: Callable[[Column], Column]) -> DataFrame:
     """Add the columns that ``results`` makes of each document's row of ``findings``, or of null if it has none."""
     name = _unused_name(documents)
-    joined = documents.join(findings.select(F.struct("*").alias(name)), identity() == F.col(name)["document"], "left")
-    return add_columns(joined, results(F.col(name))).drop(name)
+    # With the key computed before the join, the texts are shuffled only if something reads them afterwards.
+    keyed, packed = documents.withColumn("doc_id", identity()), findings.select(F.struct("*").alias(name))
+    joined = keyed.join(packed, F.col("doc_id") == F.col(name)["document"], "left")
+    return add_columns(joined.withColumn("doc_id", F.col("doc_id.doc_id")), results(F.col(name))).drop(name)
 
 
 def keep_where(documents: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:

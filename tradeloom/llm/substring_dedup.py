@@ -89,7 +89,7 @@ def _contexts(documents: DataFrame, suspects: DataFrame, window: int) -> DataFra
     def cut(data: Column, phrase: Column) -> Column:
         return phrase.withField("context", F.substring(data, phrase["start"] + 1, phrase["count"] + window - 1))
 
-    joined = documents.select("doc_id", "text").join(suspects, identity() == F.col("document"))
+    joined = documents.select(identity(), "text").join(suspects, "document")
     contexts = let(_text_bytes(), lambda data: F.transform("phrases", lambda phrase: cut(data, phrase)))
     return joined.select("document", F.inline(contexts))
 
