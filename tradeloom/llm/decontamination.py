@@ -38,6 +38,7 @@ def mark_contamination(
 
     A null or empty text has no words, so such a document is clean and such an item matches nothing. An item without
     an id causes hits but is not listed. Repeated items change nothing, and each document row is judged on its own.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
 
     The documents are not shuffled. The benchmark is broadcast in blocks of at most ``block_bytes`` plus one item,
     and each block takes one pass over them.

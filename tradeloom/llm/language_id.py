@@ -90,6 +90,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     greatest length at which it has some. Only the text is read, and each row is judged on its own. Ties go to the
     first language by name. A text that is null or has no letter is ``und`` with a score of 0, and so is every text
     if the model has learned nothing.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
     spark = documents.sparkSession
     shared = share(spark, model)

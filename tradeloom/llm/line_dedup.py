@@ -18,6 +18,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_length:
 
     A null or empty text is one empty line. Rows with the same id count as one holder, so repeating a row drops
     nothing. Null counts as one id, larger than all others.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
     occurrences = stage(_hashed_lines(documents, min_length), "lines")
     holders = occurrences.select("key", "document.doc_id").distinct()

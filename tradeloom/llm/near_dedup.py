@@ -30,6 +30,7 @@ def mark_near_duplicates(
 
     A text that is null or has no words is linked with nothing. Null ids rank after all others, and different texts
     under one id rank by a hash. Repeats of the kept row are all marked as kept.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
 
     def results(found: Column) -> Column:

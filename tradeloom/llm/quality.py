@@ -63,6 +63,7 @@ def score_quality(
 
     A null or empty text has no words, and so fails the default base condition. A repeated row counts once in the
     estimate, and all its repeats get the same verdict.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
     measured = documents.select(identity(), measures(whole_text()).alias("measures"))
     measured = stage(measured, "text-measures").select("document", "measures.*").dropDuplicates(["document"])

@@ -79,8 +79,9 @@ def scan_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points from 0, of each finding.
 
     Findings are ordered by start, then by kind in the order given, and those of different kinds may overlap. The
-    ``allowed`` patterns suppress only findings by entropy. A null or empty text has none. Each row is scanned whole
-    and on its own, without a shuffle.
+    ``allowed`` patterns suppress only findings by entropy. A null or empty text has none. Each row, repeated or not,
+    is scanned on its own and without a shuffle.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
 
     def find(text: str) -> list[tuple[str, int, int]]:

@@ -22,7 +22,8 @@ def encode_pieces(
     """Add ``ids``, which are what the sentencepiece library gives for the whole text, without sampling.
 
     Each distinct marked word is segmented once; see ``encode_by_chunks``. A null or empty text has only the begin and
-    end ids. Rows are encoded independently, whatever their length. A model with pieces that span words is refused.
+    end ids. Each row, repeated or not, is encoded on its own. A model with pieces that span words is refused.
+    Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
     words = _MarkedWords(SentencePieceProcessor(model_file=model_file))
     before, after = [words.model.bos_id()] * add_begin, [words.model.eos_id()] * add_end
