@@ -3,12 +3,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, words
 from tradeloom.llm.components import connected_components
-from tradeloom.llm.lsh_forest import Forest
+from tradeloom.llm.lsh_forest import Forest, candidate_pairs, find_neighbours
 from tradeloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tradeloom.llm.shingles import shingle_sets, sketches
 from tradeloom.session import default_settings
@@ -27,10 +26,11 @@ def crowded_corpus(seed):
     return texts
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_equal_brute_force(table, percent):
+@pytest.mark.parametrize(("percent", "batch_rows"), [(80, "10000"), (85, "23")])
+def test_groups_equal_brute_force_wherever_batches_end(spark, table, percent, batch_rows):
     texts = crowded_corpus(percent)
-    marked = mark_near_duplicates(table(texts), percent)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        marked = mark_near_duplicates(table(texts), percent)
     expected = [(size, root, root == at) for at, (size, root) in enumerate(brute_force.near_duplicates(texts, percent))]
     assert by_id(marked, "n_shingles", "component_id", "kept") == expected
 
@@ -51,12 +51,18 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert (first == second).reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.75**5, abs=0.05)
 
 
-def test_equal_paths_are_dealt_out_over_small_leaves(spark):
-    forest = Forest(trees=2)
-    signatures = spark.range(600).select(F.col("id").alias("node"), F.lit(bytes(2 * forest.labels)).alias("signature"))
-    leaves = forest.leaves(signatures)
-    assert leaves.groupBy("leaf").count().agg(F.max("count")).first()[0] < 4 * forest.leaf_size
-    assert forest.candidates(leaves).count() <= 600
+def test_dense_regions_go_deeper_and_give_each_set_one_candidate(spark):
+    forest = Forest(trees=1, min_depth=1, max_depth=3, leaf_size=3)
+    sparse, dense, equal = [(1, 1, 1), (1, 2, 2), (1, 3, 3)], [(2, 1, 1), (2, 1, 2), (2, 2, 1), (2, 3, 1)], (3, 3, 3)
+    paths = [(0, 0, 0), *sparse, *dense, *[equal] * 600]
+    rows = [(node, np.array(path, "<u2").tobytes()) for node, path in enumerate(paths)]
+
+    neighbours = find_neighbours(spark.createDataFrame(rows, "node long, signature binary"), forest)
+
+    pairs = sorted(candidate_pairs(neighbours).collect())
+    assert pairs[:5] == [(1, 2), (1, 3), (2, 3), (4, 5), (5, 4)]
+    assert [pair.node for pair in pairs[5:]] == list(range(8, 608))
+    assert {row.node for row in neighbours.where("crowded").collect()} == {0, *range(4, 608)}
 
 
 def test_components_of_a_chain_and_a_hub_spread_over_partitions(spark):

@@ -1,19 +1,24 @@
-"""An LSH forest (Bawa, Condie and Ganesan, 2005) as Spark tables.
+"""An LSH forest (Bawa, Condie and Ganesan, 2005) as one distributed sort.
 
 Each tree orders the sets by its own part of their signatures, the path. Similar sets have paths with a long common
 prefix and so are neighbours in that order. A region is the sets under one prefix. It is made deeper until it is small
-enough to be a leaf, so dense regions get long prefixes, and no group or task grows with the number of similar sets.
+enough to be a leaf, so dense regions get long prefixes. The sort spreads even equal paths over many tasks.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.llm.arrays import bytes_of, ranges
 from tradeloom.llm.documents import stage
 from tradeloom.llm.shingles import LABEL_BYTES
-from tradeloom.operators.joins import lookup
+from tradeloom.llm.tasks import map_batches
 
 
 @dataclass(frozen=True)
@@ -36,55 +41,57 @@ class Forest:
         """The length of a signature."""
         return self.trees * self.max_depth
 
-    def leaves(self, signatures: DataFrame) -> DataFrame:
-        """The ``leaf`` and ``path`` of each ``node`` in every tree in which it shares its region of least depth.
-
-        ``crowded`` says that this region had to be divided, which may have separated similar sets.
-        """
-        width = LABEL_BYTES * self.max_depth
-        paths = F.array(*(F.substring("signature", 1 + tree * width, width) for tree in range(self.trees)))
-        entries = signatures.select("node", F.posexplode(paths).alias("tree", "path"))
-        entries = _with_region_size(entries.withColumn("depth", F.lit(self.min_depth)), at_least=2)
-        crowded = (F.col("size") > self.leaf_size).alias("crowded")
-        entries = stage(entries.select("node", "tree", "path", crowded), "forest-regions")
-
-        depths = F.sequence(F.lit(self.min_depth), F.when(F.col("crowded"), self.max_depth).otherwise(self.min_depth))
-        levels = _with_region_size(entries.withColumn("depth", F.explode(depths)), at_least=1)
-        small_enough = levels.where((F.col("size") <= self.leaf_size) | (F.col("depth") == self.max_depth))
-        # Sets with equal paths cannot be told apart by going deeper, so they are dealt out over several leaves.
-        share = F.pmod(F.xxhash64("node", "tree"), F.ceil(F.col("size") / self.leaf_size))
-        leaf = F.min_by(F.xxhash64("region", share), "depth").alias("leaf")
-        return stage(small_enough.groupBy("node", "tree", "path", "crowded").agg(leaf), "forest-leaves")
-
-    def candidates(self, leaves: DataFrame) -> DataFrame:
-        """Pairs of neighbours (``node``, ``other``), some of them more than once.
-
-        In a region of least depth, a set is paired with the few that follow it. Of its neighbours in divided regions,
-        it is paired with the one that has the longest common prefix in any tree.
-        """
-        order = Window.partitionBy("leaf").orderBy("path", "node")
-        entry = F.struct("node", "path")
-        following = F.array(*(F.lead(entry, step).over(order) for step in range(1, self.leaf_size)))
-        adjacent = F.array(F.lag(entry).over(order), F.lead(entry).over(order))
-        neighbours = (
-            leaves.withColumn("neighbours", F.when(F.col("crowded"), adjacent).otherwise(following))
-            .select("node", "path", "crowded", F.explode(F.array_compact("neighbours")).alias("neighbour"))
-            .select("node", "crowded", F.col("neighbour.node").alias("other"), self._common_prefix().alias("prefix"))
-        )
-        contest = F.when(~F.col("crowded"), F.col("other"))
-        winners = neighbours.groupBy("node", contest).agg(F.max(F.struct("prefix", "other")).alias("best"))
-        return winners.select("node", "best.other")
-
-    def _common_prefix(self) -> Column:
-        depths = F.sequence(F.lit(1), F.lit(self.max_depth))
-        return F.size(F.filter(depths, lambda depth: _prefix("path", depth) == _prefix("neighbour.path", depth)))
-
-
-def _prefix(path: str, depth: Column) -> Column:
-    return F.substring(path, 1, LABEL_BYTES * depth)
-
-
-def _with_region_size(entries: DataFrame, at_least: int) -> DataFrame:
-    placed = entries.withColumn("region", F.xxhash64("tree", _prefix("path", F.col("depth"))))
-    sizes = placed.groupBy("region").agg(F.count("*").alias("size")).where(F.col("size") >= at_least)
-    return lookup(placed, sizes, ["region"], "inner")
+
+def find_neighbours(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` with every ``other`` that is its neighbour in some tree, and the length of their common ``prefix``.
+
+    In a leaf of least depth, a set's neighbours are the few that follow it. A set is ``crowded`` if its region of least
+    depth was divided, by going deeper or by the end of a batch, as that may have separated similar sets. Its neighbour
+    is then the closer of the two beside it in its leaf, or null if it is alone there.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_neighbours(batch, forest) for batch in batches)
+
+    width, order = LABEL_BYTES * forest.max_depth, ("tree", "path", "node")
+    paths = F.array(*(F.substring("signature", 1 + tree * width, width) for tree in range(forest.trees)))
+    entries = signatures.select("node", F.posexplode(paths).alias("tree", "path"))
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(map_batches(ordered, search, "node long, other long, prefix long, crowded boolean"), "neighbours")
+
+
+def candidate_pairs(neighbours: DataFrame) -> DataFrame:
+    """Pairs (``node``, ``other``): all from whole regions, and each set's longest common prefix in divided ones."""
+    contest = F.when(~F.col("crowded"), F.col("other"))
+    best = neighbours.where("other IS NOT NULL").groupBy("node", contest).agg(F.max(F.struct("prefix", "other")))
+    return best.toDF("node", "contest", "best").select("node", "best.other")
+
+
+def _neighbours(entries: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    count, trees = len(entries), entries["tree"].to_numpy()
+    paths = bytes_of(entries["path"])[0].view(f"<u{LABEL_BYTES}").reshape(count, -1)
+
+    def common_prefix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        agreeing = np.logical_and.accumulate(paths[left] == paths[right], axis=1)
+        return agreeing.sum(axis=1) * (trees[left] == trees[right])
+
+    def with_earlier(step: int) -> np.ndarray:
+        """Each entry's common prefix with the one ``step`` before it, and zeros for ``step`` entries past the end."""
+        later, prefixes = np.arange(step, count), np.zeros(count + step, np.int64)
+        prefixes[later] = common_prefix(later - step, later)
+        return prefixes
+
+    # An entry's leaf lies just below the longest prefix that it shares with more entries than a leaf may hold.
+    too_full = sliding_window_view(with_earlier(forest.leaf_size), forest.leaf_size + 1).max(axis=1)
+    depths = np.clip(too_full + 1, forest.min_depth, forest.max_depth)
+    adjacent = with_earlier(1)
+    regions = np.cumsum(adjacent[:-1] < forest.min_depth)
+    crowded = (too_full >= forest.min_depth) | (regions == regions[0]) | (regions == regions[-1])
+
+    whole, divided = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+    followers = np.searchsorted(regions, regions[whole], "right") - whole - 1
+    closer = np.where(adjacent[divided] > adjacent[divided + 1], divided - 1, np.minimum(divided + 1, count - 1))
+    own, others = np.append(np.repeat(whole, followers), divided), np.append(ranges(whole + 1, followers), closer)
+    prefixes, nodes = common_prefix(own, others), entries["node"].to_numpy()
+    other = pa.array(nodes[others], mask=(prefixes < depths[own]) | (own == others))
+    return pa.record_batch({"node": nodes[own], "other": other, "prefix": prefixes, "crowded": crowded[own]})

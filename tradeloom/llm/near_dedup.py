@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.components import connected_components, with_components
 from tradeloom.llm.documents import add_findings, identity, once_each, stage, whole_text
-from tradeloom.llm.lsh_forest import Forest
+from tradeloom.llm.lsh_forest import Forest, candidate_pairs, find_neighbours
 from tradeloom.llm.prefix_filter import PrefixIndex
 from tradeloom.llm.shingles import shingle_sets, sketches
 from tradeloom.llm.tasks import batch_function
@@ -60,9 +60,9 @@ def _leaders(documents: DataFrame, min_percent: int, shingle_words: int, forest:
     nodes = nodes.toDF("set_hash", "document", "signature").withColumn("node", F.monotonically_increasing_id())
     nodes = stage(nodes, "distinct-sets")
 
-    leaves = forest.leaves(nodes)
-    sets = _full_sets(documents, nodes, leaves, shingle_words)
-    members = with_components(nodes, _components(forest.candidates(leaves), sets, min_percent))
+    neighbours = find_neighbours(nodes, forest)
+    sets = _full_sets(documents, nodes, neighbours, shingle_words)
+    members = with_components(nodes, _components(candidate_pairs(neighbours), sets, min_percent))
 
     leaders = members.groupBy("component").agg(_first("document").alias("leader"))
     by_set = lookup(members, leaders, ["component"]).select("set_hash", "leader")
@@ -84,9 +84,10 @@ def _sketch(documents: DataFrame, shingle_words: int, labels: int) -> DataFrame:
     return stage(sketched.select("document", "sketch.*"), "sketches")
 
 
-def _full_sets(documents: DataFrame, nodes: DataFrame, leaves: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(documents: DataFrame, nodes: DataFrame, neighbours: DataFrame, shingle_words: int) -> DataFrame:
     """The ``shingles`` of only those nodes that have a neighbour, since sets are larger than their texts."""
-    wanted = leaves.groupBy("node").agg(F.bool_or("crowded").alias("crowded")).join(nodes, "node")
+    involved = neighbours.select(F.explode(F.array_compact(F.array("node", "other"))).alias("node"), "crowded")
+    wanted = involved.groupBy("node").agg(F.bool_or("crowded").alias("crowded")).join(nodes, "node")
     texts = documents.select(identity(), "text").join(wanted, "document").dropDuplicates(["document"])
     shingles = batch_function(documents.sparkSession, lambda batch: shingle_sets(batch, shingle_words), "array<long>")
     return stage(texts.select("node", "crowded", shingles(whole_text()).alias("shingles")), "shingle-sets")
