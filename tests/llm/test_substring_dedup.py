@@ -8,9 +8,12 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, words
+from tests.support.compare import executed_plan
 from tradeloom.llm.arrays import bytes_of, ranges
 from tradeloom.llm.prefix_free_parsing import Parser
+from tradeloom.llm.queries import repeated_passages
 from tradeloom.llm.substring_dedup import remove_repeated_passages
+from tradeloom.session import default_settings
 
 
 @st.composite
@@ -64,3 +67,9 @@ def test_a_cut_may_divide_a_character_and_matches_never_cross_texts(table):
 def test_a_repeat_is_followed_through_a_very_long_text(table):
     cleaned = remove_repeated_passages(table(["<" + "the same few words " * 40_000 + ">"]))
     assert by_id(cleaned, "removed_spans", "kept_bytes") == [([(1, 760_001)], b"<>")]
+
+
+def test_the_texts_are_shuffled_only_once(spark, sample_dir):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(repeated_passages(spark, sample_dir))
+    assert plan.count("documents.parquet") == 1

@@ -43,13 +43,14 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 200, bucket_
         raise ValueError("A passage has at least two bytes.")
     parser = Parser(min_bytes)
     suspects = stage(_suspect_phrases(documents, parser, bucket_size), "suspect-phrases")
-    contexts = _contexts(documents, suspects, min_bytes)
-    unique = _unique_in_buckets(contexts.where("NOT crowded"), parser)
-    unique = unique.union(_unique_in_crowds(contexts.where("crowded"), min_bytes))
+    unique = _unique_in_buckets(_contexts(documents, suspects, min_bytes, crowded=False), parser)
+    unique = unique.union(_unique_in_crowds(_contexts(documents, suspects, min_bytes, crowded=True), min_bytes))
 
     # Unique runs of windows lie within suspect ones. Where two runs meet their borders cancel out, and the borders
     # that remain enclose the suspect windows that are not unique.
-    suspect = suspects.select("document", F.inline("phrases")).select("document", _borders(F.col("count")))
+    starts, ends = F.col("phrases.start"), F.zip_with("phrases.start", "phrases.count", lambda start, n: start + n)
+    outer = F.concat(F.array_except(starts, ends), F.array_except(ends, starts))
+    suspect = suspects.select("document", F.explode(outer).alias("border"))
     borders = suspect.union(unique).groupBy("document", "border").count().where("count % 2 = 1")
     repeats = borders.groupBy("document").agg(F.sort_array(F.collect_list("border")).alias("borders"))
     repeats = repeats.select("document", _covered_spans(F.col("borders"), min_bytes).alias("spans"))
@@ -60,10 +61,6 @@ def _text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def _borders(count: Column | int) -> Column:
-    return F.explode(F.array("start", F.col("start") + count)).alias("border")
-
-
 def _suspect_phrases(documents: DataFrame, parser: Parser, bucket_size: int) -> DataFrame:
     """Lists of a document's ``phrases`` with a repeated trigger, in which ``count`` windows begin at ``start``."""
 
@@ -83,14 +80,15 @@ def _suspect_phrases(documents: DataFrame, parser: Parser, bucket_size: int) ->
     return segments.agg(F.collect_set(F.struct("start", "count", "trigger", "crowded")).alias("phrases"))
 
 
-def _contexts(documents: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """Each suspect phrase with its ``context``: the bytes from its first window to the end of its last."""
+def _contexts(documents: DataFrame, suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
+    """The suspect phrases of one kind, each with its ``context``: the bytes that its windows cover."""
 
     def cut(data: Column, phrase: Column) -> Column:
         return phrase.withField("context", F.substring(data, phrase["start"] + 1, phrase["count"] + window - 1))
 
     joined = documents.select(identity(), "text").join(suspects, "document")
-    contexts = let(_text_bytes(), lambda data: F.transform("phrases", lambda phrase: cut(data, phrase)))
+    phrases = F.filter("phrases", lambda phrase: phrase["crowded"] == crowded)
+    contexts = let(_text_bytes(), lambda data: F.transform(phrases, lambda phrase: cut(data, phrase)))
     return joined.select("document", F.inline(contexts))
 
 
@@ -135,7 +133,7 @@ def _unique_in_crowds(contexts: DataFrame, window: int) -> DataFrame:
     content = fingerprint(F.substring("context", F.col("shift") + 1, window))
     windows = windows.withColumns({"content": content, "start": F.col("start") + F.col("shift")})
     unique = windows.groupBy("content").agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
-    return unique.select(F.struct("doc_id", "text_hash").alias("document"), _borders(1))
+    return unique.select(F.struct("doc_id", "text_hash"), F.explode(F.array("start", F.expr("start + 1"))))
 
 
 def _covered_spans(borders: Column, window: int) -> Column:
