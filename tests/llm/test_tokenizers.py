@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -45,6 +47,7 @@ def test_a_model_with_pieces_across_words_is_refused(table, model_file, tmp_path
 @pytest.mark.parametrize("remembered_words", [4, 2**20])
 def test_word_tokens_equal_the_librarys_whatever_is_remembered(spark, table, remembered_words):
     tokenizer, texts = Tokenizer.from_file(tokenizer_file(WORD_MODEL)), [*ODD_TEXTS, "a ~ b~ ~~", "a", *ODD_TEXTS]
+    texts += ["".join(random.Random(seed).choices("aAzÉßµª×.,!?'s1   ", k=300)) for seed in range(10)]
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert by_id(encode_words(table(texts), tokenizer, [2], remembered_words), "ids") == expected

@@ -66,7 +66,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
                     yield documents.set_column(2, "ids", pack_ids(documents["ids"])) if packed else documents
 
     manifest = spark.read.parquet(f"{path}/manifest")
-    spread = manifest.repartition(max(1, manifest.count()), "file")
+    spread = manifest.repartitionByRange(max(1, manifest.count()), "start")
     return map_batches(spread, read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 

@@ -11,7 +11,10 @@ from tradeloom.llm.tasks import batch_function
 
 
 def join_ids(
-    chunks: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray], before: Sequence[int], after: Sequence[int]
+    chunks: pa.ListArray,
+    ids_of: Callable[[pa.Array], pa.ListArray],
+    before: Sequence[int] = (),
+    after: Sequence[int] = (),
 ) -> pa.ListArray:
     """The ids of each text's chunks in their order, between ``before`` and ``after``. ``ids_of`` sees a chunk once."""
     occurrences, chunk_offsets = elements_of(chunks)

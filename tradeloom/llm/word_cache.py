@@ -14,24 +14,24 @@ _KEY_BYTES, _SLOT_IDS = 24, 9
 
 
 class WordCache:
-    """Remembers what ``encode`` gives for words. Each word has one slot, and displaces whichever word was there."""
+    """Each word has one slot, and displaces whichever word was there."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], slots: int) -> None:
-        self._encode, self._slots = encode, slots
+    def __init__(self, slots: int) -> None:
+        self._slots = slots
 
     @cached_property
     def _held(self) -> tuple[np.ndarray, np.ndarray]:
         """The word in each slot, and its ids after their count. Only workers allocate these."""
         return np.zeros((self._slots, _KEY_BYTES // 8), np.uint64), np.zeros((self._slots, 1 + _SLOT_IDS), np.int32)
 
-    def ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. The empty word has none."""
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of each word, from ``encode`` unless they are held. The empty word has none."""
         (held_keys, held_ids), keys = self._held, _keys(words)
         slots = reduce(lambda mixed, part: mix(mixed + part), keys.T, 0) % self._slots
         missing = (held_keys.take(slots, axis=0) != keys).any(axis=1)
         rows = held_ids.take(slots[~missing], axis=0)
         known = lists_of(rows[:, 1:][np.arange(_SLOT_IDS) < rows[:, :1]], offsets_of(rows[:, 0]))
-        fresh = self._encode(words.filter(missing))
+        fresh = encode(words.filter(missing))
         self._remember(slots[missing], keys[missing], fresh)
         return interleave(known, fresh, missing)
 

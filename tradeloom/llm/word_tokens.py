@@ -2,9 +2,8 @@
 
 import codecs
 import os
-import re
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tradeloom.llm.arrays import interleave, lists_of
+from tradeloom.llm.arrays import bytes_of, interleave, lists_of, strings_of
 from tradeloom.llm.documents import whole_text
 from tradeloom.llm.tasks import batch_function, share
 from tradeloom.llm.token_ids import join_ids
@@ -21,7 +20,7 @@ from tradeloom.llm.word_cache import WordCache
 
 _PROBE = " It's  42,\tas\r\nthey\vsay\f(twice). "
 
-# A call of the library costs as much as a word does. So words go to it in groups, with a marker word after each.
+# A call of the library costs as much as a word does. So words go to it in groups, kept apart by a marker word.
 _WORDS_PER_CALL = 512
 _MARKER = "~"
 
@@ -41,54 +40,68 @@ def encode_words(
     A null or empty text has only the end ids. Nothing is shuffled, and each worker reuses the ids of up to
     ``remembered_words`` words. A tokenizer for which white space is more than a separator is refused.
     """
-    cache = share(documents.sparkSession, WordCache(_WordEncoder(tokenizer).encode, remembered_words))
+    words = share(documents.sparkSession, _WordEncoder(tokenizer, remembered_words))
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        return join_ids(pc.ascii_split_whitespace(texts), cache.value.ids_of, (), end_ids)
+        return join_ids(pc.ascii_split_whitespace(texts), words.value.ids_of, after=end_ids)
 
     return documents.withColumn("ids", batch_function(documents.sparkSession, encode, "array<int>")(whole_text()))
 
 
 class _WordEncoder:
-    """Encodes single words.
+    """Encodes single words, through a cache.
 
-    The library spends more time on normalizing and splitting a word than on its model. So plain words go straight to
-    the model, provided that the tokenizer is seen to do no more to them than to lower-case them and split marks off.
+    Many tokenizers do no more to a plain word than to lower-case it and split its marks off. If this one is seen to be
+    such, "Word," and "word" share a cache entry, and letters go straight to its model, which halves the library's work.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, Tokenizer(tokenizer.model)
-        self._model.pre_tokenizer = WhitespaceSplit()
-        by_word = np.concatenate([self._in_full(word) for word in _PROBE.split()])
-        if tokenizer.truncation or not np.array_equal(self._in_full(_PROBE), by_word):
+    def __init__(self, tokenizer: Tokenizer, remembered_words: int) -> None:
+        by_word = np.concatenate([_ids(tokenizer, word) for word in _PROBE.split()])
+        if tokenizer.truncation or not np.array_equal(_ids(tokenizer, _PROBE), by_word):
             raise ValueError("The tokenizer does not encode each word on its own.")
-        self._marker = self._in_full(_MARKER)
-        plain = f"{_LETTERS}{_MARKS} Word, word. {_MARKER}"
-        self._knows_plain_words = np.array_equal(self._directly(plain), self._in_full(plain))
-
-    def encode(self, words: pa.Array) -> pa.ListArray:
-        plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")) & self._knows_plain_words
-        others = self._each(words.filter(~plain), self._in_full)
-        return interleave(others, self._each(words.filter(plain), self._directly), plain)
-
-    def _each(self, words: pa.Array, encode: Callable[[str], np.ndarray]) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            ids = encode(f" {_MARKER} ".join([*group, ""]))
-            markers = np.flatnonzero(ids == self._marker) if len(self._marker) == 1 else []
-            if len(markers) == len(group):
-                lists.append(lists_of(np.delete(ids, markers), np.append(0, markers - np.arange(len(group)))))
-            else:
-                lists.append(pa.array(map(encode, group), pa.list_(pa.int32())))
-        return pa.concat_arrays(lists)
-
-    def _in_full(self, text: str) -> np.ndarray:
-        return _ids(self._tokenizer, text)
-
-    def _directly(self, text: str) -> np.ndarray:
-        parts = re.sub(f"[{_MARKS}]+", r" \g<0>", text.lower()).encode()
-        return _ids(self._model, codecs.charmap_decode(parts, None, _BYTE_SPELLING)[0].replace(_BYTE_SPELLING[32], " "))
+        self._tokenizer, self._cache = tokenizer, WordCache(remembered_words)
+        self._marker = _ids(tokenizer, _MARKER)
+
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[at for token, at in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        direct = self._directly([_LETTERS.lower(), _MARKS, "word", ","]).flatten()
+        self._splits_plain_words = np.array_equal(direct, _ids(tokenizer, f"{_LETTERS}{_MARKS} Word,"))
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        plain = self._are_plain(words)
+        words = pc.if_else(plain, pc.utf8_lower(words), words)
+        data, offsets = bytes_of(words)
+        borders = np.repeat(offsets, 2)[1:]
+        borders[1::2][plain] = (offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy())[plain]
+        parts = lists_of(strings_of(data, borders).view(pa.string()), 2 * np.arange(len(offsets)))
+        return join_ids(parts, lambda distinct: self._cache.ids_of(distinct, self._encode))
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")) & self._splits_plain_words
+
+    def _encode(self, parts: pa.Array) -> pa.ListArray:
+        def in_groups(words: pa.Array, encode: Callable[[Sequence[str]], pa.ListArray]) -> pa.ListArray:
+            groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encode, groups)])
+
+        plain = self._are_plain(parts)
+        others = in_groups(parts.filter(~plain), self._in_full)
+        return interleave(others, in_groups(parts.filter(plain), self._directly), plain)
+
+    def _in_full(self, words: Sequence[str]) -> pa.ListArray:
+        ids = _ids(self._tokenizer, f" {_MARKER} ".join([*words, ""]))
+        markers = np.flatnonzero(ids == self._marker) if len(self._marker) == 1 else []
+        if len(markers) != len(words):
+            return pa.array([_ids(self._tokenizer, word) for word in words], pa.list_(pa.int32()))
+        return lists_of(np.delete(ids, markers), np.append(0, markers - np.arange(len(words))))
+
+    def _directly(self, words: Sequence[str]) -> pa.ListArray:
+        spelled, _ = codecs.charmap_decode(" ".join(words).encode(), None, _BYTE_SPELLING)
+        ids = _ids(self._model, spelled.replace(_BYTE_SPELLING[ord(" ")], " "))
+        return lists_of(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
