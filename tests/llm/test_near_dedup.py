@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, words
-from tradeloom.llm.components import connected_components
+from tradeloom.llm.components import add_links, connected_components
 from tradeloom.llm.lsh_forest import Forest, candidate_pairs, find_neighbours
 from tradeloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tradeloom.llm.shingles import shingle_sets, sketches
@@ -71,3 +71,17 @@ def test_components_of_a_chain_and_a_hub_spread_over_partitions(spark):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect())
     assert found == {node: root for node, root in brute_force.components(links).items() if node != root}
+
+
+def test_links_added_in_waves_give_the_components_of_all_links(spark):
+    waves = [
+        [(10, 11), (11, 12), (20, 21), (30, 31), (40, 41)],
+        [(12, 21), (21, 31), (10, 12), (50, 51)],
+        [(1, 31), (41, 51), (60, 60)],
+    ]
+    first, *later = (spark.createDataFrame(links, "node long, other long") for links in waves)
+    found = connected_components(first)
+    for links in later:
+        found = add_links(found, links)
+    groups = {1: [10, 11, 12, 20, 21, 30, 31], 40: [41, 50, 51]}
+    assert sorted(found.collect()) == [(node, root) for root, nodes in groups.items() for node in nodes]

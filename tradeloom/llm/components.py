@@ -26,9 +26,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stage(_contract(edges.repartition("node")), "components")
         if _are_stars(edges):
             return edges
-        parents = edges.groupBy("node").agg(F.min("component").alias("parent")).toDF("component", "parent")
-        hopped = lookup(edges, parents, ["component"])
-        edges = hopped.select("node", F.coalesce("parent", "component").alias("component"))
+        edges = _follow(edges, edges.groupBy("node").agg(F.min("component")))
+
+
+def add_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What ``connected_components`` gives when ``links`` are added to those behind ``components``.
+
+    Each component counts as one node, so the steps cost only as much as the new links, however large the graph is.
+    """
+    ends = with_components(links, components).select("other", "component").toDF("node", "other")
+    merges = connected_components(with_components(ends, components).select("component", "other").toDF("node", "other"))
+    return _follow(components, merges).union(merges)
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -36,6 +44,12 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
+def _follow(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Let each edge point to the parent of its end, where that has one. No node has two ``parents``."""
+    hopped = lookup(edges, parents.toDF("component", "parent"), ["component"])
+    return hopped.select("node", F.coalesce("parent", "component").alias("component"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to another points to just one, and is not pointed to itself."""
     ends = edges.select(F.posexplode(F.array("component", "node")).alias("points", "node"))

@@ -8,7 +8,7 @@ an exact prefix filter looks for the links that this may have hidden.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.components import connected_components, with_components
+from tradeloom.llm.components import add_links, connected_components, with_components
 from tradeloom.llm.documents import add_findings, identity, once_each, stage, whole_text
 from tradeloom.llm.lsh_forest import Forest, candidate_pairs, find_neighbours
 from tradeloom.llm.prefix_filter import PrefixIndex
@@ -109,7 +109,7 @@ def _components(candidates: DataFrame, sets: DataFrame, min_percent: int) -> Dat
         start, tried = tried, tried + wave_pairs / open_pairs
         links = _confirmed(index.pairs(probes, components, start, tried), sets, min_percent)
         if not links.isEmpty():
-            components = connected_components(links.union(components))
+            components = add_links(components, links)
         wave_pairs *= _WAVE_GROWTH
     return components
 
