@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.decontamination import drop_contaminated
-from tradeloom.llm.documents import stage
+from tradeloom.llm.documents import WHITE_SPACE, stage, whole_text
 from tradeloom.llm.line_dedup import drop_shared_lines
 from tradeloom.llm.near_dedup import drop_near_duplicates
 from tradeloom.llm.quality import drop_low_quality
 from tradeloom.llm.queries import PIECE_MODEL, read_table, tokenizer_file
-from tradeloom.llm.sentence_pieces import encode_pieces
+from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +25,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take shared lines out of the texts, and bring ``n_chars`` up to date where a text changes.
 
-    No row is dropped: a document that loses all its lines has an empty text. A null text stays null.
+    A document that loses its last word this way goes, as an exact copy does. No later stage could link its blank
+    text with the original, so it would become an empty training example. A row that loses no line always stays.
     """
-    cleaned = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    changed = F.col("row").withField("text", F.col("kept_text"))
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned, untouched = drop_shared_lines(docs.select("doc_id", "text", without_text)), F.col("n_dropped") == 0
+    same, changed = (F.col("row").withField("text", F.col(text)) for text in ("text", "kept_text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    staying = cleaned.where((F.btrim("kept_text", F.lit(WHITE_SPACE)) != "") | untouched)
+    return staying.select(F.inline(F.array(F.when(untouched, same).otherwise(changed))))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +48,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id``, SentencePiece ``ids`` and ``n_tokens`` of every row, with begin and end ids."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """The ``doc_id``, SentencePiece ``ids`` and ``n_tokens`` of every row, with begin and end ids.
+
+    The ids are decoded again, and ``lossless`` says whether that gives the very text back. A null text is empty.
+    """
+    model_file = tokenizer_file(PIECE_MODEL)
+    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == whole_text()).alias("lossless"),
+    )
 
 
 STAGES = [

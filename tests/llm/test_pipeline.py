@@ -26,6 +26,8 @@ def test_every_stage_takes_effect(spark, output):
         42: " | ".join(words(draw, 60)).upper(),
         43: None,
         44: "",
+        45: texts[7],
+        46: texts[7],
     }
     texts[32] = given[32].removesuffix(f"\n{footer}")
     rows = [(doc_id, text, None, None, "mine", "mine") for doc_id, text in [*given.items(), (5, texts[5])]]
@@ -34,6 +36,7 @@ def test_every_stage_takes_effect(spark, output):
 
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     assert sorted((row.doc_id, model.decode(row.ids)) for row in result) == sorted(texts.items())
+    assert all(row.lossless for row in result)
 
 
 def test_line_dedup_updates_only_the_rows_that_it_changes(spark):
@@ -42,8 +45,19 @@ def test_line_dedup_updates_only_the_rows_that_it_changes(spark):
     assert by_id(cleaned, *cleaned.columns[1:]) == [rows[0][1:], ("é", None, 1, "c", "d"), rows[2][1:]]
 
 
+def test_line_dedup_drops_only_the_documents_that_it_leaves_without_a_word(spark, table):
+    texts = ["A shared line", "A shared line", " \na SHARED line\n\t", "A shared line\nok", "", " \n", None]
+    cleaned = corpus_pipeline.deduplicate_lines(spark, table(texts), "")
+    assert by_id(cleaned, "doc_id", "text") == [(0, texts[0]), (3, "ok"), (4, ""), (5, " \n"), (6, None)]
+
+
+def test_tokenizing_marks_a_text_that_its_ids_do_not_restore(spark, table):
+    texts = ["Plain text, é and 😀", "The marker ▁ comes back as a space", "", None]
+    assert by_id(corpus_pipeline.tokenize(spark, table(texts), ""), "lossless") == [True, False, True, True]
+
+
 def test_all_but_the_last_stage_return_the_columns_of_an_empty_table(spark, output):
     docs = spark.read.parquet(f"{data_folder(spark, output, [], None)}/documents.parquet")
     *filters, encoded = (stage(spark, docs, output) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes and result.isEmpty() for result in filters)
-    assert encoded.columns == ["doc_id", "ids", "n_tokens"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "ids", "n_tokens", "lossless"] and encoded.isEmpty()
