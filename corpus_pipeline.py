@@ -28,13 +28,15 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that loses its last word this way goes, as an exact copy does. No later stage could link its blank
     text with the original, so it would become an empty training example. A row that loses no line always stays.
     """
-    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned, untouched = drop_shared_lines(docs.select("doc_id", "text", without_text)), F.col("n_dropped") == 0
-    same, changed = (F.col("row").withField("text", F.col(text)) for text in ("text", "kept_text"))
+    row, untouched = F.col("row"), F.col("n_dropped") == 0
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    # The packed row travels without its text, which would otherwise be shuffled twice.
+    cleaned = drop_shared_lines(packed.withColumn("row", row.withField("text", F.lit(""))))
+    same, changed = row.withField("text", F.col("text")), row.withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     staying = cleaned.where((F.btrim("kept_text", F.lit(WHITE_SPACE)) != "") | untouched)
-    return staying.select(F.inline(F.array(F.when(untouched, same).otherwise(changed))))
+    return staying.select(F.when(untouched, same).otherwise(changed).alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
