@@ -14,7 +14,7 @@ from tradeloom.llm.line_dedup import drop_shared_lines
 from tradeloom.llm.near_dedup import drop_near_duplicates
 from tradeloom.llm.quality import drop_low_quality
 from tradeloom.llm.queries import PIECE_MODEL, read_table, tokenizer_file
-from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from tradeloom.llm.sentence_pieces import round_trip_pieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The ids are decoded again, and ``lossless`` says whether that gives the very text back. A null text is empty.
     """
-    model_file = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+    return round_trip_pieces(docs, tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -1,4 +1,5 @@
 import random
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, by_id
 from tests.support.compare import executed_plan
 from tradeloom.llm.queries import PIECE_MODEL, WORD_MODEL, tokenizer_file
-from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces, round_trip_pieces
 from tradeloom.llm.word_tokens import encode_words
 from tradeloom.session import default_settings
 
@@ -25,6 +26,16 @@ def test_pieces_equal_the_librarys_whatever_the_table_holds(odd_documents, model
     assert by_id(result, "ids", "decoded") == [(ids, model.decode(ids)) for ids in expected]
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_the_round_trip_equals_the_librarys_and_encodes_once(odd_documents, model_file, packed):
+    model = SentencePieceProcessor(model_file=model_file)
+    encoded = [model.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]
+    expected = [(struct.pack(f"<{len(ids)}I", *ids) if packed else ids, model.decode(ids)) for ids in encoded]
+    result = round_trip_pieces(odd_documents, model_file, packed)
+    assert by_id(result, "ids", "decoded") == expected
+    assert executed_plan(result).count("<lambda>(") == 1
+
+
 def test_begin_and_end_ids_are_optional_and_texts_are_not_shuffled(table, model_file):
     encoded = encode_pieces(table([None, "a"]), model_file, add_begin=False, add_end=False)
     assert [len(ids) for ids in by_id(encoded, "ids")] == [0, 1]

@@ -4,7 +4,7 @@ Where no token can cross the border between two words, a text's ids are those of
 has far fewer distinct words than words, so each is segmented once and its ids are joined back to its positions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,6 +21,8 @@ from tradeloom.llm.token_ids import join_ids
 
 TABLE_BYTES = 64 * 2**20
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 class Segmenter(Protocol):
     """A tokenizer whose tokens never cross the border between two chunks."""
@@ -32,10 +34,10 @@ class Segmenter(Protocol):
         """The ids of each chunk."""
 
 
-def encode_by_chunks(
+def chunk_encoder(
     documents: DataFrame, segmenter: Segmenter, before: Sequence[int], after: Sequence[int], table_bytes: int
-) -> DataFrame:
-    """Add ``ids``: those of each text's chunks, between the ids ``before`` and ``after``.
+) -> Encoder:
+    """An encoder for tasks to run, which gives the ids of each text's chunks between the ids ``before`` and ``after``.
 
     Spark counts the chunks of the whole corpus and segments the repeated ones into a table. The join is a broadcast
     one, so neither texts nor ids are shuffled and a frequent word is no hot key. The table therefore holds only as
@@ -50,7 +52,7 @@ def encode_by_chunks(
         words = shared_segmenter.value
         return join_ids(words.chunks(texts), lambda chunks: table.value.ids_of(chunks, words), before, after)
 
-    return documents.withColumn("ids", batch_function(spark, encode, "array<int>")(whole_text()))
+    return encode
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,9 @@ from tradeloom.llm.line_dedup import drop_shared_lines
 from tradeloom.llm.near_dedup import mark_near_duplicates
 from tradeloom.llm.quality import score_quality
 from tradeloom.llm.secret_scan import SHAPES, scan_secrets
-from tradeloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from tradeloom.llm.sentence_pieces import round_trip_pieces
 from tradeloom.llm.substring_dedup import remove_repeated_passages
 from tradeloom.llm.token_files import read_token_files, write_token_files
-from tradeloom.llm.token_ids import id_bytes
 from tradeloom.llm.word_tokens import encode_words
 from tradeloom.scratch import scratch_folder
 
@@ -45,10 +44,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model_file), model_file).select(
+    return round_trip_pieces(read_table(spark, data_dir, "documents"), model_file, packed=True).select(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        _sha256(id_bytes(spark, "ids")).alias("ids_sha256"),
+        _packed_count("ids").alias("n_tokens"),
+        _sha256("ids").alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
 
@@ -59,7 +58,7 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     encoded = encode_words(read_table(spark, data_dir, "documents"), tokenizer, [END_OF_DOCUMENT])
     folder = scratch_folder(spark, "token-files")
     write_token_files(encoded, folder, tokenizer.get_vocab_size())
-    figures = F.expr("length(ids) DIV 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    figures = _packed_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, folder, packed=True).select("doc_id", "start", *figures)
 
 
@@ -123,5 +122,9 @@ def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
 
+def _packed_count(ids: str) -> Column:
+    return F.expr(f"length({ids}) DIV 4")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

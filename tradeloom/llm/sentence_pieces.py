@@ -1,13 +1,17 @@
 """Encoding texts with a SentencePiece model, and decoding them again."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from tradeloom.llm.arrays import bytes_of, elements_of, lists_of, strings_of
-from tradeloom.llm.chunk_table import TABLE_BYTES, encode_by_chunks
+from tradeloom.llm.chunk_table import TABLE_BYTES, Encoder, chunk_encoder
+from tradeloom.llm.documents import add_columns, whole_text
 from tradeloom.llm.tasks import batch_function, share
+from tradeloom.llm.token_ids import pack_ids
 
 MARKER = "▁"
 
@@ -21,27 +25,56 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, which are what the sentencepiece library gives for the whole text, without sampling.
 
-    Each distinct marked word is segmented once; see ``encode_by_chunks``. A null or empty text has only the begin and
+    Each distinct marked word is segmented once; see ``chunk_encoder``. A null or empty text has only the begin and
     end ids. Each row, repeated or not, is encoded on its own. A model with pieces that span words is refused.
     Texts of any length are read whole, an empty table gives an empty one, and results replace columns of their names.
     """
+    encode = _encoder(documents, model_file, add_begin, add_end, table_bytes)
+    return documents.withColumn("ids", batch_function(documents.sparkSession, encode, "array<int>")(whole_text()))
+
+
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Add ``decoded``, the text of each row's ``ids``. Control ids and nulls stand for no text."""
+    spark = encoded.sparkSession
+    return encoded.withColumn("decoded", batch_function(spark, _decoder(spark, model_file), "string")("ids"))
+
+
+def round_trip_pieces(
+    documents: DataFrame, model_file: str, packed: bool = False, table_bytes: int = TABLE_BYTES
+) -> DataFrame:
+    """Add the ``ids`` of ``encode_pieces``, with begin and end ids, and the text that is ``decoded`` from them.
+
+    Each text is encoded once. If ``decode_pieces`` follows ``encode_pieces`` in one plan, Spark encodes it again for
+    every use of the ids. If ``packed``, the ids come as the bytes of little-endian unsigned 32-bit integers.
+    """
+    spark = documents.sparkSession
+    encode, decode = _encoder(documents, model_file, True, True, table_bytes), _decoder(spark, model_file)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([pack_ids(ids) if packed else ids, decode(ids)], ["ids", "decoded"])
+
+    result = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+    return add_columns(documents, batch_function(spark, round_trip, result)(whole_text()))
+
+
+def _encoder(documents: DataFrame, model_file: str, add_begin: bool, add_end: bool, table_bytes: int) -> Encoder:
     words = _MarkedWords(SentencePieceProcessor(model_file=model_file))
     before, after = [words.model.bos_id()] * add_begin, [words.model.eos_id()] * add_end
     if -1 in before + after:
         raise ValueError(f"{model_file} does not define the begin or end id that was asked for.")
-    return encode_by_chunks(documents, words, before, after, table_bytes)
+    return chunk_encoder(documents, words, before, after, table_bytes)
 
 
-def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add ``decoded``, the text of each row's ``ids``. Control ids and nulls stand for no text."""
-    model = share(encoded.sparkSession, SentencePieceProcessor(model_file=model_file))
+def _decoder(spark: SparkSession, model_file: str) -> Callable[[pa.Array], pa.Array]:
+    model = share(spark, SentencePieceProcessor(model_file=model_file))
 
     def decode(lists: pa.Array) -> pa.Array:
         ids, offsets = elements_of(lists)
         rows = np.split(ids.to_numpy(), offsets[1:])[:-1]
         return pa.array([model.value.decode(row.tolist()) if len(row) else "" for row in rows], pa.string())
 
-    return encoded.withColumn("decoded", batch_function(encoded.sparkSession, decode, "string")("ids"))
+    return decode
 
 
 class _MarkedWords:
