@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, words
+from tradeloom.llm import prefix_filter
 from tradeloom.llm.components import add_links, connected_components
 from tradeloom.llm.lsh_forest import Forest, candidate_pairs, find_neighbours
 from tradeloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
@@ -85,3 +86,17 @@ def test_links_added_in_waves_give_the_components_of_all_links(spark):
         found = add_links(found, links)
     groups = {1: [10, 11, 12, 20, 21, 30, 31], 40: [41, 50, 51]}
     assert sorted(found.collect()) == [(node, root) for root, nodes in groups.items() for node in nodes]
+
+
+def test_a_crowd_of_many_sizes_is_probed_only_where_another_component_is_in_reach(spark):
+    sizes = [*range(100, 400), 250]
+    rows = [(7, node, size, size, -float(node)) for node, size in enumerate(sizes)]
+    index = prefix_filter.PrefixIndex(
+        spark.createDataFrame(rows, "shingle long, node long, size int, reach long, centrality double")
+    )
+    components = spark.createDataFrame([], "node long, component long")
+
+    probes = index.probes(components)
+
+    assert sorted(probes.select("node", "partner_size").collect()) == [(150, 250), (300, 250)]
+    assert sorted(index.pairs(probes, components, 0, 1).collect()) == [(150, 300), (300, 150)]

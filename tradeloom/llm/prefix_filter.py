@@ -7,7 +7,7 @@ Only pairs that could still join two components are ever formed, so a crowd that
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm.components import with_components
@@ -48,21 +48,28 @@ class PrefixIndex:
         """Where links between components may hide: entries, each with a ``partner_size`` and a count of ``partners``.
 
         Of two sets in different components, at least one is outside that of their shingle's most typical set.
-        So only those outsiders need to look for partners.
+        So only those outsiders need to look for partners. An outsider gets a row only for a size that is within its
+        reach, reaches back to it and occurs in another component, however many other sizes the crowd has.
         """
+
+        def could_link(group: Column) -> Column:
+            in_reach = (group["partner_size"] <= F.col("reach")) & (F.col("size") <= group["longest_reach"])
+            return in_reach & ~group["sole_component"].eqNullSafe(F.col("component"))
+
         entries = with_components(self.entries, components)
         by_size = entries.groupBy("shingle", F.col("size").alias("partner_size")).agg(
             F.count("*").alias("partners"),
             F.max("reach").alias("longest_reach"),
+            F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole_component"),
             F.max(F.struct("centrality", "node", "component")).alias("centre"),
         )
         by_shingle = by_size.groupBy("shingle").agg(
             F.max("centre")["component"].alias("main"),
-            F.collect_list(F.struct("partner_size", "partners", "longest_reach")).alias("sizes"),
+            F.collect_list(F.struct("partner_size", "partners", "longest_reach", "sole_component")).alias("sizes"),
         )
         outsiders = lookup(entries, by_shingle, ["shingle"], "inner").where(F.col("component") != F.col("main"))
-        probes = outsiders.select("shingle", "node", "component", "size", "reach", F.inline("sizes"))
-        return stage(probes.where("partner_size <= reach AND size <= longest_reach"), "prefix-probes")
+        probes = outsiders.select("shingle", "node", "component", "size", "reach", F.inline(F.filter("sizes", could_link)))
+        return stage(probes.drop("sole_component"), "prefix-probes")
 
     def pairs(self, probes: DataFrame, components: DataFrame, start: float, end: float) -> DataFrame:
         """The pairs (``node``, ``other``) of the probes, with the partners whose lot from 0 to 1 is in a range."""
