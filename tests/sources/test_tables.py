@@ -1,6 +1,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, data_files, rows_of
 from tests.support.rows import add_file, at, frame, on, trade
 from tradeloom.schemas import TRADES, UNROUNDED_METRICS
+from tradeloom.scratch import materialize
 from tradeloom.sources import tables
 from tradeloom.sources.files import write_files
+from tradeloom.sources.tables import TableSpec
 from tradeloom.sources.warehouse import TRANSACTION_METRICS, TRANSACTIONS
 
 
@@ -79,3 +82,25 @@ def test_a_partition_lost_in_the_commit_of_a_merge_is_restored_by_the_next_write
     for name in ("later", "last"):
         table.append(frame(spark, [traded(name, 0)]))
     assert_same_rows(table.read(), frame(spark, [closed, *(traded(name, 0) for name in ("new", "later", "last"))]))
+
+
+def numbers_on_two_days(spark, count):
+    day = F.date_add(F.lit(on(0)), (F.col("id") % 2).cast("int"))
+    return materialize(spark.range(count, numPartitions=2).withColumn("date", day), "numbers")
+
+
+def test_rows_that_fill_their_files_are_stored_compressed_and_without_a_shuffle(spark, warehouse, monkeypatch):
+    rows = numbers_on_two_days(spark, 20_000)
+    table = warehouse.table(TableSpec("numbers", rows.schema, "date"))
+    monkeypatch.setattr(tables, "write_balanced", lambda *_, **__: pytest.fail("The rows were shuffled."))
+    table.replace(rows, from_files=True)
+    assert_same_rows(table.read(), rows)
+    files = Path(table.path).glob("*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_few_rows_from_files_are_still_gathered_in_one_file_a_day(spark, warehouse):
+    rows = numbers_on_two_days(spark, 100)
+    table = warehouse.table(TableSpec("numbers", rows.schema, "date"))
+    table.replace(rows, from_files=True)
+    assert len(table.read().inputFiles()) == 2

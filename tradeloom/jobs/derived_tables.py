@@ -100,7 +100,7 @@ def rebuild(warehouse: Warehouse, history: DataFrame, regions: DataFrame, as_of:
     closes, metrics = daily[HISTORICAL_PRICES], daily[UNROUNDED_METRICS]
     run_together(
         warehouse.spark,
-        *(partial(warehouse.table(spec).replace, rows) for spec, rows in daily.items()),
+        *(partial(warehouse.table(spec).replace, rows, from_files=True) for spec, rows in daily.items()),
         lambda: record_performance(warehouse, performance_records(closes), as_of),
         lambda: record_anomalies(warehouse, anomaly_records(metrics, closes), as_of),
         lambda: _record(warehouse, ROLLING_PERFORMANCE, rolling_records(closes), as_of, whole_table),
@@ -115,7 +115,7 @@ def refresh_days(
     """Compute some trade days anew, and then the versioned figures of each security from its first changed day on.
 
     ``trades`` come from a scan of the transactions table, whose ``trade_date`` spares reading the other days.
-    The figures that changed are noted before any day is replaced, so a repeated run still knows them.
+    A security's first change in each month is noted before any day is replaced, so a repeated run still knows it.
     """
     notes = warehouse.table(CHANGED_FIGURES)
     if days:
@@ -183,14 +183,17 @@ def _daily_rows(trades: DataFrame, regions: DataFrame) -> dict[TableSpec, DataFr
 def _refresh_daily_tables(warehouse: Warehouse, trades: DataFrame, regions: DataFrame, days: Sequence[date]) -> None:
     def replace_days(spec: TableSpec, rows: DataFrame) -> None:
         emptied = set(days).difference(distinct_days(rows, spec.partition()))
-        warehouse.table(spec).overwrite_partitions(rows, emptied)
+        warehouse.table(spec).overwrite_partitions(rows, emptied, from_files=True)
 
     def differing(spec: TableSpec) -> DataFrame:
-        both = daily[spec].select(*_BASES[spec]).union(warehouse.table(spec).read(days).select(*_BASES[spec]))
-        return both.groupBy(*both.columns).count().where("count = 1").select(*BAR_KEY)
+        new, stored = (rows.select(*_BASES[spec]) for rows in (daily[spec], warehouse.table(spec).read(days)))
+        has_stored_day = is_one_of(F.col("date"), distinct_days(stored, "date"))
+        unmatched = new.where(has_stored_day).union(stored).groupBy(*new.columns).count().where("count = 1")
+        return unmatched.select(*BAR_KEY).union(new.where(~has_stored_day).select(*BAR_KEY))
 
     daily = _daily_rows(trades.where(is_one_of(F.col("trade_date"), days)), regions)
-    warehouse.table(CHANGED_FIGURES).append(reduce(DataFrame.union, map(differing, _BASES)).distinct())
+    by_month = reduce(DataFrame.union, map(differing, _BASES)).groupBy("security_id", F.trunc("date", "month"))
+    warehouse.table(CHANGED_FIGURES).append(by_month.agg(F.min("date").alias("date")))
     run_together(warehouse.spark, *(partial(replace_days, spec, rows) for spec, rows in daily.items()))
 
 

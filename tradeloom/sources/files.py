@@ -14,8 +14,12 @@ Mode = Literal["create", "append", "replace", "replace_partitions"]
 # A backlog is worked off in batches of about this size, so that a failure repeats little work.
 MAX_BATCH_BYTES = 512 * 2**30
 
-# Unlike Spark's default INT96, this type has statistics, so filters on times skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Unlike Spark's default INT96, this type has statistics, so filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most bytes are ids and digests in hexadecimal, which this halves and Snappy leaves as they are.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 # Creating a file costs far more than filling it with a few rows, so even a small result is worth spreading
 # over all cores when it goes to many folders.

@@ -23,6 +23,10 @@ from tradeloom.sources.files import Location, Mode, no_rows, read_files, read_ou
 MANY_FILES = 64
 _SMALL_FILE_BYTES = 4 * 2**20
 
+# In rows: a file too small to be worth creating, and one large enough for a partition to have any number of them.
+_TINY_FILE_ROWS = 2_000
+_LARGE_FILE_ROWS = 100_000
+
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct values of a date expression. The calendar bounds them, however many rows there are."""
@@ -120,15 +124,19 @@ class Table:
         one_row = self.spark.range(1, numPartitions=1)
         self.append(one_row.withColumns({name: F.lit(value) for name, value in values.items()}))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. ``rows`` must not read this table."""
+    def replace(self, rows: DataFrame, from_files: bool = False) -> None:
+        """Replace all rows. ``rows`` must not read this table.
+
+        Rows that come straight ``from_files`` are cheap to count first. They are then shuffled only if writing them
+        from where they are would give small files.
+        """
         self.recover()
-        self._write(rows, "replace")
+        self._write(rows, "replace", from_files)
 
-    def overwrite_partitions(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, emptied: Collection[date] = (), from_files: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into, clear the ``emptied`` ones, and leave the rest."""
         self.recover()
-        self._overwrite_partitions(rows, emptied)
+        self._overwrite_partitions(rows, emptied, from_files)
 
     def merge(self, rows: DataFrame, keys: DataFrame, within: Collection[date] | None = None) -> None:
         """Delete the rows that match ``keys`` and add ``rows``, rewriting only the partitions concerned.
@@ -187,21 +195,34 @@ class Table:
         Location(self.spark, f"{self._journal}/_unfinished").make_folder()
         self.recover()
 
-    def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[date]) -> None:
-        self._write(rows, "replace_partitions")
+    def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[date], from_files: bool = False) -> None:
+        self._write(rows, "replace_partitions", from_files)
         for path in self._existing_paths(emptied):
             write_files(no_rows(self.spark, self.spec.schema).drop(self.spec.partition_by), path, "replace")
         if emptied:
             self._update_catalog()
 
-    def _write(self, rows: DataFrame, mode: Mode) -> None:
+    def _write(self, rows: DataFrame, mode: Mode, from_files: bool = False) -> None:
         rows = self.spec.conform(rows)
         partition_by = [self.spec.partition_by] if self.spec.partition_by else []
         if partition_by:
             rows = rows.withColumn(self.spec.partition_by, self.spec.partition())
-        write_balanced(rows, self.path, mode, partition_by, sort_by=self.spec.sort_by)
+        if from_files and partition_by and self._fills_files(rows):
+            write_files(rows.sortWithinPartitions(*partition_by, *self.spec.sort_by), self.path, mode, partition_by)
+        else:
+            write_balanced(rows, self.path, mode, partition_by, sort_by=self.spec.sort_by)
         self._update_catalog()
 
+    def _fills_files(self, rows: DataFrame) -> bool:
+        """Whether files are of a fair size if each task writes one for every partition that it has rows of."""
+        pieces = rows.select(self.spec.partition_by, F.spark_partition_id().alias("task"))
+        pieces = pieces.groupBy(*pieces.columns).count()
+        files, total, partitions = pieces.agg(
+            F.count("*"), F.sum("count"), F.size(F.collect_set(self.spec.partition_by))
+        ).first()
+        wanted = _TINY_FILE_ROWS if 2 * files <= MANY_FILES * partitions else _LARGE_FILE_ROWS
+        return files > 0 and total >= files * wanted
+
     def _catalog_entries(self) -> dict[str, StructType]:
         """The names and columns under which SQL sees the table.
 

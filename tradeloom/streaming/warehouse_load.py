@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.functions.dates import filing_day
-from tradeloom.operators.joins import lookup, with_keys
+from tradeloom.operators.joins import with_keys
 from tradeloom.operators.parsing import message_trades
 from tradeloom.schemas import TRADE_COLUMNS
 from tradeloom.scratch import cached
@@ -45,7 +45,12 @@ def append_new_trades(trades: DataFrame, target: Warehouse | ConnectorTable, man
 
 
 def _not_among(trades: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(trades.distinct(), with_keys(stored, trades.select("transaction_id")), TRADE_COLUMNS, "left_anti")
+    """Hashes of the ids narrow the stored rows down. Whole rows then decide, in one shuffle that also drops repeats."""
+    id_hash = F.xxhash64("transaction_id").alias("id_hash")
+    known_ids = with_keys(stored.select(id_hash), trades.select(id_hash))
+    known = with_keys(stored.select(*TRADE_COLUMNS, id_hash), known_ids).select(*TRADE_COLUMNS, F.lit(False))
+    both = trades.select(*TRADE_COLUMNS, F.lit(True).alias("is_new")).union(known)
+    return both.groupBy(*TRADE_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def _trade_times(trades: DataFrame) -> tuple[set[date], str]:
