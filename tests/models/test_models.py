@@ -183,3 +183,19 @@ def test_a_detector_survives_saving_and_does_not_depend_on_partitioning(spark, o
 def test_models_cope_with_next_to_no_rows(spark, kind, size):
     result = detect(features(spark, [(1, 2, 0)] * size), MODEL_KINDS[kind].fit)
     assert_same_rows(result.select(F.col("score").between(0, 1), "flagged"), [(True, True)] * size)
+
+
+def test_a_few_stand_ins_give_the_curvature_and_gradient_of_all_rows():
+    random = np.random.default_rng(0)
+    points, weights = random.normal(1, 0.3, size=(5000, 3)), autoencoder._initial_weights(seed=0)
+    weights += random.normal(0, 0.1, len(weights))
+
+    def errors(shifted):
+        return (autoencoder._activations(shifted, points)[-1] - points).ravel()
+
+    # An imaginary step gives exact slopes, even for a row right beside a rectifier's kink.
+    slopes = [errors(weights + step).imag / 1e-30 for step in 1e-30j * np.eye(len(weights))]
+    rows = np.column_stack([*slopes, errors(weights)])
+    assert np.allclose(autoencoder._moments(weights, points), rows.T @ rows, rtol=1e-10, atol=1e-8)
+    few, many = (len(autoencoder._stand_ins(weights, np.tile(points, (times, 1)))[0]) for times in (1, 10))
+    assert few == many < len(points) / 4

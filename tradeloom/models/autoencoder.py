@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,11 @@ _LAYER_SIZES = (len(FEATURES), 16, 2, 16, len(FEATURES))
 _RECTIFIED = (True, False, True, False)
 _LEAK = 0.1
 
+# One bit for each rectifier.
+_PATTERN = f"u{sum(compress(_LAYER_SIZES[1:], _RECTIFIED)) // 8}"
+
 _ROWS_AT_ONCE = 1024
+_BLOCKS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -120,10 +124,10 @@ def _summed_moments(inputs: DataFrame, networks: Sequence[np.ndarray]) -> np.nda
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(networks), size, size))
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                points = np.column_stack(batch.slice(first, _ROWS_AT_ONCE).columns)
-                sums += [_moments(weights, points) for weights in networks]
+        blocks = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for held in batched(blocks, _BLOCKS_AT_ONCE):
+            points = np.column_stack([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+            sums += [_moments(weights, points) for weights in networks]
         values = sums[:, upper].ravel()
         yield pa.record_batch({"position": np.flatnonzero(values), "value": values[values != 0]})
 
@@ -169,14 +173,46 @@ def _moments(weights: np.ndarray, points: np.ndarray) -> np.ndarray:
 
     The last entry is the squared error, the rest of the last column half its gradient, and the remainder the curvature.
     """
-    values = _activations(weights, points)
-    count, width = points.shape
+    inputs, units, active = _stand_ins(weights, points)
+    values, gains = [inputs], []
+    for (matrix, bias), rectified in zip(_layers(weights), _RECTIFIED, strict=True):
+        gains.append(np.where(active.pop(0), 1.0, _LEAK) if rectified else np.ones_like(units))
+        values.append((values[-1] @ matrix + units * bias) * gains[-1])
+    count, width = inputs.shape
     slopes = np.broadcast_to(np.eye(width), (count, width, width))
-    parts = [(values[-1] - points)[:, :, None]]
+    parts = [(values[-1] - inputs)[:, :, None]]
     for index, (matrix, _) in reversed(list(enumerate(_layers(weights)))):
-        if _RECTIFIED[index]:
-            slopes = slopes * np.where(values[index + 1] > 0, 1.0, _LEAK)[:, None]
-        parts = [(values[index][:, None, :, None] * slopes[:, :, None]).reshape(count, width, -1), slopes, *parts]
+        slopes = slopes * gains[index][:, None]
+        incoming = np.hstack([values[index], units])
+        parts.insert(0, (incoming[:, None, :, None] * slopes[:, :, None]).reshape(count, width, -1))
         slopes = slopes @ matrix.T
     rows = np.concatenate(parts, axis=2).reshape(count * width, -1)
     return rows.T @ rows
+
+
+def _stand_ins(weights: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A few inputs with the same moments as all points, the factor on the biases for each, and its active units.
+
+    Points that activate the same units form a region, in which errors and slopes are linear in the input. So their
+    summed products depend only on the region's count, mean and scatter, for which its mean and principal axes stand in.
+    """
+    blocks = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
+    patterns = np.concatenate([np.packbits(np.hstack(_active_units(weights, block))) for block in blocks])
+    _, firsts, regions, counts = np.unique(
+        patterns.view(_PATTERN), return_index=True, return_inverse=True, return_counts=True
+    )
+    width = points.shape[1]
+    means = np.column_stack([np.bincount(regions, column) for column in points.T]) / counts[:, None]
+    offsets = [column - mean[regions] for column, mean in zip(points.T, means.T, strict=True)]
+    scatters = np.column_stack([np.bincount(regions, left * right) for left in offsets for right in offsets])
+    spreads, axes = np.linalg.eigh(np.nan_to_num(scatters).reshape(-1, width, width))
+
+    scales = np.sqrt(np.column_stack([counts, spreads.clip(0)]))
+    inputs = np.concatenate([means[:, None], axes.transpose(0, 2, 1)], axis=1) * scales[:, :, None]
+    units = scales * (np.arange(width + 1) == 0)
+    active = [layer.repeat(width + 1, axis=0) for layer in _active_units(weights, points[firsts])]
+    return inputs.reshape(-1, width), units.reshape(-1, 1), active
+
+
+def _active_units(weights: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
+    return [values > 0 for values in compress(_activations(weights, points)[1:], _RECTIFIED)]
