@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.compare import assert_same_rows, data_files, rows_of
+from tests.support.compare import assert_same_rows, data_files, executed_plan, rows_of
 from tests.support.rows import at, daily_trades, frame, on, trade
 from tradeloom.functions.dates import end_of, start_of
 from tradeloom.jobs import derived_tables
@@ -14,6 +14,7 @@ from tradeloom.operators.prices import daily_closes, price_bars
 from tradeloom.operators.summaries import transaction_summary
 from tradeloom.operators.volumes import volume_metrics
 from tradeloom.schemas import SYSTEM_PERIOD
+from tradeloom.session import default_settings
 from tradeloom.sources import warehouse as tables
 
 DAILY = (tables.TRANSACTION_SUMMARY, tables.HISTORICAL_PRICES, tables.TRANSACTION_METRICS)
@@ -71,3 +72,15 @@ def test_a_refresh_catches_up_with_missed_days(spark, warehouse):
     rebuild(warehouse, at(0))
     assert close_business_day(warehouse, on(2)) == [on(1), on(2), on(3)]
     assert_same_rows(warehouse.table(tables.HISTORICAL_PRICES).read(), price_bars(history))
+
+
+def test_changed_windows_take_one_shuffle_of_the_closes_when_nothing_is_broadcast(spark, warehouse, monkeypatch):
+    warehouse.store(tables.HISTORICAL_PRICES, price_bars(daily_trades(spark, "price_per_unit", range(1, 11))))
+    first_days, found = spark.createDataFrame([("s1", on(8))], "security_id string, first_changed date"), []
+    monkeypatch.setattr(derived_tables, "_record", lambda _, __, records, *___: found.append(records))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        derived_tables._refresh_rolling(warehouse, first_days, on(0), at(20))
+        plan = executed_plan(found[0]).split("== Initial Plan ==")[0]
+    # One for the closes, and one for each join of the changed securities.
+    assert plan.count("Exchange") == 3
+    assert_same_rows(found[0].select("end_date"), [(on(8),), (on(9),)])

@@ -104,3 +104,12 @@ def test_few_rows_from_files_are_still_gathered_in_one_file_a_day(spark, warehou
     table = warehouse.table(TableSpec("numbers", rows.schema, "date"))
     table.replace(rows, from_files=True)
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_large_merge_is_copied_from_its_journal_without_a_shuffle(spark, warehouse, monkeypatch):
+    rows = numbers_on_two_days(spark, 40_000)
+    table = warehouse.table(TableSpec("numbers", rows.schema, "date"))
+    table.replace(rows)
+    monkeypatch.setattr(tables, "write_balanced", lambda *_, **__: pytest.fail("The rows were shuffled."))
+    table.merge(rows.where("id = 0"), rows.where("id < 2").select("id"))
+    assert_same_rows(table.read(), rows.where("id != 1"))

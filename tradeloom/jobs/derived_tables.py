@@ -13,7 +13,7 @@ from tradeloom.functions.dates import day_literal, is_one_of
 from tradeloom.jobs.versioned import Scope, record_runs, whole_table
 from tradeloom.operators.bitemporal import is_valid_at, known_as_of
 from tradeloom.operators.detectors import STATISTICAL_TYPES, anomaly_records
-from tradeloom.operators.joins import lookup, with_keys
+from tradeloom.operators.joins import with_keys
 from tradeloom.operators.performance import performance_records, rolling_records
 from tradeloom.operators.prices import BAR_KEY, daily_closes, price_bars
 from tradeloom.operators.revisions import Versioning
@@ -222,13 +222,17 @@ def _refresh_rolling(warehouse: Warehouse, first_days: DataFrame, earliest: date
 
 
 def _whole_series(warehouse: Warehouse, spec: TableSpec, first_days: DataFrame) -> DataFrame:
-    """Windows count observations, so for a rarely traded security they reach back any number of days."""
-    return with_keys(warehouse.table(spec).read(), first_days.select("security_id"))
+    """Windows count observations, so for a rarely traded security they reach back any number of days.
+
+    Daily figures always have a security, and none has many. So the joins on it are plain ones, which unlike a
+    ``lookup`` share their shuffle with the windows.
+    """
+    return warehouse.table(spec).read().join(first_days, "security_id", "left_semi")
 
 
 def _from_first_change(first_days: DataFrame, earliest: date, day: str) -> Scope:
     def affected(rows: DataFrame) -> DataFrame:
-        recent = lookup(rows.where(F.col(day) >= day_literal(earliest)), first_days, ["security_id"], "inner")
+        recent = rows.where(F.col(day) >= day_literal(earliest)).join(first_days, "security_id")
         return recent.where(F.col(day) >= F.col("first_changed")).drop("first_changed")
 
     return affected

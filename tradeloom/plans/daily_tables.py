@@ -67,7 +67,7 @@ def record_anomalies(spark: SparkSession, data_dir: str, day: date = BUSINESS_DA
 def end_of_day_refresh(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """Build the derived tables as of the start of ``day``, refresh them to its end, and total each day."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.in_scratch(spark)
-    warehouse.table(TRANSACTIONS).replace(data.table("trades"))
+    warehouse.table(TRANSACTIONS).replace(data.table("trades"), from_files=True)
     warehouse.table(REGIONS).replace(data.table("regions"))
     warehouse_cycle.rebuild(warehouse, start_of(day))
     warehouse_cycle.close_business_day(warehouse, day)
@@ -77,7 +77,7 @@ def end_of_day_refresh(spark: SparkSession, data_dir: str, day: date = BUSINESS_
 def store_rolling_performance(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """The stored versions of rolling ROI and volatility after three end-of-day runs, the last of them for ``day``."""
     warehouse, day_before = Warehouse.in_scratch(spark), day - timedelta(days=1)
-    warehouse.table(TRANSACTIONS).replace(DataFolder(spark, data_dir).table("trades"))
+    warehouse.table(TRANSACTIONS).replace(DataFolder(spark, data_dir).table("trades"), from_files=True)
     warehouse_cycle.rebuild(warehouse, start_of(day_before))
     for business_day in (day_before, day):
         warehouse_cycle.close_business_day(warehouse, business_day)

@@ -158,7 +158,7 @@ class Table:
         if keeps_rows:
             kept = without_keys(self.read(keeps_rows), keys)
             emptied = [partition for partition, remains in keeps_rows.items() if not remains]
-            self._rewrite(kept.unionByName(self.spec.conform(rows)), emptied)
+            self._rewrite(kept.unionByName(self.spec.conform(rows)), emptied, gather=False)
 
     def merge_small_files(self, partitions: Collection[date], many_files: int = MANY_FILES) -> None:
         """Rewrite those of the partitions that consist of many small files. The larger one is, the rarer that gets."""
@@ -170,14 +170,18 @@ class Table:
 
         self.recover()
         if fragmented := list(filter(is_fragmented, partitions)):
-            self._rewrite(self.read(fragmented), ())
+            self._rewrite(self.read(fragmented), (), gather=True)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Jobs do this before they read a table in order to change it."""
+        self._finish_rewrite(gather=True)
+
+    def _finish_rewrite(self, gather: bool) -> None:
         marker = Location(self.spark, f"{self._journal}/_unfinished")
         if marker.exists():
             saved = read_output(self.spark, self._journal, schema(*self.spec.schema, emptied=DATE))
-            self._overwrite_partitions(saved.where(F.isnull("emptied")), distinct_days(saved, "emptied"))
+            rows, emptied = saved.where(F.isnull("emptied")), distinct_days(saved, "emptied")
+            self._overwrite_partitions(rows, emptied, from_files=not gather)
             marker.move_to(Location(self.spark, f"{self._journal}/_finished"))
 
     @property
@@ -188,12 +192,13 @@ class Table:
         folders = filter(Location(self.spark, self.path).holds, map(self.spec.folder_of, set(partitions)))
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _rewrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
+    def _rewrite(self, rows: DataFrame, emptied: Collection[date], gather: bool) -> None:
+        """Replace partitions by way of the journal. To ``gather`` them is to shuffle them into the fewest files."""
         days = F.array(*map(day_literal, emptied)).cast("array<date>")
         notes = self.spark.range(1, numPartitions=1).select(F.explode(days).alias("emptied"))
         write_files(rows.unionByName(notes, allowMissingColumns=True), self._journal, "replace")
         Location(self.spark, f"{self._journal}/_unfinished").make_folder()
-        self.recover()
+        self._finish_rewrite(gather)
 
     def _overwrite_partitions(self, rows: DataFrame, emptied: Collection[date], from_files: bool = False) -> None:
         self._write(rows, "replace_partitions", from_files)
